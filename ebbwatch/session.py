@@ -1,0 +1,42 @@
+"""A Spark session tuned for the library's jobs, and a way to overlap independent jobs on it."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+PARALLEL_JOBS = "spark.ebbwatch.parallelJobs"
+
+# Results are the same on any session; these settings only make the jobs cheaper.
+TUNING = {
+    "spark.ui.enabled": "false",
+    # Lets each task drop clients that miss the top-client cut before they are shuffled.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
+    # Splits an oversized join partition even when a later step then needs its own shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Get or start a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    builder = SparkSession.builder.appName("ebbwatch").config(map={**TUNING, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark actions side by side and return their results in order.
+
+    A model fit is a long chain of short stages, so one alone leaves most of a cluster idle.
+    """
+    with ThreadPoolExecutor(int(spark.conf.get(PARALLEL_JOBS, "8"))) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [future.result() for future in futures]

@@ -1,0 +1,65 @@
+"""Small files and folder listings on whichever file system the session reads tables from."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, local or remote, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._new_path(self.path)
+        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _child(self, name: str):
+        return self._new_path(self._root, name)
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this relative name exists."""
+        return self._fs.exists(self._child(name))
+
+    def size(self, name: str) -> int:
+        """Total bytes under ``name``, 0 if it is missing."""
+        return self._fs.getContentSummary(self._child(name)).getLength() if self.has(name) else 0
+
+    def last_name(self, pattern: str) -> str | None:
+        """The alphabetically last entry that matches a glob pattern."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, name: str) -> str:
+        """The contents of a small UTF-8 file."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Create a small file that appears whole or not at all; false if it exists already."""
+        if self.has(name):
+            return False
+        pending = self._child(f"_pending-{uuid.uuid4().hex}")
+        stream = self._fs.create(pending, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._fs.rename(pending, self._child(name)):
+            return True
+        if self.has(name):
+            return False
+        raise OSError(f"could not create {self.path}/{name}")
+
+    def temporary_child(self, prefix: str) -> str:
+        """Make a new, uniquely named subfolder that is removed when the application exits."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._child(name))
+        self._fs.deleteOnExit(self._child(name))
+        return f"{self.path}/{name}"

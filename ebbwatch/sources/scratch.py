@@ -1,0 +1,54 @@
+"""Intermediate results in the cluster's shared folder, where losing an executor loses nothing."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import threading
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ebbwatch.sources.files import Folder
+
+SHARED_FOLDER = "spark.checkpoint.dir"
+
+_lock = threading.Lock()
+
+
+@cache
+def _session_folder(spark: SparkSession, shared: str | None) -> str:
+    context = spark.sparkContext
+    shared = shared or context.getCheckpointDir()
+    if shared is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
+        shared = f"file://{tempfile.gettempdir()}"
+    folder = Folder(spark, shared).temporary_child("ebbwatch")
+    if context.getCheckpointDir() is None:
+        # MLlib cuts the lineage of long boosting runs only if the context names a folder.
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path under ``spark.checkpoint.dir`` that lasts until the application exits."""
+    with _lock:
+        folder = _session_folder(spark, spark.conf.get(SHARED_FOLDER, None))
+    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a path that must not exist yet, and read them back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once for several readers.
+
+    A written table cuts the lineage, lets each reader prune columns, and tells the optimizer its
+    true size, so that it is broadcast only when it really is small.
+    """
+    return write_table(rows, scratch_path(rows.sparkSession, "table"))
