@@ -14,6 +14,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def is_defined(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return name in _FILES
+
+
 def definition(name: str) -> str:
     """The whole statement of this name, over views named after a data folder's tables."""
     return expand(_FILES[name].read_text())

@@ -10,8 +10,6 @@ from pyspark.sql.types import StringType, TimestampType
 
 QUARTER = "3mo"
 
-_ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-
 # Unit of a period width: what it is counted in, how many of those, and a day on which a period
 # starts. 1970-01-05 is a Monday.
 _UNITS = {
@@ -23,8 +21,13 @@ _UNITS = {
 
 
 def parse_day(text: str) -> Column:
-    """The day in column ``text``, or null unless it is exactly a real ``yyyy-MM-dd`` day."""
-    return F.expr(f"if({text} RLIKE r'{_ISO_DAY}', try_cast({text} AS DATE), NULL)")
+    """The day in column ``text``, or null unless it is exactly a real ``yyyy-MM-dd`` day.
+
+    The cast alone also accepts padding, short months and a time of day, so the day must print
+    back as the same text. Signed years and the year 0000 sort below ``0001``.
+    """
+    day = f"try_cast({text} AS DATE)"
+    return F.expr(f"if(string({day}) = {text} AND {text} >= '0001', {day}, NULL)")
 
 
 def utc_day(instant: str) -> Column:

@@ -31,8 +31,8 @@ from ebbwatch.model.matrix import feature_arrays
 from ebbwatch.model.metrics import confusion_counts, pooled_metrics, with_outcome_flags, with_rates
 from ebbwatch.model.saved import SavedModel
 from ebbwatch.model.segments import recency_frequency_value, segment_clients
-from ebbwatch.operators.ratings import build_codebook
-from ebbwatch.plans.dataset import build_dataset, folder_dataset
+from ebbwatch.plans.dataset import folder_dataset
+from ebbwatch.plans.scoring import publish_scores, train_model
 from ebbwatch.settings import FULL_HISTORY, STANDARD, DatasetSettings
 from ebbwatch.sources.data_folder import DataFolder
 from ebbwatch.sources.run_log import RunLog
@@ -118,17 +118,14 @@ def saved_model_scoring(
     """
     data = DataFolder(spark, data_dir)
     out_dir = out_dir or scratch_path(spark, "scoring")
-    codebook = materialize(build_codebook(data.relations))
-    dataset = build_dataset(data.lines, data.relations, FULL_HISTORY, codebook)
-    fitted = boosted_trees().fit(dataset.training)
-    models = TableStore(spark, f"{out_dir}/model")
-    SavedModel(fitted, codebook, FULL_HISTORY).save(models)
-
-    scored = SavedModel.load(models).scorer.score(dataset.live)
-    with TableStore(spark, f"{out_dir}/scores").update() as draft:
-        predictions = draft.replace("predictions", as_predictions(scored, "date"), "csv")
-    before = fitted.score(dataset.live).selectExpr(*KEY, "probability AS proba_before_saving")
-    return predictions.join(before, list(KEY))
+    models, scores = (TableStore(spark, f"{out_dir}/{name}") for name in ("model", "scores"))
+    fitted, dataset = train_model(data.lines, data.relations, boosted_trees(), FULL_HISTORY)
+    fitted.save(models)
+    published = publish_scores(SavedModel.load(models), dataset.live, scores)
+    before = fitted.scorer.score(dataset.live)
+    return published.table("predictions").join(
+        before.selectExpr(*KEY, "probability AS proba_before_saving"), list(KEY)
+    )
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.columns import PERIOD_COLUMNS
 from ebbwatch.functions import QUARTER, named, period_end
 from ebbwatch.operators.lines import after_first_day
 from ebbwatch.operators.skew import hot_keys, split_hot
@@ -56,6 +57,8 @@ def measure_periods(
         "date_order_first": F.min("date_order_first").over(history),
         "date_order_last": F.max("date_order_last").over(history),
     }
+    if only is not None:
+        only = only.select("client_id").distinct().withColumn("since", F.lit(None).cast("date"))
     return _measure(lines, clients, [period], only).drop("period").withColumns(lifetime)
 
 
@@ -64,25 +67,42 @@ def measure_widths(lines: DataFrame, clients: DataFrame, periods: Sequence[str])
     return _measure(lines, clients, list(dict.fromkeys(periods)), None).drop(*_SPAN)
 
 
+def measure_since(
+    lines: DataFrame, clients: DataFrame, period: str, starts: DataFrame | None = None
+) -> DataFrame:
+    """The measures with each period's ``last_order_day``, from which measuring can be resumed.
+
+    ``starts`` names the clients to measure, each with such a day as ``since``, or with null for
+    its whole history. That day stands in for the first order day: it supplies the next gap, and
+    its own lines are left out.
+    """
+    measures = _measure(lines, clients, [period], starts)
+    return measures.selectExpr(*PERIOD_COLUMNS, "date_order_last AS last_order_day")
+
+
 def _measure(
-    lines: DataFrame, clients: DataFrame, periods: Sequence[str], only: DataFrame | None
+    lines: DataFrame, clients: DataFrame, periods: Sequence[str], starts: DataFrame | None
 ) -> DataFrame:
     hot = hot_keys(lines, "client_id")
-    ordinary, _ = split_hot(lines, "client_id", hot)
-    if only is not None:
-        wanted = only.select("client_id").distinct()
-        ordinary = ordinary.join(wanted, "client_id", "left_semi")
-        if hot:
-            hot = [row.client_id for row in wanted.where(F.col("client_id").isin(hot)).collect()]
+    ordinary, heavy = split_hot(lines, "client_id", hot)
+    if starts is not None:
+        ordinary_starts, heavy_starts = split_hot(starts, "client_id", hot)
+        ordinary = _from_starts(ordinary, ordinary_starts)
+        # At most one row for each hot key, and the number of those is capped.
+        heavy = _from_starts(heavy, F.broadcast(heavy_starts))
     measures = _measure_in_place(ordinary, periods)
     if hot:
-        _, heavy = split_hot(lines, "client_id", hot)
         measures = measures.unionByName(_measure_spread_out(heavy, periods))
     # Repeating every line changes no mean and no distinct count, only the sum.
     sales = F.expr("double(sales_net * n_listings)")
     return measures.join(clients, "client_id").withColumn("sales_net", sales)
 
 
+def _from_starts(lines: DataFrame, starts: DataFrame) -> DataFrame:
+    wanted = F.expr("client_id = wanted_id AND (since IS NULL OR date_order >= since)")
+    return lines.join(starts.selectExpr("client_id AS wanted_id", "since"), wanted, "left_semi")
+
+
 def _in_periods(lines: DataFrame, periods: Sequence[str]) -> DataFrame:
     spans = [named(period=F.lit(width), date=period_end("date_order", width)) for width in periods]
     if len(spans) == 1:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions import named
 from ebbwatch.operators.ranking import running_totals
+from ebbwatch.operators.skew import is_small
+from ebbwatch.sources.scratch import materialize
 
 
 def number_labels(relations: DataFrame, first_code: int = 0) -> DataFrame:
@@ -26,6 +28,9 @@ def number_labels(relations: DataFrame, first_code: int = 0) -> DataFrame:
             )
         )
     )
+    if not is_small(labels):
+        # Many ratings usually have few labels, but only their written size can show that.
+        labels = materialize(labels)
     order = [F.asc_nulls_last("first_client_id"), "label"]
     return running_totals(labels, [], order, labels="1").selectExpr(
         "label",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.columns import DATASET_COLUMNS
@@ -54,9 +54,9 @@ def with_client_age(panel: DataFrame) -> DataFrame:
     return panel.withColumn("client_age", F.expr("bigint(datediff(date, date_order_first))"))
 
 
-def keep_recent(panel: DataFrame, recency_days: int) -> DataFrame:
-    """Rows whose client's last order ever lies fewer than ``recency_days`` after their date."""
-    return panel.where(f"datediff(date_order_last, date) < {recency_days}")
+def is_recent(recency_days: int) -> Column:
+    """True where the client's last order ever lies fewer than ``recency_days`` after the date."""
+    return F.expr(f"datediff(date_order_last, date) < {recency_days}")
 
 
 def split_dataset(panel: DataFrame, recency_days: int | None) -> ChurnDataset:
@@ -67,7 +67,7 @@ def split_dataset(panel: DataFrame, recency_days: int | None) -> ChurnDataset:
     """
     extra = ["label_date"] if recency_days is None else []
     if recency_days is not None:
-        panel = keep_recent(panel, recency_days)
+        panel = panel.where(is_recent(recency_days))
     kept = materialize(with_client_age(panel).select(*DATASET_COLUMNS, *extra))
     split = F.when(F.col("date") == latest_day(kept), "live").otherwise("training")
     rows = kept.select(*DATASET_COLUMNS, split.alias("split"), *extra)

@@ -13,46 +13,66 @@ from pyspark.sql import functions as F
 
 from ebbwatch.columns import KEY, PERIOD_COLUMNS
 from ebbwatch.functions import QUARTER, named
+from ebbwatch.operators.activity import dated_lines
 from ebbwatch.operators.compare import compare_rows
-from ebbwatch.operators.measures import measure_periods
+from ebbwatch.operators.measures import measure_since
 from ebbwatch.operators.ratings import build_codebook, count_listings, extend_codebook
 from ebbwatch.plans.dataset import build_dataset, save_dataset, stored_dataset
 from ebbwatch.settings import STANDARD, DatasetSettings
 from ebbwatch.sources.orders import once_per_feed_id, type_lines
 from ebbwatch.sources.relations import parse_export
 from ebbwatch.sources.scratch import materialize
-from ebbwatch.sources.store import Snapshot, TableStore
+from ebbwatch.sources.store import Draft, Snapshot, TableStore
+
+
+def start_features(draft: Draft, history: DataFrame, relations: DataFrame, period: str) -> None:
+    """Write the measures of the typed ``history``, and what it takes to update them later."""
+    clients = draft.replace("clients", count_listings(relations))
+    draft.replace("features", measure_since(history, clients, period))
+    draft.notes["period"] = period
+
+
+def update_features(draft: Draft, lines: DataFrame, fresh: DataFrame) -> None:
+    """Upsert the measures that ``fresh`` lines change. ``lines`` are all lines, those included.
+
+    A line can shorten a gap in a later period or displace the first order day, but it never
+    changes an earlier period. So each touched client is measured from the period of its earliest
+    fresh line on. Its earlier lines, and all other clients, are neither shuffled nor rewritten.
+    """
+    touched = dated_lines(fresh).groupBy("client_id").agg(*named(earliest="min(date_order)"))
+    settled = (
+        draft.table("features")
+        .join(touched, "client_id")
+        .where("date <= earliest")
+        .groupBy("client_id")
+        .agg(*named(since="max(last_order_day)"))
+    )
+    # Written, so that a small delivery is known to be small and filters the lines in the scan.
+    starts = draft.replace("last_touched", touched.join(settled, "client_id", "left"))
+    measures = measure_since(lines, draft.table("clients"), draft.notes["period"], starts)
+    draft.upsert("features", measures, KEY)
+
+
+def stored_features(snapshot: Snapshot) -> DataFrame:
+    """The seven measures per client and period in one version of a store."""
+    return snapshot.table("features").select(*PERIOD_COLUMNS)
 
 
 def seed_features(
     store: TableStore, history: DataFrame, relations: DataFrame, period: str = QUARTER
 ) -> Snapshot:
-    """Start an empty store with the table ``features``, measured on the typed ``history``."""
-    if not store.latest().version:
-        with store.update() as draft:
-            clients = draft.replace("clients", count_listings(relations))
-            measures = measure_periods(history, clients, period)
-            draft.replace("features", measures.select(*PERIOD_COLUMNS))
-            draft.notes["period"] = period
-    return store.latest()
+    """Start an empty store with the measures of the typed ``history``."""
+    return store.seed(lambda draft: start_features(draft, history, relations, period))
 
 
 def merge_delivery(store: TableStore, history: DataFrame, delivery: DataFrame) -> Snapshot:
-    """Add raw feed lines to a store from ``seed_features``, each ``feed_id`` once ever.
-
-    A backdated line can shorten a gap in a later period or become the first order day, so each
-    client in the delivery is measured again in full. Other clients are neither shuffled nor
-    rewritten.
-    """
-    stored = store.latest()
-    fresh = type_lines(once_per_feed_id(delivery), keep=["feed_id"])
-    if "feed" in stored.tables:
-        fresh = fresh.join(stored.table("feed"), "feed_id", "left_anti")
+    """Add raw feed lines to a store from ``seed_features``, each ``feed_id`` once ever."""
     with store.update() as draft:
+        fresh = type_lines(once_per_feed_id(delivery), keep=["feed_id"])
+        if "feed" in draft.tables:
+            fresh = fresh.join(draft.table("feed"), "feed_id", "left_anti")
         fresh = draft.append("feed", fresh)
-        lines = history.unionByName(draft.table("feed").drop("feed_id"))
-        measures = measure_periods(lines, draft.table("clients"), draft.notes["period"], only=fresh)
-        draft.upsert("features", measures.select(*PERIOD_COLUMNS), "client_id")
+        update_features(draft, history.unionByName(draft.table("feed").drop("feed_id")), fresh)
     return draft
 
 
@@ -68,10 +88,7 @@ def starting_ratings(relations: DataFrame) -> DataFrame:
 
 def seed_ratings(store: TableStore, relations: DataFrame) -> Snapshot:
     """Start an empty store with the table ``ratings``, which has one row per client."""
-    if not store.latest().version:
-        with store.update() as draft:
-            draft.replace("ratings", starting_ratings(relations))
-    return store.latest()
+    return store.seed(lambda draft: draft.replace("ratings", starting_ratings(relations)))
 
 
 def apply_export(store: TableStore, text: DataFrame) -> Snapshot:
@@ -91,7 +108,7 @@ def apply_export(store: TableStore, text: DataFrame) -> Snapshot:
         newer = newest.join(applied, "client_id", "left").where(
             "applied_line_no IS NULL OR applied_line_no < line_no"
         )
-        draft.upsert("ratings", newer.drop("applied_line_no"), "client_id")
+        draft.upsert("ratings", newer.drop("applied_line_no"), ["client_id"])
     return draft
 
 
@@ -99,12 +116,13 @@ def seed_dataset(
     store: TableStore, lines: DataFrame, relations: DataFrame, settings: DatasetSettings = STANDARD
 ) -> Snapshot:
     """Start an empty store with the tables ``training``, ``live`` and ``codebook``."""
-    if not store.latest().version:
-        with store.update() as draft:
-            codebook = draft.replace("codebook", build_codebook(relations))
-            save_dataset(build_dataset(lines, relations, settings, codebook), draft)
-            draft.notes["settings"] = asdict(settings)
-    return store.latest()
+
+    def write(draft: Draft) -> None:
+        codebook = draft.replace("codebook", build_codebook(relations))
+        save_dataset(build_dataset(lines, relations, settings, codebook), draft)
+        draft.notes["settings"] = asdict(settings)
+
+    return store.seed(write)
 
 
 def refresh_dataset(store: TableStore, lines: DataFrame, relations: DataFrame) -> Snapshot:

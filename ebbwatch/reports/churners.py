@@ -108,6 +108,29 @@ def lost_products(lines: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
+def recoveries(panel: DataFrame) -> DataFrame:
+    """What became of each date's churners after the quarter in which their sales fell.
+
+    The ``outcome`` is ``recovered`` if a later quarter matched the sales before the fall,
+    ``partly_recovered`` if one reached half of them, ``still_down`` if none did, and ``no_orders``
+    without a later quarter. Only churners with positive sales before the fall count.
+    """
+    best_later = """max(sales_net) OVER (
+        PARTITION BY client_id ORDER BY date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)"""
+    outcome = """
+        CASE WHEN best_later IS NULL THEN 'no_orders'
+             WHEN best_later >= sales_net THEN 'recovered'
+             WHEN 2 * best_later >= sales_net THEN 'partly_recovered'
+             ELSE 'still_down' END"""
+    return (
+        panel.select("*", *named(best_later=best_later))
+        .where("churn = 1 AND sales_net > 0")
+        .groupBy("date", *named(outcome=outcome))
+        .agg(*named(n_clients="count(*)", sales_before=money_total("sales_net")))
+        .selectExpr("*", "n_clients / sum(n_clients) OVER (PARTITION BY date) AS share")
+    )
+
+
 def _lines_of(lines: DataFrame, quarters: DataFrame) -> DataFrame:
     """The lines behind these client quarters, which leaves out each client's first order day."""
     in_quarters = lines.withColumn("date", quarter_end("date_order"))

@@ -13,6 +13,8 @@ from ebbwatch.model.metrics import confusion_counts, with_rates
 from ebbwatch.operators.ranking import running_totals
 from ebbwatch.sources.scratch import materialize
 
+_Z_95 = 1.96
+
 
 def metrics_by_slice(rows: DataFrame) -> DataFrame:
     """Pooled metrics by date and relationship code, by each of them alone, and overall."""
@@ -22,6 +24,47 @@ def metrics_by_slice(rows: DataFrame) -> DataFrame:
     return with_rates(counts.where("n_rows > 0").select(*in_order))
 
 
+def metric_intervals(rows: DataFrame) -> DataFrame:
+    """Pooled accuracy, precision and recall with 95% intervals, to tell a better run from luck.
+
+    One client's quarters are alike, so clients and not rows count as independent: each metric is
+    a ratio of two sums over clients, and its standard error follows from the delta method.
+    """
+    hits = "count_if(churn = 1 AND predicted = 1)"
+    ratios = {
+        "accuracy": ("count_if(churn = predicted)", "count(*)"),
+        "precision": (hits, "count_if(predicted = 1)"),
+        "recall": (hits, "count_if(churn = 1)"),
+    }
+    tallies = {
+        metric: f"named_struct('hits', double({right}), 'cases', double({cases}))"
+        for metric, (right, cases) in ratios.items()
+    }
+    ratio = "(sum(hits) / sum(cases))"
+    spread = f"""var_samp(hits) - 2 * {ratio} * covar_samp(hits, cases)
+                 + pow({ratio}, 2) * var_samp(cases)"""
+    return (
+        rows.groupBy("client_id")
+        .agg(*named(**tallies))
+        .unpivot("client_id", list(ratios), "metric", "tally")
+        .select("metric", "tally.*")
+        .where("cases > 0")
+        .groupBy("metric")
+        .agg(
+            *named(
+                n_clients="count(*)",
+                estimate=ratio,
+                standard_error=f"sqrt(count(*) * abs({spread})) / sum(cases)",
+            )
+        )
+        .selectExpr(
+            "*",
+            f"greatest(estimate - {_Z_95}D * standard_error, 0) AS lower_bound",
+            f"least(estimate + {_Z_95}D * standard_error, 1) AS upper_bound",
+        )
+    )
+
+
 def cutoff_curve(rows: DataFrame) -> DataFrame:
     """What each cutoff from 0% to 100% would have flagged. A row on the cutoff is not flagged."""
     # Scaling a probability by 100 can tip it over a whole number; comparing it with the nearest

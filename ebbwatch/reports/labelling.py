@@ -14,6 +14,7 @@ from ebbwatch.operators.compare import compare_rows
 from ebbwatch.operators.labels import CLIENT_HISTORY, labelled_panel
 from ebbwatch.operators.lines import after_first_day
 from ebbwatch.operators.ranking import top_clients
+from ebbwatch.operators.split import is_recent
 from ebbwatch.settings import STANDARD, DatasetSettings
 from ebbwatch.sources.scratch import materialize
 
@@ -124,3 +125,25 @@ def unfinished_quarter_drops(lines: DataFrame, clients: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def recency_rule_effect(panel: DataFrame, recency_days: int) -> DataFrame:
+    """Per date, the labelled rows that the recency rule keeps and removes, with their churn rates.
+
+    The rule looks at a client's last order ever, which was unknown at the row's date. Where the
+    two rates differ, a model is trained and backtested on clients unlike those it will score.
+    """
+    return (
+        panel.where("churn IS NOT NULL")
+        .withColumn("kept", is_recent(recency_days))
+        .groupBy("date")
+        .agg(
+            *named(
+                n_kept="count_if(kept)",
+                n_removed="count_if(NOT kept)",
+                kept_churn_rate="avg(churn) FILTER (WHERE kept)",
+                removed_churn_rate="avg(churn) FILTER (WHERE NOT kept)",
+                churn_rate="avg(churn)",
+            )
+        )
+    )

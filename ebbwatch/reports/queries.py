@@ -14,6 +14,7 @@ from ebbwatch.operators.activity import client_profiles
 from ebbwatch.operators.labels import calendar_labels, labelled_panel
 from ebbwatch.operators.lines import lines_with_gaps
 from ebbwatch.operators.measures import measure_periods
+from ebbwatch.operators.ranking import top_clients
 from ebbwatch.operators.ratings import build_codebook, count_listings, rate_clients
 from ebbwatch.plans.dataset import build_dataset, folder_dataset
 from ebbwatch.reports import (
@@ -26,7 +27,7 @@ from ebbwatch.reports import (
     retention,
     sketches,
 )
-from ebbwatch.settings import FULL_HISTORY
+from ebbwatch.settings import FULL_HISTORY, STANDARD
 from ebbwatch.sources.data_folder import DataFolder
 from ebbwatch.sources.orders import malformed_lines
 from ebbwatch.sources.scratch import materialize, scratch_path
@@ -34,8 +35,8 @@ from ebbwatch.sources.store import TableStore
 
 DROPS_PCT = (25, 50, 75)
 CLIENT_COUNTS = (100, 1_000, 10_000)
-# The retention budget, as a share of the live clients' sales.
-BUDGET_SHARE = 0.005
+# The retention budget where none is given, as a share of the live clients' sales.
+BUDGET_SHARE = 0.002
 
 
 def validate_order_lines(
@@ -78,6 +79,12 @@ def unfinished_quarter_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelling.unfinished_quarter_drops(data.lines, count_listings(data.relations))
 
 
+def recency_rule_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the churn rate of the rows that the recency rule keeps differs from all the others'."""
+    top = top_clients(_panel(DataFolder(spark, data_dir)), STANDARD.n_clients)
+    return labelling.recency_rule_effect(top, STANDARD.recency_days)
+
+
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each feature for churners, stayers and live clients."""
     return features.summarise_features(folder_dataset(spark, data_dir, FULL_HISTORY))
@@ -103,6 +110,11 @@ def backtest_metrics_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.metrics_by_slice(_baseline_backtest(spark, data_dir))
 
 
+def backtest_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline's pooled accuracy, precision and recall, each with its 95% interval."""
+    return evaluation.metric_intervals(_baseline_backtest(spark, data_dir))
+
+
 def decision_cutoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision against recall in the baseline's backtest, for every cutoff in whole percent."""
     return evaluation.cutoff_curve(_baseline_backtest(spark, data_dir))
@@ -133,11 +145,15 @@ def churner_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return actions.prioritise_churners(predictions)
 
 
-def retention_budget_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which predicted churners to contact with a budget of 0.5% of the live clients' sales."""
+def retention_budget_plan(
+    spark: SparkSession, data_dir: str, budget: float | None = None
+) -> DataFrame:
+    """Which predicted churners to contact with ``budget``, or 0.2% of the live clients' sales."""
     predictions = _live_predictions(DataFolder(spark, data_dir), boosted_trees())
-    sales = predictions.agg(money_total("greatest(sales_net, 0)")).first()[0]
-    return actions.plan_retention(predictions, round(BUDGET_SHARE * sales, 2), CHURN_WEIGHT)
+    if budget is None:
+        sales = predictions.agg(money_total("greatest(sales_net, 0)")).first()[0]
+        budget = round(BUDGET_SHARE * sales, 2)
+    return actions.plan_retention(predictions, budget, CHURN_WEIGHT)
 
 
 def churn_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +176,16 @@ def churner_lost_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return churners.lost_products(data.lines, _panel(data))
 
 
+def churner_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each quarter's churners later won their sales back."""
+    return churners.recoveries(_panel(DataFolder(spark, data_dir)))
+
+
+def overdue_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular clients who have been silent for longer than ever before, but not yet for 90 days."""
+    return retention.overdue(DataFolder(spark, data_dir).lines)
+
+
 def lapsed_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients silent for 90 days or more, whom a fall in sales never marks as churners."""
     return retention.silent_clients(DataFolder(spark, data_dir).lines)

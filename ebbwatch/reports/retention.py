@@ -51,6 +51,41 @@ def silent_clients(lines: DataFrame, silence_days: int = SILENCE_DAYS) -> DataFr
     ).where(f"days_silent >= {silence_days}")
 
 
+def overdue(
+    lines: DataFrame, min_order_days: int = 6, silence_days: int = SILENCE_DAYS
+) -> DataFrame:
+    """Regular clients who have never been silent for as long as now, but have not lapsed yet.
+
+    A weekly buyer is missed after a fortnight, long before a quarter's total shows it.
+    ``missed_sales`` is the client's mean sales per day times the days beyond its mean gap.
+    """
+    gap = "datediff(date_order, lag(date_order) OVER (PARTITION BY client_id ORDER BY date_order))"
+    rhythms = materialize(
+        client_days(lines)
+        .select("*", *named(gap=gap))
+        .groupBy("client_id")
+        .agg(
+            *named(
+                date_order_last="max(date_order)",
+                n_order_days="count(*)",
+                mean_gap="avg(gap)",
+                longest_gap="max(gap)",
+                sales_per_order="double(greatest(sum(sales_net), 0)) / count(*)",
+            )
+        )
+    )
+    days_silent = F.datediff(latest_day(rhythms, "date_order_last"), "date_order_last")
+    return (
+        rhythms.withColumn("days_silent", days_silent)
+        .where(f"n_order_days >= {min_order_days}")
+        .where(f"longest_gap < days_silent AND days_silent < {silence_days}")
+        .selectExpr(
+            "* EXCEPT (sales_per_order)",
+            "sales_per_order * (days_silent / mean_gap - 1) AS missed_sales",
+        )
+    )
+
+
 def bridge_quarters(lines: DataFrame) -> DataFrame:
     """Each quarter's sales against the preceding one's, split by how the clients moved."""
     quarters = client_quarters(lines).select(

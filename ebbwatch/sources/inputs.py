@@ -30,11 +30,15 @@ class InputFiles:
         raw = read_order_lines(spark, self.lines_path)
         return raw, read_relations(spark, self.relations_path, raw.schema["client_id"].dataType)
 
-    def rated_lines(self, spark: SparkSession) -> DataFrame:
-        """Typed lines with their client's relationship code, after a report on their dates."""
+    def load(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """The typed lines and the ratings, after a report on the malformed dates."""
         raw, relations = self.read(spark)
         report_malformed_dates(raw, self.strict_dates)
-        return attach_ratings(type_lines(raw), relations)
+        return type_lines(raw), relations
+
+    def rated_lines(self, spark: SparkSession) -> DataFrame:
+        """The typed lines, each with its client's relationship code."""
+        return attach_ratings(*self.load(spark))
 
     def fingerprint(self, spark: SparkSession) -> str:
         """Text that changes when a file is added, removed or rewritten. No content is read."""

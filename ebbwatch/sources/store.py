@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
@@ -24,6 +24,18 @@ from ebbwatch.sources.files import Folder
 # Readers resolve upserts with a join; after this many the table is rewritten as one folder.
 MAX_UPSERTS = 8
 
+_OPTIONS = {
+    "parquet": {},
+    # Standard CSV: quotes are doubled, fields may span lines and white space is content.
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "multiLine": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
+
 
 @dataclass
 class Snapshot:
@@ -55,8 +67,8 @@ class Snapshot:
         schema = StructType.fromJson(entry["schema"])
 
         def read(*paths: str) -> DataFrame:
-            rows = self.spark.read.load(list(paths), entry["format"], schema, header=True)
-            return rows.select(*schema.names)
+            reader = self.spark.read.options(**_OPTIONS[entry["format"]])
+            return reader.load(list(paths), entry["format"], schema).select(*schema.names)
 
         oldest, *newer = self.paths(name)
         if not (entry["key"] and newer):
@@ -91,9 +103,9 @@ class Draft(Snapshot):
         """Add ``rows`` to an unpartitioned Parquet table."""
         return self._extend(name, rows, None)
 
-    def upsert(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let ``rows`` supersede all stored rows that share their non-null ``key``."""
-        written = self._extend(name, rows, key)
+        written = self._extend(name, rows, list(key))
         if len(self.tables[name]["parts"]) > MAX_UPSERTS:
             self.replace(name, self.table(name))
         return written
@@ -102,10 +114,12 @@ class Draft(Snapshot):
         """An unused folder name, relative to the store, that belongs to this version."""
         return f"{name}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _extend(self, name: str, rows: DataFrame, key: str | None) -> DataFrame:
+    def _extend(self, name: str, rows: DataFrame, key: list[str] | None) -> DataFrame:
         if name not in self.tables:
             return self.replace(name, rows)
         entry = self.tables[name]
+        if len(entry["parts"]) > 1 and entry["key"] != key:
+            raise ValueError(f"table {name!r} takes either appends or upserts on one key")
         schema = StructType.fromJson(entry["schema"]).toNullable()
         entry["parts"].append(self._write(name, rows.to(schema), "parquet", ()))
         entry["key"] = key
@@ -115,7 +129,7 @@ class Draft(Snapshot):
         self, name: str, rows: DataFrame, form: str, partition_by: Sequence[str]
     ) -> dict[str, Any]:
         part = self.new_folder(name)
-        writer = rows.write.format(form).option("header", True).partitionBy(*partition_by)
+        writer = rows.write.format(form).options(**_OPTIONS[form]).partitionBy(*partition_by)
         writer.save(f"{self.folder.path}/{part}")
         return self._describe(part)
 
@@ -138,6 +152,13 @@ class TableStore:
         """One table of the newest version. To read tables that must match, use ``latest``."""
         return self.latest().table(name)
 
+    def seed(self, write: Callable[[Draft], object]) -> Snapshot:
+        """The newest version, after having ``write`` make the first if there is none."""
+        if not self.latest().version:
+            with self.update() as draft:
+                write(draft)
+        return self.latest()
+
     @contextmanager
     def update(self) -> Iterator[Draft]:
         """Write the next version, and publish it if the block ends without an error."""

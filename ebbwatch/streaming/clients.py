@@ -44,9 +44,16 @@ class ClientProfiles(MergingJob):
 
     def _merge(self, batch: DataFrame, draft: Draft) -> None:
         fresh = client_profiles(batch, draft.table("ratings"))
-        span = named(date_order_first="min(date_order_first)", date_order_last="max(date_order_last)")
-        both = _with_stored_rows(fresh, draft.table("profiles"))
-        draft.upsert("profiles", both.groupBy("client_id", "quali_relation").agg(*span), "client_id")
+        widened = (
+            _with_stored_rows(fresh, draft.table("profiles"))
+            .groupBy("client_id", "quali_relation")
+            .agg(
+                *named(
+                    date_order_first="min(date_order_first)", date_order_last="max(date_order_last)"
+                )
+            )
+        )
+        draft.upsert("profiles", widened, ["client_id"])
 
 
 class ActivitySpells(MergingJob):
@@ -67,7 +74,7 @@ class ActivitySpells(MergingJob):
 
     def _merge(self, batch: DataFrame, draft: Draft) -> None:
         spans = _with_stored_rows(self._single_days(batch), draft.table("spells"))
-        draft.upsert("spells", merge_spells(spans, self.silence_days), "client_id")
+        draft.upsert("spells", merge_spells(spans, self.silence_days), ["client_id"])
 
     @staticmethod
     def _single_days(lines: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.columns import PERIOD_COLUMNS
 from ebbwatch.functions import QUARTER
 from ebbwatch.model.backtest import as_predictions
 from ebbwatch.model.saved import SavedModel
 from ebbwatch.operators.labels import add_changes
 from ebbwatch.operators.measures import measure_periods
-from ebbwatch.operators.ratings import count_listings, rate_clients
+from ebbwatch.operators.ratings import rate_clients
 from ebbwatch.operators.split import with_client_age
+from ebbwatch.plans.incremental import start_features, stored_features, update_features
 from ebbwatch.sources.orders import once_per_feed_id, type_lines
 from ebbwatch.sources.schemas import LINE_SCHEMA
 from ebbwatch.sources.store import Draft, TableStore
@@ -34,22 +34,17 @@ class PeriodFeatures(MergingJob):
         self.period = period
 
     def result(self) -> DataFrame:
-        return self.store.table("features")
+        return stored_features(self.store.latest())
 
     def _seed(self, draft: Draft) -> None:
-        clients = draft.replace("clients", count_listings(self.relations))
-        nothing = measure_periods(type_lines(self._no_rows(LINE_SCHEMA)), clients, self.period)
-        draft.replace("features", nothing.select(*PERIOD_COLUMNS))
-        draft.notes["period"] = self.period
+        start_features(draft, type_lines(self._no_rows(LINE_SCHEMA)), self.relations, self.period)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return type_lines(stream)
 
     def _merge(self, batch: DataFrame, draft: Draft) -> None:
         fresh = draft.append("lines", batch)
-        lines, clients = draft.table("lines"), draft.table("clients")
-        measures = measure_periods(lines, clients, draft.notes["period"], only=fresh)
-        draft.upsert("features", measures.select(*PERIOD_COLUMNS), "client_id")
+        update_features(draft, draft.table("lines"), fresh)
 
 
 class LiveScores(MergingJob):
@@ -103,7 +98,7 @@ class LiveScores(MergingJob):
             current = self.model.scorer.score(rows.where(F.col("date") == latest))
             scores = as_predictions(current, "date", "sales_net")
             if latest == scored_date:
-                draft.upsert("scores", scores, "client_id")
+                draft.upsert("scores", scores, ["client_id"])
             else:
                 # Only touched clients can have reached a later period; all other scores retire.
                 draft.replace("scores", scores)

@@ -127,14 +127,11 @@ class MergingJob(StreamJob):
         """Write what one batch of the prepared stream changes."""
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        if not self.store.latest().version:
-            with self.store.update() as draft:
-                self._seed(draft)
-                draft.notes["batch_id"] = -1
+        self.store.seed(self._seed)
         return {"merge": self._prepare(stream).writeStream.foreachBatch(self._take)}
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.store.latest().notes["batch_id"]:
+        if batch_id <= self.store.latest().notes.get("batch_id", -1):
             # Stateful steps upstream commit only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
             return
