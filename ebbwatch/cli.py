@@ -141,8 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     def add_command(name: str, command, purpose: str, *parents: argparse.ArgumentParser):
-        with_defaults = argparse.ArgumentDefaultsHelpFormatter
-        sub = commands.add_parser(name, help=purpose, parents=parents, formatter_class=with_defaults)
+        formatter = argparse.ArgumentDefaultsHelpFormatter
+        sub = commands.add_parser(name, help=purpose, parents=parents, formatter_class=formatter)
         sub.set_defaults(command=command)
         return sub.add_argument
 

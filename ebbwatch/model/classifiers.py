@@ -18,6 +18,7 @@ from ebbwatch.functions import named
 from ebbwatch.model.cell_rate import CellRateClassifier
 from ebbwatch.model.linear import logistic_pipeline
 from ebbwatch.model.matrix import model_input
+from ebbwatch.sources.scratch import checkpointed
 
 CHURN_WEIGHT = 5.0
 SEED = 42
@@ -67,6 +68,8 @@ class Classifier:
         churn_weight: ``weight`` of a churner, where other rows weigh 1.
         cutoff: Predict churn above this probability; ``None`` takes the model's ``prediction``.
         logged_as: A fuller name for the run log, with the settings that matter.
+        iterative: Whether a fit passes over its rows many times. They are then checkpointed in
+            key order, so that the model does not depend on the order in which they were stored.
     """
 
     name: str
@@ -74,6 +77,7 @@ class Classifier:
     churn_weight: float = CHURN_WEIGHT
     cutoff: float | None = None
     logged_as: str | None = None
+    iterative: bool = True
 
     @property
     def description(self) -> str:
@@ -83,24 +87,29 @@ class Classifier:
     def fit(self, rows: DataFrame, counts: tuple[int, int] | None = None) -> Scorer:
         """Fit on training rows. ``counts`` of rows and churners, if known, spare a pass.
 
-        Rows of a single class give a scorer of that class. The rows are laid out by key first,
-        so that the model does not depend on the order in which they were stored.
+        Rows of a single class give a scorer of that class.
         """
         n_rows, n_churn = counts or rows.selectExpr("count(*)", "count_if(churn = 1)").first()
         if n_rows == 0:
             raise ValueError("there are no training rows to fit on")
         if n_churn in (0, n_rows):
             return constant_scorer(self.description, int(n_churn > 0))
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(n_rows / _MIN_ROWS_PER_TASK, cores), n_rows / _MAX_ROWS_PER_TASK)
-        laid_out = rows.repartition(math.ceil(tasks), *KEY).sortWithinPartitions(*KEY)
         target = named(label="double(churn)", weight=f"if(churn = 1, {self.churn_weight}D, 1D)")
-        model = self.estimator.copy().fit(model_input(laid_out, *target))
-        return Scorer(self.description, model, self.cutoff)
+        if self.iterative:
+            examples = checkpointed(model_input(_laid_out(rows, n_rows), *target))
+        else:
+            examples = model_input(rows, *target)
+        return Scorer(self.description, self.estimator.copy().fit(examples), self.cutoff)
+
+
+def _laid_out(rows: DataFrame, n_rows: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(n_rows / _MIN_ROWS_PER_TASK, cores), n_rows / _MAX_ROWS_PER_TASK)
+    return rows.repartition(math.ceil(tasks), *KEY).sortWithinPartitions(*KEY)
 
 
 def boosted_trees(
-    churn_weight: float = CHURN_WEIGHT, trees: int = 20, depth: int = 3, step: float = 0.2
+    churn_weight: float = CHURN_WEIGHT, trees: int = 10, depth: int = 3, step: float = 0.3
 ) -> Classifier:
     """Gradient-boosted trees, the standard model. A fit takes ``trees * depth`` passes."""
     estimator = GBTClassifier(
@@ -115,7 +124,9 @@ def boosted_trees(
     return _shipped("boosted_trees", estimator, churn_weight, trees=trees, depth=depth, step=step)
 
 
-def random_forest(churn_weight: float = CHURN_WEIGHT, trees: int = 60, depth: int = 7) -> Classifier:
+def random_forest(
+    churn_weight: float = CHURN_WEIGHT, trees: int = 60, depth: int = 7
+) -> Classifier:
     """A random forest, whose trees all grow in the same passes."""
     estimator = RandomForestClassifier(
         weightCol="weight", numTrees=trees, maxDepth=depth, minInstancesPerNode=20, seed=SEED
@@ -131,7 +142,8 @@ def logistic(churn_weight: float = CHURN_WEIGHT, penalty: float = 0.005) -> Clas
 def cell_rate(churn_weight: float = CHURN_WEIGHT) -> Classifier:
     """The churn-rate baseline."""
     logged_as = None if churn_weight == CHURN_WEIGHT else f"cell_rate(weight={churn_weight:g})"
-    return Classifier("cell_rate", CellRateClassifier(), churn_weight, logged_as=logged_as)
+    estimator = CellRateClassifier()
+    return Classifier("cell_rate", estimator, churn_weight, logged_as=logged_as, iterative=False)
 
 
 def _shipped(name: str, estimator: Estimator, weight: float, **settings: float) -> Classifier:

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.columns import PERIOD_COLUMNS
 from ebbwatch.functions import QUARTER, named, period_end
 from ebbwatch.operators.lines import after_first_day
 from ebbwatch.operators.skew import hot_keys, split_hot
@@ -28,9 +27,10 @@ BREADTH = {
 
 _GROUP = ("client_id", "period", "date")
 _LAG = "datediff(date_invoice, date_order)"
+# The client's last order day before a period, and its last one in it.
 _SPAN = {
-    "date_order_first": "min(date_sub(date_order, int(order_time)))",
-    "date_order_last": "max(date_order)",
+    "previous_order_day": "min(date_sub(date_order, int(order_time)))",
+    "last_order_day": "max(date_order)",
 }
 
 
@@ -48,18 +48,9 @@ def measure_periods(
     Beside the measures, rows carry the columns of ``clients`` and the client's first and last
     order day ever. ``order_time`` and ``payment_time`` are means over lines, cut to whole days.
     """
-    history = (
-        Window.partitionBy("client_id")
-        .orderBy("date")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    lifetime = {
-        "date_order_first": F.min("date_order_first").over(history),
-        "date_order_last": F.max("date_order_last").over(history),
-    }
     if only is not None:
         only = only.select("client_id").distinct().withColumn("since", F.lit(None).cast("date"))
-    return _measure(lines, clients, [period], only).drop("period").withColumns(lifetime)
+    return with_lifetime(_measure(lines, clients, [period], only).drop("period"))
 
 
 def measure_widths(lines: DataFrame, clients: DataFrame, periods: Sequence[str]) -> DataFrame:
@@ -76,8 +67,22 @@ def measure_since(
     its whole history. That day stands in for the first order day: it supplies the next gap, and
     its own lines are left out.
     """
-    measures = _measure(lines, clients, [period], starts)
-    return measures.selectExpr(*PERIOD_COLUMNS, "date_order_last AS last_order_day")
+    return _measure(lines, clients, [period], starts).drop("period")
+
+
+def with_lifetime(measures: DataFrame) -> DataFrame:
+    """Turn all of a client's rows from ``measure_since`` into those of ``measure_periods``."""
+    # Ordered like the windows that follow, so that they share one sort.
+    history = (
+        Window.partitionBy("client_id")
+        .orderBy("date")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    lifetime = {
+        "date_order_first": F.min("previous_order_day").over(history),
+        "date_order_last": F.max("last_order_day").over(history),
+    }
+    return measures.withColumns(lifetime).drop(*_SPAN)
 
 
 def _measure(

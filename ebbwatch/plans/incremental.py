@@ -25,9 +25,9 @@ from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.store import Draft, Snapshot, TableStore
 
 
-def start_features(draft: Draft, history: DataFrame, relations: DataFrame, period: str) -> None:
+def start_features(draft: Draft, history: DataFrame, clients: DataFrame, period: str) -> None:
     """Write the measures of the typed ``history``, and what it takes to update them later."""
-    clients = draft.replace("clients", count_listings(relations))
+    clients = draft.replace("clients", clients)
     draft.replace("features", measure_since(history, clients, period))
     draft.notes["period"] = period
 
@@ -38,6 +38,7 @@ def update_features(draft: Draft, lines: DataFrame, fresh: DataFrame) -> None:
     A line can shorten a gap in a later period or displace the first order day, but it never
     changes an earlier period. So each touched client is measured from the period of its earliest
     fresh line on. Its earlier lines, and all other clients, are neither shuffled nor rewritten.
+    The table ``last_touched`` lists the clients.
     """
     touched = dated_lines(fresh).groupBy("client_id").agg(*named(earliest="min(date_order)"))
     settled = (
@@ -62,7 +63,8 @@ def seed_features(
     store: TableStore, history: DataFrame, relations: DataFrame, period: str = QUARTER
 ) -> Snapshot:
     """Start an empty store with the measures of the typed ``history``."""
-    return store.seed(lambda draft: start_features(draft, history, relations, period))
+    clients = count_listings(relations)
+    return store.seed(lambda draft: start_features(draft, history, clients, period))
 
 
 def merge_delivery(store: TableStore, history: DataFrame, delivery: DataFrame) -> Snapshot:

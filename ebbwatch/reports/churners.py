@@ -116,7 +116,8 @@ def recoveries(panel: DataFrame) -> DataFrame:
     without a later quarter. Only churners with positive sales before the fall count.
     """
     best_later = """max(sales_net) OVER (
-        PARTITION BY client_id ORDER BY date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)"""
+        PARTITION BY client_id ORDER BY date DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)"""
     outcome = """
         CASE WHEN best_later IS NULL THEN 'no_orders'
              WHEN best_later >= sales_net THEN 'recovered'

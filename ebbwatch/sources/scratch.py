@@ -6,6 +6,8 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ _lock = threading.Lock()
 
 @cache
 def _session_folder(spark: SparkSession, shared: str | None) -> str:
+    """Make the session's scratch folder, and let checkpoints use it if they have none yet."""
     context = spark.sparkContext
     shared = shared or context.getCheckpointDir()
     if shared is None:
@@ -27,22 +30,18 @@ def _session_folder(spark: SparkSession, shared: str | None) -> str:
         shared = f"file://{tempfile.gettempdir()}"
     folder = Folder(spark, shared).temporary_child("ebbwatch")
     if context.getCheckpointDir() is None:
-        # MLlib cuts the lineage of long boosting runs only if the context names a folder.
         context.setCheckpointDir(folder)
     return folder
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir`` that lasts until the application exits."""
+def _own_folder(spark: SparkSession) -> str:
     with _lock:
-        folder = _session_folder(spark, spark.conf.get(SHARED_FOLDER, None))
-    return f"{folder}/{purpose}-{uuid.uuid4().hex}"
+        return _session_folder(spark, spark.conf.get(SHARED_FOLDER, None))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as Parquet to a path that must not exist yet, and read them back."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path under ``spark.checkpoint.dir`` that lasts until the application exits."""
+    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,4 +50,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table cuts the lineage, lets each reader prune columns, and tells the optimizer its
     true size, so that it is broadcast only when it really is small.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows whose partitions and order must stay exactly as they are."""
+    _own_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors within a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,7 +1,7 @@
 """Features and scores over a stream.
 
 Gaps and distinct counts do not add up, and a late line can change any later period. So the lines
-are kept, and each batch measures the clients that it touches again and upserts their rows.
+are kept, and each batch measures again the client periods that it can have changed.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from ebbwatch.functions import QUARTER
 from ebbwatch.model.backtest import as_predictions
 from ebbwatch.model.saved import SavedModel
 from ebbwatch.operators.labels import add_changes
-from ebbwatch.operators.measures import measure_periods
-from ebbwatch.operators.ratings import rate_clients
+from ebbwatch.operators.measures import with_lifetime
+from ebbwatch.operators.ratings import count_listings, rate_clients
 from ebbwatch.operators.split import with_client_age
 from ebbwatch.plans.incremental import start_features, stored_features, update_features
 from ebbwatch.sources.orders import once_per_feed_id, type_lines
 from ebbwatch.sources.schemas import LINE_SCHEMA
+from ebbwatch.sources.scratch import cached
 from ebbwatch.sources.store import Draft, TableStore
 from ebbwatch.streaming.job import MergingJob
 
@@ -37,7 +38,8 @@ class PeriodFeatures(MergingJob):
         return stored_features(self.store.latest())
 
     def _seed(self, draft: Draft) -> None:
-        start_features(draft, type_lines(self._no_rows(LINE_SCHEMA)), self.relations, self.period)
+        no_history = type_lines(self._no_rows(LINE_SCHEMA))
+        start_features(draft, no_history, count_listings(self.relations), self.period)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return type_lines(stream)
@@ -76,32 +78,31 @@ class LiveScores(MergingJob):
         return self.store.table("scores")
 
     def _seed(self, draft: Draft) -> None:
-        draft.replace("ratings", rate_clients(self.relations, self.model.codebook))
-        draft.notes["date"] = None
-        self._rescore(self.history, None, draft)
+        clients = rate_clients(self.relations, self.model.codebook)
+        start_features(draft, self.history, clients, self.model.settings.period)
+        self._rescore(draft.table("features"), draft)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return type_lines(once_per_feed_id(stream))
 
     def _merge(self, batch: DataFrame, draft: Draft) -> None:
         fresh = draft.append("lines", batch)
-        self._rescore(self.history.unionByName(draft.table("lines")), fresh, draft)
+        update_features(draft, self.history.unionByName(draft.table("lines")), fresh)
+        touched = draft.table("last_touched")
+        self._rescore(draft.table("features").join(touched, "client_id", "left_semi"), draft)
 
-    def _rescore(self, lines: DataFrame, touched: DataFrame | None, draft: Draft) -> None:
-        period, scored_date = self.model.settings.period, draft.notes["date"]
-        rows = add_changes(measure_periods(lines, draft.table("ratings"), period, touched))
+    def _rescore(self, measures: DataFrame, draft: Draft) -> None:
+        scored_date = draft.notes.get("scored_date")
+        rows = with_client_age(add_changes(with_lifetime(measures)))
         if scored_date:
             rows = rows.where(F.col("date") >= scored_date)
-        rows = with_client_age(rows).persist()
-        try:
+        with cached(rows):
             latest = rows.selectExpr("string(max(date))").first()[0] or scored_date
             current = self.model.scorer.score(rows.where(F.col("date") == latest))
             scores = as_predictions(current, "date", "sales_net")
-            if latest == scored_date:
+            if latest and latest == scored_date:
                 draft.upsert("scores", scores, ["client_id"])
             else:
                 # Only touched clients can have reached a later period; all other scores retire.
                 draft.replace("scores", scores)
-        finally:
-            rows.unpersist()
-        draft.notes["date"] = latest
+        draft.notes["scored_date"] = latest

@@ -8,13 +8,12 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ebbwatch.functions import literal_rows
+from ebbwatch.session import session_settings
 from ebbwatch.sources.schemas import FEED_SCHEMA, LINE_SCHEMA
 from ebbwatch.sources.store import Draft, TableStore
 
@@ -39,20 +38,6 @@ def _arriving(spark: SparkSession, path: str, schema: str, files: int | None) ->
     return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have queries started here keep their state off the heap, unless the session chose a store."""
-    with _starting:
-        unset = spark.conf.get(_STATE_PROVIDER, None) is None
-        if unset:
-            spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-        try:
-            yield
-        finally:
-            if unset:
-                spark.conf.unset(_STATE_PROVIDER)
-
-
 class StreamJob(ABC):
     """A job whose tables and checkpoints all lie in ``folder``. Start it there again to resume."""
 
@@ -68,11 +53,22 @@ class StreamJob(ABC):
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's outputs, each under the name of its checkpoint."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Take a batch at an interval such as ``"5 minutes"``, or else just what has arrived."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> list[StreamingQuery]:
+        """Take a batch at an interval such as ``"5 minutes"``, or else just what has arrived.
+
+        State lives in RocksDB unless the session names another store. The first start fixes its
+        number of partitions for good: ``state_partitions``, or the session's shuffle partitions.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writers = self._writers(stream)
-        with _state_on_disk(self.spark):
+        session = stream.sparkSession
+        state = {_STATE_PROVIDER: session.conf.get(_STATE_PROVIDER, _ROCKSDB)}
+        if state_partitions:
+            state["spark.sql.shuffle.partitions"] = str(state_partitions)
+        # A query takes its own copy of the session's settings as it starts.
+        with _starting, session_settings(session, state):
             return [
                 writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
                 .trigger(**trigger)
@@ -80,9 +76,9 @@ class StreamJob(ABC):
                 for name, writer in writers.items()
             ]
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process every file that has arrived, then stop."""
-        queries = self.start(stream)
+        queries = self.start(stream, state_partitions=state_partitions)
         try:
             for query in queries:
                 query.awaitTermination()

@@ -1,4 +1,4 @@
-"""A small data folder full of awkward rows. All of it, damage included, is made up for the tests."""
+"""A small data folder of awkward rows. All of it, damage included, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -181,6 +181,8 @@ def _history(draw: random.Random) -> list[tuple]:
     days = [start + timedelta(draw.randrange(0, 691, 3)) for _ in range(len(lines) // 2)]
     lines += [_line(draw, WALK_IN, day) for day in days]
     lines += [_line(draw, 1, date(1969, 12, 30)), _line(draw, 2, date(1969, 12, 31))]
+    weekly_until_lately = [start + timedelta(offset) for offset in range(560, 660, 7)]
+    lines += [(902, day.isoformat(), None, Decimal(5), "edi", 9, 1) for day in weekly_until_lately]
     lines += draw.sample(lines, 80)
     return [(*line, draw.choice([None, None, None, 'a "note"\non two lines'])) for line in lines]
 

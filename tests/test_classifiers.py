@@ -57,7 +57,8 @@ def dataset(spark) -> ChurnDataset:
     columns["payment_time_change"] = draw.choice([np.nan, np.inf, -np.inf, 0.5], N_ROWS)
     period = np.arange(N_ROWS) % len(DATES)
     live = period == len(DATES) - 1
-    columns["quali_relation"] = pa.array(draw.integers(2, size=N_ROWS), mask=live & (period.cumsum() % 7 == 0))
+    unrated = live & (period.cumsum() % 7 == 0)
+    columns["quali_relation"] = pa.array(draw.integers(2, size=N_ROWS), mask=unrated)
     churn = draw.random(N_ROWS) < np.where(columns["sales_change"] > 0, 0.7, 0.05)
     rows = {
         "client_id": np.arange(N_ROWS),
@@ -126,7 +127,8 @@ def test_a_model_of_another_feature_order_does_not_load(spark, store):
 def test_the_order_of_rows_does_not_change_the_model(dataset):
     forest = random_forest(trees=3, depth=3)
     shuffled = dataset.training.orderBy("order_time").repartition(5)
-    assert_same_rows(*[forest.fit(rows).score(dataset.live) for rows in (dataset.training, shuffled)])
+    first, second = (forest.fit(rows) for rows in (dataset.training, shuffled))
+    assert_same_rows(first.score(dataset.live), second.score(dataset.live))
 
 
 @pytest.mark.parametrize("churn", [0, 1])
@@ -149,7 +151,8 @@ def test_a_fit_sees_only_its_window_and_no_keys(dataset, window, fitted_months):
     spy = Spy()
     marked = ChurnDataset(dataset.rows.withColumn("client_age", F.month("date")))
     predicted = backtest(marked, Classifier("spy", spy, churn_weight=3.2, cutoff=0.5), window)
-    assert sorted(sorted(set(rows["client_age"].to_pylist())) for rows in spy.shown) == fitted_months
+    shown_months = [sorted(set(rows["client_age"].to_pylist())) for rows in spy.shown]
+    assert sorted(shown_months) == fitted_months
     assert spy.shown[0].column_names == [*FEATURES, "label", "weight"]
     weights = zip(spy.shown[0]["label"].to_pylist(), spy.shown[0]["weight"].to_pylist())
     assert set(weights) == {(0, 1), (1, 3.2)}
@@ -204,7 +207,8 @@ def test_pooled_metrics(spark, counts, rates):
 
 
 def test_auc_equals_comparing_all_pairs(dataset, large_table_plans):
-    found = dict(area_under_curve(dataset.training, ["date"], "sales_change")["date", "auc"].collect())
+    aucs = area_under_curve(dataset.training, ["date"], "sales_change")
+    found = dict(aucs.select("date", "auc").collect())
     by_date = dataset.training.toArrow().to_pandas().groupby("date")
     assert found == pytest.approx({d: pairwise_auc(g.churn, g.sales_change) for d, g in by_date})
 

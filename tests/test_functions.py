@@ -7,8 +7,9 @@ import pytest
 
 from ebbwatch import DatasetSettings
 from ebbwatch.functions import finite, money_total, parse_day, period_end, relative_change, to_day
+from ebbwatch.session import session_settings
 from tests.odd_tables import MALFORMED_DAYS
-from tests.support import session_settings, table
+from tests.support import table
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -50,7 +51,8 @@ PERIOD_STARTS = {
 
 @pytest.mark.parametrize("period", PERIOD_STARTS)
 def test_a_period_is_named_by_the_start_of_the_next(spark, period):
-    days = [first + timedelta(n) for first in (date(1969, 6, 1), date(2023, 11, 1)) for n in range(400)]
+    starts = (date(1969, 6, 1), date(2023, 11, 1))
+    days = [start + timedelta(n) for start in starts for n in range(400)]
     rows = table(spark, "day date", *[(day,) for day in days])
     for day, end in rows.select("day", period_end("day", period)).collect():
         later = (day + timedelta(n) for n in range(1, 800))
@@ -88,7 +90,8 @@ def test_relative_change_keeps_zero_and_negative_starts(spark):
 def test_finite_replaces_what_a_model_would_reject(spark):
     values = [math.nan, math.inf, -math.inf, 11.0, None, 2.5]
     rows = table(spark, "x double", *[(value,) for value in values])
-    assert [row[0] for row in rows.select(finite("x", 10, -1)).collect()] == [0, 10, -10, 10, -1, 2.5]
+    replaced = rows.select(finite("x", 10, -1)).collect()
+    assert [row[0] for row in replaced] == [0, 10, -10, 10, -1, 2.5]
 
 
 def test_money_totals_are_exact(spark):

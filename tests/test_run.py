@@ -45,9 +45,11 @@ def test_a_run_saves_tables_publishes_predictions_and_logs(spark, config, odd_di
     assert "churn" not in saved.table("live").columns
     assert_same_rows(stored_dataset(saved).rows, run_sql(definition("churn_dataset"), odd_dir))
 
-    expected = run_sql(definition("baseline_predictions"), odd_dir).drop_columns(["date", "sales_net"])
+    expected = run_sql(definition("baseline_predictions"), odd_dir)
+    expected = expected.drop_columns(["date", "sales_net"])
     assert_same_rows(config.score_store(spark).table("predictions"), expected)
-    assert [list(row) for row in csv_rows(second.predictions_path)] == [expected.column_names] * len(expected)
+    headers = [list(row) for row in csv_rows(second.predictions_path)]
+    assert headers == [expected.column_names] * len(expected)
 
     defects = run_sql(definition("validate_order_lines"), odd_dir).to_pandas().set_index("rule")
     assert second.malformed_dates["date_order"] == defects.n_failed["bad_order_date"] > 0

@@ -15,16 +15,10 @@ from ebbwatch.operators.measures import measure_periods
 from ebbwatch.operators.ranking import running_totals, top_clients
 from ebbwatch.operators.ratings import count_listings
 from ebbwatch.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES, hot_keys, skew_join
+from ebbwatch.session import session_settings
 from ebbwatch.sources.data_folder import DataFolder
 from tests.odd_tables import WALK_IN
-from tests.support import (
-    LARGE_TABLE_PLANS,
-    assert_same_rows,
-    run_sql,
-    session_settings,
-    table,
-    tuples,
-)
+from tests.support import LARGE_TABLE_PLANS, assert_same_rows, run_sql, table, tuples
 
 FEW_EXAMPLES = settings(max_examples=4, deadline=None, database=None, derandomize=True)
 
@@ -89,7 +83,8 @@ def test_running_totals_equal_a_loop(spark, pairs):
         expected += reversed([(*row, so_far, sums[-1]) for row, so_far in zip(members, sums)])
     with session_settings(spark, LARGE_TABLE_PLANS):
         amounts = table(spark, "part string, position int, amount int", *rows)
-        assert tuples(running_totals(amounts, ["part"], [F.desc("position")], x="amount")) == expected
+        totals = running_totals(amounts, ["part"], [F.desc("position")], x="amount")
+        assert tuples(totals) == expected
 
 
 @FEW_EXAMPLES

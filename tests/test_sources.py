@@ -91,7 +91,7 @@ def test_the_fingerprint_follows_the_files(spark, tmp_path):
     (tmp_path / "ratings").write_text("b")
     inputs = InputFiles(str(tmp_path / "lines"), str(tmp_path / "ratings"))
     first = inputs.fingerprint(spark)
-    assert inputs.fingerprint(spark) == replace(inputs, strict_dates=True).fingerprint(spark) == first
+    assert replace(inputs, strict_dates=True).fingerprint(spark) == first
     (tmp_path / "lines" / "year=2022" / "b").write_text("a")
     second = inputs.fingerprint(spark)
     (tmp_path / "ratings").write_text("longer")
@@ -102,7 +102,10 @@ def test_an_open_quote_spoils_only_its_own_line(spark, store):
     text = text_lines(spark, "client_id,quali_relation\r", '1,"open\r', '2,"a ""b"", c"', "x,y", "")
     landed = land_export(text, store)
     assert tuples(landed.table("accepted")) == [(3, 2, 'a "b", c')]
-    assert tuples(landed.table("quarantine")) == [(2, "bad_shape", '1,"open\r'), (4, "bad_id", "x,y")]
+    assert tuples(landed.table("quarantine")) == [
+        (2, "bad_shape", '1,"open\r'),
+        (4, "bad_id", "x,y"),
+    ]
 
 
 def test_importing_a_log_counts_the_skipped_lines(spark, store):

@@ -67,6 +67,8 @@ def test_each_feed_line_lands_once_in_its_quarter(spark, folder, deliver, tmp_pa
     ]
     assert tuples(job.quarantine(), "feed_id", "date_order") == [(2, "1/1/24")]
     assert (tmp_path / "job" / "lines" / "date=2024-01-01").is_dir()
+    rocksdb_snapshots = (tmp_path / "job" / "checkpoints" / "lines" / "state").rglob("*.zip")
+    assert any(rocksdb_snapshots)
 
 
 def test_a_quarter_closes_at_midnight_utc_a_week_after_its_end(
@@ -90,7 +92,8 @@ def test_profiles_widen_in_both_directions(spark, folder, deliver):
         return streaming.ClientProfiles(spark, folder, history, relations)
 
     deliver(job(), order(1, "2024-01-01", 1), order(3, "2024-01-01", 1, date_order="soon"))
-    assert tuples(deliver(job(), order(1, "2021-01-01", 1), order(9, "2024-01-01", 1)).result()) == [
+    resumed = deliver(job(), order(1, "2021-01-01", 1), order(9, "2024-01-01", 1))
+    assert tuples(resumed.result()) == [
         (1, 0, "2021-01-01", "2024-01-01"),
         (2, 1, "2023-06-01", "2023-06-01"),
         (3, None, None, None),
@@ -122,10 +125,15 @@ def test_published_features_are_corrected_by_late_lines(spark, folder, deliver):
     first = deliver(job(), order(1, "2022-05-01", 10), order(1, "2022-07-10", 10))
     assert tuples(first.result(), *columns) == [(1, "2022-10-01", 20, 70)]
     second = deliver(job(), order(1, "2022-04-21", 99), order(1, "2022-06-30", 5))
-    assert tuples(second.result(), *columns) == [(1, "2022-07-01", 30, 35), (1, "2022-10-01", 20, 10)]
+    assert tuples(second.result(), *columns) == [
+        (1, "2022-07-01", 30, 35),
+        (1, "2022-10-01", 20, 10),
+    ]
 
 
-def test_alerts_open_with_a_new_quarter_and_are_withdrawn(spark, folder, deliver, deliver_and_crash):
+def test_alerts_open_with_a_new_quarter_and_are_withdrawn(
+    spark, folder, deliver, deliver_and_crash
+):
     history = history_of(spark, *[order(client, "2023-11-01", 100) for client in (1, 2, 3)])
 
     def job():

@@ -11,8 +11,9 @@ from ebbwatch.operators.measures import measure_periods
 from ebbwatch.operators.ranking import top_clients
 from ebbwatch.operators.ratings import build_codebook, rate_clients
 from ebbwatch.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from ebbwatch.session import session_settings
 from ebbwatch.sources.schemas import LINE_SCHEMA
-from tests.support import ratings, session_settings, table, tuples
+from tests.support import ratings, table, tuples
 
 LINES = [
     # Unsorted, on both sides of a quarter's end, and later down by exactly half.
@@ -60,7 +61,8 @@ def lines(spark):
 
 @pytest.fixture(scope="module")
 def relations(spark):
-    return ratings(spark, (7, "fair"), (6, "poor"), (5, "good"), (3, "fair"), (2, "poor"), (1, "good"))
+    labels = {7: "fair", 6: "poor", 5: "good", 3: "fair", 2: "poor", 1: "good"}
+    return ratings(spark, *labels.items())
 
 
 def test_codes_follow_the_smallest_client(relations):
