@@ -13,7 +13,7 @@ from ebbwatch.model.saved import SavedModel
 from ebbwatch.operators.split import ChurnDataset
 from ebbwatch.plans.dataset import build_dataset
 from ebbwatch.plans.run import RunConfig, RunResult, backtest_and_score, run_churn_job
-from ebbwatch.session import build_session
+from ebbwatch.runtime.session import build_session
 from ebbwatch.settings import FULL_HISTORY, STANDARD, DatasetSettings
 from ebbwatch.sources.inputs import InputFiles
 from ebbwatch.sources.orders import type_lines

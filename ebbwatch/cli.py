@@ -1,4 +1,4 @@
-"""The command line: run the churn job, train or apply a saved model, or write a report."""
+"""The command line: run the churn job, train or apply a model, follow a feed, or report."""
 
 from __future__ import annotations
 
@@ -10,14 +10,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch import streaming
 from ebbwatch.catalog import QUERIES
 from ebbwatch.model import classifiers
 from ebbwatch.model.folds import EXPANDING
 from ebbwatch.model.saved import SavedModel
 from ebbwatch.plans.run import RunConfig, run_churn_job
 from ebbwatch.plans.scoring import live_rows_for, publish_scores, train_model
-from ebbwatch.session import build_session
+from ebbwatch.runtime.session import build_session
 from ebbwatch.settings import STANDARD, DatasetSettings
+from ebbwatch.sources.data_folder import DataFolder
 from ebbwatch.sources.inputs import InputFiles
 from ebbwatch.sources.store import TableStore
 
@@ -28,13 +30,27 @@ CLASSIFIERS = {
     "cell_rate": classifiers.cell_rate,
 }
 
+# Each streaming job, the reader of its files, and what else its constructor takes.
+STREAMS = {
+    "land_feed": (streaming.FeedLanding, streaming.arriving_feed, ()),
+    "period_close": (streaming.PeriodClose, streaming.arriving_feed, ()),
+    "client_profile": (streaming.ClientProfiles, streaming.arriving_lines, ("lines", "relations")),
+    "period_features": (streaming.PeriodFeatures, streaming.arriving_lines, ("relations",)),
+    "activity_spells": (streaming.ActivitySpells, streaming.arriving_lines, ()),
+    "sales_drop_alerts": (streaming.SalesDropAlerts, streaming.arriving_feed, ("lines",)),
+    "live_scores": (streaming.LiveScores, streaming.arriving_feed, ("lines", "relations", "model")),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command and print what it produced."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("ebbwatch").setLevel(logging.INFO)
-    print(arguments.command(arguments))
+    try:
+        print(arguments.command(arguments))
+    except (ValueError, FileNotFoundError) as error:
+        raise SystemExit(f"ebbwatch: {error}") from error
 
 
 def _run(arguments: argparse.Namespace) -> str:
@@ -75,6 +91,21 @@ def _score(arguments: argparse.Namespace) -> str:
     return json.dumps(summary, indent=2)
 
 
+def _stream(arguments: argparse.Namespace) -> str:
+    new_job, read, needs = STREAMS[arguments.name]
+    if needs and not arguments.data:
+        raise ValueError(f"{arguments.name} needs --data")
+    spark = build_session()
+    supply = {
+        "lines": lambda: DataFolder(spark, arguments.data).lines,
+        "relations": lambda: DataFolder(spark, arguments.data).relations,
+        "model": lambda: arguments.model and SavedModel.load(TableStore(spark, arguments.model)),
+    }
+    job = new_job(spark, arguments.output, *[supply[need]() for need in needs])
+    job.run(read(spark, arguments.inbox, arguments.files_per_batch), arguments.every)
+    return json.dumps({"folder": job.folder, "n_rows": job.result().count()}, indent=2)
+
+
 def _query(arguments: argparse.Namespace) -> str:
     spark = build_session()
     rows = _evaluate(spark, arguments.name, arguments.data, f"{arguments.output}/details")
@@ -161,6 +192,15 @@ def _parser() -> argparse.ArgumentParser:
     option("--model", required=True, help="folder of the saved model")
     option("--output", required=True, help="folder for the predictions")
 
+    option = add_command("stream", _stream, "keep a table current as files of lines arrive")
+    option("name", choices=STREAMS, help="the job")
+    option("--inbox", required=True, help="folder in which Parquet files arrive")
+    option("--output", required=True, help="folder for the job's tables and checkpoints")
+    option("--data", help="folder with the order history and ratings, for jobs that use them")
+    option("--model", help="folder of a saved model, for the first start of live_scores")
+    option("--every", help="keep running at this interval, such as '5 minutes'")
+    option("--files-per-batch", type=int, help="most files in one batch")
+
     option = add_command("query", _query, "write the result of a ready-made query")
     option("name", choices=QUERIES, metavar="NAME", help="one of the names that 'list' shows")
     option("--data", required=True, help="folder with one <table>.parquet per input table")

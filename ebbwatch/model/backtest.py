@@ -13,7 +13,7 @@ from ebbwatch.functions import named
 from ebbwatch.model.classifiers import Classifier, Scorer
 from ebbwatch.model.folds import EXPANDING, Fold, Timeline, check_window
 from ebbwatch.operators.split import ChurnDataset
-from ebbwatch.session import concurrently
+from ebbwatch.runtime.session import concurrently
 
 # What ``predict_folds`` adds to the dataset's columns.
 _ADDED = {

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import named
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.runtime.scratch import materialize
 
 _CELL = """
     named_struct('relation', quali_relation,

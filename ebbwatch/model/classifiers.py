@@ -18,7 +18,7 @@ from ebbwatch.functions import named
 from ebbwatch.model.cell_rate import CellRateClassifier
 from ebbwatch.model.linear import logistic_pipeline
 from ebbwatch.model.matrix import model_input
-from ebbwatch.sources.scratch import checkpointed
+from ebbwatch.runtime.scratch import checkpointed
 
 CHURN_WEIGHT = 5.0
 SEED = 42

@@ -12,8 +12,8 @@ from ebbwatch.model.folds import Timeline
 from ebbwatch.model.metrics import area_under_curve
 from ebbwatch.operators.ranking import running_totals
 from ebbwatch.operators.split import ChurnDataset
-from ebbwatch.session import concurrently
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.runtime.scratch import materialize
+from ebbwatch.runtime.session import concurrently
 
 _UNSHUFFLED = "none"
 _SCHEMA = (

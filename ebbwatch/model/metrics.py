@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from ebbwatch.functions import named
 from ebbwatch.operators.ranking import running_totals
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.runtime.scratch import materialize
 
 _OUTCOMES = {
     "true_positive": "churn = 1 AND predicted = 1",

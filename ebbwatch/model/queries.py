@@ -33,10 +33,10 @@ from ebbwatch.model.saved import SavedModel
 from ebbwatch.model.segments import recency_frequency_value, segment_clients
 from ebbwatch.plans.dataset import folder_dataset
 from ebbwatch.plans.scoring import publish_scores, train_model
+from ebbwatch.runtime.scratch import materialize, scratch_path
 from ebbwatch.settings import FULL_HISTORY, STANDARD, DatasetSettings
 from ebbwatch.sources.data_folder import DataFolder
 from ebbwatch.sources.run_log import RunLog
-from ebbwatch.sources.scratch import materialize, scratch_path
 from ebbwatch.sources.store import TableStore
 
 PLANNED_WINDOWS = range(-2, 7)

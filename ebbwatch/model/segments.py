@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ebbwatch.functions import latest_day, named
 from ebbwatch.model.classifiers import SEED
 from ebbwatch.operators.activity import client_days
-from ebbwatch.session import concurrently
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.runtime.scratch import materialize
+from ebbwatch.runtime.session import concurrently
 
 AXES = ("recency", "frequency", "monetary")
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ebbwatch.columns import CHANGES, KEY, MEASURES
 from ebbwatch.functions import latest_day, named, quarters_between, relative_change
 from ebbwatch.operators.measures import measure_periods
+from ebbwatch.runtime.scratch import materialize
 from ebbwatch.settings import STANDARD, DatasetSettings
-from ebbwatch.sources.scratch import materialize
 
 # A client has at most one row per period, so the calendar bounds this window.
 CLIENT_HISTORY = "OVER (PARTITION BY client_id ORDER BY date)"

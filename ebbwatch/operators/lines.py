@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.operators.ratings import encode_relations
 from ebbwatch.operators.skew import hot_keys, skew_join, split_hot
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.runtime.scratch import materialize
 
 _PREVIOUS_ORDER_DAY = """
     max(date_order) OVER (

@@ -9,12 +9,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import named
 from ebbwatch.operators.skew import is_small, shuffle_width
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.runtime.scratch import materialize
 
 # How many shortlists one task merges.
 _FAN_IN = 64
@@ -77,13 +77,18 @@ def running_totals(
     return sliced.join(offsets, "_slice").select(*rows.columns, *named(**results))
 
 
-def _rows_so_far(by: Sequence[str], order: Sequence[Column | str]):
+def _rows_so_far(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _accumulate(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: dict[str, str]
 ) -> DataFrame:
+    """Running totals by a plain window, for rows whose number the caller has bounded."""
+    if not by:
+        # Naming the one task spares users Spark's warning about a window over a whole table.
+        one_task = rows.repartition(1).withColumn("_task", F.spark_partition_id())
+        return _accumulate(one_task, ["_task"], order, amounts).drop("_task")
     so_far = _rows_so_far(by, order)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import named
 from ebbwatch.operators.ranking import running_totals
 from ebbwatch.operators.skew import is_small
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.runtime.scratch import materialize
 
 
 def number_labels(relations: DataFrame, first_code: int = 0) -> DataFrame:
@@ -77,5 +77,5 @@ def rate_clients(relations: DataFrame, codebook: DataFrame | None = None) -> Dat
     )
 
 
-def _by_client(relations: DataFrame):
+def _by_client(relations: DataFrame) -> GroupedData:
     return relations.where("client_id IS NOT NULL").groupBy("client_id")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.runtime.scratch import materialize
 
 SMALL_INPUT_BYTES = "spark.ebbwatch.smallInputBytes"
 HOT_KEY_ROWS = "spark.ebbwatch.hotKeyRows"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.columns import DATASET_COLUMNS
 from ebbwatch.functions import latest_day, money_total, named
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)

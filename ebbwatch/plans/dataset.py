@@ -12,7 +12,7 @@ from ebbwatch.operators.labels import labelled_panel
 from ebbwatch.operators.ranking import top_clients
 from ebbwatch.operators.ratings import rate_clients
 from ebbwatch.operators.split import ChurnDataset, split_dataset
-from ebbwatch.session import concurrently
+from ebbwatch.runtime.session import concurrently
 from ebbwatch.settings import STANDARD, DatasetSettings
 from ebbwatch.sources.data_folder import DataFolder
 from ebbwatch.sources.inputs import InputFiles

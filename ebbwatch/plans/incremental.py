@@ -18,10 +18,10 @@ from ebbwatch.operators.compare import compare_rows
 from ebbwatch.operators.measures import measure_since
 from ebbwatch.operators.ratings import build_codebook, count_listings, extend_codebook
 from ebbwatch.plans.dataset import build_dataset, save_dataset, stored_dataset
+from ebbwatch.runtime.scratch import materialize
 from ebbwatch.settings import STANDARD, DatasetSettings
 from ebbwatch.sources.orders import once_per_feed_id, type_lines
 from ebbwatch.sources.relations import parse_export
-from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.store import Draft, Snapshot, TableStore
 
 

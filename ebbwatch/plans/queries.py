@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.operators.compare import compare_rows
 from ebbwatch.plans.dataset import build_dataset, folder_dataset, stored_dataset
 from ebbwatch.plans.incremental import apply_export, refresh_dataset, seed_dataset, seed_ratings
-from ebbwatch.session import concurrently
+from ebbwatch.runtime.scratch import materialize, scratch_path
+from ebbwatch.runtime.session import concurrently
 from ebbwatch.settings import FULL_HISTORY, DatasetSettings
 from ebbwatch.sources.data_folder import DataFolder
-from ebbwatch.sources.scratch import materialize, scratch_path
 from ebbwatch.sources.store import TableStore
 from ebbwatch.sources.warehouse import warehouse_lines, warehouse_relations
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any
@@ -16,10 +17,10 @@ from ebbwatch.model.folds import EXPANDING, Fold, Timeline, check_window
 from ebbwatch.model.metrics import pooled_metrics
 from ebbwatch.operators.split import ChurnDataset
 from ebbwatch.plans.dataset import build_feature_tables, saved_feature_tables
+from ebbwatch.runtime.scratch import materialize
 from ebbwatch.settings import STANDARD, DatasetSettings
 from ebbwatch.sources.inputs import InputFiles
 from ebbwatch.sources.run_log import RunLog, checked_run_id
-from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.store import Snapshot, TableStore
 
 log = logging.getLogger(__name__)
@@ -52,15 +53,18 @@ class RunConfig:
 
     def feature_store(self, spark: SparkSession) -> TableStore:
         """Where the tables ``training`` and ``live`` are kept."""
-        return TableStore(spark, f"{self.output_dir}/features")
+        return TableStore(spark, self._output("features"))
 
     def score_store(self, spark: SparkSession) -> TableStore:
         """Where the table ``predictions`` is published; each run's supersedes the one before."""
-        return TableStore(spark, f"{self.output_dir}/scores")
+        return TableStore(spark, self._output("scores"))
 
     def run_log(self, spark: SparkSession) -> RunLog:
         """Where metrics are logged."""
-        return RunLog(spark, f"{self.output_dir}/run_log")
+        return RunLog(spark, self._output("run_log"))
+
+    def _output(self, name: str) -> str:
+        return posixpath.join(self.output_dir, name)
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,8 @@ from ebbwatch.model.saved import SavedModel
 from ebbwatch.operators.ratings import build_codebook
 from ebbwatch.operators.split import ChurnDataset
 from ebbwatch.plans.dataset import build_dataset
+from ebbwatch.runtime.scratch import materialize
 from ebbwatch.settings import STANDARD, DatasetSettings
-from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.store import Snapshot, TableStore
 
 

@@ -14,7 +14,7 @@ from ebbwatch.functions import named
 from ebbwatch.functions.numbers import as_money
 from ebbwatch.model.calibration import without_class_weight
 from ebbwatch.operators.ranking import running_totals
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from ebbwatch.columns import KEY
 from ebbwatch.functions import money_total, named, quarter_end
 from ebbwatch.functions.numbers import as_money
 from ebbwatch.operators.skew import skew_join
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.runtime.scratch import materialize
 
 
 def rates_by_relation(panel: DataFrame, codebook: DataFrame) -> DataFrame:

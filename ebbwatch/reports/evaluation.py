@@ -11,7 +11,7 @@ from ebbwatch.functions.numbers import as_money
 from ebbwatch.model.calibration import without_class_weight
 from ebbwatch.model.metrics import confusion_counts, with_rates
 from ebbwatch.operators.ranking import running_totals
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.runtime.scratch import materialize
 
 _Z_95 = 1.96
 

@@ -17,7 +17,7 @@ from ebbwatch.model.metrics import area_under_curve
 from ebbwatch.operators.ranking import running_totals
 from ebbwatch.operators.skew import shuffle_width
 from ebbwatch.operators.split import ChurnDataset
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.runtime.scratch import materialize
 
 DRIFT_BINS = 10
 # Least share of a bin, which keeps the logarithm finite where one side has no rows.
@@ -151,6 +151,7 @@ def _centred_ranks(training: DataFrame) -> DataFrame:
         "feature", "value", "n_so_far - (n + n_total) / 2 AS rank", "explode(salts) AS salt"
     )
     by_feature = {name: f"max(if(feature = '{name}', rank, NULL))" for name in FEATURES}
+    # Spark's size estimate overlooks the copies, so it must not pick a broadcast here.
     return (
         values.join(ranks.hint("merge"), ["feature", "value", "salt"])
         .groupBy(*KEY)

@@ -15,8 +15,8 @@ from ebbwatch.operators.labels import CLIENT_HISTORY, labelled_panel
 from ebbwatch.operators.lines import after_first_day
 from ebbwatch.operators.ranking import top_clients
 from ebbwatch.operators.split import is_recent
+from ebbwatch.runtime.scratch import materialize
 from ebbwatch.settings import STANDARD, DatasetSettings
-from ebbwatch.sources.scratch import materialize
 
 
 def sweep_label_settings(

@@ -14,10 +14,10 @@ from ebbwatch.operators.measures import measure_periods
 from ebbwatch.operators.ranking import top_clients
 from ebbwatch.operators.ratings import count_listings, rate_clients
 from ebbwatch.operators.split import split_dataset
-from ebbwatch.session import concurrently
+from ebbwatch.runtime.scratch import materialize
+from ebbwatch.runtime.session import concurrently
 from ebbwatch.settings import STANDARD, DatasetSettings
 from ebbwatch.sources.schemas import LINE_COLUMNS, require_columns
-from ebbwatch.sources.scratch import materialize
 
 # Checks that a line fails on its own. order_day and invoice_day are the parsed dates.
 _LINE_RULES = {

@@ -27,10 +27,10 @@ from ebbwatch.reports import (
     retention,
     sketches,
 )
+from ebbwatch.runtime.scratch import materialize, scratch_path
 from ebbwatch.settings import FULL_HISTORY, STANDARD
 from ebbwatch.sources.data_folder import DataFolder
 from ebbwatch.sources.orders import malformed_lines
-from ebbwatch.sources.scratch import materialize, scratch_path
 from ebbwatch.sources.store import TableStore
 
 DROPS_PCT = (25, 50, 75)

@@ -9,7 +9,7 @@ from ebbwatch.functions import latest_day, named, quarters_between
 from ebbwatch.model.matrix import NO_CODE
 from ebbwatch.operators.activity import SILENCE_DAYS, client_days, client_quarters
 from ebbwatch.operators.labels import CLIENT_HISTORY
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.runtime.scratch import materialize
 
 STATES = ("steady", "dropped", "idle")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions import latest_day, literal_rows, named, period_end, quarter_end
 from ebbwatch.operators.activity import dated_lines
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.runtime.scratch import materialize
 
 # Base-2 logarithms of the hashes that a sketch keeps: standard errors of 1.1% and 0.8%.
 PRODUCT_SKETCH_BITS = 13

@@ -12,7 +12,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.sources.files import Folder
+from ebbwatch.runtime.files import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.runtime.scratch import scratch_path
 from ebbwatch.sources.data_folder import DataFolder
 from ebbwatch.sources.relations import land_export
 from ebbwatch.sources.run_log import import_history, summarise_runs
-from ebbwatch.sources.scratch import scratch_path
 from ebbwatch.sources.store import TableStore
 
 

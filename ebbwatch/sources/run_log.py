@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import csv_text, named
+from ebbwatch.runtime.files import Folder
 from ebbwatch.settings import DatasetSettings
-from ebbwatch.sources.files import Folder
 from ebbwatch.sources.schemas import TEXT_COLUMNS, require_columns
 from ebbwatch.sources.store import Snapshot, TableStore
 

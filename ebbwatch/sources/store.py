@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.sources.files import Folder
+from ebbwatch.runtime.files import Folder
 
 # Readers resolve upserts with a join; after this many the table is rewritten as one folder.
 MAX_UPSERTS = 8

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from ebbwatch.functions import named, to_day
 from ebbwatch.operators.skew import skew_join
+from ebbwatch.runtime.scratch import materialize
 from ebbwatch.sources.schemas import LINE_COLUMNS
-from ebbwatch.sources.scratch import materialize
 
 # Price and discount are rounded to cents first; one that is not finite or overflows gives null.
 _NET_AMOUNT = (

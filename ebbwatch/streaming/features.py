@@ -17,9 +17,9 @@ from ebbwatch.operators.measures import with_lifetime
 from ebbwatch.operators.ratings import count_listings, rate_clients
 from ebbwatch.operators.split import with_client_age
 from ebbwatch.plans.incremental import start_features, stored_features, update_features
+from ebbwatch.runtime.scratch import cached
 from ebbwatch.sources.orders import once_per_feed_id, type_lines
 from ebbwatch.sources.schemas import LINE_SCHEMA
-from ebbwatch.sources.scratch import cached
 from ebbwatch.sources.store import Draft, TableStore
 from ebbwatch.streaming.job import MergingJob
 

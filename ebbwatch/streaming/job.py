@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ebbwatch.functions import literal_rows
-from ebbwatch.session import session_settings
+from ebbwatch.runtime.session import session_settings
 from ebbwatch.sources.schemas import FEED_SCHEMA, LINE_SCHEMA
 from ebbwatch.sources.store import Draft, TableStore
 
@@ -76,12 +76,15 @@ class StreamJob(ABC):
                 for name, writer in writers.items()
             ]
 
-    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
-        """Process every file that has arrived, then stop."""
-        queries = self.start(stream, state_partitions=state_partitions)
+    def run(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> None:
+        """``start`` the job and wait for its end. If one of its outputs fails, all are stopped."""
+        queries = self.start(stream, every, state_partitions)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()

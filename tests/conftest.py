@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from ebbwatch import TableStore, build_session
-from ebbwatch.session import session_settings
+from ebbwatch.runtime.session import session_settings
 from tests.odd_tables import write_odd_tables
 from tests.support import LARGE_TABLE_PLANS
 

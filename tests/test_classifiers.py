@@ -31,8 +31,8 @@ from ebbwatch.model.importance import permutation_importance, shuffled_aucs, wit
 from ebbwatch.model.linear import coefficients
 from ebbwatch.model.metrics import area_under_curve, pooled_metrics
 from ebbwatch.model.segments import segment_clients
-from ebbwatch.session import concurrently
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.runtime.scratch import materialize
+from ebbwatch.runtime.session import concurrently
 from tests.support import assert_same_rows, pairwise_auc, table, tuples
 
 N_ROWS = 1500

@@ -4,7 +4,7 @@ import pytest
 
 from ebbwatch.catalog import QUERIES
 from ebbwatch.definitions import definition, is_defined
-from ebbwatch.session import session_settings
+from ebbwatch.runtime.session import session_settings
 from tests.support import LARGE_TABLE_PLANS, assert_same_rows, run_selected, run_sql
 
 EXACT = [name for name in QUERIES if is_defined(name)]

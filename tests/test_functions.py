@@ -7,7 +7,7 @@ import pytest
 
 from ebbwatch import DatasetSettings
 from ebbwatch.functions import finite, money_total, parse_day, period_end, relative_change, to_day
-from ebbwatch.session import session_settings
+from ebbwatch.runtime.session import session_settings
 from tests.odd_tables import MALFORMED_DAYS
 from tests.support import table
 

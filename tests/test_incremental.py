@@ -7,7 +7,7 @@ from ebbwatch.columns import KEY
 from ebbwatch.definitions import expand
 from ebbwatch.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from ebbwatch.plans import incremental
-from ebbwatch.session import session_settings
+from ebbwatch.runtime.session import session_settings
 from ebbwatch.sources.data_folder import DataFolder
 from ebbwatch.sources.store import Draft
 from tests.support import assert_same_rows, order, ratings, raw_lines, run_sql, text_lines, tuples

@@ -11,7 +11,7 @@ import pytest
 from ebbwatch import DatasetSettings, RunConfig, TableStore, cell_rate, run_churn_job
 from ebbwatch.catalog import QUERIES
 from ebbwatch.cli import main
-from ebbwatch.definitions import definition
+from ebbwatch.definitions import definition, expand
 from ebbwatch.plans.dataset import saved_feature_tables, stored_dataset
 from ebbwatch.sources.orders import MalformedDateError
 from ebbwatch.sources.run_log import SCORES, RunLog
@@ -148,6 +148,14 @@ def test_the_query_command_keeps_result_and_side_tables(spark, command, odd_dir,
     assert {"line_note", "reason"} < set(quarantine.columns) and quarantine.count() > 0
 
 
+def test_the_stream_command_takes_what_has_arrived(command, odd_dir, tmp_path):
+    options = ["client_profile", "--inbox", f"{odd_dir}/order_feed*", "--output", tmp_path]
+    with pytest.raises(SystemExit, match="needs --data"):
+        command("stream", *options)
+    profiles = run_sql(expand("FROM {{client_profile raw_lines=lines_with_feed}}"), odd_dir)
+    assert command("stream", *options, "--data", odd_dir)["n_rows"] == profiles.num_rows
+
+
 def test_the_list_command_describes_every_query(capsys):
     main(["list"])
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

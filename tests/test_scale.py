@@ -15,7 +15,7 @@ from ebbwatch.operators.measures import measure_periods
 from ebbwatch.operators.ranking import running_totals, top_clients
 from ebbwatch.operators.ratings import count_listings
 from ebbwatch.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES, hot_keys, skew_join
-from ebbwatch.session import session_settings
+from ebbwatch.runtime.session import session_settings
 from ebbwatch.sources.data_folder import DataFolder
 from tests.odd_tables import WALK_IN
 from tests.support import LARGE_TABLE_PLANS, assert_same_rows, run_sql, table, tuples

@@ -6,10 +6,12 @@ import pytest
 
 from ebbwatch import FULL_HISTORY, STANDARD, InputFiles, type_lines
 from ebbwatch.definitions import definition
+from ebbwatch.runtime.session import session_settings
 from ebbwatch.sources.orders import MalformedDateError, malformed_lines, report_malformed_dates
 from ebbwatch.sources.relations import land_export, read_relations
 from ebbwatch.sources.run_log import RunLog, import_history
 from ebbwatch.sources.schemas import LINE_COLUMNS, SchemaError
+from ebbwatch.sources.text import read_numbered_lines
 from tests.odd_tables import LOG_LINES
 from tests.support import (
     as_input_files,
@@ -98,6 +100,15 @@ def test_the_fingerprint_follows_the_files(spark, tmp_path):
     assert len({first, second, inputs.fingerprint(spark)}) == 3
 
 
+def test_lines_are_numbered_across_files_and_their_blocks(spark, tmp_path, large_table_plans):
+    older, newer = ["first\r", "", "third"], [f"{client},loyal" for client in range(300)]
+    (tmp_path / "2024-02.csv").write_bytes("\n".join(newer).encode())
+    (tmp_path / "2024-01.csv").write_bytes("\n".join(older).encode() + b"\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        numbered = read_numbered_lines(spark, str(tmp_path), first_line_no=10)
+    assert tuples(numbered) == list(enumerate(older + newer, start=10))
+
+
 def test_an_open_quote_spoils_only_its_own_line(spark, store):
     text = text_lines(spark, "client_id,quali_relation\r", '1,"open\r', '2,"a ""b"", c"', "x,y", "")
     landed = land_export(text, store)

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from ebbwatch.sources.scratch import SHARED_FOLDER, materialize, scratch_path
+from ebbwatch.runtime.scratch import SHARED_FOLDER, materialize, scratch_path
 from ebbwatch.sources.store import MAX_UPSERTS
 from tests.support import assert_same_rows, table, tuples
 

@@ -11,7 +11,7 @@ from ebbwatch.operators.measures import measure_periods
 from ebbwatch.operators.ranking import top_clients
 from ebbwatch.operators.ratings import build_codebook, rate_clients
 from ebbwatch.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
-from ebbwatch.session import session_settings
+from ebbwatch.runtime.session import session_settings
 from ebbwatch.sources.schemas import LINE_SCHEMA
 from tests.support import ratings, table, tuples
 
