@@ -22,13 +22,12 @@ def dated_lines(lines: DataFrame) -> DataFrame:
 
 def client_days(lines: DataFrame) -> DataFrame:
     """``n_lines`` and exact ``sales_net`` per client and order day; null amounts count as 0."""
-    return dated_lines(lines).groupBy("client_id", "date_order").agg(*_totals())
+    return _totals(lines, F.col("date_order"))
 
 
 def client_quarters(lines: DataFrame) -> DataFrame:
     """``n_lines`` and exact ``sales_net`` per client and quarter; null amounts count as 0."""
-    quarter = quarter_end("date_order").alias("date")
-    return dated_lines(lines).groupBy("client_id", quarter).agg(*_totals())
+    return _totals(lines, quarter_end("date_order").alias("date"))
 
 
 def client_profiles(lines: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -58,5 +57,11 @@ def merge_spells(spans: DataFrame, silence_days: int = SILENCE_DAYS) -> DataFram
     )
 
 
-def _totals() -> list[Column]:
-    return named(n_lines="count(*)", sales_net="coalesce(sum(sales_net), 0)")
+def _totals(lines: DataFrame, span: Column) -> DataFrame:
+    # Undated lines drop out after the aggregation: a filter in the scan would parse dates twice.
+    return (
+        lines.where("client_id IS NOT NULL")
+        .groupBy("client_id", span)
+        .agg(*named(n_lines="count(date_order)", sales_net="coalesce(sum(sales_net), 0)"))
+        .where("n_lines > 0")
+    )

@@ -151,9 +151,8 @@ def _centred_ranks(training: DataFrame) -> DataFrame:
         "feature", "value", "n_so_far - (n + n_total) / 2 AS rank", "explode(salts) AS salt"
     )
     by_feature = {name: f"max(if(feature = '{name}', rank, NULL))" for name in FEATURES}
-    # Spark's size estimate overlooks the copies, so it must not pick a broadcast here.
     return (
-        values.join(ranks.hint("merge"), ["feature", "value", "salt"])
+        values.join(materialize(ranks), ["feature", "value", "salt"])
         .groupBy(*KEY)
         .agg(*named(**by_feature))
     )

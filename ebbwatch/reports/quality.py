@@ -45,19 +45,20 @@ def count_defects(raw: DataFrame, relations: DataFrame) -> DataFrame:
     equal in every column.
     """
     require_columns(raw, LINE_COLUMNS, "order lines")
-    failing = {rule: f"if({test}, copies, 0)" for rule, test in _LINE_RULES.items()}
-    failing["repeated_row"] = "copies - 1"
     days = named(order_day=to_day(raw, "date_order"), invoice_day=to_day(raw, "date_invoice"))
-    distinct_lines = raw.groupBy(*raw.columns).agg(*named(copies="count(*)")).select("*", *days)
-    by_line = distinct_lines.agg(
-        *named(
-            n_lines="sum(copies)",
-            **{rule: _tally(n, f"({n}) * sales_net") for rule, n in failing.items()},
-        )
+    tallies = {
+        rule: _tally("copies", "copies * sales_net", test) for rule, test in _LINE_RULES.items()
+    }
+    tallies["repeated_row"] = _tally("copies - 1", "(copies - 1) * sales_net", "copies > 1")
+    by_line = (
+        raw.groupBy(*raw.columns)
+        .agg(*named(copies="count(*)"))
+        .select("*", *days)
+        .agg(*named(n_lines="sum(copies)", **tallies))
     )
     unlisted = _client_totals(raw).join(count_listings(relations), "client_id", "left_anti")
     by_client = unlisted.agg(*named(unlisted_client=_tally("n_lines", "sales_net")))
-    rules = [*failing, "unlisted_client"]
+    rules = [*tallies, "unlisted_client"]
     return (
         by_line.unionByName(by_client, allowMissingColumns=True)
         .agg(*named(**{column: f"max({column})" for column in ("n_lines", *rules)}))
@@ -151,11 +152,10 @@ def stage_funnel(
     return reduce(DataFrame.unionByName, summaries)
 
 
-def _tally(n_failed: str, sales: str) -> str:
-    return (
-        f"named_struct('n_failed', coalesce(sum({n_failed}), 0),"
-        f" 'sales_net', double(coalesce(sum({sales}), 0)))"
-    )
+def _tally(n_lines: str, sales: str, fails: str = "true") -> str:
+    return f"""named_struct(
+        'n_failed', coalesce(sum({n_lines}) FILTER (WHERE {fails}), 0),
+        'sales_net', double(coalesce(sum({sales}) FILTER (WHERE {fails}), 0)))"""
 
 
 def _client_totals(lines: DataFrame) -> DataFrame:

@@ -8,12 +8,15 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, local or remote, reached through the session's Hadoop configuration."""
+    """A folder, local or remote, reached through the session's Hadoop configuration.
+
+    ``made`` holds the relative names of the entries that this object has created.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self.made: set[str] = set()
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -52,14 +55,28 @@ class Folder:
         finally:
             stream.close()
         if self._fs.rename(pending, self._child(name)):
+            self.made.add(name)
             return True
         if self.has(name):
             return False
         raise OSError(f"could not create {self.path}/{name}")
 
+    def discard(self, name: str) -> None:
+        """Remove an entry that was made through this object. Any other is refused."""
+        if name not in self.made:
+            raise PermissionError(f"{self.path}/{name} was not made by this run")
+        self._fs.delete(self._child(name), True)
+        self.made.remove(name)
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has used before, for an entry that the caller is about to make."""
+        name = f"{prefix}-{uuid.uuid4().hex[:16]}"
+        self.made.add(name)
+        return name
+
     def temporary_child(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application exits."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
+        name = self.new_name(prefix)
         self._fs.mkdirs(self._child(name))
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"

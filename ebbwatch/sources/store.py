@@ -2,13 +2,13 @@
 
 An update writes new folders and then one numbered JSON file that lists the folders in force.
 A job that stops before that last step leaves the previous version intact. Nothing is ever
-overwritten or deleted. A store expects one writer at a time.
+overwritten. A store expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -23,6 +23,8 @@ from ebbwatch.runtime.files import Folder
 
 # Readers resolve upserts with a join; after this many the table is rewritten as one folder.
 MAX_UPSERTS = 8
+# Beyond this many appended folders, the smaller half of them is merged into one.
+MAX_APPENDS = 64
 
 _OPTIONS = {
     "parquet": {},
@@ -48,7 +50,7 @@ class Snapshot:
     notes: dict[str, Any] = field(default_factory=dict)
 
     def paths(self, name: str) -> list[str]:
-        """The folders that make up a table, oldest first."""
+        """The folders that make up a table; upserts come in the order of their writing."""
         return [f"{self.folder.path}/{part['folder']}" for part in self.tables[name]["parts"]]
 
     def is_complete(self, *names: str) -> bool:
@@ -87,9 +89,12 @@ class Snapshot:
         return {"folder": part, "bytes": self.folder.size(part), "marked": finished}
 
 
+@dataclass
 class Draft(Snapshot):
     """The next version while it is written. Each write returns the rows it put on storage."""
 
+    written_folders: list[str] = field(default_factory=list)
+
     def replace(
         self, name: str, rows: DataFrame, form: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -101,7 +106,14 @@ class Draft(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to an unpartitioned Parquet table."""
-        return self._extend(name, rows, None)
+        written = self._extend(name, rows, None)
+        parts = self.tables[name]["parts"]
+        if len(parts) > MAX_APPENDS:
+            parts.sort(key=lambda part: part["bytes"])
+            smaller = slice(len(parts) // 2)
+            merged = self.spark.read.schema(written.schema).parquet(*self.paths(name)[smaller])
+            parts[smaller] = [self._write(name, merged, "parquet", ())]
+        return written
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let ``rows`` supersede all stored rows that share their non-null ``key``."""
@@ -112,7 +124,7 @@ class Draft(Snapshot):
 
     def new_folder(self, name: str) -> str:
         """An unused folder name, relative to the store, that belongs to this version."""
-        return f"{name}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
+        return self.folder.new_name(f"{name}/{self.version:08d}")
 
     def _extend(self, name: str, rows: DataFrame, key: list[str] | None) -> DataFrame:
         if name not in self.tables:
@@ -131,21 +143,29 @@ class Draft(Snapshot):
         part = self.new_folder(name)
         writer = rows.write.format(form).options(**_OPTIONS[form]).partitionBy(*partition_by)
         writer.save(f"{self.folder.path}/{part}")
+        self.written_folders.append(part)
         return self._describe(part)
 
 
 class TableStore:
-    """A folder of tables that change together."""
+    """A folder of tables that change together.
+
+    A writer that publishes many versions can set ``keep_versions``. What it wrote itself is then
+    removed once none of that many newest versions needs it. Files of earlier runs always stay.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None) -> None:
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError(f"keep_versions must be at least 1, got {keep_versions}")
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._versions = Folder(spark, f"{self.folder.path}/versions")
+        self._keep_versions = keep_versions
+        self._published: deque[set[str]] = deque()
 
     def latest(self) -> Snapshot:
         """The newest published version; version 0, without tables, for a new store."""
-        name = self._versions.last_name("*.json")
-        manifest = json.loads(self._versions.read_text(name)) if name else {}
+        name = self.folder.last_name("versions/*.json")
+        manifest = json.loads(self.folder.read_text(f"versions/{name}")) if name else {}
         return Snapshot(self.spark, self.folder, **manifest)
 
     def table(self, name: str) -> DataFrame:
@@ -166,7 +186,16 @@ class TableStore:
         draft = Draft(self.spark, self.folder, base.version + 1, base.tables, base.notes)
         yield draft
         manifest = {"version": draft.version, "notes": draft.notes, "tables": draft.tables}
-        if not self._versions.create_text(f"{draft.version:08d}.json", json.dumps(manifest)):
-            raise FileExistsError(
-                f"another writer published version {draft.version} of {self.folder.path}"
-            )
+        name = f"versions/{draft.version:08d}.json"
+        if not self.folder.create_text(name, json.dumps(manifest)):
+            raise FileExistsError(f"another writer has published {self.folder.path}/{name}")
+        if self._keep_versions:
+            parts = [part for table in draft.tables.values() for part in table["parts"]]
+            self._retain({name, *draft.written_folders, *(part["folder"] for part in parts)})
+
+    def _retain(self, needed: set[str]) -> None:
+        self._published.append(needed)
+        if len(self._published) > self._keep_versions:
+            expired = self._published.popleft().difference(*self._published)
+            for name in expired & self.folder.made:
+                self.folder.discard(name)

@@ -17,6 +17,9 @@ from ebbwatch.runtime.session import session_settings
 from ebbwatch.sources.schemas import FEED_SCHEMA, LINE_SCHEMA
 from ebbwatch.sources.store import Draft, TableStore
 
+# A published version of the tables stays readable for this many batches.
+KEPT_BATCHES = 24
+
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -35,7 +38,8 @@ def arriving_feed(spark: SparkSession, path: str, files_per_batch: int | None =
 
 def _arriving(spark: SparkSession, path: str, schema: str, files: int | None) -> DataFrame:
     limit = {"maxFilesPerTrigger": files} if files else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+    # By default Spark would skip a file whose timestamp is a week older than the newest one's.
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(path)
 
 
 class StreamJob(ABC):
@@ -111,7 +115,7 @@ class MergingJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.store = TableStore(spark, f"{folder}/tables")
+        self.store = TableStore(spark, f"{folder}/tables", KEPT_BATCHES)
 
     @abstractmethod
     def _seed(self, draft: Draft) -> None:

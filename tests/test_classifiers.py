@@ -247,6 +247,12 @@ def test_explanations_equal_the_exact_shapley_values_of_a_quadratic(dataset):
     assert (credit[rank == 1].max(axis=1) == credit.max(axis=1)).all()
 
 
+def test_explanations_shuffle_clients_once_and_their_copies_never(dataset, scorers, capsys):
+    explain_scores(scorers["boosted_trees"], dataset.live, dict.fromkeys(FEATURES, 0.0)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
 def test_calibration_pools_scores_whose_rates_are_out_of_order(spark):
     labelled = [(0.2, 0), (0.2, 0), (0.5, 1), (0.7, 0), (0.7, 0), (0.7, 0), (0.9, 1)]
     rows = table(spark, "probability double, churn int", *labelled, (0.0, None), (1.0, None))

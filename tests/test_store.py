@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from ebbwatch import TableStore
 from ebbwatch.runtime.scratch import SHARED_FOLDER, materialize, scratch_path
 from ebbwatch.sources.store import MAX_UPSERTS
 from tests.support import assert_same_rows, table, tuples
@@ -65,6 +66,35 @@ def test_many_upserts_are_folded_into_one_folder(store, pairs):
     assert tuples(store.table("t")) == expected
 
 
+def test_many_appends_are_merged_without_rewriting_the_largest(store, pairs, monkeypatch):
+    monkeypatch.setattr("ebbwatch.sources.store.MAX_APPENDS", 3)
+    history = [(f"old {key}", key) for key in range(200)]
+    with store.update() as draft:
+        draft.append("t", pairs(*history))
+        (largest,) = draft.paths("t")
+        for _ in range(4):
+            assert draft.append("t", pairs(("new", 0))).count() == 1
+    assert largest in draft.paths("t") and len(draft.paths("t")) == 3
+    assert tuples(store.table("t")) == sorted(history + [("new", 0)] * 4)
+
+
+def test_a_writer_removes_only_its_own_expired_versions(spark, store, pairs):
+    with store.update() as draft:
+        draft.replace("t", pairs(("earlier run", 1)))
+    writer = TableStore(spark, store.folder.path, keep_versions=2)
+    for version in range(2, 6):
+        with writer.update() as draft:
+            draft.replace("t", pairs(("this run", version)))
+            draft.append("log", pairs(("this run", version)))
+
+    for folder in ("t", "versions"):
+        entries = Path(store.folder.path, folder).glob("0*")
+        assert sorted(int(entry.name[:8]) for entry in entries) == [1, 4, 5]
+    assert tuples(store.table("log"), "key") == [(2,), (3,), (4,), (5,)]
+    with pytest.raises(PermissionError):
+        writer.folder.discard("versions/00000001.json")
+
+
 def test_appends_and_upserts_do_not_mix(store, pairs):
     with store.update() as draft:
         draft.replace("t", pairs(("a", 1)))

@@ -1,7 +1,10 @@
 """Each streaming job across stops, redeliveries and lines that come late."""
 
+import os
+import time
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.ml.feature import SQLTransformer
@@ -172,6 +175,15 @@ def test_scores_follow_the_latest_quarter_with_the_first_model(spark, folder, de
     assert scores_after(other_model, (1, "2023-12-21", 50)) == newest
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_taken(spark, folder, deliver, tmp_path):
+    deliver(streaming.ActivitySpells(spark, folder), order(1, "2023-01-01", 10))
+    delayed = tmp_path / "inbox" / "delayed.parquet"
+    pq.write_table(raw_lines(spark, order(1, "2023-01-02", 10)).toArrow(), delayed)
+    a_year_ago = time.time() - 365 * 86400
+    os.utime(delayed, (a_year_ago, a_year_ago))
+    assert tuples(deliver(streaming.ActivitySpells(spark, folder)).result(), "n_lines") == [(2,)]
+
+
 def test_a_job_can_keep_running_while_files_arrive(spark, folder, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
