@@ -142,32 +142,30 @@ def _measure_spread_out(lines: DataFrame, periods: Sequence[str]) -> DataFrame:
     A distinct value is credited to the last day on which it occurs in its period. Leaving out the
     first order day then removes exactly the values that occur on no other day.
     """
-    facts = [f"'day', string(unix_date(date_order)), sales_net, {_LAG}"] + [
-        f"'{name}', string({column}), NULL, NULL" for name, column in BREADTH.items()
-    ]
+    # Copy 0 of a line adds to its day's totals; each further copy shows one value to be counted.
+    shown = ("date_order", *BREADTH.values())
+    value = {f"value_{n}": f"if(copy = {n}, {column}, NULL)" for n, column in enumerate(shown)}
+    totals = {
+        "n_lines": "count(*)",
+        "sales_net": "sum(sales_net)",
+        "lag_days": f"sum({_LAG})",
+        "n_lags": "count(date_invoice)",
+    }
     values = (
         _in_periods(lines, periods)
-        .selectExpr(
-            *_GROUP,
-            "date_order",
-            f"stack({len(facts)}, {', '.join(facts)}) AS (fact, value, sales_net, lag)",
-        )
-        .groupBy(*_GROUP, "fact", "value")
+        .withColumn("copy", F.explode(F.lit(list(range(len(shown))))))
+        .groupBy(*_GROUP, "copy", *named(**value))
         .agg(
             *named(
                 date_order="max(date_order)",
-                n_lines="count(*)",
-                sales_net="sum(sales_net)",
-                lag_days="sum(lag)",
-                n_lags="count(lag)",
+                **{name: f"{total} FILTER (WHERE copy = 0)" for name, total in totals.items()},
             )
         )
     )
     days = values.groupBy(*_GROUP, "date_order").agg(
         *named(
-            n_lines="sum(n_lines) FILTER (WHERE fact = 'day')",
-            **{name: f"sum({name})" for name in ("sales_net", "lag_days", "n_lags")},
-            **{name: f"count_if(fact = '{name}')" for name in BREADTH},
+            **{name: f"sum({name})" for name in totals},
+            **{name: f"count_if(copy = {n})" for n, name in enumerate(BREADTH, start=1)},
         )
     )
     return (

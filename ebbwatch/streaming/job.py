@@ -20,8 +20,14 @@ from ebbwatch.sources.store import Draft, TableStore
 # A published version of the tables stays readable for this many batches.
 KEPT_BATCHES = 24
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, at the least cost per new key. The session's own settings take precedence.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 _starting = threading.Lock()
 
@@ -68,7 +74,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writers = self._writers(stream)
         session = stream.sparkSession
-        state = {_STATE_PROVIDER: session.conf.get(_STATE_PROVIDER, _ROCKSDB)}
+        state = {name: session.conf.get(name, value) for name, value in _STATE_STORE.items()}
         if state_partitions:
             state["spark.sql.shuffle.partitions"] = str(state_partitions)
         # A query takes its own copy of the session's settings as it starts.

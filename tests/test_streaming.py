@@ -70,8 +70,8 @@ def test_each_feed_line_lands_once_in_its_quarter(spark, folder, deliver, tmp_pa
     ]
     assert tuples(job.quarantine(), "feed_id", "date_order") == [(2, "1/1/24")]
     assert (tmp_path / "job" / "lines" / "date=2024-01-01").is_dir()
-    rocksdb_snapshots = (tmp_path / "job" / "checkpoints" / "lines" / "state").rglob("*.zip")
-    assert any(rocksdb_snapshots)
+    rocksdb_files = (tmp_path / "job" / "checkpoints" / "lines" / "state").rglob("*.changelog")
+    assert any(rocksdb_files)
 
 
 def test_a_quarter_closes_at_midnight_utc_a_week_after_its_end(
