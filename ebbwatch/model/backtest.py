@@ -65,10 +65,13 @@ def predict_folds(
         for classifier in classifiers
     ]
     parts = [part for parts in concurrently(dataset.rows.sparkSession, jobs) for part in parts]
-    if not parts:
-        nulls = {name: f"CAST(NULL AS {kind})" for name, kind in _ADDED.items()}
-        return dataset.rows.select("*", *named(**nulls)).where("false")
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts) if parts else no_predictions(dataset)
+
+
+def no_predictions(dataset: ChurnDataset) -> DataFrame:
+    """The columns of ``predict_folds`` without any row, for when there is nothing to fit on."""
+    nulls = {name: f"CAST(NULL AS {kind})" for name, kind in _ADDED.items()}
+    return dataset.rows.select("*", *named(**nulls)).where("false")
 
 
 def backtest(dataset: ChurnDataset, classifier: Classifier, window: int = EXPANDING) -> DataFrame:

@@ -6,7 +6,13 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.columns import KEY
 from ebbwatch.functions import named
+from ebbwatch.model.backtest import fit_fold, no_predictions
+from ebbwatch.model.classifiers import Classifier
+from ebbwatch.model.folds import Timeline
+from ebbwatch.operators.split import ChurnDataset
+from ebbwatch.runtime.scratch import materialize
 
 # Isotonic regression finishes on one machine, so scores are first pooled on a grid this fine.
 _GRID_STEPS = 10_000
@@ -28,4 +34,26 @@ def calibrate(scored: DataFrame, labelled: DataFrame) -> DataFrame:
     regression = IsotonicRegression(
         featuresCol="level", weightCol="weight", predictionCol="calibrated_proba"
     )
-    return regression.fit(rates).transform(scored.select("*", level)).drop("level")
+    return regression.fit(materialize(rates)).transform(scored.select("*", level)).drop("level")
+
+
+def calibrated_predictions(dataset: ChurnDataset, classifier: Classifier) -> DataFrame:
+    """Raw and calibrated scores of the last training period and of the live rows.
+
+    The classifier is fitted without that period, whose rows (split ``calibration``) then teach
+    the mapping. With nothing to fit on there are no rows.
+    """
+    fold = Timeline.of(dataset).holdout_fold()
+    if fold is None:
+        scored = no_predictions(dataset).withColumn("calibrated_proba", F.col("probability"))
+    else:
+        unseen = dataset.rows.where(f"date >= DATE'{fold.predict_date}'")
+        scored = fit_fold(dataset, classifier, fold).score(unseen)
+        scored = calibrate(scored, scored.where("split = 'training'"))
+    return scored.selectExpr(
+        *KEY,
+        "if(split = 'live', split, 'calibration') AS split",
+        "churn",
+        "probability AS raw_proba",
+        "calibrated_proba",
+    )

@@ -43,6 +43,11 @@ class Fold:
         span = f"date BETWEEN DATE'{self.train_from}' AND DATE'{self.train_to}'"
         return f"{span} AND label_date <= DATE'{self.known_by}'" if self.known_by else span
 
+    @property
+    def has_both_classes(self) -> bool:
+        """Whether churners and stayers occur among both the fitted and the predicted rows."""
+        return 0 < self.n_train_churn < self.n_train and 0 < self.n_predict_churn < self.n_predict
+
     def fitted_rows(self, dataset: ChurnDataset) -> DataFrame:
         """The rows that this fold learns from."""
         return dataset.training.where(self.train_filter)
@@ -113,6 +118,11 @@ class Timeline:
                 folds.append(self._fold(window, len(folds) + 1, "backtest", fitted, predict_date))
         return folds
 
+    def holdout_fold(self) -> Fold | None:
+        """The fold that predicts the last training period, if there is anything to fit it on."""
+        folds = self.backtest_folds()
+        return folds[-1] if folds else None
+
     def live_fold(self, window: int = EXPANDING) -> Fold:
         """The final fit, on all periods or the last ``window``, which predicts the live rows."""
         if not self.periods:

@@ -55,11 +55,8 @@ def permutation_importance(dataset: ChurnDataset, classifier: Classifier) -> Dat
     There are no rows unless the fitted and the held-out rows both hold both classes.
     """
     spark = dataset.rows.sparkSession
-    folds = Timeline.of(dataset).backtest_folds()
-    fold = folds[-1] if folds else None
-    if not (
-        fold and 0 < fold.n_train_churn < fold.n_train and 0 < fold.n_predict_churn < fold.n_predict
-    ):
+    fold = Timeline.of(dataset).holdout_fold()
+    if fold is None or not fold.has_both_classes:
         return literal_rows(spark, [], _SCHEMA)
     scorer, paired = concurrently(
         spark,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
@@ -49,8 +49,13 @@ def logistic_pipeline(penalty: float) -> Pipeline:
     return Pipeline(stages=[SignedLogScaler(), assembler, regression])
 
 
-def coefficients(model: PipelineModel) -> dict[str, float]:
-    """The intercept, and the coefficient of each scaled feature, of a fitted pipeline."""
+def coefficients(model: Transformer) -> dict[str, float]:
+    """The intercept, and the coefficient of each scaled feature, of a fitted pipeline.
+
+    Rows of a single class give a constant in place of the pipeline, and that has none.
+    """
+    if not isinstance(model, PipelineModel):
+        return {}
     regression = model.stages[-1]
     weights = regression.coefficients.toArray().tolist()
     return {"intercept": regression.intercept, **dict(zip(FEATURES, weights))}

@@ -8,9 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbwatch.columns import KEY
 from ebbwatch.functions import literal_rows, named
@@ -19,9 +17,10 @@ from ebbwatch.model.backtest import (
     backtest,
     backtest_where_possible,
     fit_fold,
+    no_predictions,
     predict_folds,
 )
-from ebbwatch.model.calibration import calibrate
+from ebbwatch.model.calibration import calibrated_predictions
 from ebbwatch.model.classifiers import Classifier, boosted_trees, cell_rate, logistic, random_forest
 from ebbwatch.model.explanations import explain_scores, typical_client
 from ebbwatch.model.folds import EXPANDING, Timeline, fold_table
@@ -142,21 +141,7 @@ def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree scores, mapped to the churn rates seen in the last labelled quarter."""
-    dataset = folder_dataset(spark, data_dir, FULL_HISTORY)
-    folds = Timeline.of(dataset).backtest_folds()
-    if folds:
-        unseen = dataset.rows.where(F.col("date") >= folds[-1].predict_date)
-        scored = fit_fold(dataset, boosted_trees(), folds[-1]).score(unseen)
-        scored = calibrate(scored, scored.where("split = 'training'"))
-    else:
-        scored = predict_folds(dataset, [], []).withColumn("calibrated_proba", F.col("probability"))
-    return scored.selectExpr(
-        *KEY,
-        "if(split = 'live', split, 'calibration') AS split",
-        "churn",
-        "probability AS raw_proba",
-        "calibrated_proba",
-    )
+    return calibrated_predictions(folder_dataset(spark, data_dir, FULL_HISTORY), boosted_trees())
 
 
 def logistic_churn_model(
@@ -165,12 +150,10 @@ def logistic_churn_model(
     """Live scores of a linear model on all clients. Its coefficients are published as CSV."""
     dataset = folder_dataset(spark, data_dir, FULL_HISTORY)
     timeline = Timeline.of(dataset)
-    terms, scored = {}, predict_folds(dataset, [], [])
+    terms, scored = {}, no_predictions(dataset)
     if timeline.periods:
         scorer = fit_fold(dataset, logistic(), timeline.live_fold())
-        scored = scorer.score(dataset.live)
-        # Rows of a single class give a constant, which has no coefficients.
-        terms = coefficients(scorer.model) if isinstance(scorer.model, PipelineModel) else {}
+        terms, scored = coefficients(scorer.model), scorer.score(dataset.live)
     rows = [{"term": term, "coefficient": value} for term, value in terms.items()]
     with TableStore(spark, out_dir or scratch_path(spark, "logistic")).update() as draft:
         table = literal_rows(spark, rows, "term string, coefficient double")

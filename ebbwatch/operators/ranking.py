@@ -18,6 +18,8 @@ from ebbwatch.runtime.scratch import materialize
 
 # How many shortlists one task merges.
 _FAN_IN = 64
+# Ranges are later hashed to tasks; several per task even out the collisions.
+_RANGES_PER_TASK = 4
 
 
 def top_clients(panel: DataFrame, n_clients: int) -> DataFrame:
@@ -51,7 +53,7 @@ def running_totals(
     if is_small(rows):
         return _accumulate(rows, by, order, amounts)
 
-    ranges = rows.repartitionByRange(*by, *order)
+    ranges = rows.repartitionByRange(_RANGES_PER_TASK * shuffle_width(rows), *by, *order)
     # Written once, since another evaluation could sample other range borders. A struct key
     # joins null groups too.
     slice_id = F.struct(*by, F.spark_partition_id().alias("_range"))

@@ -59,4 +59,7 @@ def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
     """
     with ThreadPoolExecutor(int(spark.conf.get(PARALLEL_JOBS, "8"))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -19,6 +19,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that anything that depends on the time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -65,7 +65,7 @@ def test_a_hot_key_is_not_gathered_by_a_join(spark):
 
 def test_a_group_of_ties_is_not_gathered_by_running_totals(spark, large_table_plans):
     rows = spark.range(30_000).selectExpr("id", "'one' AS part", "0 AS score")
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "24"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
         ranked = running_totals(rows, ["part"], ["score", "id"], n="1")
         assert largest_task_share(ranked.where("n_so_far = id + 1")) < 0.25
         assert ranked.where("n_so_far = id + 1 AND n_total = 30000").count() == 30_000

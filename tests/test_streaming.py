@@ -29,7 +29,7 @@ def deliver(spark, tmp_path):
     def run(job: streaming.StreamJob, *orders: dict) -> streaming.StreamJob:
         if orders:
             raw_lines(spark, *orders).write.mode("append").parquet(inbox)
-        job.run(streaming.arriving_feed(spark, inbox))
+        job.run(streaming.arriving_feed(spark, inbox), state_partitions=2)
         return job
 
     return run
