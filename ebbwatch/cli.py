@@ -126,7 +126,9 @@ def _list(arguments: argparse.Namespace) -> str:
 
 
 def _inputs(arguments: argparse.Namespace) -> InputFiles:
-    return InputFiles(arguments.lines, arguments.relations, arguments.strict_dates)
+    return InputFiles(
+        arguments.lines, arguments.relations, arguments.strict_dates, arguments.multiline
+    )
 
 
 def _settings(arguments: argparse.Namespace) -> DatasetSettings:
@@ -151,11 +153,13 @@ def name_and_number(text: str) -> tuple[str, float]:
 
 
 def _parser() -> argparse.ArgumentParser:
+    switch = {"action": argparse.BooleanOptionalAction, "default": True}
     reading = argparse.ArgumentParser(add_help=False)
     option = reading.add_argument
     option("--lines", required=True, help="order lines, as Parquet")
     option("--relations", required=True, help="client ratings, as CSV with a header")
     option("--strict-dates", action="store_true", help="fail on a malformed date")
+    option("--multiline", **switch, help="let labels span lines, which keeps a file in one task")
 
     fitting = argparse.ArgumentParser(add_help=False)
     option = fitting.add_argument
@@ -177,7 +181,6 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         return sub.add_argument
 
-    switch = {"action": argparse.BooleanOptionalAction, "default": True}
     option = add_command("run", _run, "build features, backtest and predict", reading, fitting)
     option("--output", required=True, help="folder for feature tables, predictions and the log")
     option("--window", type=int, default=EXPANDING, help="training periods per fit; -1 is all")

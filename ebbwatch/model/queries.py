@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,7 @@ from ebbwatch.model.segments import recency_frequency_value, segment_clients
 from ebbwatch.plans.dataset import folder_dataset
 from ebbwatch.plans.scoring import publish_scores, train_model
 from ebbwatch.runtime.scratch import materialize, scratch_path
+from ebbwatch.runtime.session import concurrently
 from ebbwatch.settings import FULL_HISTORY, STANDARD, DatasetSettings
 from ebbwatch.sources.data_folder import DataFolder
 from ebbwatch.sources.run_log import RunLog
@@ -135,8 +137,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feature adds to each live client's churn probability under the standard model."""
     dataset = folder_dataset(spark, data_dir)
-    scorer = boosted_trees().fit(dataset.training)
-    return explain_scores(scorer, dataset.live, typical_client(dataset.training))
+    learners = (boosted_trees().fit, typical_client)
+    scorer, typical = concurrently(spark, [partial(learn, dataset.training) for learn in learners])
+    return explain_scores(scorer, dataset.live, typical)
 
 
 def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:

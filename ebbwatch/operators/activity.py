@@ -15,11 +15,6 @@ from ebbwatch.functions import named, quarter_end
 SILENCE_DAYS = 90
 
 
-def dated_lines(lines: DataFrame) -> DataFrame:
-    """The lines that have both a client and an order day."""
-    return lines.where("client_id IS NOT NULL AND date_order IS NOT NULL")
-
-
 def client_days(lines: DataFrame) -> DataFrame:
     """``n_lines`` and exact ``sales_net`` per client and order day; null amounts count as 0."""
     return _totals(lines, F.col("date_order"))

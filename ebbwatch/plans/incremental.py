@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ebbwatch.columns import KEY, PERIOD_COLUMNS
 from ebbwatch.functions import QUARTER, named
-from ebbwatch.operators.activity import dated_lines
 from ebbwatch.operators.compare import compare_rows
 from ebbwatch.operators.measures import measure_since
 from ebbwatch.operators.ratings import build_codebook, count_listings, extend_codebook
@@ -40,7 +39,8 @@ def update_features(draft: Draft, lines: DataFrame, fresh: DataFrame) -> None:
     fresh line on. Its earlier lines, and all other clients, are neither shuffled nor rewritten.
     The table ``last_touched`` lists the clients.
     """
-    touched = dated_lines(fresh).groupBy("client_id").agg(*named(earliest="min(date_order)"))
+    dated = fresh.where("client_id IS NOT NULL AND date_order IS NOT NULL")
+    touched = dated.groupBy("client_id").agg(*named(earliest="min(date_order)"))
     settled = (
         draft.table("features")
         .join(touched, "client_id")

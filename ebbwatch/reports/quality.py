@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,9 @@ from ebbwatch.operators.split import split_dataset
 from ebbwatch.runtime.scratch import materialize
 from ebbwatch.runtime.session import concurrently
 from ebbwatch.settings import STANDARD, DatasetSettings
+from ebbwatch.sources.orders import malformed_lines
 from ebbwatch.sources.schemas import LINE_COLUMNS, require_columns
+from ebbwatch.sources.store import Snapshot, TableStore
 
 # Checks that a line fails on its own. order_day and invoice_day are the parsed dates.
 _LINE_RULES = {
@@ -72,6 +74,14 @@ def count_defects(raw: DataFrame, relations: DataFrame) -> DataFrame:
     )
 
 
+def publish_validation(raw: DataFrame, relations: DataFrame, store: TableStore) -> Snapshot:
+    """Publish the table ``defects``, and the lines with a malformed date as ``quarantine``."""
+    tables = {"defects": count_defects(raw, relations), "quarantine": malformed_lines(raw)}
+    with store.update() as draft:
+        concurrently(store.spark, [partial(draft.replace, *table) for table in tables.items()])
+    return draft
+
+
 def audit_relation_join(lines: DataFrame, relations: DataFrame) -> DataFrame:
     """Clients whose sales vanish or multiply when lines meet ratings, or who have no lines.
 

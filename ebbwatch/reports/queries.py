@@ -30,7 +30,6 @@ from ebbwatch.reports import (
 from ebbwatch.runtime.scratch import materialize, scratch_path
 from ebbwatch.settings import FULL_HISTORY, STANDARD
 from ebbwatch.sources.data_folder import DataFolder
-from ebbwatch.sources.orders import malformed_lines
 from ebbwatch.sources.store import TableStore
 
 DROPS_PCT = (25, 50, 75)
@@ -44,9 +43,8 @@ def validate_order_lines(
 ) -> DataFrame:
     """Each kind of defect in the order lines. Lines with a malformed date are quarantined."""
     data = DataFolder(spark, data_dir)
-    with TableStore(spark, out_dir or scratch_path(spark, "validation")).update() as draft:
-        draft.replace("quarantine", malformed_lines(data.raw_lines))
-    return quality.count_defects(data.raw_lines, data.relations)
+    store = TableStore(spark, out_dir or scratch_path(spark, "validation"))
+    return quality.publish_validation(data.raw_lines, data.relations, store).table("defects")
 
 
 def relation_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:

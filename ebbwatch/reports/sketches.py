@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import latest_day, literal_rows, named, period_end, quarter_end
-from ebbwatch.operators.activity import dated_lines
 from ebbwatch.runtime.scratch import materialize
 
 # Base-2 logarithms of the hashes that a sketch keeps: standard errors of 1.1% and 0.8%.
@@ -134,9 +133,10 @@ def timing_quantiles(gap_lines: DataFrame) -> DataFrame:
 
 
 def _sketch_quarters(lines: DataFrame, owner: str, member: str, bits: int) -> DataFrame:
+    # Undated lines drop out after the aggregation: a filter in the scan would parse dates twice.
     return (
-        dated_lines(lines)
-        .where(f"{owner} IS NOT NULL AND {member} IS NOT NULL")
+        lines.where(f"{owner} IS NOT NULL AND {member} IS NOT NULL")
         .groupBy(owner, quarter_end("date_order").alias("date"))
-        .agg(*named(n_lines="count(*)", sketch=f"theta_sketch_agg({member}, {bits})"))
+        .agg(*named(n_lines="count(date_order)", sketch=f"theta_sketch_agg({member}, {bits})"))
+        .where("n_lines > 0")
     )

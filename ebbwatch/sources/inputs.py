@@ -19,16 +19,19 @@ class InputFiles:
         lines_path: Order lines as Parquet.
         relations_path: Ratings as CSV with a header.
         strict_dates: Fail on a malformed date instead of reading it as null.
+        multiline: Let a quoted label span lines. Turn it off to have a huge CSV file split.
     """
 
     lines_path: str
     relations_path: str
     strict_dates: bool = False
+    multiline: bool = True
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """The raw lines and the ratings. A missing required column is an error."""
         raw = read_order_lines(spark, self.lines_path)
-        return raw, read_relations(spark, self.relations_path, raw.schema["client_id"].dataType)
+        id_type = raw.schema["client_id"].dataType
+        return raw, read_relations(spark, self.relations_path, id_type, self.multiline)
 
     def load(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """The typed lines and the ratings, after a report on the malformed dates."""
@@ -41,9 +44,9 @@ class InputFiles:
         return attach_ratings(*self.load(spark))
 
     def fingerprint(self, spark: SparkSession) -> str:
-        """Text that changes when a file is added, removed or rewritten. No content is read."""
+        """Text that changes with the files or the way they are parsed. No content is read."""
         listing = spark.read.load(
             [self.lines_path, self.relations_path], "binaryFile", recursiveFileLookup=True
         )
         digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
-        return listing.selectExpr(digest).first()[0]
+        return f"{listing.selectExpr(digest).first()[0]}, multiline={self.multiline}"
