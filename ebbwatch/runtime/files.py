@@ -36,6 +36,16 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, in alphabetical order."""
+        matches = self._fs.globStatus(self._child(pattern)) or []
+        return [match.getPath().getName() for match in matches]
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free."""
+        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {self.path}/{name} to {new_name}")
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))
@@ -45,13 +55,17 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        """``create_bytes`` for UTF-8 text."""
+        return self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> bool:
         """Create a small file that appears whole or not at all; false if it exists already."""
         if self.has(name):
             return False
         pending = self._child(f"_pending-{uuid.uuid4().hex}")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.rename(pending, self._child(name)):

@@ -13,8 +13,10 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.runtime.files import Folder
+from ebbwatch.runtime.session import session_settings
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _lock = threading.Lock()
 
@@ -50,11 +52,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table cuts the lineage, lets each reader prune columns, and tells the optimizer its
     true size, so that it is broadcast only when it really is small.
     """
-    path = scratch_path(rows.sparkSession, "table")
+    return _written(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Workspace:
+    """The intermediate tables of a job of many steps, removed when its ``with`` block ends.
+
+    A step's shuffle files are freed as soon as its table is written, so the job needs the disk of
+    its largest step instead of the sum of all.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = Folder(spark, scratch_path(spark, "work"))
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error) -> None:
+        for name in list(self._folder.made):
+            self._folder.discard(name)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for rows that are read only within the block."""
+        with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            return _written(rows, f"{self._folder.path}/{self._folder.new_name('table')}")
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Like ``table``, for the rows that outlast the block."""
+        with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            return materialize(rows)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for rows whose partitions and order must stay exactly as they are."""
     _own_folder(rows.sparkSession)
