@@ -95,11 +95,14 @@ def _shared_pieces(
     documents costs its text once. Two copies prove a repeat, so no more are counted.
     """
     key_type = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, copies int, offset int, size int, anchor bigint, digest binary"
+    schema = (
+        f"key {key_type}, copies int, offset int, size int, anchor bigint, digest binary, "
+        "periodic boolean"
+    )
     with Workspace(texts.sparkSession) as brief:
         cuts = brief.table(flat_map(texts, partial(_cut, length, anchor), schema))
-        shared = cuts.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
-        places = work.table(cuts.join(shared, "anchor", "left_semi"))
+        uses = cuts.groupBy("anchor").agg(F.expr("sum(copies + int(periodic)) AS n"))
+        places = work.table(cuts.join(brief.table(uses.where("n > 1")), "anchor", "left_semi"))
 
     distinct = places.groupBy("anchor", "digest", "size").agg(
         F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"),
@@ -128,7 +131,11 @@ def _anchor_changes(data: np.ndarray, length: int, anchor: int) -> tuple[np.ndar
 
 
 def _cut(length: int, anchor: int, texts: pa.Array, keys: pa.Array, copies: pa.Array) -> tuple:
-    """Pieces that hold each window of the texts exactly once, and at most ``length`` windows."""
+    """Pieces that hold each window of the texts exactly once, and at most ``length`` windows.
+
+    A piece can repeat a window of its own only if it is ``periodic``: if the part that all its
+    windows have in common occurs in it again.
+    """
     data, bounds = arrays.utf8(texts)
     changes, anchors = _anchor_changes(data, length, anchor)
     edges = np.union1d(changes, bounds)
@@ -139,10 +146,13 @@ def _cut(length: int, anchor: int, texts: pa.Array, keys: pa.Array, copies: pa.A
     run, nth = arrays.expand(np.maximum(0, -((edges[:-1] - stop) // width)))
     text, starts = text[run], edges[run] + nth * width
     ends = np.minimum(starts + width, stop[run]) + length - 1
-    view = memoryview(data)
-    digests = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+    whole, digests, periodic = data.tobytes(), [], []
+    for start, end in zip(starts.tolist(), ends.tolist()):
+        digests.append(xxhash.xxh3_128_digest(whole[start:end]))
+        periodic.append(whole.find(whole[end - length : start + length], end - length + 1, end) >= 0)
     anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
-    return keys.take(text), copies.take(text), starts - bounds[text], ends - starts, anchors, digests
+    offsets, sizes = starts - bounds[text], ends - starts
+    return keys.take(text), copies.take(text), offsets, sizes, anchors, digests, periodic
 
 
 def _marked(pieces: DataFrame, length: int) -> DataFrame:
