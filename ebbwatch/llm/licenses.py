@@ -121,7 +121,10 @@ class _Matcher:
             changes = [edit[1:] for edit in edits if edit[0] != "equal"]
             missing = [word for a, b, _, _ in changes for word in self.words[a:b]]
             added = [word for _, _, a, b in changes for word in quoted[max(a, start) : min(b, end)]]
-            decisive = _DECISIVE.intersection(missing + added) or any(
+            # What stands in place of a missing start or end may well be a "not".
+            lead, tail = equal[0][1], len(self.words) - equal[-1][2]
+            instead = words[: first + start][::-1][:lead] + words[first + end :][:tail]
+            decisive = _DECISIVE.intersection(missing + added + instead) or any(
                 word[0].isdigit() for word in missing
             )
             if len(missing) + len(added) <= allowed and not decisive:
