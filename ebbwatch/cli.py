@@ -6,8 +6,12 @@ import argparse
 import inspect
 import json
 import logging
+import os
+import pkgutil
+import sys
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch import streaming
@@ -44,15 +48,24 @@ STREAMS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command and print what it produced."""
-    arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("ebbwatch").setLevel(logging.INFO)
     try:
-        print(arguments.command(arguments))
-    except (ValueError, FileNotFoundError) as error:
+        print(run_command(argv))
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
         raise SystemExit(f"ebbwatch: {error}") from error
 
 
+def run_command(argv: Sequence[str] | None = None) -> str:
+    """Carry out one command, on the active session if there is one, and describe the result."""
+    arguments = _parser().parse_args(argv)
+    return arguments.command(arguments)
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def _run(arguments: argparse.Namespace) -> str:
     config = RunConfig(
         inputs=_inputs(arguments),
@@ -62,8 +75,10 @@ def _run(arguments: argparse.Namespace) -> str:
         reuse_tables=arguments.reuse,
         log_metrics=arguments.log,
         run_id=arguments.run_id,
+        predictions_dir=arguments.predictions,
+        log_dir=arguments.log_dir,
     )
-    run = run_churn_job(build_session(), config, _classifier(arguments))
+    run = run_churn_job(_session(), config, _classifier(arguments))
     summary = {
         "run_id": run.run_id,
         "backtest": run.metrics,
@@ -75,7 +90,7 @@ def _run(arguments: argparse.Namespace) -> str:
 
 
 def _train(arguments: argparse.Namespace) -> str:
-    settings, spark = _settings(arguments), build_session()
+    settings, spark = _settings(arguments), _session()
     lines, relations = _inputs(arguments).load(spark)
     model, _ = train_model(lines, relations, _classifier(arguments), settings)
     model.save(TableStore(spark, arguments.model))
@@ -83,19 +98,19 @@ def _train(arguments: argparse.Namespace) -> str:
 
 
 def _score(arguments: argparse.Namespace) -> str:
-    spark = build_session()
+    spark = _session()
     model = SavedModel.load(TableStore(spark, arguments.model))
     live = live_rows_for(model, *_inputs(arguments).load(spark))
-    published = publish_scores(model, live, TableStore(spark, arguments.output))
-    summary = {**published.notes, "predictions": published.paths("predictions")[0]}
-    return json.dumps(summary, indent=2)
+    path = f"{arguments.output}/predictions"
+    publish_scores(model, live, path)
+    return json.dumps({"model": model.scorer.description, "predictions": path}, indent=2)
 
 
 def _stream(arguments: argparse.Namespace) -> str:
     new_job, read, needs = STREAMS[arguments.name]
     if needs and not arguments.data:
         raise ValueError(f"{arguments.name} needs --data")
-    spark = build_session()
+    spark = _session()
     supply = {
         "lines": lambda: DataFolder(spark, arguments.data).lines,
         "relations": lambda: DataFolder(spark, arguments.data).relations,
@@ -107,7 +122,7 @@ def _stream(arguments: argparse.Namespace) -> str:
 
 
 def _query(arguments: argparse.Namespace) -> str:
-    spark = build_session()
+    spark = _session()
     rows = _evaluate(spark, arguments.name, arguments.data, f"{arguments.output}/details")
     with TableStore(spark, arguments.output).update() as draft:
         draft.replace(arguments.name, rows, arguments.format)
@@ -121,6 +136,10 @@ def _evaluate(spark: SparkSession, name: str, data_dir: str, details_dir: str) -
     return query(spark, data_dir)
 
 
+def _expired(arguments: argparse.Namespace) -> str:
+    return "\n".join(TableStore(_session(), arguments.store).expired_paths(arguments.keep))
+
+
 def _list(arguments: argparse.Namespace) -> str:
     return "\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
 
@@ -138,7 +157,21 @@ def _settings(arguments: argparse.Namespace) -> DatasetSettings:
 
 
 def _classifier(arguments: argparse.Namespace) -> classifiers.Classifier:
-    return CLASSIFIERS[arguments.classifier](arguments.churn_weight, **dict(arguments.tune))
+    """A classifier that ships, or the user's own: a classifier, an estimator or their maker."""
+    name, settings = arguments.classifier, dict(arguments.tune)
+    if name in CLASSIFIERS:
+        return CLASSIFIERS[name](arguments.churn_weight, **settings)
+    if ":" not in name:
+        raise ValueError(f"a classifier is module:attribute or one of {', '.join(CLASSIFIERS)}")
+    if os.getcwd() not in sys.path:
+        sys.path.append(os.getcwd())
+    own = pkgutil.resolve_name(name)
+    own = own(**settings) if callable(own) else own
+    if isinstance(own, Estimator):
+        return classifiers.Classifier(name, own, arguments.churn_weight)
+    if not isinstance(own, classifiers.Classifier):
+        raise ValueError(f"{name} is neither a pyspark.ml estimator nor a Classifier")
+    return own
 
 
 def count_or_all(text: str) -> int | None:
@@ -159,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--lines", required=True, help="order lines, as Parquet")
     option("--relations", required=True, help="client ratings, as CSV with a header")
     option("--strict-dates", action="store_true", help="fail on a malformed date")
-    option("--multiline", **switch, help="let labels span lines, which keeps a file in one task")
+    option("--multiline", **switch, help="let quoted labels span lines")
 
     fitting = argparse.ArgumentParser(add_help=False)
     option = fitting.add_argument
@@ -167,9 +200,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--churn-threshold", type=float, help="sales change below which a client churns")
     option("--n-clients", type=count_or_all, help="top clients kept per period, or 'all'")
     option("--recency-days", type=count_or_all, help="days kept of each history's end, or 'all'")
-    option("--classifier", choices=CLASSIFIERS, default="boosted_trees", help="kind of model")
+    kinds = f"{', '.join(CLASSIFIERS)}, or your own as module:attribute"
+    option("--classifier", default="boosted_trees", help=kinds)
     option("--churn-weight", type=float, help="weight of a churner in the fit")
-    option("--tune", type=name_and_number, nargs="+", default=[], help="such as trees=100 depth=5")
+    option("--tune", type=name_and_number, nargs="+", default=[], help="such as trees=30 depth=3")
     fitting.set_defaults(**vars(STANDARD), churn_weight=classifiers.CHURN_WEIGHT)
 
     parser = argparse.ArgumentParser("ebbwatch", description="Customer-churn analytics on Spark.")
@@ -187,6 +221,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--reuse", **switch, help="save feature tables and reuse matching ones")
     option("--log", **switch, help="append the metrics to the run log")
     option("--run-id", help="give the same id again to finish a stopped run")
+    option("--predictions", help="folder for the current predictions, if not in the output")
+    option("--log-dir", help="folder of the run log, if not in the output")
 
     option = add_command("train", _train, "fit a model and save it", reading, fitting)
     option("--model", required=True, help="folder to save the model in")
@@ -210,5 +246,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--output", required=True, help="folder for the result")
     option("--format", choices=("parquet", "csv"), default="parquet", help="format of the result")
 
+    option = add_command("expired", _expired, "list a store's folders that can be removed")
+    option("--store", required=True, help="folder that holds a 'versions' folder")
+    option("--keep", type=int, default=2, help="newest versions that must stay readable")
+
     add_command("list", _list, "show the ready-made queries")
     return parser

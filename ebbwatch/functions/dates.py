@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
@@ -35,6 +36,11 @@ def utc_day(instant: str) -> Column:
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
 
 
+def numbered_day(number: int | None) -> np.datetime64 | None:
+    """A collected ``unix_date``. Unlike Python's dates it can lie beyond the year 9999."""
+    return None if number is None else np.datetime64(number, "D")
+
+
 def to_day(rows: DataFrame, column: str) -> Column:
     """``column`` as a date, whether ``rows`` holds it as text, date or timestamp."""
     stored_as = rows.schema[column].dataType

@@ -13,13 +13,18 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions import named
+from ebbwatch.functions import literal_rows, named
+from ebbwatch.model.folds import Timeline
+from ebbwatch.model.matrix import finite_features
+from ebbwatch.model.metrics import with_rates
+from ebbwatch.operators.split import ChurnDataset
 from ebbwatch.runtime.scratch import materialize
 
 _CELL = """
     named_struct('relation', quali_relation,
                  'selling_more', sales_change > 0,
                  'invoiced_later', payment_time_change > 0) AS cell"""
+_USE_SCHEMA = "train_window int, predict_date date, date date"
 
 
 class CellRateClassifier(Estimator):
@@ -59,6 +64,51 @@ class CellRateModel(Model, MLReadable, MLWritable):
         return _Reader()
 
 
+def compare_windows(dataset: ChurnDataset, churn_weight: float) -> DataFrame:
+    """The baseline's pooled backtest metrics under every window that the dataset allows.
+
+    Its fit is a set of counts, and counts add up. So the rows are counted once per date and cell,
+    and every fold of every window is a sum over that small table.
+    """
+    timeline = Timeline.of(dataset)
+    uses = [
+        {"train_window": window, "predict_date": fold.predict_date, "date": period}
+        for window in timeline.allowed_windows()
+        for fold in timeline.backtest_folds(window)
+        for period in timeline.periods
+        if fold.train_from <= period <= fold.predict_date
+    ]
+    uses = literal_rows(dataset.rows.sparkSession, uses, _USE_SCHEMA)
+    known_by = "label_date" if dataset.has_label_dates else "date"
+    counts = (
+        dataset.training.select("date", "churn", *named(known_by=known_by), *finite_features())
+        .groupBy("date", "known_by", F.expr(_CELL))
+        .agg(*named(churners="count_if(churn = 1)", stayers="count_if(churn = 0)"))
+    )
+    fitted = "FILTER (WHERE date < predict_date AND known_by <= predict_date)"
+    cells = (
+        counts.join(F.broadcast(uses), "date")
+        .groupBy("train_window", "predict_date", "cell")
+        .agg(
+            *named(
+                margin=f"{churn_weight}D * sum(churners) {fitted} - sum(stayers) {fitted}",
+                churners="sum(if(date = predict_date, churners, 0))",
+                stayers="sum(if(date = predict_date, stayers, 0))",
+            )
+        )
+    )
+    overall = "sum(margin) OVER (PARTITION BY train_window, predict_date)"
+    by_window = cells.selectExpr("*", f"coalesce(margin, {overall}) > 0 AS flagged")
+    confusion = named(
+        n_folds="int(count(DISTINCT predict_date))",
+        n_rows="sum(churners + stayers)",
+        true_positive="sum(if(flagged, churners, 0))",
+        false_positive="sum(if(flagged, stayers, 0))",
+        false_negative="sum(if(flagged, 0, churners))",
+    )
+    return with_rates(by_window.groupBy("train_window").agg(*confusion))
+
+
 class _Writer(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)

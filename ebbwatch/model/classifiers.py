@@ -23,10 +23,10 @@ from ebbwatch.runtime.scratch import checkpointed
 CHURN_WEIGHT = 5.0
 SEED = 42
 
-# An iterative fit runs one stage per step: below the first size a task is mostly overhead, and
-# above the second it no longer sits comfortably in an executor's memory.
-_MIN_ROWS_PER_TASK = 20_000
-_MAX_ROWS_PER_TASK = 2_000_000
+# An iterative fit runs one stage per step, so both its tasks and their size grow with its rows:
+# one task for 20,000 rows, 100 for 20 million, and 10,000 of 2 million rows each for 20 billion.
+_ROWS_OF_ONE_TASK = 20_000
+_TASK_GROWTH = 2 / 3
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class Classifier:
         cutoff: Predict churn above this probability; ``None`` takes the model's ``prediction``.
         logged_as: A fuller name for the run log, with the settings that matter.
         iterative: Whether a fit passes over its rows many times. They are then checkpointed in
-            key order, so that the model does not depend on the order in which they were stored.
+            key order, so that the model depends neither on how they were stored nor on the cluster.
     """
 
     name: str
@@ -103,13 +103,18 @@ class Classifier:
 
 
 def _laid_out(rows: DataFrame, n_rows: int) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(n_rows / _MIN_ROWS_PER_TASK, cores), n_rows / _MAX_ROWS_PER_TASK)
-    return rows.repartition(math.ceil(tasks), *KEY).sortWithinPartitions(*KEY)
+    """Tree fits sample their bins by partition, so the layout must follow from the rows alone."""
+    tasks = math.ceil((n_rows / _ROWS_OF_ONE_TASK) ** _TASK_GROWTH)
+    return rows.repartition(tasks, *KEY).sortWithinPartitions(*KEY)
 
 
 def boosted_trees(
-    churn_weight: float = CHURN_WEIGHT, trees: int = 10, depth: int = 3, step: float = 0.3
+    churn_weight: float = CHURN_WEIGHT,
+    trees: int = 100,
+    depth: int = 5,
+    step: float = 0.1,
+    bins: int = 255,
+    leaf_rows: int = 20,
 ) -> Classifier:
     """Gradient-boosted trees, the standard model. A fit takes ``trees * depth`` passes."""
     estimator = GBTClassifier(
@@ -117,11 +122,12 @@ def boosted_trees(
         maxIter=trees,
         maxDepth=depth,
         stepSize=step,
-        minInstancesPerNode=20,
-        maxBins=64,
+        minInstancesPerNode=leaf_rows,
+        maxBins=bins,
         seed=SEED,
     )
-    return _shipped("boosted_trees", estimator, churn_weight, trees=trees, depth=depth, step=step)
+    settings = {"trees": trees, "depth": depth, "step": step, "bins": bins, "leaf_rows": leaf_rows}
+    return _shipped("boosted_trees", estimator, churn_weight, **settings)
 
 
 def random_forest(

@@ -1,21 +1,26 @@
-"""Why one client scores as it does: sampled Shapley values, for any fitted classifier.
+"""Why one client scores as it does: Shapley values against a typical client.
 
-A client is compared with a typical one that has the training median of every feature. Features
-are switched from the typical value to the client's one at a time, and each is credited with the
-change in probability. Averaging over several orders shares out what features do together.
+The typical client has the training median of every feature. Features are switched from its values
+to the client's one at a time, and each is credited with the change in the score. Averaging over all
+orders shares out what features do together. For boosted trees that average is worked out exactly;
+for any other classifier it is estimated from a sample of orders.
 """
 
 from __future__ import annotations
 
+import math
 import random
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.columns import FEATURES, KEY
 from ebbwatch.functions import named
 from ebbwatch.model.classifiers import SEED, Scorer
 from ebbwatch.model.matrix import finite_features
+from ebbwatch.model.trees import Node
 from ebbwatch.operators.skew import shuffle_width
 
 _WALK = "PARTITION BY client_id, date, walk ORDER BY step"
@@ -28,6 +33,75 @@ def typical_client(training: DataFrame) -> dict[str, float]:
     return training.select(*finite_features()).agg(*named(**medians)).first().asDict()
 
 
+def explain_trees(
+    scorer: Scorer, nodes: list[Node], rows: DataFrame, typical: dict[str, float]
+) -> DataFrame:
+    """Each feature's exact ``contribution`` to each row's log-odds of churn under boosted trees.
+
+    A row's contributions add up to its log-odds less ``typical_log_odds``, and
+    ``contribution_rank`` 1 is the feature that raises its score most. Nothing is shuffled.
+    """
+    leaves = [node for node in nodes if node.feature is None]
+    typical_log_odds = sum(leaf.value for leaf in leaves if not _missed(leaf, typical))
+    own = F.array(finite_features())
+    scored = scorer.score(rows).select(*KEY, "probability", *named(own=own))
+    credits = "transform(credits, (credit, position) -> struct(-credit AS debit, position))"
+    ranked = scored.withColumn("credits", _tree_credits(leaves, typical, F.col("own"))).selectExpr(
+        "*", f"posexplode(array_sort({credits})) AS (place, ranked)"
+    )
+    position = F.col("ranked.position")
+    return ranked.select(
+        *KEY,
+        *named(
+            feature=F.lit(list(FEATURES))[position],
+            value=F.col("own")[position],
+            typical_value=F.lit([typical[name] for name in FEATURES])[position],
+            contribution=F.col("credits")[position],
+            contribution_rank="place + 1",
+            typical_log_odds=F.lit(float(typical_log_odds)),
+            predicted_churn_proba="probability",
+        ),
+    )
+
+
+def _missed(leaf: Node, values: dict[str, float]) -> list[str]:
+    return [name for name, (low, high) in leaf.ranges.items() if not low < values[name] <= high]
+
+
+def _tree_credits(leaves: list[Node], typical: dict[str, float], own: Column) -> Column:
+    """The Shapley values of the features ``own``, as a sum over leaves.
+
+    A mix of the two clients reaches a leaf if the ``a`` features with which the typical client
+    misses it are switched and the ``b`` with which this client misses it are not. One of the first
+    kind is decisive in ``(a - 1)! b! / (a + b)!`` of all orders, and likewise for the second.
+    """
+    boxes = [
+        (
+            leaf.value,
+            [FEATURES.index(name) for name in leaf.ranges],
+            np.array(list(leaf.ranges.values())).reshape(-1, 2).T,
+            np.isin(list(leaf.ranges), _missed(leaf, typical)),
+        )
+        for leaf in leaves
+    ]
+    sizes = range(len(FEATURES) + 1)
+    choices = np.array([[math.comb(a + b, a) for b in sizes] for a in sizes])
+
+    # Self-contained, so that executors need not have this library installed.
+    def credit(rows: pa.Array) -> pa.Array:
+        values = rows.flatten().to_numpy().reshape(-1, len(sizes) - 1)
+        credits = np.zeros(values.shape)
+        for value, columns, (low, high), typical_misses in boxes:
+            misses = (values[:, columns] <= low) | (values[:, columns] > high)
+            reached = np.flatnonzero(~misses[:, typical_misses].any(axis=1))
+            a, b = typical_misses.sum(), misses[reached].sum(axis=1, keepdims=True)
+            shares = typical_misses / max(a, 1) - misses[reached] / np.maximum(b, 1)
+            credits[np.ix_(reached, columns)] += value * shares / choices[a, b]
+        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * values.shape[1], credits.ravel())
+
+    return F.arrow_udf(credit, "array<double>").asNondeterministic()(own)
+
+
 def _walks(n_pairs: int) -> str:
     """SQL for every step of random feature orders, each also reversed to cancel order effects.
 
@@ -44,13 +118,14 @@ def _walks(n_pairs: int) -> str:
 
 
 def explain_scores(
-    scorer: Scorer, rows: DataFrame, typical: dict[str, float], n_pairs: int = 2
+    scorer: Scorer, rows: DataFrame, typical: dict[str, float], n_pairs: int = 32
 ) -> DataFrame:
-    """Each feature's ``contribution`` to each row's churn probability.
+    """Each feature's estimated ``contribution`` to each row's churn probability, for any model.
 
     A row's contributions add up to ``predicted_churn_proba - typical_proba``, and
     ``contribution_rank`` 1 is the feature that raises its score most. Each row is scored
-    ``32 * n_pairs`` times, after the only shuffle, so the copies never leave their task.
+    ``32 * n_pairs`` times, after the only shuffle, so the copies never leave their task. The
+    ``standard_error`` shrinks with the square root of ``n_pairs``.
     """
     mixed = {
         name: f"if(bit_get(switched, {position}) = 1, own[{position}], {typical[name]!r}D)"
@@ -66,14 +141,18 @@ def explain_scores(
         *KEY,
         "position",
         "value",
+        f"walk % {n_pairs} AS pair",
         f"probability - lag(probability) OVER ({_WALK}) AS credit",
         f"first(probability) OVER ({_WHOLE_WALK}) AS typical_proba",
         f"last(probability) OVER ({_WHOLE_WALK}) AS predicted_churn_proba",
     )
+    feature_of_row = (*KEY, "position", "value", "typical_proba", "predicted_churn_proba")
     return (
         credited.where("position >= 0")
-        .groupBy(*KEY, "position", "value", "typical_proba", "predicted_churn_proba")
-        .agg(*named(contribution="avg(credit)"))
+        .groupBy(*feature_of_row, "pair")
+        .agg(*named(credit="avg(credit)"))
+        .groupBy(*feature_of_row)
+        .agg(*named(contribution="avg(credit)", standard_error="stddev(credit) / sqrt(count(*))"))
         .select(
             *KEY,
             *named(
@@ -84,6 +163,7 @@ def explain_scores(
                 contribution_rank="""row_number() OVER (
                     PARTITION BY client_id, date ORDER BY contribution DESC, position)""",
             ),
+            "standard_error",
             "typical_proba",
             "predicted_churn_proba",
         )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
-from datetime import date
 from typing import NamedTuple
 
+from numpy import datetime64
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.functions import literal_rows, named
+from ebbwatch.functions.dates import numbered_day
 from ebbwatch.operators.split import ChurnDataset
 
 EXPANDING = -1
@@ -28,14 +29,14 @@ class Fold:
     train_window: int
     fold_no: int
     kind: str
-    train_from: date
-    train_to: date
-    predict_date: date
+    train_from: datetime64
+    train_to: datetime64
+    predict_date: datetime64
     n_train: int
     n_train_churn: int
     n_predict: int
     n_predict_churn: int
-    known_by: date | None
+    known_by: datetime64 | None
 
     @property
     def train_filter(self) -> str:
@@ -61,8 +62,8 @@ class RowCount(NamedTuple):
     """How many rows, and churners among them, share a split, a date and a label date."""
 
     split: str
-    date: date
-    label_date: date | None
+    date: datetime64
+    label_date: datetime64 | None
     n_rows: int
     n_churn: int
 
@@ -82,10 +83,14 @@ class Timeline:
     def of(cls, dataset: ChurnDataset) -> Timeline:
         """Count the dataset's rows in one pass. The calendar bounds what is collected."""
         label_date = "label_date" if dataset.has_label_dates else "CAST(NULL AS DATE)"
-        counts = dataset.rows.groupBy("split", "date", *named(label_date=label_date)).agg(
+        days = named(day="unix_date(date)", label_day=f"unix_date({label_date})")
+        counts = dataset.rows.groupBy("split", *days).agg(
             *named(n_rows="count(*)", n_churn="count_if(churn = 1)")
         )
-        return cls(RowCount(*row) for row in counts.collect())
+        return cls(
+            RowCount(split, numbered_day(day), numbered_day(label_day), *sizes)
+            for split, day, label_day, *sizes in counts.collect()
+        )
 
     def allowed_windows(self) -> list[int]:
         """The expanding window if it gives a fold, and each sliding one that gives two or more."""
@@ -131,12 +136,17 @@ class Timeline:
         fitted = self._in_window(self.periods, window)
         return self._fold(window, fold_no, "live", fitted, self.live_date)
 
-    def _in_window(self, periods: Sequence[date], window: int) -> list[RowCount]:
+    def _in_window(self, periods: Sequence[datetime64], window: int) -> list[RowCount]:
         chosen = set(periods if window == EXPANDING else periods[-window:])
         return [count for count in self._counts if count.date in chosen]
 
     def _fold(
-        self, window: int, fold_no: int, kind: str, fitted: Sequence[RowCount], predict_date: date
+        self,
+        window: int,
+        fold_no: int,
+        kind: str,
+        fitted: Sequence[RowCount],
+        predict_date: datetime64,
     ) -> Fold:
         predicted = [count for count in self._counts if count.date == predict_date]
         return Fold(

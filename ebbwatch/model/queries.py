@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.columns import KEY
@@ -22,15 +23,24 @@ from ebbwatch.model.backtest import (
     predict_folds,
 )
 from ebbwatch.model.calibration import calibrated_predictions
-from ebbwatch.model.classifiers import Classifier, boosted_trees, cell_rate, logistic, random_forest
-from ebbwatch.model.explanations import explain_scores, typical_client
+from ebbwatch.model.cell_rate import compare_windows
+from ebbwatch.model.classifiers import (
+    CHURN_WEIGHT,
+    Classifier,
+    boosted_trees,
+    cell_rate,
+    logistic,
+    random_forest,
+)
+from ebbwatch.model.explanations import explain_trees, typical_client
 from ebbwatch.model.folds import EXPANDING, Timeline, fold_table
 from ebbwatch.model.importance import permutation_importance
 from ebbwatch.model.linear import coefficients
 from ebbwatch.model.matrix import feature_arrays
-from ebbwatch.model.metrics import confusion_counts, pooled_metrics, with_outcome_flags, with_rates
+from ebbwatch.model.metrics import pooled_metrics, with_outcome_flags
 from ebbwatch.model.saved import SavedModel
 from ebbwatch.model.segments import recency_frequency_value, segment_clients
+from ebbwatch.model.trees import NODE_SCHEMA, Ensemble, compare_sizes
 from ebbwatch.plans.dataset import folder_dataset
 from ebbwatch.plans.scoring import publish_scores, train_model
 from ebbwatch.runtime.scratch import materialize, scratch_path
@@ -43,6 +53,8 @@ from ebbwatch.sources.store import TableStore
 PLANNED_WINDOWS = range(-2, 7)
 SLIDING_WINDOW = 2
 SWEPT_WEIGHTS = (1, 3.2, 4, 4.5, 5)
+TREE_COUNTS = (10, 30, 100)
+TREE_DEPTHS = (3, 5, 7)
 
 _BACKTEST_COLUMNS = (*KEY, "churn", "n_train", "probability", "predicted")
 
@@ -82,12 +94,24 @@ def custom_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled metrics of the baseline under the expanding and every allowed sliding window."""
-    dataset = folder_dataset(spark, data_dir)
-    timeline = Timeline.of(dataset)
-    folds = [fold for k in timeline.allowed_windows() for fold in timeline.backtest_folds(k)]
-    by_window = predict_folds(dataset, [cell_rate()], folds).groupBy("train_window")
-    n_folds = named(n_folds="int(count(DISTINCT date))")
-    return with_rates(by_window.agg(*n_folds, *confusion_counts())).drop("n_churn")
+    return compare_windows(folder_dataset(spark, data_dir), CHURN_WEIGHT)
+
+
+def tree_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out AUC of 10, 30 and 100 boosted trees of depth 3, 5 and 7 in the expanding backtest."""
+    return compare_sizes(folder_dataset(spark, data_dir), TREE_COUNTS, TREE_DEPTHS)
+
+
+def churn_model_trees(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The standard model's trees as a table of nodes, from which anyone can redo its scores."""
+    training = folder_dataset(spark, data_dir).training
+    n_rows, n_churn = training.selectExpr("count(*)", "count_if(churn = 1)").first()
+    nodes = literal_rows(spark, [], NODE_SCHEMA)
+    if 0 < n_churn < n_rows:
+        scorer = boosted_trees().fit(training, (n_rows, n_churn))
+        nodes = Ensemble.of(spark, scorer.model).table(training)
+    with TableStore(spark, out_dir or scratch_path(spark, "trees")).update() as draft:
+        return draft.replace("trees", nodes)
 
 
 def class_weight_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,14 +143,12 @@ def saved_model_scoring(
     """
     data = DataFolder(spark, data_dir)
     out_dir = out_dir or scratch_path(spark, "scoring")
-    models, scores = (TableStore(spark, f"{out_dir}/{name}") for name in ("model", "scores"))
+    models = TableStore(spark, f"{out_dir}/model")
     fitted, dataset = train_model(data.lines, data.relations, boosted_trees(), FULL_HISTORY)
     fitted.save(models)
-    published = publish_scores(SavedModel.load(models), dataset.live, scores)
+    published = publish_scores(SavedModel.load(models), dataset.live, f"{out_dir}/predictions")
     before = fitted.scorer.score(dataset.live)
-    return published.table("predictions").join(
-        before.selectExpr(*KEY, "probability AS proba_before_saving"), list(KEY)
-    )
+    return published.join(before.selectExpr(*KEY, "probability AS proba_before_saving"), list(KEY))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,11 +157,14 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each feature adds to each live client's churn probability under the standard model."""
+    """What each feature adds to each live client's log-odds of churn under the standard model."""
     dataset = folder_dataset(spark, data_dir)
     learners = (boosted_trees().fit, typical_client)
     scorer, typical = concurrently(spark, [partial(learn, dataset.training) for learn in learners])
-    return explain_scores(scorer, dataset.live, typical)
+    # Training rows of one class give a constant, to which no feature contributes.
+    has_trees = isinstance(scorer.model, GBTClassificationModel)
+    nodes = Ensemble.of(spark, scorer.model).nodes if has_trees else []
+    return explain_trees(scorer, nodes, dataset.live, typical)
 
 
 def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,9 +50,10 @@ def labelled_panel(
     clients: DataFrame,
     settings: DatasetSettings = STANDARD,
     only: DataFrame | None = None,
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """Measures, changes and labels in one go. Arguments are those of ``measure_periods``."""
-    measures = measure_periods(lines, clients, settings.period, only)
+    measures = measure_periods(lines, clients, settings.period, only, hot)
     return add_labels(add_changes(measures), settings.churn_threshold)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +17,14 @@ _PREVIOUS_ORDER_DAY = """
         RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
 
 
-def attach_ratings(lines: DataFrame, relations: DataFrame) -> DataFrame:
+def attach_ratings(
+    lines: DataFrame, relations: DataFrame, hot: Sequence | None = None
+) -> DataFrame:
     """Pair each line with each rating of its client, as a code.
 
     Lines of unlisted clients vanish, and those of a client listed twice double.
     """
-    return skew_join(lines, materialize(encode_relations(relations)), ["client_id"])
+    return skew_join(lines, materialize(encode_relations(relations)), ["client_id"], hot)
 
 
 def after_first_day(rows: DataFrame) -> DataFrame:

@@ -35,7 +35,11 @@ _SPAN = {
 
 
 def measure_periods(
-    lines: DataFrame, clients: DataFrame, period: str = QUARTER, only: DataFrame | None = None
+    lines: DataFrame,
+    clients: DataFrame,
+    period: str = QUARTER,
+    only: DataFrame | None = None,
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """One row per listed client and period with lines after the client's first order day.
 
@@ -44,30 +48,36 @@ def measure_periods(
         clients: One row per client, from ``count_listings`` or ``rate_clients``.
         period: Width of a period; ``date`` is the first day after it.
         only: If given, just the clients whose ``client_id`` occurs in it are measured.
+        hot: The hot clients, if they are known already.
 
     Beside the measures, rows carry the columns of ``clients`` and the client's first and last
     order day ever. ``order_time`` and ``payment_time`` are means over lines, cut to whole days.
     """
     if only is not None:
         only = only.select("client_id").distinct().withColumn("since", F.lit(None).cast("date"))
-    return with_lifetime(_measure(lines, clients, [period], only).drop("period"))
+    return with_lifetime(_measure(lines, clients, [period], only, hot).drop("period"))
 
 
 def measure_widths(lines: DataFrame, clients: DataFrame, periods: Sequence[str]) -> DataFrame:
     """The measures for several period widths, named in ``period``, from one shuffle of lines."""
-    return _measure(lines, clients, list(dict.fromkeys(periods)), None).drop(*_SPAN)
+    measures = _measure(lines, clients, list(dict.fromkeys(periods)), None, None)
+    return measures.drop("n_lines", *_SPAN)
 
 
 def measure_since(
-    lines: DataFrame, clients: DataFrame, period: str, starts: DataFrame | None = None
+    lines: DataFrame,
+    clients: DataFrame,
+    period: str,
+    starts: DataFrame | None = None,
+    hot: Sequence | None = None,
 ) -> DataFrame:
-    """The measures with each period's ``last_order_day``, from which measuring can be resumed.
+    """The measures with each period's ``n_lines`` and ``last_order_day``, to resume from.
 
     ``starts`` names the clients to measure, each with such a day as ``since``, or with null for
     its whole history. That day stands in for the first order day: it supplies the next gap, and
     its own lines are left out.
     """
-    return _measure(lines, clients, [period], starts).drop("period")
+    return _measure(lines, clients, [period], starts, hot).drop("period")
 
 
 def with_lifetime(measures: DataFrame) -> DataFrame:
@@ -82,18 +92,22 @@ def with_lifetime(measures: DataFrame) -> DataFrame:
         "date_order_first": F.min("previous_order_day").over(history),
         "date_order_last": F.max("last_order_day").over(history),
     }
-    return measures.withColumns(lifetime).drop(*_SPAN)
+    return measures.withColumns(lifetime).drop("n_lines", *_SPAN)
 
 
 def _measure(
-    lines: DataFrame, clients: DataFrame, periods: Sequence[str], starts: DataFrame | None
+    lines: DataFrame,
+    clients: DataFrame,
+    periods: Sequence[str],
+    starts: DataFrame | None,
+    hot: Sequence | None,
 ) -> DataFrame:
-    hot = hot_keys(lines, "client_id")
+    hot = hot_keys(lines, "client_id", hot)
     ordinary, heavy = split_hot(lines, "client_id", hot)
     if starts is not None:
         ordinary_starts, heavy_starts = split_hot(starts, "client_id", hot)
         ordinary = _from_starts(ordinary, ordinary_starts)
-        # At most one row for each hot key, and the number of those is capped.
+        # At most one row for each hot key, and the shuffle width bounds the number of those.
         heavy = _from_starts(heavy, F.broadcast(heavy_starts))
     measures = _measure_in_place(ordinary, periods)
     if hot:
@@ -130,6 +144,7 @@ def _measure_in_place(lines: DataFrame, periods: Sequence[str]) -> DataFrame:
                 order_time="sum(order_time) DIV count(*)",
                 **breadth,
                 payment_time=f"sum({_LAG}) DIV nullif(count(date_invoice), 0)",
+                n_lines="count(*)",
                 **_SPAN,
             )
         )
@@ -177,6 +192,7 @@ def _measure_spread_out(lines: DataFrame, periods: Sequence[str]) -> DataFrame:
                 order_time="sum(order_time * n_lines) DIV sum(n_lines)",
                 **{name: f"sum({name})" for name in BREADTH},
                 payment_time="sum(lag_days) DIV nullif(sum(n_lags), 0)",
+                n_lines="sum(n_lines)",
                 **_SPAN,
             )
         )

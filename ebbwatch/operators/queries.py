@@ -19,7 +19,8 @@ WIDTHS = ("30d", "2w", "1mo", "1y")
 
 def relation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code that the model sees for each relationship label, and how often it is used."""
-    return number_labels(DataFolder(spark, data_dir).relations)
+    use = {"n_rows": "count(*)", "n_clients": "count(DISTINCT client_id)"}
+    return number_labels(DataFolder(spark, data_dir).relations, **use)
 
 
 def client_profile(spark: SparkSession, data_dir: str) -> DataFrame:

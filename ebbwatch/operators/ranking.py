@@ -6,39 +6,41 @@ table) are few and huge.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import named
-from ebbwatch.operators.skew import is_small, shuffle_width
+from ebbwatch.operators.skew import shuffle_width
 from ebbwatch.runtime.scratch import materialize
 
-# How many shortlists one task merges.
-_FAN_IN = 64
-# Ranges are later hashed to tasks; several per task even out the collisions.
-_RANGES_PER_TASK = 4
+# With this many heats for each place, about 15% more rows than places pass the bar.
+_HEATS_PER_PLACE = 4
+# Sorts as ``sales_net DESC, client_id`` does, with NaN first and null last.
+_STANDING = "struct(sales_net IS NULL, NOT isnan(sales_net), -sales_net, client_id)"
 
 
 def top_clients(panel: DataFrame, n_clients: int) -> DataFrame:
     """The ``n_clients`` highest-selling rows of each date, numbered in ``sales_rank``.
 
-    Ties go to the lower client id. Clients are hashed into heats whose winners advance, so after
-    the first pass no task sees more than 64 shortlists of a date.
+    Ties go to the lower client id. Clients are hashed into heats, whose winners are found by
+    plain aggregation. The ``n_clients``-th best winner of a date sets a bar that every top client
+    passes and few others do, however many tie. Only the rows that pass are shuffled and ranked.
     """
 
-    def shortlist(rows: DataFrame, *heat: Column) -> DataFrame:
-        by_sales = Window.partitionBy("date", *heat).orderBy(F.desc("sales_net"), "client_id")
-        ranked = rows.withColumn("sales_rank", F.row_number().over(by_sales))
-        return ranked.where(f"sales_rank <= {n_clients}")
+    def best(rows: DataFrame, standing: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("date").orderBy(F.expr(standing)))
+        return rows.withColumn("sales_rank", rank).where(f"sales_rank <= {n_clients}")
 
-    heats = shuffle_width(panel)
-    while heats > 1:
-        panel = shortlist(panel, F.expr(f"pmod(hash(client_id), {heats})"))
-        heats = math.ceil(heats / _FAN_IN)
-    return shortlist(panel)
+    panel = materialize(panel)
+    heat = F.expr(f"pmod(xxhash64(client_id), {_HEATS_PER_PLACE * n_clients})")
+    winners = panel.groupBy("date", heat).agg(*named(bar=f"min({_STANDING})"))
+    # At most one row per date, so the calendar bounds this broadcast.
+    bars = materialize(best(winners, "bar").where(f"sales_rank = {n_clients}").select("date", "bar"))
+    barred = panel.join(F.broadcast(bars), "date", "left")
+    passed = barred.where(f"bar IS NULL OR {_STANDING} <= bar").select(*panel.columns)
+    return best(passed, _STANDING)
 
 
 def running_totals(
@@ -47,17 +49,13 @@ def running_totals(
     """Add ``<name>_so_far`` and ``<name>_total`` for each amount, within the groups ``by``.
 
     Amounts are non-null SQL expressions; ``rows="1"`` numbers the rows. ``order`` must be unique
-    within a group. A large input is cut into evenly filled ranges of that order. Each range is
-    summed on its own and starts from the totals of the ranges before it.
+    within a group. The input is cut into evenly filled ranges of that order. Each range is summed
+    on its own and starts from the totals of the ranges before it.
     """
-    if is_small(rows):
-        return _accumulate(rows, by, order, amounts)
-
-    ranges = rows.repartitionByRange(_RANGES_PER_TASK * shuffle_width(rows), *by, *order)
+    ranges = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     # Written once, since another evaluation could sample other range borders. A struct key
     # joins null groups too.
-    slice_id = F.struct(*by, F.spark_partition_id().alias("_range"))
-    sliced = materialize(ranges.withColumn("_slice", slice_id))
+    sliced = materialize(ranges.withColumn("_slice", F.struct(*by, "_range")))
 
     subtotals = sliced.groupBy("_slice").agg(
         *named(**{f"_{name}": f"sum({amount})" for name, amount in amounts.items()})
@@ -69,14 +67,16 @@ def running_totals(
         ["_slice._range"],
         {f"_{name}": f"_{name}" for name in amounts},
     )
-    within_slice = _rows_so_far(["_slice"], order)
-    results = {}
+    within_slice = _rows_so_far(["_range", "_slice"], order)
+    sums, results = {}, {}
     for name, amount in amounts.items():
         kind = sum_type[f"_{name}"]
         before = F.expr(f"CAST(CAST(_{name}_so_far AS {kind}) - _{name} AS {kind})")
-        results[f"{name}_so_far"] = before + F.expr(f"sum({amount})").over(within_slice)
+        sums[f"_{name}_here"] = F.expr(f"sum({amount})").over(within_slice)
+        results[f"{name}_so_far"] = before + F.col(f"_{name}_here")
         results[f"{name}_total"] = f"_{name}_total"
-    return sliced.join(offsets, "_slice").select(*rows.columns, *named(**results))
+    summed = sliced.repartitionById(shuffle_width(rows), "_range").withColumns(sums)
+    return summed.join(offsets, "_slice").select(*rows.columns, *named(**results))
 
 
 def _rows_so_far(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -86,7 +86,7 @@ def _rows_so_far(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec
 def _accumulate(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: dict[str, str]
 ) -> DataFrame:
-    """Running totals by a plain window, for rows whose number the caller has bounded."""
+    """Running totals by a plain window, for one row per range of each group."""
     if not by:
         # Naming the one task spares users Spark's warning about a window over a whole table.
         one_task = rows.repartition(1).withColumn("_task", F.spark_partition_id())

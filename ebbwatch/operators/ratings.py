@@ -7,43 +7,33 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions import named
 from ebbwatch.operators.ranking import running_totals
-from ebbwatch.operators.skew import is_small
 from ebbwatch.runtime.scratch import materialize
 
 
-def number_labels(relations: DataFrame, first_code: int = 0) -> DataFrame:
-    """Number the non-empty labels by the smallest client id that carries each, with their use.
+def number_labels(relations: DataFrame, first_code: int = 0, **figures: str) -> DataFrame:
+    """Number the non-empty labels by the smallest client id that carries each.
 
     That is their order of first appearance in a file sorted by client, and it does not depend on
     how the rows are partitioned. Labels compare exactly, so ``Loyal`` is not ``loyal``.
+    ``figures`` are further aggregates of each label's rows.
     """
     labels = (
         relations.where("quali_relation != ''")
         .groupBy(F.col("quali_relation").alias("label"))
-        .agg(
-            *named(
-                first_client_id="min(client_id)",
-                n_rows="count(*)",
-                n_clients="count(DISTINCT client_id)",
-            )
-        )
+        .agg(*named(first_client_id="min(client_id)", **figures))
     )
-    if not is_small(labels):
-        # Many ratings usually have few labels, but only their written size can show that.
-        labels = materialize(labels)
     order = [F.asc_nulls_last("first_client_id"), "label"]
     return running_totals(labels, [], order, labels="1").selectExpr(
-        "label",
-        f"int(labels_so_far - 1 + {first_code}) AS code",
-        "first_client_id",
-        "n_rows",
-        "n_clients",
+        "label", f"int(labels_so_far - 1 + {first_code}) AS code", "first_client_id", *figures
     )
 
 
 def build_codebook(relations: DataFrame) -> DataFrame:
-    """The ``label`` and ``code`` of every non-empty label, counted from 0."""
-    return number_labels(relations).select("label", "code")
+    """The ``label`` and ``code`` of every non-empty label, counted from 0.
+
+    It is written, because many ratings have few labels and only their written size shows that.
+    """
+    return materialize(number_labels(relations).select("label", "code"))
 
 
 def extend_codebook(codebook: DataFrame, relations: DataFrame) -> DataFrame:

@@ -1,31 +1,32 @@
 """Finding the keys that are too heavy for one task, such as a walk-in account, and joining on them.
 
-These checks only choose between plans. Every plan gives the same rows.
+A key is hot if it holds a set share of the rows of one shuffle partition, by default half. That
+means the same for a table of any size, and leaves room for at most twice as many hot keys as there
+are partitions. Which keys are found only chooses between plans that give the same rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.functions import named
 from ebbwatch.runtime.scratch import materialize
 
-SMALL_INPUT_BYTES = "spark.ebbwatch.smallInputBytes"
-HOT_KEY_ROWS = "spark.ebbwatch.hotKeyRows"
+HOT_KEY_SHARE = "spark.ebbwatch.hotKeyShare"
 
 # A key at the threshold is expected this often in the sample, which sizes it within about 10%.
 _SAMPLE_HITS = 100
-# Each key beyond the heaviest 10,000 holds under 0.01% of the rows and takes the ordinary plan.
-_MAX_HOT_KEYS = 10_000
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` are so small that no group in them can burden a task."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_BYTES, str(8 << 20)))
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) < limit
+class KeyCensus(NamedTuple):
+    """The hot keys of a table, and exact counts that were taken in the same pass."""
+
+    hot: list
+    counts: dict[str, int]
 
 
 def shuffle_width(rows: DataFrame) -> int:
@@ -33,22 +34,36 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """Non-null values of ``key`` that a sample puts above ``spark.ebbwatch.hotKeyRows`` rows."""
-    if is_small(rows):
-        return []
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "250000"))
+def hot_threshold(rows: DataFrame, n_rows: int) -> float:
+    """From how many of ``n_rows`` rows on a key is hot. A single row never is."""
+    share = float(rows.sparkSession.conf.get(HOT_KEY_SHARE, "0.5"))
+    return max(2.0, share * n_rows / shuffle_width(rows))
+
+
+def key_sample(rows: DataFrame) -> DataFrame:
+    """A sample that shows the same hot keys as ``rows``. Only the shuffle width sets its size."""
+    return rows.sample(min(1.0, _SAMPLE_HITS / hot_threshold(rows, rows.count())), seed=0)
+
+
+def key_census(rows: DataFrame, key: str, **conditions: Column) -> KeyCensus:
+    """Find the hot non-null values of ``key`` by sampling, and count the rows of each condition.
+
+    This reads only the columns involved, once. Counting the rows beforehand needs no more than
+    the footers of Parquet files.
+    """
+    threshold = hot_threshold(rows, rows.count())
     fraction = min(1.0, _SAMPLE_HITS / threshold)
-    heaviest = (
-        rows.select(key)
-        .sample(fraction, seed=0)
-        .groupBy(key)
-        .count()
-        .where(f"{key} IS NOT NULL AND count >= {threshold * fraction}")
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
-    )
-    return [row[key] for row in heaviest.collect()]
+    drawn = rows.withColumn("_drawn", F.when(F.rand(0) < fraction, F.col(key)))
+    tallies = {name: F.count_if(condition) for name, condition in conditions.items()}
+    by_key = drawn.groupBy("_drawn").agg(*named(_hits="count(*)", **tallies))
+    hot = F.collect_list(F.when(F.col("_hits") >= threshold * fraction, F.col("_drawn")))
+    keys, *counts = by_key.agg(hot, *map(F.sum, conditions)).first()
+    return KeyCensus(sorted(keys), {name: n or 0 for name, n in zip(conditions, counts)})
+
+
+def hot_keys(rows: DataFrame, key: str, known: Sequence | None = None) -> Sequence:
+    """The hot non-null values of ``key``, unless they are ``known`` already."""
+    return key_census(rows, key).hot if known is None else known
 
 
 def split_hot(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, DataFrame]:
@@ -57,7 +72,9 @@ def split_hot(rows: DataFrame, key: str, hot: Sequence) -> tuple[DataFrame, Data
     return rows.where(F.isnotnull(key) & ~is_hot), rows.where(is_hot)
 
 
-def skew_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+def skew_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], hot: Sequence | None = None
+) -> DataFrame:
     """Inner join in which some values of the first key may hold a large share of ``facts``.
 
     The lookup rows of those values are written apart. Spark then knows their size and broadcasts
@@ -65,7 +82,7 @@ def skew_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFra
     adaptive execution splits its oversized partitions.
     """
     on = list(on)
-    hot = hot_keys(facts, on[0])
+    hot = hot_keys(facts, on[0], hot)
     if not hot:
         return facts.join(lookup, on)
     ordinary, heavy = split_hot(facts, on[0], hot)

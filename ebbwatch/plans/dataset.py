@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -11,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.operators.labels import labelled_panel
 from ebbwatch.operators.ranking import top_clients
 from ebbwatch.operators.ratings import rate_clients
+from ebbwatch.operators.skew import hot_keys
 from ebbwatch.operators.split import ChurnDataset, split_dataset
 from ebbwatch.runtime.session import concurrently
 from ebbwatch.settings import STANDARD, DatasetSettings
 from ebbwatch.sources.data_folder import DataFolder
 from ebbwatch.sources.inputs import InputFiles
-from ebbwatch.sources.orders import judge_malformed_dates, report_malformed_dates, type_lines
+from ebbwatch.sources.orders import inspect_lines, judge_malformed_dates, type_lines
 from ebbwatch.sources.store import Draft, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
@@ -27,13 +29,22 @@ def build_dataset(
     relations: DataFrame,
     settings: DatasetSettings = STANDARD,
     codebook: DataFrame | None = None,
+    hot: Sequence | None = None,
 ) -> ChurnDataset:
     """Measure, label, keep the top clients and split. Runs the job and stores its rows.
 
     Labels are settled before the top-client cut, and rows that the recency rule then removes are
-    not replaced. Pass the ``codebook`` of a fitted model to get the codes that it knows.
+    not replaced. Pass the ``codebook`` of a fitted model to get the codes that it knows, and the
+    ``hot`` clients if they are known already.
     """
-    panel = labelled_panel(lines, rate_clients(relations, codebook), settings)
+    steps = [partial(rate_clients, relations, codebook), partial(hot_keys, lines, "client_id", hot)]
+    return _dataset_of(lines, *concurrently(lines.sparkSession, steps), settings)
+
+
+def _dataset_of(
+    lines: DataFrame, clients: DataFrame, hot: Sequence, settings: DatasetSettings
+) -> ChurnDataset:
+    panel = labelled_panel(lines, clients, settings, hot=hot)
     if settings.n_clients is not None:
         panel = top_clients(panel, settings.n_clients)
     return split_dataset(panel, settings.recency_days)
@@ -75,14 +86,9 @@ def build_feature_tables(
 ) -> FeatureTables:
     """Read and check the input files and build their dataset, without keeping it."""
     raw, relations = inputs.read(spark)
-    steps = [
-        partial(report_malformed_dates, raw, inputs.strict_dates),
-        partial(build_dataset, type_lines(raw), relations, settings),
-    ]
-    malformed, dataset = (
-        [step() for step in steps] if inputs.strict_dates else concurrently(spark, steps)
-    )
-    return FeatureTables(dataset, malformed)
+    steps = [partial(rate_clients, relations), partial(inspect_lines, raw, inputs.strict_dates)]
+    clients, census = concurrently(spark, steps)
+    return FeatureTables(_dataset_of(type_lines(raw), clients, census.hot, settings), census.counts)
 
 
 def saved_feature_tables(

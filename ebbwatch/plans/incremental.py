@@ -6,9 +6,11 @@ so after a stop the same call is simply repeated.
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.columns import KEY, PERIOD_COLUMNS
@@ -16,42 +18,111 @@ from ebbwatch.functions import QUARTER, named
 from ebbwatch.operators.compare import compare_rows
 from ebbwatch.operators.measures import measure_since
 from ebbwatch.operators.ratings import build_codebook, count_listings, extend_codebook
+from ebbwatch.operators.skew import hot_threshold
 from ebbwatch.plans.dataset import build_dataset, save_dataset, stored_dataset
-from ebbwatch.runtime.scratch import materialize
+from ebbwatch.runtime.scratch import Workspace, materialize
+from ebbwatch.runtime.session import concurrently
 from ebbwatch.settings import STANDARD, DatasetSettings
 from ebbwatch.sources.orders import once_per_feed_id, type_lines
 from ebbwatch.sources.relations import parse_export
 from ebbwatch.sources.store import Draft, Snapshot, TableStore
 
+_MIN_BUCKETS = 4
+_LINES_PER_BUCKET = 100_000_000
 
-def start_features(draft: Draft, history: DataFrame, clients: DataFrame, period: str) -> None:
-    """Write the measures of the typed ``history``, and what it takes to update them later."""
-    clients = draft.replace("clients", clients)
-    draft.replace("features", measure_since(history, clients, period))
-    draft.notes["period"] = period
 
+def start_features(
+    draft: Draft, history: DataFrame, clients: DataFrame, period: str, n_buckets: int | None = None
+) -> None:
+    """Write the measures of the typed ``history``, and what it takes to update them later.
 
-def update_features(draft: Draft, lines: DataFrame, fresh: DataFrame) -> None:
-    """Upsert the measures that ``fresh`` lines change. ``lines`` are all lines, those included.
+    All three tables are partitioned by a hash ``bucket`` of the client, and ``lines`` also by the
+    quarter of the order. The number of buckets is fixed for good; by default the history sets it.
+    """
+    n_buckets = n_buckets or max(_MIN_BUCKETS, math.ceil(history.count() / _LINES_PER_BUCKET))
+    draft.notes.update(period=period, n_buckets=n_buckets)
+    lines = _as_stored(draft, history.withColumn("feed_id", F.lit(None).cast("bigint")))
+
+    def measure() -> None:
+        bucketed = clients.withColumn("bucket", _bucket(draft)).hint("rebalance", "bucket")
+        stored = draft.replace("clients", bucketed, partition_by=["bucket"])
+        measures = measure_since(history, stored, period).hint("rebalance", "bucket")
+        draft.replace("features", measures, partition_by=["bucket"])
+
+    keep_lines = partial(draft.replace, "lines", lines, partition_by=["bucket", "quarter_no"])
+    concurrently(draft.spark, [measure, keep_lines])
+
+
+def update_features(draft: Draft, fresh: DataFrame) -> DataFrame:
+    """Store typed ``fresh`` lines and upsert the measures that they change.
 
     A line can shorten a gap in a later period or displace the first order day, but it never
     changes an earlier period. So each touched client is measured from the period of its earliest
-    fresh line on. Its earlier lines, and all other clients, are neither shuffled nor rewritten.
-    The table ``last_touched`` lists the clients.
+    fresh line on. Other buckets, and the earlier quarters of its own, are not read. The stored
+    line counts tell which clients are hot. Returns all measures of the touched clients.
     """
-    dated = fresh.where("client_id IS NOT NULL AND date_order IS NOT NULL")
-    touched = dated.groupBy("client_id").agg(*named(earliest="min(date_order)"))
-    settled = (
-        draft.table("features")
-        .join(touched, "client_id")
-        .where("date <= earliest")
-        .groupBy("client_id")
-        .agg(*named(since="max(last_order_day)"))
+    if "feed_id" not in fresh.columns:
+        fresh = fresh.withColumn("feed_id", F.lit(None).cast("bigint"))
+    fresh = draft.append("lines", _as_stored(draft, fresh))
+    in_touched_bucket = F.col("bucket").isin(list(_first_quarters(fresh, "date_order")))
+    touched = fresh.groupBy("bucket", "client_id").agg(
+        *named(earliest="min(date_order)", n_fresh="count(*)")
+    )
+    starts = (
+        touched.join(draft.table("features").where(in_touched_bucket), touched.columns[:2], "left")
+        .groupBy(*touched.columns)
+        .agg(
+            *named(
+                since="max(last_order_day) FILTER (WHERE date <= earliest)",
+                n_lines="n_fresh + coalesce(sum(n_lines) FILTER (WHERE date > earliest), 0)",
+            )
+        )
     )
     # Written, so that a small delivery is known to be small and filters the lines in the scan.
-    starts = draft.replace("last_touched", touched.join(settled, "client_id", "left"))
-    measures = measure_since(lines, draft.table("clients"), draft.notes["period"], starts)
-    draft.upsert("features", measures, KEY)
+    starts = draft.replace("last_touched", starts)
+    needed, hot = concurrently(
+        draft.spark, [partial(_first_quarters, starts, "since"), partial(_hot_clients, starts)]
+    )
+    lines = draft.table("lines").where(_from_quarters(needed)).drop("bucket")
+    clients = draft.table("clients").where(in_touched_bucket)
+    measures = measure_since(lines, clients, draft.notes["period"], starts, hot)
+    draft.upsert("features", measures.hint("rebalance", "bucket"), ["bucket", *KEY])
+    current = draft.table("features").where(in_touched_bucket)
+    return current.join(starts, "client_id", "left_semi")
+
+
+def _bucket(snapshot: Snapshot) -> Column:
+    return F.expr(f"int(pmod(xxhash64(string(client_id)), {snapshot.notes['n_buckets']}))")
+
+
+def _quarter_no(day: str) -> Column:
+    return F.expr(f"4 * year({day}) + quarter({day}) - 1")
+
+
+def _as_stored(snapshot: Snapshot, lines: DataFrame) -> DataFrame:
+    """The lines that can reach a measure, in files of even size that are sorted by client."""
+    dated = lines.where("client_id IS NOT NULL AND date_order IS NOT NULL")
+    place = {"bucket": _bucket(snapshot), "quarter_no": _quarter_no("date_order")}
+    placed = dated.withColumns(place).hint("rebalance", *place)
+    return placed.sortWithinPartitions(*place, "client_id")
+
+
+def _first_quarters(rows: DataFrame, day: str) -> dict[int, int]:
+    """For each bucket of ``rows`` the quarter of its earliest ``day``, where null is earliest."""
+    first = F.min(F.coalesce(_quarter_no(day), F.lit(0)))
+    return dict(rows.groupBy("bucket").agg(first).collect())
+
+
+def _from_quarters(first: dict[int, int]) -> Column:
+    """A filter on the partitions of ``lines``: only these buckets, each from its quarter on."""
+    pairs = ", ".join(f"{bucket}, {quarter}" for bucket, quarter in first.items())
+    return F.expr(f"quarter_no >= map({pairs})[bucket]") if first else F.lit(False)
+
+
+def _hot_clients(starts: DataFrame) -> list:
+    threshold = hot_threshold(starts, starts.agg(F.sum("n_lines")).first()[0] or 0)
+    hot = starts.where(F.col("n_lines") >= threshold).select("client_id")
+    return [row.client_id for row in hot.collect()]
 
 
 def stored_features(snapshot: Snapshot) -> DataFrame:
@@ -60,21 +131,25 @@ def stored_features(snapshot: Snapshot) -> DataFrame:
 
 
 def seed_features(
-    store: TableStore, history: DataFrame, relations: DataFrame, period: str = QUARTER
+    store: TableStore,
+    history: DataFrame,
+    relations: DataFrame,
+    period: str = QUARTER,
+    n_buckets: int | None = None,
 ) -> Snapshot:
-    """Start an empty store with the measures of the typed ``history``."""
+    """Start an empty store with the typed ``history`` and its measures."""
     clients = count_listings(relations)
-    return store.seed(lambda draft: start_features(draft, history, clients, period))
+    return store.seed(lambda draft: start_features(draft, history, clients, period, n_buckets))
 
 
-def merge_delivery(store: TableStore, history: DataFrame, delivery: DataFrame) -> Snapshot:
+def merge_delivery(store: TableStore, delivery: DataFrame) -> Snapshot:
     """Add raw feed lines to a store from ``seed_features``, each ``feed_id`` once ever."""
-    with store.update() as draft:
-        fresh = type_lines(once_per_feed_id(delivery), keep=["feed_id"])
-        if "feed" in draft.tables:
-            fresh = fresh.join(draft.table("feed"), "feed_id", "left_anti")
-        fresh = draft.append("feed", fresh)
-        update_features(draft, history.unionByName(draft.table("feed").drop("feed_id")), fresh)
+    with store.update() as draft, Workspace(store.spark) as work:
+        lines = type_lines(once_per_feed_id(delivery), keep=["feed_id"])
+        lines = work.table(lines.where("date_order IS NOT NULL").withColumn("bucket", _bucket(draft)))
+        # A redelivered line equals its first copy, which therefore lies in the same partition.
+        earlier = draft.table("lines").where(_from_quarters(_first_quarters(lines, "date_order")))
+        update_features(draft, lines.join(earlier, "feed_id", "left_anti"))
     return draft
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.model.classifiers import boosted_trees
 from ebbwatch.operators.compare import compare_rows
+from ebbwatch.plans.backfill import replay_predictions, replayable_panel
 from ebbwatch.plans.dataset import build_dataset, folder_dataset, stored_dataset
 from ebbwatch.plans.incremental import apply_export, refresh_dataset, seed_dataset, seed_ratings
 from ebbwatch.runtime.scratch import materialize, scratch_path
@@ -35,8 +37,18 @@ def churn_dataset_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_dataset_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and live rows from the tables ``lineitem``, ``orders`` and ``customer``."""
     data = DataFolder(spark, data_dir)
-    lines = warehouse_lines(data.table("lineitem"), data.table("orders"))
-    return build_dataset(lines, warehouse_relations(data.table("customer"))).rows
+    lines, hot = warehouse_lines(data.table("lineitem"), data.table("orders"))
+    return build_dataset(lines, warehouse_relations(data.table("customer")), hot=hot).rows
+
+
+def backfill_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The call list that the job would have made at each past quarter's end, and what followed."""
+    data = DataFolder(spark, data_dir)
+    history = replay_predictions(replayable_panel(data.lines, data.relations), boosted_trees())
+    with TableStore(spark, out_dir or scratch_path(spark, "backfill")).update() as draft:
+        return draft.replace("prediction_history", history, partition_by=["date"])
 
 
 def upsert_relations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

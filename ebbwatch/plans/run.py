@@ -20,6 +20,7 @@ from ebbwatch.plans.dataset import build_feature_tables, saved_feature_tables
 from ebbwatch.runtime.scratch import materialize
 from ebbwatch.settings import STANDARD, DatasetSettings
 from ebbwatch.sources.inputs import InputFiles
+from ebbwatch.sources.published import publish_csv
 from ebbwatch.sources.run_log import RunLog, checked_run_id
 from ebbwatch.sources.store import Snapshot, TableStore
 
@@ -32,12 +33,14 @@ class RunConfig:
 
     Attributes:
         inputs: The order lines and the ratings.
-        output_dir: Receives the folders ``features``, ``scores`` and ``run_log``.
+        output_dir: Receives the folders ``features``, ``runs``, ``predictions`` and ``run_log``.
         settings: Period, churn threshold, client count and recency rule.
         window: Training periods per fit, or -1 for all earlier ones.
         reuse_tables: Save the feature tables, and reuse them while settings and inputs match.
         log_metrics: Append the backtest's metrics to the run log.
         run_id: Start a run again under the same id to finish it; it is logged only once.
+        predictions_dir: Where to publish the predictions, if not in ``output_dir``.
+        log_dir: Where to keep the run log, if not in ``output_dir``.
     """
 
     inputs: InputFiles
@@ -47,6 +50,8 @@ class RunConfig:
     reuse_tables: bool = True
     log_metrics: bool = True
     run_id: str | None = None
+    predictions_dir: str | None = None
+    log_dir: str | None = None
 
     def __post_init__(self) -> None:
         check_window(self.window)
@@ -55,13 +60,18 @@ class RunConfig:
         """Where the tables ``training`` and ``live`` are kept."""
         return TableStore(spark, self._output("features"))
 
-    def score_store(self, spark: SparkSession) -> TableStore:
-        """Where the table ``predictions`` is published; each run's supersedes the one before."""
-        return TableStore(spark, self._output("scores"))
+    def run_store(self, spark: SparkSession, run_id: str) -> TableStore:
+        """Where one run keeps its settings, its metrics and its own table ``predictions``."""
+        return TableStore(spark, self._output(f"runs/run-{checked_run_id(run_id)}"))
+
+    @property
+    def predictions_path(self) -> str:
+        """The folder of CSV files that always holds the latest run's predictions, and no others."""
+        return self.predictions_dir or self._output("predictions")
 
     def run_log(self, spark: SparkSession) -> RunLog:
         """Where metrics are logged."""
-        return RunLog(spark, self._output("run_log"))
+        return RunLog(spark, self.log_dir or self._output("run_log"))
 
     def _output(self, name: str) -> str:
         return posixpath.join(self.output_dir, name)
@@ -78,7 +88,7 @@ class Evaluation:
 
 @dataclass(frozen=True)
 class RunResult:
-    """What a run published. ``predictions`` reads the CSV files in ``predictions_path``."""
+    """What a run made. Its ``predictions`` stay readable when a later run's replace them."""
 
     run_id: str
     metrics: dict[str, Any]
@@ -122,7 +132,8 @@ def run_churn_job(
     """Run the job, with boosted trees unless another ``classifier`` is given.
 
     Tables, predictions and log record each appear whole or not at all, in that order, and a
-    restarted run takes up after the last one that it finds.
+    restarted run takes up after the last one that it finds. A run that has finished publishes
+    nothing again, and its id cannot be used with other settings.
     """
     classifier = classifier or boosted_trees()
     run_id = checked_run_id(config.run_id)
@@ -132,22 +143,26 @@ def run_churn_job(
         **asdict(config.inputs),
         **asdict(config.settings),
     }
-    published = config.score_store(spark).latest()
-    restarted = published.notes.get("run_id") == run_id
-    if restarted and published.notes["request"] != request:
-        raise ValueError(f"run {run_id} was made with other settings: {published.notes['request']}")
-    if not (restarted and published.is_complete("predictions")):
-        published = _publish(spark, config, classifier, {"run_id": run_id, "request": request})
-
-    notes = published.notes
+    store = config.run_store(spark, run_id)
+    saved = store.latest()
+    if saved.notes.get("request", request) != request:
+        raise ValueError(f"run {run_id} was made with other settings: {saved.notes['request']}")
+    if not saved.is_complete("predictions"):
+        saved = _evaluate(store, config, classifier, request)
+    if not saved.notes["published"]:
+        publish_csv(saved.table("predictions"), config.predictions_path)
+        with store.update() as saved:
+            saved.notes["published"] = True
+
+    notes = saved.notes
     log.info("backtest of run %s: %s", run_id, notes["metrics"])
     if config.log_metrics:
         config.run_log(spark).append(notes["metrics"], config.settings, config.window, run_id)
     return RunResult(
         run_id=run_id,
         metrics=notes["metrics"],
-        predictions=published.table("predictions"),
-        predictions_path=published.paths("predictions")[0],
+        predictions=saved.table("predictions"),
+        predictions_path=config.predictions_path,
         train_from=date.fromisoformat(notes["train_from"]),
         n_train=notes["n_train"],
         malformed_dates=notes["malformed_dates"],
@@ -155,20 +170,22 @@ def run_churn_job(
     )
 
 
-def _publish(
-    spark: SparkSession, config: RunConfig, classifier: Classifier, identity: dict[str, Any]
+def _evaluate(
+    store: TableStore, config: RunConfig, classifier: Classifier, request: dict[str, Any]
 ) -> Snapshot:
+    spark = store.spark
     if config.reuse_tables:
         tables = saved_feature_tables(config.feature_store(spark), config.inputs, config.settings)
     else:
         tables = build_feature_tables(spark, config.inputs, config.settings)
     evaluation = backtest_and_score(tables.dataset, classifier, config.window)
-    with config.score_store(spark).update() as draft:
-        draft.replace("predictions", evaluation.predictions, "csv")
+    with store.update() as draft:
+        draft.replace("predictions", evaluation.predictions)
         draft.notes = {
-            **identity,
+            "request": request,
+            "published": False,
             "metrics": evaluation.metrics,
-            "train_from": evaluation.final_fit.train_from.isoformat(),
+            "train_from": str(evaluation.final_fit.train_from),
             "n_train": evaluation.final_fit.n_train,
             "malformed_dates": tables.malformed_dates,
             "reused_tables": tables.reused,

@@ -10,9 +10,8 @@ from ebbwatch.model.saved import SavedModel
 from ebbwatch.operators.ratings import build_codebook
 from ebbwatch.operators.split import ChurnDataset
 from ebbwatch.plans.dataset import build_dataset
-from ebbwatch.runtime.scratch import materialize
 from ebbwatch.settings import STANDARD, DatasetSettings
-from ebbwatch.sources.store import Snapshot, TableStore
+from ebbwatch.sources.published import publish_csv
 
 
 def train_model(
@@ -22,7 +21,7 @@ def train_model(
     settings: DatasetSettings = STANDARD,
 ) -> tuple[SavedModel, ChurnDataset]:
     """A model fitted on all training rows, ready to save, and the dataset that it came from."""
-    codebook = materialize(build_codebook(relations))
+    codebook = build_codebook(relations)
     dataset = build_dataset(lines, relations, settings, codebook)
     return SavedModel(classifier.fit(dataset.training), codebook, settings), dataset
 
@@ -32,9 +31,6 @@ def live_rows_for(model: SavedModel, lines: DataFrame, relations: DataFrame) ->
     return build_dataset(lines, relations, model.settings, model.codebook).live
 
 
-def publish_scores(model: SavedModel, live: DataFrame, store: TableStore) -> Snapshot:
-    """Score live rows without refitting, and publish them as the CSV table ``predictions``."""
-    with store.update() as draft:
-        draft.replace("predictions", as_predictions(model.scorer.score(live), "date"), "csv")
-        draft.notes = {"model": model.scorer.description}
-    return draft
+def publish_scores(model: SavedModel, live: DataFrame, path: str) -> DataFrame:
+    """Score live rows without refitting, and publish them as the CSV files at ``path``."""
+    return publish_csv(as_predictions(model.scorer.score(live), "date"), path)

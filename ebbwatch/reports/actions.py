@@ -1,21 +1,30 @@
-"""Whom the sales team should call first, and how far its budget reaches.
+"""Whom the sales team should call first, what its actions achieve, and how far its budget reaches.
 
-Both take published predictions together with each client's ``sales_net`` in the live period.
+The plans take published predictions with each client's ``sales_net`` in the live period.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import named
 from ebbwatch.functions.numbers import as_money
 from ebbwatch.model.calibration import without_class_weight
+from ebbwatch.operators.labels import CLIENT_HISTORY
 from ebbwatch.operators.ranking import running_totals
+from ebbwatch.operators.skew import skew_join
 from ebbwatch.runtime.scratch import materialize
 
+# The period sales from which a client counts as middling, and as large.
+SIZE_BANDS = (1_000, 10_000)
+# The share of its period sales that a churner takes away, by default: between half and all.
+LOSS_SHARE = 0.75
+
 
 @dataclass(frozen=True)
 class RetentionOffer:
@@ -31,7 +40,7 @@ class RetentionOffer:
     contact_cost: float = 25.0
     discount: float = 0.01
     save_rate: float = 0.3
-    loss_share: float = 0.75
+    loss_share: float = LOSS_SHARE
 
     def __post_init__(self) -> None:
         if self.contact_cost <= 0 or self.discount < 0:
@@ -76,9 +85,7 @@ def plan_retention(
     """Spend ``budget`` on predicted churners, best ``expected_gain`` per unit of ``cost`` first.
 
     The gain is the sales that the offer is expected to save, less its cost. It rests on the churn
-    probability with the fit's ``churn_weight`` undone. ``decision`` is ``contact`` down the list
-    until the money runs out, then ``over_budget``, and ``not_worth_it`` where nothing is gained.
-    The plan falls short of the best possible one by less than a single client's gain.
+    probability with the fit's ``churn_weight`` undone. See ``spend`` for the result.
     """
     sales = "greatest(sales_net, 0)"
     saved = f"churn_proba * {offer.save_rate * offer.loss_share}D * {sales}"
@@ -95,18 +102,112 @@ def plan_retention(
         )
         .selectExpr("*", f"{saved} - cost AS expected_gain")
     )
-    order = [F.expr("expected_gain / cost").desc(), "client_id"]
-    decision = (
-        F.when(F.col("expected_gain") <= 0, "not_worth_it")
-        .when(F.col("cost_so_far") <= budget, "contact")
-        .otherwise("over_budget")
+    return spend(candidates, budget)
+
+
+def spend(candidates: DataFrame, budget: float) -> DataFrame:
+    """Go down the clients by ``expected_gain`` per unit of ``cost``, funding each that still fits.
+
+    ``decision`` is ``contact``, ``over_budget``, or ``not_worth_it`` where nothing is gained. No
+    client is left over budget that the remaining money would pay for, and the plan falls short of
+    the best possible one by less than a single client's gain. ``cumulative_cost`` is what has been
+    spent up to a contacted client.
+
+    Each step funds the longest run of the clients who are still affordable, by one distributed
+    running total, so a large account that does not fit holds up nobody behind it.
+    """
+    per_cost = F.expr("if(cost > 0, expected_gain / cost, if(expected_gain > 0, double('inf'), 0))")
+    ranked = running_totals(candidates, [], [per_cost.desc(), "client_id"], n="1")
+    ranked = materialize(ranked.selectExpr(*candidates.columns, "int(n_so_far) AS priority"))
+
+    spent, reached = Decimal(0), 0
+    runs = [ranked.selectExpr("priority", "0D AS cumulative_cost").where("false")]
+    while True:
+        left = f"{Decimal(str(budget)) - spent:f}"
+        waiting = f"expected_gain > 0 AND priority > {reached} AND {as_money('cost')} <= {left}"
+        waiting = ranked.where(waiting).select("priority", "cost")
+        if waiting.isEmpty():
+            break
+        run = running_totals(waiting, [], ["priority"], cost=as_money("cost"))
+        run = materialize(run.where(f"cost_so_far <= {left}"))
+        runs.append(run.selectExpr("priority", f"double({spent:f} + cost_so_far) AS cumulative_cost"))
+        reached, cost = run.selectExpr("max(priority)", "max(cost_so_far)").first()
+        spent += cost
+
+    decision = """
+        CASE WHEN expected_gain <= 0 THEN 'not_worth_it'
+             WHEN cumulative_cost IS NULL THEN 'over_budget'
+             ELSE 'contact' END"""
+    planned = ranked.join(reduce(DataFrame.unionByName, runs), "priority", "left")
+    verdict = named(budget=F.lit(float(budget)), decision=decision)
+    return planned.select(*ranked.columns, "cumulative_cost", *verdict)
+
+
+def size_band(sales: str = "sales_net") -> Column:
+    """0 for a small client, 1 for a middling one and 2 for a large one."""
+    return F.expr(" + ".join(f"int({sales} >= {least})" for least in SIZE_BANDS))
+
+
+def action_rates(actions: DataFrame, measures: DataFrame) -> DataFrame:
+    """What each ``kind`` of past action cost and how often it saved the client, per ``size_band``.
+
+    An action counts once, and only if it has a kind, a cost of zero or more, and the outcome
+    ``saved`` or ``lost``. A client's size is that of its last period in ``measures`` that had ended
+    by the day of the action. Actions without such a period are left out.
+    """
+    decided = actions.where("kind IS NOT NULL AND cost >= 0 AND outcome IN ('saved', 'lost')")
+    decided = materialize(decided.dropDuplicates(["action_id"]))
+    sizes = measures.where("sales_net IS NOT NULL").select(
+        "client_id", "date", *named(until=f"lead(date) {CLIENT_HISTORY}", size_band=size_band())
+    )
+    in_cents = "(200 * sum(cost) + count(*)) DIV (2 * count(*))"
+    return (
+        skew_join(decided, materialize(sizes), ["client_id"])
+        .where("date <= action_date AND (until IS NULL OR action_date < until)")
+        .groupBy("kind", "size_band")
+        .agg(
+            *named(
+                n_actions="count(*)",
+                n_saved="count_if(outcome = 'saved')",
+                save_rate="count_if(outcome = 'saved') / count(*)",
+                mean_cost=f"CAST(({in_cents}) * 0.01 AS DECIMAL(12, 2))",
+            )
+        )
+    )
+
+
+def plan_actions(
+    predictions: DataFrame,
+    rates: DataFrame,
+    budget: float,
+    churn_weight: float,
+    loss_share: float = LOSS_SHARE,
+    min_actions: int = 10,
+) -> DataFrame:
+    """``spend`` the budget with the costs and save rates that ``action_rates`` has measured.
+
+    Each predicted churner is offered the ``kind`` of action with the highest expected gain for its
+    size, among those tried at least ``min_actions`` times. One without any such kind is left out.
+    """
+    menus = (
+        rates.where(f"n_actions >= {min_actions}")
+        .groupBy("size_band")
+        .agg(*named(menu="collect_list(struct(kind, save_rate, double(mean_cost) AS cost))"))
     )
-    return running_totals(candidates, [], order, n="1", cost=as_money("cost")).select(
-        *candidates.columns,
-        *named(
-            priority="int(n_so_far)",
-            cumulative_cost="double(cost_so_far)",
-            budget=F.lit(float(budget)),
-            decision=decision,
-        ),
+    gain = f"churn_proba * offer.save_rate * {loss_share}D * greatest(sales_net, 0) - offer.cost"
+    best = f"array_max(transform(menu, offer -> struct({gain} AS gain, offer.kind, offer.cost)))"
+    churn_proba = without_class_weight("predicted_churn_proba", churn_weight)
+    candidates = (
+        predictions.where("predicted_churn = 1")
+        .select("client_id", "sales_net", *named(size_band=size_band(), churn_proba=churn_proba))
+        .join(materialize(menus), "size_band")
+        .selectExpr("client_id", "sales_net", "size_band", "churn_proba", f"{best} AS best")
+        .selectExpr("* EXCEPT (best)", "best.kind", "best.cost", "best.gain AS expected_gain")
     )
+    return spend(materialize(candidates), budget)
+
+
+def quarter_budget(ledger: DataFrame, quarter_start: Column) -> float:
+    """The grants less the cuts that a ledger has for one quarter, and no less than nothing."""
+    total = ledger.where(F.col("quarter_start") == quarter_start).agg(F.sum("amount")).first()[0]
+    return float(max(total or 0, 0))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.columns import KEY
-from ebbwatch.functions import money_total, named, quarter_end
+from ebbwatch.functions import latest_day, money_total, named, quarter_end, quarters_between
 from ebbwatch.functions.numbers import as_money
 from ebbwatch.operators.skew import skew_join
 from ebbwatch.runtime.scratch import materialize
@@ -113,22 +113,35 @@ def recoveries(panel: DataFrame) -> DataFrame:
 
     The ``outcome`` is ``recovered`` if a later quarter matched the sales before the fall,
     ``partly_recovered`` if one reached half of them, ``still_down`` if none did, and ``no_orders``
-    without a later quarter. Only churners with positive sales before the fall count.
+    if the client was active in none. Where the data ends with the fall it is ``too_early`` to
+    tell, and those clients stay out of every ``share``. ``later_quarters`` is the mean number of
+    quarters that the data has after the fall. Only churners with positive sales before it count.
     """
     best_later = """max(sales_net) OVER (
         PARTITION BY client_id ORDER BY date DESC
         ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)"""
     outcome = """
-        CASE WHEN best_later IS NULL THEN 'no_orders'
+        CASE WHEN observed = 0 THEN 'too_early'
+             WHEN best_later IS NULL THEN 'no_orders'
              WHEN best_later >= sales_net THEN 'recovered'
              WHEN 2 * best_later >= sales_net THEN 'partly_recovered'
              ELSE 'still_down' END"""
+    judged = "if(outcome = 'too_early', NULL, n_clients)"
+    rows = panel.select("date", "label_date", "churn", "sales_net", *named(best_later=best_later))
+    rows = materialize(rows)
     return (
-        panel.select("*", *named(best_later=best_later))
-        .where("churn = 1 AND sales_net > 0")
+        rows.where("churn = 1 AND sales_net > 0")
+        .withColumn("last_date", latest_day(rows))
+        .withColumn("observed", quarters_between("last_date", "label_date"))
         .groupBy("date", *named(outcome=outcome))
-        .agg(*named(n_clients="count(*)", sales_before=money_total("sales_net")))
-        .selectExpr("*", "n_clients / sum(n_clients) OVER (PARTITION BY date) AS share")
+        .agg(
+            *named(
+                n_clients="count(*)",
+                sales_before=money_total("sales_net"),
+                later_quarters="avg(observed)",
+            )
+        )
+        .selectExpr("*", f"{judged} / sum({judged}) OVER (PARTITION BY date) AS share")
     )
 
 

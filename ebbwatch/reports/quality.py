@@ -44,32 +44,38 @@ def count_defects(raw: DataFrame, relations: DataFrame) -> DataFrame:
     """For each check of raw order lines: how many fail, their share of all, and their sales.
 
     A line can fail several checks. ``repeated_row`` counts all copies but one of lines that are
-    equal in every column.
+    equal in every column. The lines are read once, and free text is shuffled as its SHA-256.
     """
     require_columns(raw, LINE_COLUMNS, "order lines")
+    further = [
+        F.unhex(F.sha2(raw[name], 256)) if kind == "string" else raw[name]
+        for name, kind in raw.dtypes
+        if name not in LINE_COLUMNS
+    ]
     days = named(order_day=to_day(raw, "date_order"), invoice_day=to_day(raw, "date_invoice"))
     tallies = {
         rule: _tally("copies", "copies * sales_net", test) for rule, test in _LINE_RULES.items()
     }
     tallies["repeated_row"] = _tally("copies - 1", "(copies - 1) * sales_net", "copies > 1")
-    by_line = (
-        raw.groupBy(*raw.columns)
+    by_client = (
+        raw.groupBy(*LINE_COLUMNS, *further)
         .agg(*named(copies="count(*)"))
-        .select("*", *days)
-        .agg(*named(n_lines="sum(copies)", **tallies))
+        .select(*LINE_COLUMNS, "copies", *days)
+        .groupBy("client_id")
+        .agg(*named(own=_tally("copies", "copies * sales_net"), **tallies))
     )
-    unlisted = _client_totals(raw).join(count_listings(relations), "client_id", "left_anti")
-    by_client = unlisted.agg(*named(unlisted_client=_tally("n_lines", "sales_net")))
-    rules = [*tallies, "unlisted_client"]
+    totals = {rule: _tally(f"{rule}.n_failed", f"{rule}.sales_net") for rule in tallies}
+    unlisted = "client_id IS NOT NULL AND n_listings IS NULL"
+    totals["unlisted_client"] = _tally("own.n_failed", "own.sales_net", unlisted)
     return (
-        by_line.unionByName(by_client, allowMissingColumns=True)
-        .agg(*named(**{column: f"max({column})" for column in ("n_lines", *rules)}))
-        .unpivot("n_lines", rules, "rule", "tally")
+        by_client.join(count_listings(relations), "client_id", "left")
+        .agg(*named(n_lines="sum(own.n_failed)", **totals))
+        .unpivot("n_lines", list(totals), "rule", "tally")
         .selectExpr(
             "rule",
             "tally.n_failed",
             "try_divide(tally.n_failed, n_lines) AS failed_share",
-            "tally.sales_net",
+            "double(tally.sales_net) AS sales_net",
         )
     )
 
@@ -165,7 +171,7 @@ def stage_funnel(
 def _tally(n_lines: str, sales: str, fails: str = "true") -> str:
     return f"""named_struct(
         'n_failed', coalesce(sum({n_lines}) FILTER (WHERE {fails}), 0),
-        'sales_net', double(coalesce(sum({sales}) FILTER (WHERE {fails}), 0)))"""
+        'sales_net', coalesce(sum({sales}) FILTER (WHERE {fails}), 0))"""
 
 
 def _client_totals(lines: DataFrame) -> DataFrame:

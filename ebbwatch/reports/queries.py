@@ -5,14 +5,15 @@ Those that write something take ``out_dir``; without it they write to the scratc
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.functions import money_total
+from ebbwatch.functions import latest_day, money_total
 from ebbwatch.model.backtest import as_predictions, backtest_where_possible, predict_live
 from ebbwatch.model.classifiers import CHURN_WEIGHT, Classifier, boosted_trees, cell_rate
 from ebbwatch.operators.activity import client_profiles
 from ebbwatch.operators.labels import calendar_labels, labelled_panel
-from ebbwatch.operators.lines import lines_with_gaps
 from ebbwatch.operators.measures import measure_periods
 from ebbwatch.operators.ranking import top_clients
 from ebbwatch.operators.ratings import build_codebook, count_listings, rate_clients
@@ -28,6 +29,7 @@ from ebbwatch.reports import (
     sketches,
 )
 from ebbwatch.runtime.scratch import materialize, scratch_path
+from ebbwatch.runtime.session import concurrently
 from ebbwatch.settings import FULL_HISTORY, STANDARD
 from ebbwatch.sources.data_folder import DataFolder
 from ebbwatch.sources.store import TableStore
@@ -154,6 +156,25 @@ def retention_budget_plan(
     return actions.plan_retention(predictions, budget, CHURN_WEIGHT)
 
 
+def retention_action_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each kind of past retention action cost and how often it worked, by client size."""
+    data = DataFolder(spark, data_dir)
+    measures = measure_periods(data.lines, count_listings(data.relations))
+    return actions.action_rates(data.table("retention_actions"), measures)
+
+
+def retention_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which action each predicted churner gets from the coming quarter's budget, at past rates."""
+    data = DataFolder(spark, data_dir)
+    steps = [
+        partial(_live_predictions, data, boosted_trees()),
+        partial(retention_action_rates, spark, data_dir),
+    ]
+    predictions, rates = concurrently(spark, steps)
+    budget = actions.quarter_budget(data.table("sales_budget"), latest_day(predictions))
+    return actions.plan_actions(predictions, rates, budget, CHURN_WEIGHT)
+
+
 def churn_rate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn rates and churners' sales by quarter and relationship, with subtotals."""
     data = DataFolder(spark, data_dir)
@@ -235,7 +256,7 @@ def approx_top_client_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_timing_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme order gaps and invoicing lags per quarter and channel."""
     data = DataFolder(spark, data_dir)
-    return sketches.timing_quantiles(lines_with_gaps(data.lines, count_listings(data.relations)))
+    return sketches.timing_quantiles(data.lines, count_listings(data.relations))
 
 
 def _panel(data: DataFolder) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import latest_day, literal_rows, named, period_end, quarter_end
+from ebbwatch.operators.lines import after_first_day
 from ebbwatch.runtime.scratch import materialize
 
 # Base-2 logarithms of the hashes that a sketch keeps: standard errors of 1.1% and 0.8%.
@@ -81,31 +82,37 @@ def top_client_cutoffs(panel: DataFrame, client_counts: Sequence[int]) -> DataFr
     sales = materialize(panel.select("date", "sales_net"))
     targets = [
         {"date": date, "n_clients": n, "n_rows": size, "level": 1 - (min(n, size) - 0.5) / size}
-        for date, size in sales.groupBy("date").count().collect()
+        for date, size in sales.groupBy(F.col("date").cast("string")).count().collect()
         for n in client_counts
     ]
     levels = F.lit(sorted({1.0, *(target["level"] for target in targets)}))
     summaries = sales.groupBy("date").agg(
         F.percentile_approx("sales_net", levels, RANK_ACCURACY).alias("quantiles")
     )
-    schema = "date date, n_clients int, n_rows bigint, level double"
+    schema = "date string, n_clients int, n_rows bigint, level double"
     cutoff = F.map_from_arrays(levels, "quantiles")[F.col("level")]
     return (
         literal_rows(panel.sparkSession, targets, schema)
+        .withColumn("date", F.col("date").cast("date"))
         .join(summaries, "date")
         .select("date", "n_clients", "n_rows", cutoff.alias("cutoff"))
     )
 
 
-def timing_quantiles(gap_lines: DataFrame) -> DataFrame:
+def timing_quantiles(lines: DataFrame, clients: DataFrame) -> DataFrame:
     """Median, 90th and 99th percentile of order gaps and invoicing lags per quarter and channel.
 
-    ``gap_lines`` come from ``lines_with_gaps`` and count ``n_listings`` times each. Both measures
-    are whole days, so a histogram is a summary that the calendar bounds and that loses nothing.
+    Lines after their client's first order day count, ``n_listings`` times each. Tasks count them
+    per client, day, channel and invoice day before the shuffle, and the gaps come from those rows,
+    so even a hot client's lines never move. Both measures are whole days, so a histogram is a
+    summary that the calendar bounds and that loses nothing.
     """
+    counted = lines.groupBy("client_id", "date_order", "order_channel", "date_invoice").count()
     group = "date, order_channel, measure"
     histogram = (
-        gap_lines.where("order_channel IS NOT NULL")
+        after_first_day(counted)
+        .join(clients, "client_id")
+        .where("order_channel IS NOT NULL")
         .withColumn("date", quarter_end("date_order"))
         .selectExpr(
             "*",
@@ -115,7 +122,7 @@ def timing_quantiles(gap_lines: DataFrame) -> DataFrame:
         )
         .where("days IS NOT NULL")
         .groupBy("date", "order_channel", "measure", "days")
-        .agg(*named(n="sum(n_listings)"))
+        .agg(*named(n="sum(count * n_listings)"))
     )
     percentiles = {
         f"p{percent}": f"min(days) FILTER (WHERE 100 * n_so_far >= {percent} * n_values)"

@@ -42,7 +42,8 @@ class Folder:
         return [match.getPath().getName() for match in matches]
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is still free."""
+        """Give an entry a relative name that is still free."""
+        self._fs.mkdirs(self._child(new_name).getParent())
         if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
             raise OSError(f"could not rename {self.path}/{name} to {new_name}")
 

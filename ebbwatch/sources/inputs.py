@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators.lines import attach_ratings
-from ebbwatch.sources.orders import read_order_lines, report_malformed_dates, type_lines
+from ebbwatch.sources.orders import inspect_lines, read_order_lines, type_lines
 from ebbwatch.sources.relations import read_relations
 
 
@@ -19,7 +19,7 @@ class InputFiles:
         lines_path: Order lines as Parquet.
         relations_path: Ratings as CSV with a header.
         strict_dates: Fail on a malformed date instead of reading it as null.
-        multiline: Let a quoted label span lines. Turn it off to have a huge CSV file split.
+        multiline: Let a quoted label span lines. Turning it off spares a look at the quotes.
     """
 
     lines_path: str
@@ -36,12 +36,13 @@ class InputFiles:
     def load(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """The typed lines and the ratings, after a report on the malformed dates."""
         raw, relations = self.read(spark)
-        report_malformed_dates(raw, self.strict_dates)
+        inspect_lines(raw, self.strict_dates)
         return type_lines(raw), relations
 
     def rated_lines(self, spark: SparkSession) -> DataFrame:
         """The typed lines, each with its client's relationship code."""
-        return attach_ratings(*self.load(spark))
+        raw, relations = self.read(spark)
+        return attach_ratings(type_lines(raw), relations, inspect_lines(raw, self.strict_dates).hot)
 
     def fingerprint(self, spark: SparkSession) -> str:
         """Text that changes with the files or the way they are parsed. No content is read."""

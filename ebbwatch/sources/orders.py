@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions import named, to_day
+from ebbwatch.operators.skew import KeyCensus, key_census
 from ebbwatch.sources.schemas import DATE_COLUMNS, LINE_COLUMNS, require_columns
 
 log = logging.getLogger(__name__)
@@ -46,12 +47,15 @@ def malformed_lines(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", F.concat_ws(", ", *faults)).where("reason != ''")
 
 
-def report_malformed_dates(raw: DataFrame, strict: bool = False) -> dict[str, int]:
-    """Count and log the malformed values of each date column; if ``strict``, any is an error."""
-    counters = {name: F.count_if(is_malformed(raw, name)) for name in DATE_COLUMNS}
-    counts = raw.agg(*named(**counters)).first().asDict()
-    judge_malformed_dates(counts, strict)
-    return counts
+def inspect_lines(raw: DataFrame, strict: bool = False) -> KeyCensus:
+    """Find the hot clients, and count and log each date column's malformed values, in one pass.
+
+    If ``strict``, any malformed date is an error.
+    """
+    malformed = {name: is_malformed(raw, name) for name in DATE_COLUMNS}
+    census = key_census(raw, "client_id", **malformed)
+    judge_malformed_dates(census.counts, strict)
+    return census
 
 
 def judge_malformed_dates(counts: dict[str, int], strict: bool) -> None:

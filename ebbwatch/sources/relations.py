@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType
 
 from ebbwatch.functions import csv_text, named
 from ebbwatch.sources.schemas import RELATION_COLUMNS, TEXT_COLUMNS, require_columns
+from ebbwatch.sources.split_csv import read_csv
 from ebbwatch.sources.store import Snapshot, TableStore
 
 _HEADER = ",".join(RELATION_COLUMNS)
@@ -22,11 +23,10 @@ def read_relations(
     """Ratings from CSV files with a header, by column name and with labels as written.
 
     An id that is not of ``id_type`` becomes null and so matches no order. Files whose headers
-    differ are an error. With ``multiline`` a quoted label may span lines, and each file is read
-    by one task; turn it off to have a very large file split.
+    differ are an error. With ``multiline`` a quoted label may span lines. A large file is split
+    among tasks either way.
     """
-    table = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    require_columns(table, RELATION_COLUMNS, path)
+    table = require_columns(read_csv(spark, path, multiline), RELATION_COLUMNS, path)
     return table.select(F.col("client_id").try_cast(id_type), "quali_relation")
 
 

@@ -3,6 +3,9 @@
 A record is a file of its own, named after the run. Appending therefore never touches earlier
 lines, works on object stores, and happens once however often a run is restarted. A log that was
 kept as a single file of ``model,accuracy,precision,recall`` can be placed in the folder as it is.
+
+In a log that this module started, every file has a header, so any CSV reader can take the folder.
+An inherited log gains the bare record.
 """
 
 from __future__ import annotations
@@ -41,6 +44,10 @@ RECORD_FIELDS = {
     "logged_at": "timestamp",
 }
 
+_HEADER = ",".join(RECORD_FIELDS)
+# Marks a log whose files have a header. Readers of the folder skip names like this one.
+_HEADED = "_HEADED"
+
 # A score is a plain decimal from 0 to 1, or undefined: "nan" or nothing.
 _SCORE = r"0++(?:\.[0-9]++)?|0*+1(?:\.0++)?|nan|"
 _SCORES_ONLY = csv_text.record_pattern(csv_text.FIELD, *[_SCORE] * len(SCORES))
@@ -79,9 +86,14 @@ class RunLog:
             "run_id": checked_run_id(run_id),
             "logged_at": datetime.now(timezone.utc).isoformat(timespec="seconds"),
         }
-        line = io.StringIO()
-        csv.writer(line, lineterminator="\n").writerow(record[name] for name in RECORD_FIELDS)
-        return self.folder.create_text(f"run-{record['run_id']}.csv", line.getvalue())
+        if self.folder.last_name("[^_.]*") is None:
+            self.folder.create_text(_HEADED, "")
+        text = io.StringIO()
+        writer = csv.DictWriter(text, RECORD_FIELDS, extrasaction="ignore", lineterminator="\n")
+        if self.folder.has(_HEADED):
+            writer.writeheader()
+        writer.writerow(record)
+        return self.folder.create_text(f"run-{record['run_id']}.csv", text.getvalue())
 
     def lines(self) -> DataFrame:
         """Every line of the log as ``raw_line``, damaged and empty ones included."""
@@ -92,7 +104,7 @@ class RunLog:
         lines = self.lines()
         schema = ", ".join(f"{name} {kind}" for name, kind in RECORD_FIELDS.items())
         full = (
-            lines.where(F.col("raw_line").rlike(_FULL_RECORD))
+            lines.where(F.col("raw_line").rlike(_FULL_RECORD) & (F.col("raw_line") != _HEADER))
             .select(F.from_csv("raw_line", schema, {"escape": '"'}).alias("record"))
             .select("record.*")
         )

@@ -26,17 +26,15 @@ MAX_UPSERTS = 8
 # Beyond this many appended folders, the smaller half of them is merged into one.
 MAX_APPENDS = 64
 
-_OPTIONS = {
-    "parquet": {},
-    # Standard CSV: quotes are doubled, fields may span lines and white space is content.
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
+# Standard CSV: quotes are doubled, fields may span lines and white space is content.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
 }
+_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
 
 @dataclass
@@ -65,24 +63,25 @@ class Snapshot:
         """The rows of a table as of this version."""
         if name not in self.tables:
             raise FileNotFoundError(f"{self.folder.path} holds no published table {name!r}")
-        entry = self.tables[name]
-        schema = StructType.fromJson(entry["schema"])
-
-        def read(*paths: str) -> DataFrame:
-            reader = self.spark.read.options(**_OPTIONS[entry["format"]])
-            return reader.load(list(paths), entry["format"], schema).select(*schema.names)
-
+        key = self.tables[name]["key"]
         oldest, *newer = self.paths(name)
-        if not (entry["key"] and newer):
-            return read(oldest, *newer)
-        upserts = reduce(
-            DataFrame.unionByName,
-            [read(path).withColumn("_part", F.lit(number)) for number, path in enumerate(newer)],
-        )
-        newest = F.max("_part").over(Window.partitionBy(entry["key"]))
+        if not (key and newer):
+            return self._read(name, oldest, *newer)
+        numbered = [self._read(name, p).withColumn("_part", F.lit(n)) for n, p in enumerate(newer)]
+        upserts, base = reduce(DataFrame.unionByName, numbered), self._read(name, oldest)
+        newest = F.max("_part").over(Window.partitionBy(key))
         current = upserts.withColumn("_newest", newest).where("_part = _newest")
-        untouched = read(oldest).join(upserts, entry["key"], "left_anti")
-        return untouched.select(*schema.names).unionByName(current.select(*schema.names))
+        untouched = base.join(upserts, key, "left_anti")
+        return untouched.select(*base.columns).unionByName(current.select(*base.columns))
+
+    def _read(self, name: str, *paths: str) -> DataFrame:
+        entry = self.tables[name]
+        schema = StructType.fromJson(entry["schema"])
+        reader = self.spark.read.options(**_OPTIONS[entry["format"]])
+        # Spark discovers the partitions of only one root folder at a time.
+        scans = [[path] for path in paths] if entry.get("partition_by") else [list(paths)]
+        parts = [reader.load(roots, entry["format"], schema) for roots in scans]
+        return reduce(DataFrame.unionByName, parts).select(*schema.names)
 
     def _describe(self, part: str) -> dict[str, Any]:
         finished = self.folder.has(f"{part}/_SUCCESS")
@@ -98,28 +97,31 @@ class Draft(Snapshot):
     def replace(
         self, name: str, rows: DataFrame, form: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Make ``rows`` the whole table, as ``"parquet"`` or as ``"csv"`` with a header."""
-        part = self._write(name, rows, form, partition_by)
-        schema = rows.schema.jsonValue()
-        self.tables[name] = {"format": form, "schema": schema, "key": None, "parts": [part]}
+        """Make ``rows`` the whole table, as ``"parquet"`` or as ``"csv"`` with a header.
+
+        Later appends and upserts are partitioned in the same way.
+        """
+        entry = {"format": form, "schema": rows.schema.jsonValue(), "partition_by": partition_by}
+        self.tables[name] = entry | {"key": None, "parts": [self._write(name, rows, entry)]}
         return self.table(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to an unpartitioned Parquet table."""
+        """Add ``rows`` to a table."""
         written = self._extend(name, rows, None)
         parts = self.tables[name]["parts"]
         if len(parts) > MAX_APPENDS:
             parts.sort(key=lambda part: part["bytes"])
             smaller = slice(len(parts) // 2)
-            merged = self.spark.read.schema(written.schema).parquet(*self.paths(name)[smaller])
-            parts[smaller] = [self._write(name, merged, "parquet", ())]
+            merged = self._read(name, *self.paths(name)[smaller])
+            parts[smaller] = [self._write(name, merged, self.tables[name])]
         return written
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let ``rows`` supersede all stored rows that share their non-null ``key``."""
         written = self._extend(name, rows, list(key))
-        if len(self.tables[name]["parts"]) > MAX_UPSERTS:
-            self.replace(name, self.table(name))
+        entry = self.tables[name]
+        if len(entry["parts"]) > MAX_UPSERTS:
+            entry["parts"] = [self._write(name, self.table(name), entry)]
         return written
 
     def new_folder(self, name: str) -> str:
@@ -133,16 +135,14 @@ class Draft(Snapshot):
         if len(entry["parts"]) > 1 and entry["key"] != key:
             raise ValueError(f"table {name!r} takes either appends or upserts on one key")
         schema = StructType.fromJson(entry["schema"]).toNullable()
-        entry["parts"].append(self._write(name, rows.to(schema), "parquet", ()))
+        entry["parts"].append(self._write(name, rows.to(schema), entry))
         entry["key"] = key
-        return self.spark.read.schema(schema).parquet(self.paths(name)[-1])
+        return self._read(name, self.paths(name)[-1])
 
-    def _write(
-        self, name: str, rows: DataFrame, form: str, partition_by: Sequence[str]
-    ) -> dict[str, Any]:
+    def _write(self, name: str, rows: DataFrame, entry: dict[str, Any]) -> dict[str, Any]:
         part = self.new_folder(name)
-        writer = rows.write.format(form).options(**_OPTIONS[form]).partitionBy(*partition_by)
-        writer.save(f"{self.folder.path}/{part}")
+        writer = rows.write.format(entry["format"]).options(**_OPTIONS[entry["format"]])
+        writer.partitionBy(*entry.get("partition_by", ())).save(f"{self.folder.path}/{part}")
         self.written_folders.append(part)
         return self._describe(part)
 
@@ -151,7 +151,8 @@ class TableStore:
     """A folder of tables that change together.
 
     A writer that publishes many versions can set ``keep_versions``. What it wrote itself is then
-    removed once none of that many newest versions needs it. Files of earlier runs always stay.
+    removed once none of that many newest versions needs it. Files of earlier runs always stay;
+    ``expired_paths`` lists those that can go.
     """
 
     def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None) -> None:
@@ -172,6 +173,17 @@ class TableStore:
         """One table of the newest version. To read tables that must match, use ``latest``."""
         return self.latest().table(name)
 
+    def expired_paths(self, keep_versions: int) -> list[str]:
+        """Folders that older versions name and none of the ``keep_versions`` newest does."""
+        if keep_versions < 1:
+            raise ValueError(f"keep_versions must be at least 1, got {keep_versions}")
+        named_by = []
+        for name in self.folder.names("versions/*.json"):
+            tables = json.loads(self.folder.read_text(f"versions/{name}"))["tables"]
+            named_by.append({part["folder"] for table in tables.values() for part in table["parts"]})
+        expired = set().union(*named_by).difference(*named_by[-keep_versions:])
+        return [f"{self.folder.path}/{name}" for name in sorted(expired) if self.folder.has(name)]
+
     def seed(self, write: Callable[[Draft], object]) -> Snapshot:
         """The newest version, after having ``write`` make the first if there is none."""
         if not self.latest().version:

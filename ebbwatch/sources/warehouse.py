@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ebbwatch.functions import named, to_day
-from ebbwatch.operators.skew import skew_join
+from ebbwatch.operators.skew import hot_keys, key_sample, skew_join
 from ebbwatch.runtime.scratch import materialize
 from ebbwatch.sources.schemas import LINE_COLUMNS
 
@@ -15,11 +17,11 @@ _NET_AMOUNT = (
 )
 
 
-def warehouse_lines(items: DataFrame, headers: DataFrame) -> DataFrame:
-    """One typed order line per item that has a header.
+def warehouse_lines(items: DataFrame, headers: DataFrame) -> tuple[DataFrame, Sequence]:
+    """One typed order line per item that has a header, and the hot clients of those lines.
 
     Shipping stands in for invoicing, the order's priority for the channel and the supplier for
-    the branch. The lines are written once, because features read them more than once.
+    the branch. Hot orders and clients come from one small sample, so the whole join runs once.
     """
     items = items.select(
         *named(
@@ -38,7 +40,10 @@ def warehouse_lines(items: DataFrame, headers: DataFrame) -> DataFrame:
             order_channel="o_orderpriority",
         )
     )
-    return materialize(skew_join(items, headers, ["order_id"]).select(*LINE_COLUMNS))
+    sample = materialize(key_sample(items.select("order_id")))
+    sampled_clients = materialize(sample.join(headers, "order_id").select("client_id"))
+    lines = skew_join(items, headers, ["order_id"], hot_keys(sample, "order_id"))
+    return lines.select(*LINE_COLUMNS), hot_keys(sampled_clients, "client_id")
 
 
 def warehouse_relations(customers: DataFrame) -> DataFrame:

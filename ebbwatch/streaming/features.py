@@ -25,28 +25,37 @@ from ebbwatch.streaming.job import MergingJob
 
 
 class PeriodFeatures(MergingJob):
-    """Maintains the measures of ``measure_periods`` over order lines that come in any order."""
+    """Maintains the measures of ``measure_periods`` over order lines that come in any order.
+
+    The first start fixes ``n_buckets``. Allow one for each hundred million lines to come.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, relations: DataFrame, period: str = QUARTER
+        self,
+        spark: SparkSession,
+        folder: str,
+        relations: DataFrame,
+        period: str = QUARTER,
+        n_buckets: int | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.relations = relations
         self.period = period
+        self.n_buckets = n_buckets
 
     def result(self) -> DataFrame:
         return stored_features(self.store.latest())
 
     def _seed(self, draft: Draft) -> None:
         no_history = type_lines(self._no_rows(LINE_SCHEMA))
-        start_features(draft, no_history, count_listings(self.relations), self.period)
+        clients = count_listings(self.relations)
+        start_features(draft, no_history, clients, self.period, self.n_buckets)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return type_lines(stream)
 
     def _merge(self, batch: DataFrame, draft: Draft) -> None:
-        fresh = draft.append("lines", batch)
-        update_features(draft, draft.table("lines"), fresh)
+        update_features(draft, batch)
 
 
 class LiveScores(MergingJob):
@@ -86,10 +95,7 @@ class LiveScores(MergingJob):
         return type_lines(once_per_feed_id(stream))
 
     def _merge(self, batch: DataFrame, draft: Draft) -> None:
-        fresh = draft.append("lines", batch)
-        update_features(draft, self.history.unionByName(draft.table("lines")), fresh)
-        touched = draft.table("last_touched")
-        self._rescore(draft.table("features").join(touched, "client_id", "left_semi"), draft)
+        self._rescore(update_features(draft, batch), draft)
 
     def _rescore(self, measures: DataFrame, draft: Draft) -> None:
         scored_date = draft.notes.get("scored_date")
