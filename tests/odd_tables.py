@@ -112,6 +112,14 @@ _SCHEMAS = {
     "client_relations": {"client_id": pa.int64(), "quali_relation": pa.string()},
     "relation_csv_lines": _TEXT_FIELDS,
     "run_log_lines": _TEXT_FIELDS,
+    "retention_actions": {
+        "action_id": pa.int64(),
+        "client_id": pa.int64(),
+        "action_date": pa.date32(),
+        "kind": pa.string(),
+        "cost": pa.decimal128(12, 2),
+        "outcome": pa.string(),
+    },
     "customer": {"c_custkey": pa.int64(), "c_mktsegment": pa.string()},
     "orders": {
         "o_orderkey": pa.int64(),
@@ -140,6 +148,7 @@ def write_odd_tables(folder: Path, empty: bool = False, seed: int = 7) -> str:
         "relation_csv_lines": [(3 * n, line) for n, line in enumerate(EXPORT_LINES)],
         "run_log_lines": list(enumerate(LOG_LINES)),
         **_warehouse(draw),
+        "retention_actions": _actions(draw),
     }
     for name, rows in tables.items():
         draw.shuffle(rows)
@@ -206,6 +215,21 @@ def _relations(draw: random.Random) -> list[tuple]:
     return rows + rows[5:8] + [(None, label) for label in TRICKY_TEXT]
 
 
+def _actions(draw: random.Random) -> list[tuple]:
+    actions = [
+        (
+            action_id,
+            draw.choice([WALK_IN] * 20 + [None, 903, *CLIENTS]),
+            _or_null(draw, date(2022, 4, 1) + timedelta(draw.choice([0, 90, draw.randrange(700)]))),
+            _or_null(draw, draw.choice(["call"] * 20 + ["", *TRICKY_TEXT])),
+            _or_null(draw, Decimal(draw.choice(["0", "0.01", "0.02", "-5", "9999999999.99"]))),
+            _or_null(draw, draw.choice(["saved", "saved", "lost", "lost", "open", "Saved"])),
+        )
+        for action_id in range(400)
+    ]
+    return actions + draw.choices(actions, k=40)
+
+
 def _warehouse(draw: random.Random) -> dict[str, list[tuple]]:
     def moment() -> datetime | None:
         hours = 24 * draw.randrange(700) + draw.choice([0, 23])

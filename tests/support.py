@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch import InputFiles
 from ebbwatch.functions import literal_rows
-from ebbwatch.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from ebbwatch.operators.skew import HOT_KEY_SHARE
 from ebbwatch.sources.schemas import FEED_SCHEMA
 
 # Makes a few hundred rows take the plans that huge, skewed tables would.
 LARGE_TABLE_PLANS = {
-    SMALL_INPUT_BYTES: "0",
-    HOT_KEY_ROWS: "60",
+    HOT_KEY_SHARE: "0.08",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",

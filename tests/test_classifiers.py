@@ -44,7 +44,8 @@ def users_tree() -> Classifier:
 
 
 CLASSIFIERS = {
-    make.__name__: make for make in (boosted_trees, random_forest, logistic, cell_rate, users_tree)
+    "boosted_trees": partial(boosted_trees, trees=10, depth=3, step=0.3),
+    **{make.__name__: make for make in (random_forest, logistic, cell_rate, users_tree)},
 }
 
 
@@ -234,7 +235,7 @@ def test_importance_needs_both_classes_in_the_held_out_period(dataset):
 def test_explanations_equal_the_exact_shapley_values_of_a_quadratic(dataset):
     scorer = formula("0.5 + 0.1 * sales_change + 0.02 * n_order * order_time")
     typical = dict.fromkeys(FEATURES, 0.0) | {"sales_change": -1.0}
-    explained = explain_scores(scorer, dataset.live, typical).toArrow().to_pandas()
+    explained = explain_scores(scorer, dataset.live, typical, 2).toArrow().to_pandas()
     value, credit, rank = (
         explained.pivot(index="client_id", columns="feature", values=column)
         for column in ("value", "contribution", "contribution_rank")

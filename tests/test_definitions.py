@@ -32,3 +32,32 @@ def test_query_equals_its_statement(outcome, name, empty_dir):
     else:
         assert_same_rows(results[name].result(), run_sql(definition(name), data_dir))
         assert data_dir == empty_dir or results[name].result().num_rows > 0
+
+
+def result_of(outcome, name):
+    return outcome[1][name].result().to_pandas()
+
+
+@pytest.mark.parametrize("name", ["sales_bridge"])
+def test_each_bridge_starts_where_the_one_before_ended(outcome, name):
+    totals = result_of(outcome, name).groupby("date")[["sales_before", "sales_now"]].sum()
+    assert list(totals.sales_before)[1:] == pytest.approx(list(totals.sales_now)[:-1])
+
+
+@pytest.mark.parametrize("name", ["client_survival"])
+def test_survival_never_rises(outcome, name):
+    curves = result_of(outcome, name).sort_values("tenure").groupby("quali_relation")
+    assert all(curve.survival.is_monotonic_decreasing for _, curve in curves)
+
+
+@pytest.mark.parametrize("name", ["churn_state_forecast"])
+def test_the_forecast_neither_gains_nor_loses_clients(outcome, name):
+    for _, chain in result_of(outcome, name).groupby("quali_relation"):
+        totals = chain.groupby("step").expected_clients.sum()
+        assert list(totals) == pytest.approx([totals[0]] * 9)
+
+
+@pytest.mark.parametrize("name", ["dataset_funnel"])
+def test_periods_hold_the_clients_and_sales_of_their_lines(outcome, name):
+    stages = result_of(outcome, name).set_index("stage")[["n_clients", "sales_net"]]
+    assert list(stages.loc["order_gaps"]) == list(stages.loc["period_features"])

@@ -1,11 +1,13 @@
 """Deliveries of lines and ratings: late, repeated, out of order and interrupted."""
 
+from pathlib import Path
+
 import pytest
 
 from ebbwatch import type_lines
 from ebbwatch.columns import KEY
 from ebbwatch.definitions import expand
-from ebbwatch.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from ebbwatch.operators.skew import HOT_KEY_SHARE
 from ebbwatch.plans import incremental
 from ebbwatch.runtime.session import session_settings
 from ebbwatch.sources.data_folder import DataFolder
@@ -17,7 +19,7 @@ def test_overlapping_deliveries_equal_one_rebuild(spark, store, odd_dir, large_t
     data = DataFolder(spark, odd_dir)
     incremental.seed_features(store, data.lines, data.relations)
     for delivery in ("feed_id >= 100", "feed_id < 200"):
-        incremental.merge_delivery(store, data.lines, data.table("order_feed").where(delivery))
+        incremental.merge_delivery(store, data.table("order_feed").where(delivery))
     rebuilt = run_sql(expand("FROM {{period_features raw_lines=lines_with_feed}}"), odd_dir)
     assert_same_rows(incremental.stored_features(store.latest()), rebuilt)
 
@@ -33,32 +35,52 @@ def test_a_backdated_line_rewrites_only_its_client_and_only_once(spark, store, m
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Draft, "upsert", stop)
-        incremental.merge_delivery(store, history, delivery)
+        incremental.merge_delivery(store, delivery)
     for _ in range(2):
-        merged = incremental.merge_delivery(store, history, delivery)
+        merged = incremental.merge_delivery(store, delivery)
 
     assert tuples(merged.table("features"), *KEY, "sales_net", "order_time") == [
         (1, "2022-07-01", 15, 35),
         (1, "2022-10-01", 10, 10),
         (2, "2022-10-01", 10, 70),
     ]
-    rewritten = spark.read.parquet(*merged.paths("features")[1:])
+    rewritten = spark.read.parquet(*merged.paths("features")[1:], recursiveFileLookup=True)
     assert tuples(rewritten, "client_id") == [(1,), (1,)]
 
 
-@pytest.mark.parametrize("hot_rows", ["1000", "1"], ids=["ordinary client", "hot client"])
-def test_a_new_line_leaves_earlier_periods_alone(spark, store, hot_rows):
+@pytest.mark.parametrize("hot_share", ["1000", "0"], ids=["ordinary client", "hot client"])
+def test_a_new_line_leaves_earlier_periods_alone(spark, store, hot_share):
     days = ("2022-01-01", "2022-02-01", "2022-03-22", "2022-10-05")
     history = type_lines(raw_lines(spark, *[order(1, day, 10) for day in days]))
     incremental.seed_features(store, history, ratings(spark, (1, "a")))
-    with session_settings(spark, {SMALL_INPUT_BYTES: "0", HOT_KEY_ROWS: hot_rows}):
+    with session_settings(spark, {HOT_KEY_SHARE: hot_share}):
         delivery = raw_lines(spark, order(1, "2022-07-01", 7))
-        merged = incremental.merge_delivery(store, history, delivery)
+        merged = incremental.merge_delivery(store, delivery)
     rewritten = spark.read.parquet(merged.paths("features")[-1])
     found = tuples(rewritten, "date", "sales_net", "order_time")
     assert found == [("2022-10-01", 7, 101), ("2023-01-01", 10, 96)]
 
 
+def test_a_delivery_reads_only_the_partitions_that_it_touches(spark, store):
+    days = ("2022-01-05", "2022-02-05", "2022-05-05", "2022-08-05", "2022-11-05")
+    history = type_lines(raw_lines(spark, *[order(c, day, 10) for c in range(40) for day in days]))
+    relations = ratings(spark, *[(client, "a") for client in range(40)])
+    seeded = incremental.seed_features(store, history, relations, n_buckets=8)
+    bucket = seeded.table("clients").where("client_id = 7").first().bucket
+
+    # Every other file is overwritten with made-up bytes, so that reading it would fail.
+    files = list(Path(store.folder.path).rglob("*.parquet"))
+    earlier = {f"quarter_no={4 * 2022}", f"quarter_no={4 * 2022 + 1}"}
+    needed = [f for f in files if f"bucket={bucket}" in f.parts and earlier.isdisjoint(f.parts)]
+    for file in set(files).difference(needed):
+        file.write_bytes(b"not to be read")
+    assert len(needed) < len(files) / 10
+
+    merged = incremental.merge_delivery(store, raw_lines(spark, order(7, "2022-11-15", 5)))
+    latest = merged.table("features").where(f"bucket = {bucket} AND client_id = 7 AND year(date) = 2023")
+    assert tuples(latest, "sales_net", "order_time") == [(15, (92 + 10) // 2)]
+
+
 def test_the_newest_rating_wins_in_any_order_of_delivery(spark, store):
     incremental.seed_ratings(store, ratings(spark, (1, "b"), (1, "a"), (1, ""), (2, "c"), (3, "d")))
     older = text_lines(spark, "2,stale", "4,first", "5,only", first=1)

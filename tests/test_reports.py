@@ -94,3 +94,22 @@ def test_the_budget_goes_to_the_best_return_first(spark, large_table_plans):
         (3, 3, 30, 20, "over_budget"),
         (4, 4, 12, -2, "not_worth_it"),
     ]
+
+
+def test_an_account_that_does_not_fit_holds_up_nobody_behind_it(spark):
+    costs = [2025, 75, 930, 65, 861, 860, 0.01]
+    rows = [(client, cost, cost * (9 - client)) for client, cost in enumerate(costs)]
+    candidates = table(spark, "client_id bigint, cost double, expected_gain double", *rows)
+    funded = actions.spend(candidates, 1000).where("decision = 'contact'")
+    assert tuples(funded, "client_id", "cumulative_cost") == [(1, 75), (3, 140), (5, 1000)]
+
+
+def test_each_churner_is_offered_the_tried_action_that_gains_most(spark):
+    schema = "kind string, size_band int, n_actions bigint, save_rate double, mean_cost decimal(9,2)"
+    tried = [("call", 1, 50, 0.25, 10), ("visit", 1, 50, 0.5, 500), ("gift", 1, 2, 1, 0)]
+    predictions = table(spark, PREDICTIONS, (1, 1, 1, 1000), (2, 1, 1, 9000), (3, 1, 1, 999))
+    plan = actions.plan_actions(predictions, table(spark, schema, *tried), 100, 5.0, loss_share=1)
+    assert tuples(plan, "client_id", "kind", "expected_gain", "decision") == [
+        (1, "call", 240, "contact"),
+        (2, "visit", 4000, "over_budget"),
+    ]

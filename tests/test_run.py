@@ -13,9 +13,11 @@ from ebbwatch.catalog import QUERIES
 from ebbwatch.cli import main
 from ebbwatch.definitions import definition, expand
 from ebbwatch.plans.dataset import saved_feature_tables, stored_dataset
+from ebbwatch.reports.sketches import top_client_cutoffs
 from ebbwatch.sources.orders import MalformedDateError
 from ebbwatch.sources.run_log import SCORES, RunLog
-from tests.support import as_input_files, assert_same_rows, run_sql, tuples
+from tests.odd_tables import WALK_IN
+from tests.support import as_input_files, assert_same_rows, order, raw_lines, run_sql, tuples
 
 
 @pytest.fixture
@@ -47,7 +49,8 @@ def test_a_run_saves_tables_publishes_predictions_and_logs(spark, config, odd_di
 
     expected = run_sql(definition("baseline_predictions"), odd_dir)
     expected = expected.drop_columns(["date", "sales_net"])
-    assert_same_rows(config.score_store(spark).table("predictions"), expected)
+    assert_same_rows(second.predictions, expected)
+    assert first.predictions_path == second.predictions_path == f"{config.output_dir}/predictions"
     headers = [list(row) for row in csv_rows(second.predictions_path)]
     assert headers == [expected.column_names] * len(expected)
 
@@ -60,7 +63,7 @@ def test_a_run_saves_tables_publishes_predictions_and_logs(spark, config, odd_di
 def test_a_sliding_run_without_reuse_and_logging_writes_predictions_only(spark, config, odd_dir):
     config = replace(config, window=2, reuse_tables=False, log_metrics=False)
     run = run_churn_job(spark, config, cell_rate())
-    assert [folder.name for folder in Path(config.output_dir).iterdir()] == ["scores"]
+    assert {folder.name for folder in Path(config.output_dir).iterdir()} == {"predictions", "runs"}
     assert [run.metrics[score] for score in SCORES] == pytest.approx(stated_scores(odd_dir, 2))
     folds = run_sql(definition("window_folds"), odd_dir).to_pandas()
     final_fit = folds.query("train_window == 2 and kind == 'live'").iloc[0]
@@ -72,9 +75,9 @@ def test_a_run_resumes_after_each_stop_and_is_logged_once(spark, config, monkeyp
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr("ebbwatch.plans.run.backtest_and_score", stop)
         run_churn_job(spark, config, cell_rate())
-    assert not config.score_store(spark).latest().tables
+    assert not Path(config.predictions_path).exists()
 
-    monkeypatch.setattr("ebbwatch.plans.dataset.build_dataset", pytest.fail)
+    monkeypatch.setattr("ebbwatch.plans.dataset.build_feature_tables", pytest.fail)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(RunLog, "append", stop)
         run_churn_job(spark, config, cell_rate())
@@ -87,6 +90,28 @@ def test_a_run_resumes_after_each_stop_and_is_logged_once(spark, config, monkeyp
         run_churn_job(spark, replace(config, window=1), cell_rate())
 
 
+def test_an_earlier_run_keeps_its_settings_and_does_not_publish_again(spark, config):
+    def run(run_id: str, window: int):
+        return run_churn_job(spark, replace(config, run_id=run_id, window=window), cell_rate())
+
+    first, second = run("a", -1), run("b", 1)
+    with pytest.raises(ValueError, match="other settings"):
+        run("a", 1)
+    assert run("a", -1).metrics == first.metrics != second.metrics
+    current = spark.read.csv(config.predictions_path, second.predictions.schema, header=True)
+    assert_same_rows(current, second.predictions)
+
+
+def test_an_order_on_the_last_day_of_the_year_9999_is_the_live_period(spark, config, tmp_path):
+    placeholder = raw_lines(spark, order(WALK_IN, "9999-12-31", 5, booked_at=None))
+    lines = spark.read.parquet(config.inputs.lines_path)
+    lines.unionByName(placeholder, allowMissingColumns=True).write.parquet(f"{tmp_path}/lines")
+    config = replace(config, inputs=replace(config.inputs, lines_path=f"{tmp_path}/lines"))
+    assert tuples(run_churn_job(spark, config, cell_rate()).predictions, "client_id") == [(WALK_IN,)]
+    live = config.feature_store(spark).table("live")
+    assert tuples(top_client_cutoffs(live, [1]), "date", "n_rows") == [("+10000-01-01", 1)]
+
+
 def test_tables_are_rebuilt_when_damaged_or_out_of_date(config, store):
     def request(**settings):
         return saved_feature_tables(store, config.inputs, DatasetSettings(**settings))
@@ -129,7 +154,8 @@ def test_commands_run_train_and_score_alike(command, config, tmp_path):
     inputs = ["--lines", config.inputs.lines_path, "--relations", config.inputs.relations_path]
     settings = "--period 2mo --churn-threshold -0.3 --n-clients all --classifier cell_rate".split()
     run = command("run", *inputs, *settings, "--no-log", "--output", tmp_path / "run")
-    command("train", *inputs, *settings, "--model", tmp_path / "model")
+    own_estimator = ["--classifier", "ebbwatch.model.cell_rate:CellRateClassifier"]
+    command("train", *inputs, *settings, *own_estimator, "--model", tmp_path / "model")
     scored = command("score", *inputs, "--model", tmp_path / "model", "--output", tmp_path / "new")
 
     from_run, from_saved = (

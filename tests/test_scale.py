@@ -9,14 +9,18 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ebbwatch.definitions import definition
+from ebbwatch.model.queries import window_comparison
 from ebbwatch.operators import queries
 from ebbwatch.operators.lines import attach_ratings
 from ebbwatch.operators.measures import measure_periods
 from ebbwatch.operators.ranking import running_totals, top_clients
 from ebbwatch.operators.ratings import count_listings
-from ebbwatch.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES, hot_keys, skew_join
+from ebbwatch.operators.skew import HOT_KEY_SHARE, hot_keys, skew_join
+from ebbwatch.reports.quality import count_defects
+from ebbwatch.reports.sketches import timing_quantiles
 from ebbwatch.runtime.session import session_settings
 from ebbwatch.sources.data_folder import DataFolder
+from ebbwatch.sources.warehouse import warehouse_lines
 from tests.odd_tables import WALK_IN
 from tests.support import LARGE_TABLE_PLANS, assert_same_rows, run_sql, table, tuples
 
@@ -35,12 +39,60 @@ def largest_task_share(rows) -> float:
 
 def test_hot_keys_are_found_from_a_sample(spark):
     keys = spark.range(300_000).selectExpr("array(-1, NULL, id)[int(id % 3)] AS key")
-    with session_settings(spark, {SMALL_INPUT_BYTES: "0", HOT_KEY_ROWS: "20000"}):
-        assert hot_keys(keys, "key") == [-1]
+    assert hot_keys(keys, "key") == [-1]
+
+
+def test_no_hot_key_is_left_out_however_many_there_are(spark):
+    keys = spark.range(0, 500_000, 1, 2).selectExpr("if(id < 480000, id % 12000, id) AS key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        assert hot_keys(keys, "key") == list(range(12_000))
+
+
+def test_the_walk_in_account_is_split_with_default_settings(spark, medium_dir):
+    lines = DataFolder(spark, medium_dir).lines
+    assert hot_keys(lines, "client_id") == [lines.agg(F.mode("client_id")).first()[0]]
+
+
+@pytest.mark.parametrize("partitions", ["200", "20000"])
+def test_few_rows_reach_the_one_ranking_exchange_even_if_all_tie(spark, capsys, partitions):
+    panel = spark.range(0, 60_000, 1, 2).selectExpr("id AS client_id", "1 AS date", "5D AS sales_net")
+    plain = {"spark.sql.optimizer.windowGroupLimitThreshold": "-1"}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions, **plain}):
+        top = top_clients(panel, 100)
+        assert sorted(row.client_id for row in top.collect()) == list(range(100))
+        top.explain("formatted")
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    (n_shuffled,) = re.findall(r"ShuffleQueryStage.*rowCount=(\d+)\)", plan)
+    assert 100 <= int(n_shuffled) < 150
+
+
+def test_validation_reads_the_lines_once_and_shuffles_no_note(spark, small_dir, capsys):
+    data = DataFolder(spark, small_dir)
+    plan = plan_of(count_defects(data.raw_lines, data.relations), capsys)
+    assert len(re.findall(r"FileScan.*date_order", plan)) == 1
+    assert not re.search(r"Exchange.*line_note", plan)
+
+
+def test_timing_quantiles_count_the_lines_before_any_shuffle(spark, small_dir, capsys):
+    data = DataFolder(spark, small_dir)
+    plan = plan_of(timing_quantiles(data.lines, count_listings(data.relations)), capsys)
+    (below_first_shuffle,) = [part for part in plan.split("Exchange") if "date_invoice:" in part]
+    assert "partial_count" in below_first_shuffle
+
+
+def test_warehouse_lines_are_not_copied(spark, small_dir):
+    data = DataFolder(spark, small_dir)
+    lines, _ = warehouse_lines(data.table("lineitem"), data.table("orders"))
+    assert any("lineitem" in file for file in lines.inputFiles())
+
+
+def test_all_windows_are_compared_in_one_scan(spark, small_dir, capsys):
+    assert plan_of(window_comparison(spark, small_dir), capsys).count("FileScan") == 1
 
 
 def test_lines_are_shuffled_once_from_scan_to_label(spark, small_dir, capsys):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    without_hot_clients = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SHARE: "8"}
+    with session_settings(spark, without_hot_clients):
         plan = plan_of(queries.churn_labels(spark, small_dir), capsys)
     # One exchange of lines and one of ratings.
     assert re.findall(r"Exchange (\w+\(\w+)", plan) == ["hashpartitioning(client_id"] * 2
@@ -52,7 +104,6 @@ def test_a_hot_key_is_not_gathered_by_a_join(spark):
     lookup = spark.range(90_000).selectExpr("id AS key", "-id AS value")
     tuning = {
         **LARGE_TABLE_PLANS,
-        HOT_KEY_ROWS: "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.autoBroadcastJoinThreshold": "20000",
     }
@@ -95,10 +146,8 @@ def test_top_clients_equal_a_sort(spark, sales, n_clients):
     for period in (0, 1):
         ranking = sorted((row for row in rows if row[1] == period), key=lambda row: -row[2])
         expected += [(*row, rank) for rank, row in enumerate(ranking[:n_clients], start=1)]
-    # More heats than one task merges, so that winners advance twice.
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "70"}):
-        panel = table(spark, "client_id bigint, date int, sales_net double", *rows)
-        assert tuples(top_clients(panel, n_clients)) == sorted(expected)
+    panel = table(spark, "client_id bigint, date int, sales_net double", *rows)
+    assert tuples(top_clients(panel, n_clients)) == sorted(expected)
 
 
 def test_ratings_reach_the_lines_of_hot_and_ordinary_clients(spark, odd_dir, large_table_plans):

@@ -1,5 +1,7 @@
 """Reading order lines, ratings and the run log. Damaged text is made up for the tests."""
 
+import csv
+import io
 from dataclasses import replace
 
 import pytest
@@ -7,12 +9,13 @@ import pytest
 from ebbwatch import FULL_HISTORY, STANDARD, InputFiles, type_lines
 from ebbwatch.definitions import definition
 from ebbwatch.runtime.session import session_settings
-from ebbwatch.sources.orders import MalformedDateError, malformed_lines, report_malformed_dates
+from ebbwatch.sources.orders import MalformedDateError, inspect_lines, malformed_lines
+from ebbwatch.sources.published import publish_csv
 from ebbwatch.sources.relations import land_export, read_relations
 from ebbwatch.sources.run_log import RunLog, import_history
 from ebbwatch.sources.schemas import LINE_COLUMNS, SchemaError
 from ebbwatch.sources.text import read_numbered_lines
-from tests.odd_tables import LOG_LINES
+from tests.odd_tables import LOG_LINES, TRICKY_TEXT
 from tests.support import (
     as_input_files,
     assert_same_rows,
@@ -50,8 +53,45 @@ def test_ratings_are_read_by_column_name(spark, tmp_path, multiline):
     assert tuples(found) == [(None, "c"), (7, ' a, "b"'), (8, None)]
 
 
-def test_rating_files_with_different_headers_are_an_error(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("client_id,quali_relation\n1,2\n")
+def test_a_file_is_split_anywhere_without_losing_labels_that_span_lines(spark, tmp_path):
+    labels = [*TRICKY_TEXT, "\n", 'a",\n"b', '7,"x"\n' * 60, "\n\n\n"] * 3
+    text = io.StringIO()
+    csv.writer(text).writerows([("client_id", "quali_relation"), *enumerate(labels)])
+    (tmp_path / "a.csv").write_bytes(text.getvalue().encode())
+    (tmp_path / "b.csv").write_text('client_id,quali_relation\n\n-2,12" pipe\n-1,"two\nlines"')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        found = tuples(read_relations(spark, str(tmp_path)))
+    assert found == [(-2, '12" pipe'), (-1, "two\nlines"), *enumerate(labels)]
+
+
+def test_a_failed_publication_leaves_the_earlier_rows_in_place(spark, tmp_path):
+    path = f"{tmp_path}/current"
+    publish_csv(spark.range(3), path)
+    with pytest.raises(Exception, match="disk full"):
+        publish_csv(spark.range(9).selectExpr("if(id < 8, id, raise_error('disk full')) AS id"), path)
+    assert tuples(spark.read.csv(path, header=True)) == [("0",), ("1",), ("2",)]
+    assert tuples(publish_csv(spark.range(7, 8), path)) == [(7,)]
+    assert spark.read.csv(f"{path}_earlier/*", header=True).count() == 3
+
+
+def test_a_folder_of_other_files_is_not_published_over(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        publish_csv(spark.range(1), str(tmp_path))
+
+
+def test_a_new_log_can_be_read_by_its_column_names(spark, tmp_path):
+    log = RunLog(spark, f"{tmp_path}/log")
+    for run_id in ("first", "second"):
+        log.append(METRICS, STANDARD, -1, run_id)
+    plain = spark.read.csv(f"{tmp_path}/log", header=True, escape='"')
+    assert plain.columns[:4] == list(METRICS)
+    assert tuples(plain, "run_id") == tuples(log.records(), "run_id") == [("first",), ("second",)]
+
+
+@pytest.mark.parametrize("label", ["2", '"two\nlines"'])
+def test_rating_files_with_different_headers_are_an_error(spark, tmp_path, label):
+    (tmp_path / "a.csv").write_text(f"client_id,quali_relation\n1,{label}\n")
     (tmp_path / "b.csv").write_text("quali_relation,client_id\n3,4\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_relations(spark, str(tmp_path)).collect()
@@ -67,7 +107,7 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path, partly_malforme
 
 
 def test_malformed_dates_are_reported_and_their_lines_stay(partly_malformed, caplog):
-    assert report_malformed_dates(partly_malformed) == {"date_order": 2, "date_invoice": 1}
+    assert inspect_lines(partly_malformed).counts == {"date_order": 2, "date_invoice": 1}
     assert "malformed dates" in caplog.text
     typed = type_lines(partly_malformed)
     assert typed.columns == list(LINE_COLUMNS)
@@ -76,8 +116,8 @@ def test_malformed_dates_are_reported_and_their_lines_stay(partly_malformed, cap
 
 def test_strict_reading_fails_on_malformed_but_not_on_missing_dates(partly_malformed):
     with pytest.raises(MalformedDateError):
-        report_malformed_dates(partly_malformed, strict=True)
-    report_malformed_dates(partly_malformed.where("client_id IN (1, 4)"), strict=True)
+        inspect_lines(partly_malformed, strict=True)
+    inspect_lines(partly_malformed.where("client_id IN (1, 4)"), strict=True)
 
 
 def test_quarantine_keeps_the_raw_text_and_the_reason(partly_malformed):

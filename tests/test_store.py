@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from ebbwatch import TableStore
-from ebbwatch.runtime.scratch import SHARED_FOLDER, materialize, scratch_path
+from ebbwatch.runtime.scratch import SHARED_FOLDER, Workspace, materialize, scratch_path
 from ebbwatch.sources.store import MAX_UPSERTS
 from tests.support import assert_same_rows, table, tuples
 
@@ -95,6 +95,25 @@ def test_a_writer_removes_only_its_own_expired_versions(spark, store, pairs):
         writer.folder.discard("versions/00000001.json")
 
 
+def test_what_earlier_runs_left_is_listed_once_no_kept_version_needs_it(spark, store, pairs):
+    written = []
+    for version in range(4):
+        with TableStore(spark, store.folder.path).update() as draft:
+            draft.replace("t", pairs(("a", version)))
+            draft.append("log", pairs(("a", version)))
+        written += draft.paths("t")
+    assert store.expired_paths(keep_versions=2) == written[:2]
+
+
+def test_a_workspace_keeps_only_its_result(spark, pairs):
+    with Workspace(spark) as work:
+        step = work.table(pairs(("a", 1)))
+        files = [Path(file.removeprefix("file://")) for file in step.inputFiles()]
+        assert all(file.exists() for file in files)
+        result = work.result(step)
+    assert tuples(result) == [("a", 1)] and not any(file.exists() for file in files)
+
+
 def test_appends_and_upserts_do_not_mix(store, pairs):
     with store.update() as draft:
         draft.replace("t", pairs(("a", 1)))

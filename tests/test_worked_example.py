@@ -10,8 +10,6 @@ from ebbwatch.operators.labels import labelled_panel
 from ebbwatch.operators.measures import measure_periods
 from ebbwatch.operators.ranking import top_clients
 from ebbwatch.operators.ratings import build_codebook, rate_clients
-from ebbwatch.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
-from ebbwatch.runtime.session import session_settings
 from ebbwatch.sources.schemas import LINE_SCHEMA
 from tests.support import ratings, table, tuples
 
@@ -46,6 +44,7 @@ LINES = [
     (6, "2020-08-02", "2020-08-03", 60, "store", 3, 10),
     (6, "2020-12-30", "2020-12-31", 50, "store", 3, 10),
 ]
+LABELS = {7: "fair", 6: "poor", 5: "good", 3: "fair", 2: "poor", 1: "good"}
 SPLIT_ROWS = [
     (1, "2020-10-01", 265, 0, 1, "training"),
     (1, "2021-01-01", 357, 0, None, "live"),
@@ -61,19 +60,16 @@ def lines(spark):
 
 @pytest.fixture(scope="module")
 def relations(spark):
-    labels = {7: "fair", 6: "poor", 5: "good", 3: "fair", 2: "poor", 1: "good"}
-    return ratings(spark, *labels.items())
+    return ratings(spark, *LABELS.items())
 
 
 def test_codes_follow_the_smallest_client(relations):
     assert tuples(build_codebook(relations)) == [("fair", 2), ("good", 0), ("poor", 1)]
 
 
-@pytest.mark.parametrize("hot_rows", ["1000", "5", "1"], ids=["none hot", "some hot", "all hot"])
-def test_measures(spark, lines, relations, hot_rows):
-    clients = rate_clients(relations)
-    with session_settings(spark, {SMALL_INPUT_BYTES: "0", HOT_KEY_ROWS: hot_rows}):
-        measures = measure_periods(lines, clients)
+@pytest.mark.parametrize("hot", [[], [1, 5], range(7)], ids=["none hot", "some hot", "all hot"])
+def test_measures(lines, relations, hot):
+    measures = measure_periods(lines, rate_clients(relations), hot=hot)
     assert tuples(measures, *PERIOD_COLUMNS) == [
         (1, "2020-04-01", 400, 37, 2, 2, 3, 3, 1),
         (1, "2020-07-01", 400, 1, 1, 1, 1, 1, 2),
