@@ -14,10 +14,11 @@ def component_roots(work: Workspace, links: DataFrame) -> DataFrame:
     ``links`` has the same two columns, with ``node > root``. In each round a node keeps only its
     smallest neighbour, hands its other neighbours to that one, and steps on to that one's smallest
     neighbour. Chains halve, so the rounds grow with the logarithm of a component's size. Minima
-    are combined before their shuffle, and adaptive execution splits a large star in the joins.
+    are combined before their shuffle and then written, which lets adaptive execution split a
+    large star in the joins.
     """
     while True:
-        smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
+        smallest = work.table(links.groupBy("node").agg(F.min("root").alias("smallest")))
         onward = smallest.toDF("root", "onward")
         stepped = links.join(smallest, "node").join(onward, "root", "left")
         stepped = stepped.selectExpr(

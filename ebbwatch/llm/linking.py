@@ -10,6 +10,9 @@ connected component of links. Every such pair ends up in one class, yet pairs ar
 4. Groups are dealt into blocks of bounded size, and each block is linked within one task.
 5. Where a group of several blocks still has several classes, the members outside its largest
    class meet every block of the group.
+
+Figures per bucket or group are combined before their shuffle and written before they are joined
+back, because only then can adaptive execution split the join of a very large one.
 """
 
 from __future__ import annotations
@@ -98,11 +101,10 @@ def _candidate_groups(work: Workspace, texts: DataFrame) -> DataFrame:
     """
     banded = texts.select("node", F.posexplode("bands"))
     banded = banded.select("node", F.xxhash64("pos", "col").alias("bucket"))
-    shared = banded.groupBy("bucket").count().where("count > 1")
-    banded = work.table(banded.join(shared, "bucket", "left_semi"))
-    firsts = banded.groupBy("bucket").agg(F.min("node").alias("first"))
-    met = banded.join(firsts, "bucket")
-    names = met.groupBy("node").agg(F.min("first")).toDF("first", "group")
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("first"))
+    shared = work.table(buckets.where("n > 1"))
+    met = work.table(banded.join(shared, "bucket").select("first", "node").distinct())
+    names = work.table(met.groupBy("node").agg(F.min("first")).toDF("first", "group"))
     return met.join(names, "first").select("group", "node").distinct()
 
 
@@ -145,7 +147,7 @@ def _roots(
         return work.table(flat_map(cells, partial(_link_cells, similarity), schema))
 
     sizes = members.groupBy("group").agg(_n_blocks(F.sum("weight"), block_size).alias("n_blocks"))
-    members = work.table(members.join(sizes, "group"))
+    members = members.join(work.table(sizes), "group")
     # Dealt twice, the blocks of a large group overlap, so its near copies join up across them.
     dealt = members.withColumn("deal", F.explode(F.expr("sequence(1, least(n_blocks, 2))")))
     dealt = dealt.withColumn("block", F.expr("pmod(xxhash64(deal, node), n_blocks)"))
@@ -156,7 +158,7 @@ def _roots(
     if split.isEmpty():
         return roots
     split = split.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    further = linked(_unsettled_cells(split, profiles, block_size))
+    further = linked(_unsettled_cells(work, work.table(split), profiles, block_size))
     return roots if further.isEmpty() else component_roots(work, roots.unionByName(further))
 
 
@@ -168,7 +170,9 @@ def _packed() -> Column:
     return F.collect_list(F.struct("root", "bands", "elements", "sequence")).alias("members")
 
 
-def _unsettled_cells(members: DataFrame, profiles: DataFrame, block_size: int) -> DataFrame:
+def _unsettled_cells(
+    work: Workspace, members: DataFrame, profiles: DataFrame, block_size: int
+) -> DataFrame:
     """Pairs of blocks that cover all pairs of members but those within the largest class."""
     classes = members.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
     groups = classes.groupBy("group").agg(
@@ -183,7 +187,7 @@ def _unsettled_cells(members: DataFrame, profiles: DataFrame, block_size: int) -
     block = F.expr(
         "if(root = main_root, n_open + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_open))"
     )
-    dealt = members.join(layout, "group").join(profiles, "node")
+    dealt = members.join(work.table(layout), "group").join(profiles, "node")
     blocks = dealt.groupBy("group", "n_open", "n_main", block.alias("block")).agg(_packed())
     partners = F.expr("sequence(0, n_open - 1 + if(block < n_open, n_main, 0))")
     return (
