@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
@@ -66,13 +67,20 @@ def fingerprint(text: Column | str, minhash: MinHash = MinHash()) -> Column:
     Case and the kind of white space do not matter. A text shorter than a shingle is one shingle,
     and null, empty and blank texts share one fingerprint.
     """
-    signed = batch_udf(partial(_fingerprints, minhash), "fingerprint string")
-    return signed(valid_text(text))["fingerprint"]
+    return fingerprints({"fingerprint": text}, minhash)["fingerprint"]
 
 
-def _fingerprints(minhash: MinHash, texts: pa.Array) -> tuple:
-    signatures = (minhash.signature(minhash.elements(words)) for words in word_hashes(texts))
-    return ([signature.astype(">u4").tobytes().hex() for signature in signatures],)
+def fingerprints(texts: Mapping[str, Column | str], minhash: MinHash = MinHash()) -> Column:
+    """A struct with the ``fingerprint`` of several texts. Equal texts in a batch are hashed once."""
+    schema = ", ".join(f"{name} string" for name in texts)
+    return batch_udf(partial(_fingerprints, minhash), schema)(*map(valid_text, texts.values()))
+
+
+def _fingerprints(minhash: MinHash, *columns: pa.Array) -> list[pa.Array]:
+    texts = pa.concat_arrays(columns).dictionary_encode()
+    signatures = (minhash.signature(minhash.elements(own)) for own in word_hashes(texts.dictionary))
+    distinct = pa.array([signature.astype(">u4").tobytes().hex() for signature in signatures])
+    return [distinct.take(own) for own in np.split(texts.indices.to_numpy(), len(columns))]
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
