@@ -53,7 +53,8 @@ def _aligns(long: np.ndarray, short: np.ndarray, slack: int, limit: int) -> bool
 def _band_matches(long: np.ndarray, short: np.ndarray, slack: int, width: int) -> Iterator[int]:
     """For each item of ``short``, a bit for each item of ``long`` in its band that equals it."""
     padding = np.full(slack, np.iinfo(np.int64).min)
-    bands = np.lib.stride_tricks.sliding_window_view(np.concatenate([padding, long, padding]), width)
+    padded = np.concatenate([padding, long, padding])
+    bands = np.lib.stride_tricks.sliding_window_view(padded, width)
     step = max(1, _COMPARISONS_AT_ONCE // width)
     for start in range(0, len(short), step):
         equal = bands[start : start + step] == short[start : start + step, None]

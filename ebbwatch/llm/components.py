@@ -1,4 +1,4 @@
-"""Connected components of a table of links, by rounds of aggregation and joins."""
+"""Connected components of a table of links, by repeated aggregation and joins."""
 
 from __future__ import annotations
 
@@ -11,9 +11,9 @@ from ebbwatch.runtime.scratch import Workspace
 def component_roots(work: Workspace, links: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every linked node but the roots, the smallest of each component.
 
-    ``links`` has the same two columns, with ``node > root``. In each round a node keeps only its
+    ``links`` has the same two columns, with ``node > root``. In each pass a node keeps only its
     smallest neighbour, hands its other neighbours to that one, and steps on to that one's smallest
-    neighbour. Chains halve, so the rounds grow with the logarithm of a component's size. Minima
+    neighbour. Chains halve, so the passes grow with the logarithm of a component's size. Minima
     are combined before their shuffle and then written, which lets adaptive execution split a
     large star in the joins.
     """

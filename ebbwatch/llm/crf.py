@@ -23,7 +23,7 @@ _PRIOR_BIAS = -6.0
 
 @dataclass(frozen=True)
 class Sequences:
-    """Token ``i`` is ``vocabulary[ids[i]]``; sequence ``s`` is ``bounds[s]`` to ``bounds[s + 1]``."""
+    """Token ``i`` is ``vocabulary[ids[i]]``, and ``bounds`` lie between the sequences."""
 
     vocabulary: pa.Array
     ids: np.ndarray

@@ -189,10 +189,11 @@ class Decontaminator:
         docs = docs.withColumn(name, nothing)
         for number, part in enumerate(self._parts()):
             docs = materialize(docs) if number else docs
-            docs = docs.withColumn(name, batch_udf(partial(_scan, part), _FOUND)(text_bytes(), name))
+            scan = batch_udf(partial(_scan, part), _FOUND)
+            docs = docs.withColumn(name, scan(text_bytes(), name))
         n_hit, n_words = F.col(name)["n_hit"], F.col(name)["n_words"]
-        verdict = (n_hit > 0) & (100 * n_hit >= self.min_hit_percent * n_words)
-        return docs.withColumn(name, F.col(name).withField("contaminated", verdict)), name
+        enough = (n_hit > 0) & (100 * n_hit >= self.min_hit_percent * n_words)
+        return docs.withColumn(name, F.col(name).withField("contaminated", enough)), name
 
     def _parts(self) -> Iterator[Broadcast]:
         items = self.benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text"))

@@ -71,7 +71,7 @@ def fingerprint(text: Column | str, minhash: MinHash = MinHash()) -> Column:
 
 
 def fingerprints(texts: Mapping[str, Column | str], minhash: MinHash = MinHash()) -> Column:
-    """A struct with the ``fingerprint`` of several texts. Equal texts in a batch are hashed once."""
+    """A struct of several texts' ``fingerprint``. Equal texts in a batch are hashed once."""
     schema = ", ".join(f"{name} string" for name in texts)
     return batch_udf(partial(_fingerprints, minhash), schema)(*map(valid_text, texts.values()))
 

@@ -77,7 +77,8 @@ notice appear in all copies.""",
     "BSD-3-Clause": f"""{_BSD_CLAUSES} Neither the name of the copyright holder nor the names of its
 contributors may be used to endorse or promote products derived from this software without specific
 prior written permission.""",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0.""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
@@ -96,5 +97,6 @@ def standard_templates() -> list[Template]:
         for name in own
     ]
     headers = [Template(license_, _GNU_HEADER.format(*gaps)) for license_, gaps in _GNU.items()]
-    tags = [Template(id_, f"SPDX-License-Identifier: {id_}") for id_ in [*names, *_GNU, "Unlicense"]]
+    tagged = [*names, *_GNU, "Unlicense"]
+    tags = [Template(license_, f"SPDX-License-Identifier: {license_}") for license_ in tagged]
     return [*(Template(*text) for text in _TEXTS.items()), *headers, *notices, *tags]

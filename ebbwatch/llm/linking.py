@@ -139,7 +139,11 @@ def _matchable(
 
 
 def _roots(
-    work: Workspace, members: DataFrame, profiles: DataFrame, similarity: Similarity, block_size: int
+    work: Workspace,
+    members: DataFrame,
+    profiles: DataFrame,
+    similarity: Similarity,
+    block_size: int,
 ) -> DataFrame:
     def linked(cells: DataFrame) -> DataFrame:
         schema = f"node {KEY_TYPE}, root {KEY_TYPE}"

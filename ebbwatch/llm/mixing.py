@@ -26,7 +26,7 @@ from ebbwatch.llm.rows import row_key, shuffle_partitions, spare_name, with_offs
 from ebbwatch.llm.tasks import ship_library
 from ebbwatch.runtime.scratch import materialize
 
-# Targets are worked out on the Spark driver, from one row per source.
+# Targets are worked out from one collected row per source.
 MAX_SOURCES = 100_000
 _FEISTEL_ROUNDS = 6
 _SOURCE_SCHEMA = "source:string, source_no:bigint, source_size:bigint, target:double, words:bigint"

@@ -78,6 +78,7 @@ def with_offsets(
     of that hash, which are summed first and then numbered independently, so no task holds a whole
     group. The result does not depend on ``ranges``.
     """
+    columns = [f"`{column.replace('`', '``')}`" for column in rows.drop(name).columns]
     tie, order, part, base = (spare_name(rows, stem) for stem in ("tie", "order", "part", "base"))
     rows = (
         rows.withColumn(tie, key)
@@ -92,5 +93,4 @@ def with_offsets(
     by_range = Window.partitionBy(group).orderBy(part)
     bases = totals.withColumn(base, total_before(F.col(base), by_range))
     within = total_before(size, Window.partitionBy(group, part).orderBy(order, tie))
-    numbered = rows.join(bases, [group, part]).withColumn(name, F.col(base) + within)
-    return numbered.drop(tie, order, part, base)
+    return rows.join(bases, [group, part]).select(*columns, (F.col(base) + within).alias(name))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import heapq
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,14 +47,14 @@ class SlotMap:
 
     @classmethod
     def balanced(cls, docs: DataFrame, n_shards: int, n_slots: int = 8192) -> SlotMap:
-        """The first version for a corpus. Choose many times more slots than there will be shards."""
+        """The first version for a corpus. Choose many times more slots than shards."""
         return cls(0, n_shards, (_UNASSIGNED,) * n_slots).rebalanced(docs)
 
     def rebalanced(self, docs: DataFrame, n_shards: int | None = None) -> SlotMap:
         """The next version, for a changed corpus or number of shards.
 
         A slot that holds records moves only if its shard is gone or above the mean by at least
-        the slot's bytes. Only one total per slot reaches the Spark driver.
+        the slot's bytes. Only one total per slot is collected.
         """
         n_shards = self.n_shards if n_shards is None else n_shards
         if not 0 < n_shards <= len(self.owners):
@@ -97,7 +98,7 @@ def _file_name(version: int) -> str:
     return f"slots-{version:08d}.json"
 
 
-def _reassign(owners: tuple[int, ...], slot_bytes: dict[int, int], n_shards: int) -> tuple[int, ...]:
+def _reassign(owners: Sequence[int], slot_bytes: dict[int, int], n_shards: int) -> tuple[int, ...]:
     """Take the excess off heavy shards, then give free slots, largest first, to the lightest."""
     loads = [0] * n_shards
     for slot, size in slot_bytes.items():

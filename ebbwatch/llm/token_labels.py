@@ -71,7 +71,9 @@ def _forms(word: Column) -> Column:
     return F.array_distinct(F.array(whole, *(F.substring(whole, 1, n) for n in PREFIX_LENGTHS)))
 
 
-def _explain_away(users: dict[str, list[int]], credit: float, debits: dict[str, float]) -> list[str]:
+def _explain_away(
+    users: dict[str, list[int]], credit: float, debits: dict[str, float]
+) -> list[str]:
     """Choose cues greedily, each lowering the say of the documents that it explains.
 
     Otherwise every rare word of a much-copied toxic document would pass for a cue. Of forms that

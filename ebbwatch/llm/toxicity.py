@@ -107,8 +107,8 @@ class ToxicityModel:
 def fit_tagger(labelled: DataFrame, max_sequences: int = 12_000) -> Tagger:
     """Fit the field on rows of lower-cased ``tokens`` and as many boolean ``tags``.
 
-    Rows are cut into sequences of ``SEQUENCE_TOKENS`` tokens. At most ``max_sequences`` reach the
-    Spark driver, chosen by a hash: half with a toxic token and half without.
+    Rows are cut into sequences of ``SEQUENCE_TOKENS`` tokens. At most ``max_sequences`` are
+    collected, chosen by a hash: half with a toxic token and half without.
     """
     starts = F.sequence(F.lit(1), F.size("tokens"), F.lit(SEQUENCE_TOKENS))
     cut = F.transform(

@@ -81,7 +81,8 @@ def write_warc(
         rows = rows.join(work.table(groups.where("n > 1").drop("n")), "content", "left")
         original = F.when(~F.col("page_id").eqNullSafe(F.col("kept.page_id")), F.col("kept"))
         pack = partial(_archives, captured_at.strftime("%Y-%m-%dT%H:%M:%SZ"), compression)
-        archives = rows.withColumn("original", original).drop("kept").mapInArrow(pack, "file binary")
+        rows = rows.withColumn("original", original).drop("kept")
+        archives = rows.mapInArrow(pack, "file binary")
         # The text writer passes bytes through and ends each row with a frame that readers skip.
         writer = archives.select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1)
         writer.text(path, compression="none", lineSep=warc_format.EMPTY_FRAME.decode())
@@ -138,8 +139,9 @@ def _archives(
     dictionary = warc_format.train_dictionary(sample, compression.dictionary_bytes)
     compressor = zstandard.ZstdCompressor(compression.level, dictionary, write_checksum=True)
     frames = map(compressor.compress, chain(sample, records))
+    leading = warc_format.dictionary_frame(dictionary)
     while own := list(_up_to(frames, compression.archive_bytes, len)):
-        yield pa.record_batch({"file": [b"".join([warc_format.dictionary_frame(dictionary), *own])]})
+        yield pa.record_batch({"file": [b"".join([leading, *own])]})
 
 
 def _up_to(items: Iterator, limit: int, size) -> Iterator:

@@ -25,10 +25,8 @@ def jaccard(left: str, right: str) -> float:
 def test_likeness_estimates_the_jaccard_similarity(spark):
     rows = [(n, prose(n, 200), edited(prose(n, 200), n, n)) for n in range(80)]
     estimate = likeness(fingerprint("text"), fingerprint("source"))
-    errors = [
-        found - jaccard(left, right)
-        for left, right, found in documents(spark, rows).select("text", "source", estimate).collect()
-    ]
+    estimated = documents(spark, rows).select("text", "source", estimate).collect()
+    errors = [found - jaccard(left, right) for left, right, found in estimated]
     assert max(map(abs, errors)) < 0.16 and sum(errors) / len(errors) == pytest.approx(0, abs=0.015)
 
 
