@@ -35,7 +35,10 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each whole document no, one or two rows, by its source's weight. Empty texts get none."""
+    """Give each whole document no, one or two rows, by its source's weight.
+
+    Texts without words get none. The order of the rows is left to the stage that follows.
+    """
     packed = docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("rest"))
     mixed = plan_mix(docs, **MIX).apply(packed)
     return mixed.select(
