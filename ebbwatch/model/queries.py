@@ -98,7 +98,7 @@ def window_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out AUC of 10, 30 and 100 boosted trees of depth 3, 5 and 7 in the expanding backtest."""
+    """Held-out AUC of 10, 30 and 100 boosted trees of depth 3, 5 and 7, fold by fold."""
     return compare_sizes(folder_dataset(spark, data_dir), TREE_COUNTS, TREE_DEPTHS)
 
 

@@ -78,8 +78,8 @@ class Ensemble:
             yield from walk(tree, row.leftChild, 2 * number, ranges | left, weight)
             yield from walk(tree, row.rightChild, 2 * number + 1, ranges | right, weight)
 
-        weights = enumerate(model.treeWeights)
-        return cls(model, [node for tree, weight in weights for node in walk(tree, 0, 1, {}, weight)])
+        trees = [walk(tree, 0, 1, {}, weight) for tree, weight in enumerate(model.treeWeights)]
+        return cls(model, [node for tree in trees for node in tree])
 
     @property
     def leaves(self) -> list[list[Node]]:

@@ -36,9 +36,9 @@ def top_clients(panel: DataFrame, n_clients: int) -> DataFrame:
     panel = materialize(panel)
     heat = F.expr(f"pmod(xxhash64(client_id), {_HEATS_PER_PLACE * n_clients})")
     winners = panel.groupBy("date", heat).agg(*named(bar=f"min({_STANDING})"))
+    bars = best(winners, "bar").where(f"sales_rank = {n_clients}").select("date", "bar")
     # At most one row per date, so the calendar bounds this broadcast.
-    bars = materialize(best(winners, "bar").where(f"sales_rank = {n_clients}").select("date", "bar"))
-    barred = panel.join(F.broadcast(bars), "date", "left")
+    barred = panel.join(F.broadcast(materialize(bars)), "date", "left")
     passed = barred.where(f"bar IS NULL OR {_STANDING} <= bar").select(*panel.columns)
     return best(passed, _STANDING)
 

@@ -146,7 +146,8 @@ def merge_delivery(store: TableStore, delivery: DataFrame) -> Snapshot:
     """Add raw feed lines to a store from ``seed_features``, each ``feed_id`` once ever."""
     with store.update() as draft, Workspace(store.spark) as work:
         lines = type_lines(once_per_feed_id(delivery), keep=["feed_id"])
-        lines = work.table(lines.where("date_order IS NOT NULL").withColumn("bucket", _bucket(draft)))
+        dated = lines.where("date_order IS NOT NULL")
+        lines = work.table(dated.withColumn("bucket", _bucket(draft)))
         # A redelivered line equals its first copy, which therefore lies in the same partition.
         earlier = draft.table("lines").where(_from_quarters(_first_quarters(lines, "date_order")))
         update_features(draft, lines.join(earlier, "feed_id", "left_anti"))

@@ -130,7 +130,8 @@ def spend(candidates: DataFrame, budget: float) -> DataFrame:
             break
         run = running_totals(waiting, [], ["priority"], cost=as_money("cost"))
         run = materialize(run.where(f"cost_so_far <= {left}"))
-        runs.append(run.selectExpr("priority", f"double({spent:f} + cost_so_far) AS cumulative_cost"))
+        so_far = f"double({spent:f} + cost_so_far)"
+        runs.append(run.select("priority", *named(cumulative_cost=so_far)))
         reached, cost = run.selectExpr("max(priority)", "max(cost_so_far)").first()
         spent += cost
 
@@ -139,8 +140,8 @@ def spend(candidates: DataFrame, budget: float) -> DataFrame:
              WHEN cumulative_cost IS NULL THEN 'over_budget'
              ELSE 'contact' END"""
     planned = ranked.join(reduce(DataFrame.unionByName, runs), "priority", "left")
-    verdict = named(budget=F.lit(float(budget)), decision=decision)
-    return planned.select(*ranked.columns, "cumulative_cost", *verdict)
+    decided = named(budget=F.lit(float(budget)), decision=decision)
+    return planned.select(*ranked.columns, "cumulative_cost", *decided)
 
 
 def size_band(sales: str = "sales_net") -> Column:

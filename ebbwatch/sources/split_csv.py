@@ -15,7 +15,7 @@ from ebbwatch.runtime.scratch import materialize
 
 # A line that ends inside a quote. A quote opens a value only as its first character.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
-_LEFT_OPEN = rf'\A﻿?+(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+_LEFT_OPEN = rf'\A\uFEFF?+(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 _SPLIT = "PARTITION BY file_path, file_block_start ORDER BY position"
 
 
@@ -73,13 +73,12 @@ def _traced(lines: DataFrame) -> DataFrame:
         position=F.monotonically_increasing_id(),
     )
     settled = "if(from_outside = from_inside, int(from_outside) + flips, NULL)"
+    inside = "transform(array(0, 1), began -> (coalesce(settled, began) + flips) % 2)"
+    closed = F.array([F.expr(f"sum(1 - inside[{began}]) OVER ({_SPLIT})") for began in (0, 1)])
     return (
         lines.select("_metadata.file_path", "_metadata.file_block_start", "value", *outcomes)
         .selectExpr("*", f"count_if(from_outside AND NOT from_inside) OVER ({_SPLIT}) AS flips")
         .selectExpr("*", f"last({settled}, true) OVER ({_SPLIT}) AS settled")
-        .selectExpr("*", "transform(array(0, 1), n -> (coalesce(settled, n) + flips) % 2) AS inside")
-        .select(
-            *("file_path", "file_block_start", "position", "value", "inside"),
-            F.array([F.expr(f"sum(1 - inside[{n}]) OVER ({_SPLIT})") for n in (0, 1)]).alias("closed"),
-        )
+        .selectExpr("file_path", "file_block_start", "position", "value", f"{inside} AS inside")
+        .withColumn("closed", closed)
     )

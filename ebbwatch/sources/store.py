@@ -179,8 +179,8 @@ class TableStore:
             raise ValueError(f"keep_versions must be at least 1, got {keep_versions}")
         named_by = []
         for name in self.folder.names("versions/*.json"):
-            tables = json.loads(self.folder.read_text(f"versions/{name}"))["tables"]
-            named_by.append({part["folder"] for table in tables.values() for part in table["parts"]})
+            tables = json.loads(self.folder.read_text(f"versions/{name}"))["tables"].values()
+            named_by.append({part["folder"] for table in tables for part in table["parts"]})
         expired = set().union(*named_by).difference(*named_by[-keep_versions:])
         return [f"{self.folder.path}/{name}" for name in sorted(expired) if self.folder.has(name)]
 

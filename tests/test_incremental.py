@@ -77,7 +77,8 @@ def test_a_delivery_reads_only_the_partitions_that_it_touches(spark, store):
     assert len(needed) < len(files) / 10
 
     merged = incremental.merge_delivery(store, raw_lines(spark, order(7, "2022-11-15", 5)))
-    latest = merged.table("features").where(f"bucket = {bucket} AND client_id = 7 AND year(date) = 2023")
+    own = merged.table("features").where(f"bucket = {bucket} AND client_id = 7")
+    latest = own.where("year(date) = 2023")
     assert tuples(latest, "sales_net", "order_time") == [(15, (92 + 10) // 2)]
 
 

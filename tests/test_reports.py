@@ -105,7 +105,7 @@ def test_an_account_that_does_not_fit_holds_up_nobody_behind_it(spark):
 
 
 def test_each_churner_is_offered_the_tried_action_that_gains_most(spark):
-    schema = "kind string, size_band int, n_actions bigint, save_rate double, mean_cost decimal(9,2)"
+    schema = "kind string, size_band int, n_actions int, save_rate double, mean_cost decimal(9,2)"
     tried = [("call", 1, 50, 0.25, 10), ("visit", 1, 50, 0.5, 500), ("gift", 1, 2, 1, 0)]
     predictions = table(spark, PREDICTIONS, (1, 1, 1, 1000), (2, 1, 1, 9000), (3, 1, 1, 999))
     plan = actions.plan_actions(predictions, table(spark, schema, *tried), 100, 5.0, loss_share=1)

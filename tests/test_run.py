@@ -107,7 +107,8 @@ def test_an_order_on_the_last_day_of_the_year_9999_is_the_live_period(spark, con
     lines = spark.read.parquet(config.inputs.lines_path)
     lines.unionByName(placeholder, allowMissingColumns=True).write.parquet(f"{tmp_path}/lines")
     config = replace(config, inputs=replace(config.inputs, lines_path=f"{tmp_path}/lines"))
-    assert tuples(run_churn_job(spark, config, cell_rate()).predictions, "client_id") == [(WALK_IN,)]
+    run = run_churn_job(spark, config, cell_rate())
+    assert tuples(run.predictions, "client_id") == [(WALK_IN,)]
     live = config.feature_store(spark).table("live")
     assert tuples(top_client_cutoffs(live, [1]), "date", "n_rows") == [("+10000-01-01", 1)]
 

@@ -55,7 +55,8 @@ def test_the_walk_in_account_is_split_with_default_settings(spark, medium_dir):
 
 @pytest.mark.parametrize("partitions", ["200", "20000"])
 def test_few_rows_reach_the_one_ranking_exchange_even_if_all_tie(spark, capsys, partitions):
-    panel = spark.range(0, 60_000, 1, 2).selectExpr("id AS client_id", "1 AS date", "5D AS sales_net")
+    clients = spark.range(0, 60_000, 1, 2)
+    panel = clients.selectExpr("id AS client_id", "1 AS date", "5D AS sales_net")
     plain = {"spark.sql.optimizer.windowGroupLimitThreshold": "-1"}
     with session_settings(spark, {"spark.sql.shuffle.partitions": partitions, **plain}):
         top = top_clients(panel, 100)

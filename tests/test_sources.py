@@ -67,8 +67,9 @@ def test_a_file_is_split_anywhere_without_losing_labels_that_span_lines(spark, t
 def test_a_failed_publication_leaves_the_earlier_rows_in_place(spark, tmp_path):
     path = f"{tmp_path}/current"
     publish_csv(spark.range(3), path)
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('disk full')) AS id")
     with pytest.raises(Exception, match="disk full"):
-        publish_csv(spark.range(9).selectExpr("if(id < 8, id, raise_error('disk full')) AS id"), path)
+        publish_csv(failing, path)
     assert tuples(spark.read.csv(path, header=True)) == [("0",), ("1",), ("2",)]
     assert tuples(publish_csv(spark.range(7, 8), path)) == [(7,)]
     assert spark.read.csv(f"{path}_earlier/*", header=True).count() == 3

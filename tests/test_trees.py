@@ -32,7 +32,8 @@ def planted_rows(spark, n_rows: int):
             "add_months(DATE'2022-01-01', int(id % 3)) AS date",
             *[f"{drawn.get(name, '0D')} AS {name}" for name in FEATURES],
         )
-        .selectExpr("*", f"int(({all_high}) != (client_id % 11 = 0)) AS churn", "'training' AS split")
+        .selectExpr("*", f"int(({all_high}) != (client_id % 11 = 0)) AS churn")
+        .selectExpr("*", "'training' AS split")
     )
 
 
@@ -76,9 +77,9 @@ def log_odds(nodes: dict, values: dict) -> float:
 
 
 def test_the_standard_model_has_its_full_size():
-    settings = {param.name: value for param, value in boosted_trees().estimator.extractParamMap().items()}
+    estimator = boosted_trees().estimator
     names = ("maxIter", "maxDepth", "stepSize", "maxBins", "minInstancesPerNode")
-    assert [settings[name] for name in names] == [100, 5, 0.1, 255, 20]
+    assert [estimator.getOrDefault(name) for name in names] == [100, 5, 0.1, 255, 20]
 
 
 def test_the_number_of_cores_does_not_change_the_scores(spark):

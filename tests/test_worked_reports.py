@@ -144,10 +144,11 @@ BY_HAND = {
 @pytest.fixture(scope="module")
 def results(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("worked")
+    feed = order(1, "2020-11-01", 150, 1), order(5, "2020-11-02", 10, 2)
     tables = {
         "order_lines": table(spark, LINE_SCHEMA, *LINES),
         "client_relations": ratings(spark, *LABELS.items()),
-        "order_feed": raw_lines(spark, order(1, "2020-11-01", 150, 1), order(5, "2020-11-02", 10, 2)),
+        "order_feed": raw_lines(spark, *feed),
     }
     for name, rows in tables.items():
         rows.write.parquet(f"{folder}/{name}.parquet")
@@ -258,7 +259,8 @@ def test_warehouse_items_take_their_header_and_their_discount(spark):
         "l_suppkey bigint, l_partkey bigint"
     )
     header = "o_orderkey bigint, o_custkey bigint, o_orderdate date, o_orderpriority string"
-    items = table(spark, item, (1, Q2, 19.994, 0.1, 7, 8), (1, None, 5, None, 7, 9), (2, Q2, 1, 0, 1, 1))
+    bought = (1, Q2, 19.994, 0.1, 7, 8), (1, None, 5, None, 7, 9), (2, Q2, 1, 0, 1, 1)
+    items = table(spark, item, *bought)
     lines, hot = warehouse_lines(items, table(spark, header, (1, 42, Q1, "HIGH")))
     assert hot == [42]
     assert tuples(lines) == [
