@@ -18,13 +18,16 @@ _PREVIOUS_ORDER_DAY = """
 
 
 def attach_ratings(
-    lines: DataFrame, relations: DataFrame, hot: Sequence | None = None
+    lines: DataFrame,
+    relations: DataFrame,
+    codebook: DataFrame | None = None,
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """Pair each line with each rating of its client, as a code.
 
     Lines of unlisted clients vanish, and those of a client listed twice double.
     """
-    return skew_join(lines, materialize(encode_relations(relations)), ["client_id"], hot)
+    return skew_join(lines, materialize(encode_relations(relations, codebook)), ["client_id"], hot)
 
 
 def after_first_day(rows: DataFrame) -> DataFrame:
@@ -36,14 +39,14 @@ def after_first_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("order_time", gap).where("order_time IS NOT NULL")
 
 
-def lines_with_gaps(lines: DataFrame, clients: DataFrame) -> DataFrame:
+def lines_with_gaps(lines: DataFrame, clients: DataFrame, hot: Sequence | None = None) -> DataFrame:
     """Lines after their client's first order day, joined to ``clients``, with ``order_time``.
 
     Ordinary clients need one shuffle, which the window and the join share. A hot client's gaps
     are worked out on its distinct days and then brought to its lines, which stay where they are.
     """
     columns = [*lines.columns, *clients.drop("client_id").columns, "order_time"]
-    hot = hot_keys(lines, "client_id")
+    hot = hot_keys(lines, "client_id", hot)
     ordinary, heavy = split_hot(lines, "client_id", hot)
     result = after_first_day(ordinary).join(clients, "client_id").select(*columns)
     if not hot:

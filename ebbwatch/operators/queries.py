@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.columns import CHANGE_COLUMNS, LABEL_COLUMNS, PERIOD_COLUMNS
@@ -11,6 +13,8 @@ from ebbwatch.operators.labels import add_changes, add_labels, calendar_labels
 from ebbwatch.operators.lines import lines_with_gaps
 from ebbwatch.operators.measures import measure_periods, measure_widths
 from ebbwatch.operators.ratings import count_listings, encode_relations, number_labels, rate_clients
+from ebbwatch.operators.skew import hot_keys
+from ebbwatch.runtime.session import concurrently
 from ebbwatch.settings import STANDARD
 from ebbwatch.sources.data_folder import DataFolder
 
@@ -32,7 +36,8 @@ def client_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated order lines with the days since their client's previous order day."""
     data = DataFolder(spark, data_dir)
-    return lines_with_gaps(data.lines, encode_relations(data.relations))
+    steps = [partial(encode_relations, data.relations), partial(hot_keys, data.lines, "client_id")]
+    return lines_with_gaps(data.lines, *concurrently(spark, steps))
 
 
 def period_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.operators.lines import attach_ratings
+from ebbwatch.operators.ratings import build_codebook
+from ebbwatch.runtime.session import concurrently
 from ebbwatch.sources.orders import inspect_lines, read_order_lines, type_lines
 from ebbwatch.sources.relations import read_relations
 
@@ -42,7 +45,9 @@ class InputFiles:
     def rated_lines(self, spark: SparkSession) -> DataFrame:
         """The typed lines, each with its client's relationship code."""
         raw, relations = self.read(spark)
-        return attach_ratings(type_lines(raw), relations, inspect_lines(raw, self.strict_dates).hot)
+        steps = [partial(build_codebook, relations), partial(inspect_lines, raw, self.strict_dates)]
+        codebook, census = concurrently(spark, steps)
+        return attach_ratings(type_lines(raw), relations, codebook, census.hot)
 
     def fingerprint(self, spark: SparkSession) -> str:
         """Text that changes with the files or the way they are parsed. No content is read."""
