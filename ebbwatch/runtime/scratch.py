@@ -6,8 +6,9 @@ import re
 import tempfile
 import threading
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _lock = threading.Lock()
+_n_writing: Counter[SparkSession] = Counter()
+_to_restore: defaultdict[SparkSession, ExitStack] = defaultdict(ExitStack)
 
 
 @cache
@@ -60,6 +63,21 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Threads share their session's settings, so only the last one to leave restores them."""
+    with _lock:
+        _to_restore[spark].enter_context(session_settings(spark, _FREE_SHUFFLE_FILES))
+        _n_writing[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _n_writing[spark] -= 1
+            if not _n_writing[spark]:
+                _to_restore.pop(spark).close()
+
+
 class Workspace:
     """The intermediate tables of a job of many steps, removed when its ``with`` block ends.
 
@@ -79,12 +97,12 @@ class Workspace:
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Like ``materialize``, for rows that are read only within the block."""
-        with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        with _freeing_shuffle_files(rows.sparkSession):
             return _written(rows, f"{self._folder.path}/{self._folder.new_name('table')}")
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Like ``table``, for the rows that outlast the block."""
-        with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        with _freeing_shuffle_files(rows.sparkSession):
             return materialize(rows)
 
 
