@@ -6,6 +6,8 @@ whatever their names, and an empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from ebbwatch.llm.decontamination import Decontaminator
 from ebbwatch.llm.mixing import plan_mix
 from ebbwatch.llm.near_duplicates import drop_near_duplicates
 from ebbwatch.llm.queries import MIX, N_SHARDS, TOXIC_SCORE, training_labels
-from ebbwatch.llm.sharding import shard_corpus
+from ebbwatch.llm.sharding import shard_corpus, write_shards
 from ebbwatch.llm.toxicity import ToxicityModel
 from ebbwatch.runtime.scratch import Workspace, scratch_path
+from ebbwatch.runtime.session import build_session
 from ebbwatch.sources.data_folder import DataFolder
 
 
@@ -68,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = work.table(stage(spark, docs, sf_dir))
         return work.result(last(spark, docs, sf_dir))
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline from the command line and write one folder per shard."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the three Parquet tables")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    arguments = parser.parse_args(argv)
+    write_shards(run(build_session(), arguments.data), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
