@@ -64,3 +64,10 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 def test_empty_tables_pass_through_the_pipeline(spark, tmp_path):
     sharded = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))
     assert sharded.count() == 0 and {"text", "shard", "position"} < set(sharded.columns)
+
+
+def test_the_script_writes_shards_though_no_row_has_an_id_or_a_source(spark, tmp_path):
+    rows = [(None, None, None), *[(None, prose(n, 30), None) for n in range(4)]]
+    folder = write_tables(spark, tmp_path, rows, [(None, None)], [(None, None)])
+    corpus_pipeline.main(["--data", folder, "--output", f"{tmp_path}/shards"])
+    assert spark.read.parquet(f"{tmp_path}/shards").where("shard < 24").count() == 6
