@@ -2,24 +2,25 @@
 
 The best segmentation of a prefix does not depend on what follows it. Each node of the trie
 therefore gets its forward score once, however many pre-tokens run through it, and the node at
-which a pre-token ends holds its number of tokens. Each task has its own trie; nothing is shuffled.
+which a pre-token ends holds its number of tokens. Each batch has its own trie; nothing is shuffled.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.arrays import strings, utf8
+from ebbwatch.llm.arrays import bounds_of, expand, run_starts, strings, utf8
 from ebbwatch.llm.rows import valid_text
 from ebbwatch.llm.tasks import with_fields
 
@@ -27,12 +28,13 @@ MAX_PIECES = 1_000_000
 # SentencePiece's sign for a space, and how far below the rarest piece it scores an unknown.
 SPACE_SIGN = "▁"
 _UNKNOWN_PENALTY = 10.0
-_CODE_POINT_BITS = 21
+_NODES_AT_ONCE = 1 << 15
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """Pieces and their log-probabilities. A space stands only at the start of a piece.
+    """Pieces and their log-probabilities.
 
     A character that is no piece falls back to one token per UTF-8 byte.
     """
@@ -66,96 +68,123 @@ class UnigramModel:
         """The score of a character that is no piece."""
         return min(self.scores.values()) - _UNKNOWN_PENALTY
 
-    @cached_property
-    def endings(self) -> dict[str, float]:
-        """Every suffix of a piece with its score, which is minus infinity if it is no piece."""
-        suffixes = (piece[start:] for piece in self.scores for start in range(1, len(piece)))
-        return dict.fromkeys(suffixes, -math.inf) | dict(self.scores)
+
+class Endings:
+    """A model's pieces as an automaton that reads bytes backwards from the end of a prefix.
+
+    State ``s`` stands for an ending of some piece, and ``scores[s]`` is minus infinity unless that
+    ending is a piece itself. Step number ``s - 1`` of the sorted ``steps`` leads to it.
+    """
+
+    def __init__(self, model: UnigramModel) -> None:
+        # An unknown character is paid for at its first byte.
+        fallback = np.full(256, model.unknown_score)
+        fallback[_CONTINUATION_BYTES] = 0
+        pieces = {bytes([byte]): score for byte, score in enumerate(fallback)}
+        pieces |= {piece.encode()[::-1]: score for piece, score in model.scores.items()}
+        endings = {piece[:size] for piece in pieces for size in range(len(piece) + 1)}
+        endings = sorted(endings, key=lambda ending: (len(ending), ending))
+        states = {ending: state for state, ending in enumerate(endings)}
+        self.steps = np.array([states[ending[:-1]] << 8 | ending[-1] for ending in endings[1:]])
+        self.scores = np.array([pieces.get(ending, -np.inf) for ending in endings])
+
+        # Whether a token can span two adjacent bytes.
+        self.inseparable = np.zeros((256, 256), bool)
+        self.inseparable[:, _CONTINUATION_BYTES] = True
+        for second, first in {pair for piece in pieces for pair in pairwise(piece)}:
+            self.inseparable[first, second] = True
 
 
 class PrefixTrie:
-    """Pre-tokens by their characters. Node 0 is the empty prefix.
+    """Non-empty pre-tokens by their bytes. Node 0 is the empty prefix; the others go by depth.
 
-    ``scores[node]`` is the log-probability of the best segmentation of the node's prefix, and
-    ``counts[node]`` its number of tokens. Of equal scores the longer last piece wins.
+    In sorted order, a pre-token runs through the nodes of its predecessor up to the first byte in
+    which they differ, and adds a node for each byte from there on.
     """
 
-    def __init__(self, model: UnigramModel) -> None:
-        self._model = model
-        self._children: dict[int, int] = {}
-        self.scores = [0.0]
-        self.counts = [0]
-
-    def insert(self, pre_token: str) -> int:
-        """The terminal node of a pre-token. Only the nodes that are new are scored."""
-        children, node, path = self._children, 0, [0]
-        for character in pre_token:
-            edge = node << _CODE_POINT_BITS | ord(character)
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._extend(pre_token, path)
-            path.append(node)
-        return node
-
-    def _extend(self, pre_token: str, path: list[int]) -> int:
-        """Score the prefix that is one character longer than ``path``, from its ancestors."""
-        scores, counts, endings = self.scores, self.counts, self._model.endings
-        end = len(path)
-        last = pre_token[end - 1]
-        best, count = -math.inf, 0
-        if last not in self._model.scores:
-            best = scores[path[-1]] + self._model.unknown_score
-            count = counts[path[-1]] + len(last.encode())
-        for start in range(end - 1, -1, -1):
-            piece_score = endings.get(pre_token[start:end])
-            if piece_score is None:
-                break
-            score = scores[path[start]] + piece_score
-            if score >= best:
-                best, count = score, counts[path[start]] + 1
-        scores.append(best)
-        counts.append(count)
-        return len(counts) - 1
-
-
-class _Counter:
-    """Counts batch after batch with one trie, which starts anew when it has grown too large."""
-
-    def __init__(self, model: Broadcast, max_nodes: int) -> None:
-        self._model, self._max_nodes = model, max_nodes
-        self._trie: PrefixTrie | None = None
-
-    def __call__(self, texts: pa.Array) -> tuple:
-        data, bounds = utf8(texts)
-        begins = np.ones(len(data) + 1, bool)
-        begins[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
-        begins[bounds] = True
-        edges = np.flatnonzero(begins)
-        pre_tokens = strings(data, edges).dictionary_encode()
-
-        distinct = pre_tokens.dictionary.to_numpy(zero_copy_only=False)
-        terminals = np.array([self._terminal(pre_token) for pre_token in distinct]).reshape(-1, 2)
-        n_pre_tokens = np.diff(np.searchsorted(edges, bounds))
-        text, ids = np.repeat(np.arange(len(texts)), n_pre_tokens), pre_tokens.indices.to_numpy()
-        counts, scores = (np.bincount(text, values[ids], len(texts)) for values in terminals.T)
-        return n_pre_tokens, counts.astype(np.int64), scores
-
-    def _terminal(self, pre_token: str) -> tuple[int, float]:
-        if self._trie is None or len(self._trie.counts) > self._max_nodes:
-            self._trie = PrefixTrie(self._model.value)
-        node = self._trie.insert(pre_token)
-        return self._trie.counts[node], self._trie.scores[node]
-
-
-def count_tokens(docs: DataFrame, model: UnigramModel, max_nodes: int = 600_000) -> DataFrame:
+    def __init__(self, pre_tokens: pa.Array) -> None:
+        order = pc.sort_indices(pre_tokens).to_numpy()
+        data, bounds = utf8(pre_tokens.take(order))
+        owner, depth = expand(np.diff(bounds))
+        size_before = np.diff(bounds, prepend=0)[owner]
+        differs = (depth >= size_before) | (data != data[np.arange(len(data)) - size_before])
+        n_differing = bounds_of(differs)
+        is_new = n_differing[1:] > n_differing[bounds[owner]]
+
+        by_depth = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
+        nodes = np.empty(len(data), np.int64)
+        nodes[by_depth] = np.cumsum(is_new[by_depth])
+        new = by_depth[is_new[by_depth]]
+        self.labels = np.append(0, data[new])
+        self.parents = np.append(0, np.where(depth[new] > 0, nodes[new - 1], 0))
+        self.depths = np.append(0, depth[new] + 1)
+        self.terminals = np.empty(len(order), np.int64)
+        self.terminals[order] = nodes[bounds[1:] - 1]
+
+    def forward(self, endings: Endings) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, the log-probability and the tokens of its prefix's best segmentation.
+
+        All nodes of one depth are scored at once. Of equal scores the longer last piece wins.
+        """
+        n_nodes = len(self.parents)
+        scores, counts = np.zeros(n_nodes), np.zeros(n_nodes, np.int64)
+        for first in range(1, n_nodes, _NODES_AT_ONCE):
+            nodes = np.arange(first, min(n_nodes, first + _NODES_AT_ONCE))
+            origins, gains = self._last_pieces(nodes, endings)
+            for start, end in pairwise([*run_starts(self.depths[nodes]).tolist(), len(nodes)]):
+                totals = scores[origins[start:end]] + gains[start:end]
+                best = np.arange(end - start), totals.argmax(axis=1)
+                scores[first + start : first + end] = totals[best]
+                counts[first + start : first + end] = counts[origins[start:end][best]] + 1
+        return scores, counts
+
+    def _last_pieces(self, nodes: np.ndarray, endings: Endings) -> tuple[np.ndarray, np.ndarray]:
+        """A row per node of the pieces that end it, longest first: their origins and scores."""
+        rows, origins, states = np.arange(len(nodes)), nodes, np.zeros(len(nodes), np.int64)
+        n_found, found = np.zeros(len(nodes), np.int64), []
+        while len(rows):
+            steps = states << 8 | self.labels[origins]
+            states = np.searchsorted(endings.steps, steps, "right")
+            going = (endings.steps[states - 1] == steps) & (origins > 0)
+            rows, origins, states = rows[going], self.parents[origins[going]], states[going]
+            whole = np.flatnonzero(endings.scores[states] > -np.inf)
+            n_found[rows[whole]] += 1
+            found.append((rows[whole], -n_found[rows[whole]], origins[whole], states[whole]))
+
+        rows, columns, origins, states = map(np.concatenate, zip(*found))
+        shape = len(nodes), n_found.max()
+        origin_table, score_table = np.zeros(shape, np.int64), np.full(shape, -np.inf)
+        origin_table[rows, columns], score_table[rows, columns] = origins, endings.scores[states]
+        return origin_table, score_table
+
+
+def _count(shared: Broadcast, texts: pa.Array) -> tuple:
+    endings: Endings = shared.value
+    data, bounds = utf8(texts)
+    begins = np.ones(len(data) + 1, bool)
+    begins[1:-1] = ~endings.inseparable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    begins[bounds] = True
+    edges = np.flatnonzero(begins)
+    pre_tokens = strings(data, edges).dictionary_encode()
+
+    trie = PrefixTrie(pre_tokens.dictionary)
+    terminals = trie.terminals[pre_tokens.indices.to_numpy()]
+    n_pre_tokens = np.diff(np.searchsorted(edges, bounds))
+    text = np.repeat(np.arange(len(texts)), n_pre_tokens)
+    by_node = trie.forward(endings)
+    scores, counts = (np.bincount(text, own[terminals], len(texts)) for own in by_node)
+    return n_pre_tokens, counts.astype(np.int64), scores
+
+
+def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """``docs`` with ``n_pre_tokens``, ``n_tokens`` and the ``log_probability`` of those tokens.
 
-    As in SentencePiece, a text gets a leading space, and a pre-token is a run of spaces with all
-    that follows up to the next. No special tokens are added. A null or empty text has no tokens and
-    a log-probability of 0, and every row is counted by itself. A task's trie takes some 150 bytes
-    per node and is dropped beyond ``max_nodes``, which does not change the result.
+    As in SentencePiece, a text gets a leading space. It is cut into pre-tokens wherever no piece
+    could span the cut, so the counts are those of decoding it whole. No special tokens are added.
+    A null or empty text has no tokens and a log-probability of 0, and every row is counted by
+    itself.
     """
-    counter = _Counter(docs.sparkSession.sparkContext.broadcast(model), max_nodes)
+    count = partial(_count, docs.sparkSession.sparkContext.broadcast(Endings(model)))
     text = F.concat(F.lit(" "), F.replace(valid_text(), F.lit(SPACE_SIGN), F.lit(" ")))
     schema = "n_pre_tokens bigint, n_tokens bigint, log_probability double"
-    return with_fields(docs, counter, schema, F.when(F.col("text") != "", text))
+    return with_fields(docs, count, schema, F.when(F.col("text") != "", text))

@@ -2,13 +2,14 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 import tokenizers
 from hypothesis import given
 from hypothesis import strategies as st
 
 from ebbwatch.llm.queries import TOKENIZER_FILE
-from ebbwatch.llm.token_counts import PrefixTrie, UnigramModel, count_tokens
+from ebbwatch.llm.token_counts import Endings, PrefixTrie, UnigramModel, count_tokens
 from tests.llm.corpus import (
     MANY_EXAMPLES,
     ODD_ROWS,
@@ -28,23 +29,23 @@ def segmentations(word: str):
     for end in range(1, len(word) + 1):
         known = word[:end] in TOY.scores
         if known or end == 1:
-            own = (TOY.scores[word[:end]], 1) if known else (TOY.unknown_score, len(word[0].encode()))
+            unknown = TOY.unknown_score, len(word[0].encode())
+            own = (TOY.scores[word[:end]], 1) if known else unknown
             yield from ((own[0] + score, own[1] + n) for score, n in segmentations(word[end:]))
 
 
 @MANY_EXAMPLES
-@given(st.lists(st.text("abcé", max_size=9)))
+@given(st.lists(st.text("abcéè", min_size=1, max_size=9)))
 def test_each_terminal_holds_the_best_of_all_segmentations(words):
-    trie = PrefixTrie(TOY)
-    for word in words:
-        node = trie.insert(word)
-        assert (trie.scores[node], trie.counts[node]) == pytest.approx(max(segmentations(word)))
-    prefixes = {word[:end] for word in words for end in range(1, len(word) + 1)}
-    assert len(trie.counts) == 1 + len(prefixes)
+    trie = PrefixTrie(pa.array(words, pa.string()))
+    scores, counts = trie.forward(Endings(TOY))
+    for word, node in zip(words, trie.terminals, strict=True):
+        assert (scores[node], counts[node]) == pytest.approx(max(segmentations(word)))
+    prefixes = {word.encode()[:end] for word in words for end in range(1, 20)}
+    assert len(counts) == 1 + len(prefixes)
 
 
-@pytest.mark.parametrize("max_nodes", [50, 600_000])
-def test_counts_equal_decoding_each_whole_text(spark, max_nodes):
+def test_counts_equal_decoding_each_whole_text(spark):
     model = UnigramModel.from_sentencepiece(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
     fallback = [(f"<0x{byte:02X}>", -1.0) for byte in range(256)]
     pieces = [("<unk>", -1.0), *fallback, *model.scores.items()]
@@ -52,7 +53,7 @@ def test_counts_equal_decoding_each_whole_text(spark, max_nodes):
 
     rows = [(1, "The  quick\n\nbrown   fox ▁jumps. "), (2, "𒀀𒀁 antidisestablishmentarianism")]
     rows += [(n, prose(n, 50)) for n in range(3, 30)] + ODD_ROWS
-    found = records(count_tokens(documents(spark, rows), model, max_nodes))
+    found = records(count_tokens(documents(spark, rows), model))
     assert_all_rows_stay(found, rows, "n_tokens")
     for row in found:
         text = f" {row['text']}".replace("▁", " ") if row["text"] else ""
