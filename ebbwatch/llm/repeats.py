@@ -8,16 +8,17 @@ therefore finds every repeat, and a piece whose anchor occurs once needs no inde
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbwatch.functions import named
 from ebbwatch.llm import arrays
 from ebbwatch.llm.rows import (
     SPANS_TYPE,
@@ -33,7 +34,9 @@ from ebbwatch.runtime.scratch import Workspace
 
 MAX_LENGTH = 1 << 16
 MAX_GROUP_BYTES = 1 << 19
-_INDEX_BYTES = 1 << 18
+# The length of an anchor as a share of the window: at first, and each time that it is crowded.
+_ANCHOR_SHARES = (0.16, 0.75, 0.96, 1)
+_INDEX_BYTES = 1 << 19
 _SCAN_BYTES = 1 << 15
 
 
@@ -54,8 +57,8 @@ def remove_repeats(
     if not (0 < length <= MAX_LENGTH and 0 < group_bytes <= MAX_GROUP_BYTES):
         raise ValueError(f"length must be 1 to {MAX_LENGTH}, group_bytes 1 to {MAX_GROUP_BYTES}")
     key, found = spare_name(docs, "key"), spare_name(docs, "found")
-    texts = docs.select(text_bytes().alias("text"), row_key().alias("key"), F.lit(1).alias("copies"))
-    anchors = sorted({length - slack for slack in (length * 21 // 25, length // 4, length // 25, 0)})
+    texts = docs.select(*named(text=text_bytes(), key=row_key(), copies="1"))
+    anchors = sorted({math.ceil(share * length) for share in _ANCHOR_SHARES})
     with Workspace(docs.sparkSession) as work:
         spans = _repeated_spans(work, texts, length, anchors, group_bytes)
         by_text = spans.groupBy(F.col("key").alias(key))
@@ -70,7 +73,7 @@ def _repeated_spans(
 ) -> DataFrame:
     """``key``, ``start`` and ``end`` of the repeats in texts that occur ``copies`` times each."""
     places, pieces = _shared_pieces(work, texts, length, anchors[0])
-    sizes = pieces.groupBy("anchor").agg(F.sum(F.col("size") * F.col("copies")).alias("bytes"))
+    sizes = pieces.groupBy("anchor").agg(F.sum("size").alias("bytes"))
     crowded = work.table(sizes.where(F.col("bytes") > group_bytes))
     # An anchor as long as the window has a single distinct piece, so the descent ends there.
     if len(anchors) == 1 or crowded.isEmpty():
@@ -149,7 +152,8 @@ def _cut(length: int, anchor: int, texts: pa.Array, keys: pa.Array, copies: pa.A
     whole, digests, periodic = data.tobytes(), [], []
     for start, end in zip(starts.tolist(), ends.tolist()):
         digests.append(xxhash.xxh3_128_digest(whole[start:end]))
-        periodic.append(whole.find(whole[end - length : start + length], end - length + 1, end) >= 0)
+        common = whole[end - length : start + length]
+        periodic.append(whole.find(common, end - length + 1, end) >= 0)
     anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
     offsets, sizes = starts - bounds[text], ends - starts
     return keys.take(text), copies.take(text), offsets, sizes, anchors, digests, periodic
@@ -163,17 +167,16 @@ def _marked(pieces: DataFrame, length: int) -> DataFrame:
 
 def _mark(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pieces in _whole_anchors(batches):
-        piece, copy = arrays.expand(pieces["copies"].to_numpy())
-        data, bounds = arrays.utf8(pieces["text"].take(piece))
-        long_match = RunLengthIndex(data, bounds).matching_statistics() >= length
-        starts, ends = arrays.true_runs(long_match, bounds)
+        data, bounds = arrays.utf8(pieces["text"])
+        index = RunLengthIndex(data, bounds, pieces["copies"].to_numpy())
+        starts, ends = arrays.true_runs(index.matching_statistics() >= length, bounds)
         text = np.searchsorted(bounds, starts, "right") - 1
         marks = {
-            "digest": pieces["digest"].take(piece[text]),
+            "digest": pieces["digest"].take(text),
             "start": starts - bounds[text],
             "end": ends - bounds[text] + length - 1,
         }
-        yield pa.record_batch(marks).filter(copy[text] == 0)
+        yield pa.record_batch(marks)
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,9 +185,8 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         batch = pa.concat_batches([*pending, batch])
         firsts = arrays.run_starts(batch["anchor"].to_numpy())
-        sizes = pc.multiply(batch["size"], batch["copies"]).to_numpy()
         edges = [*firsts.tolist(), len(batch)]
-        parts = arrays.chunks(np.add.reduceat(sizes, firsts), _INDEX_BYTES)
+        parts = arrays.chunks(np.add.reduceat(batch["size"].to_numpy(), firsts), _INDEX_BYTES)
         *complete, last = (batch[edges[part.start] : edges[part.stop]] for part in parts)
         yield from complete
         pending = [last]

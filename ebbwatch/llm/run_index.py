@@ -1,7 +1,8 @@
 """A run-length index of a batch of short texts: their run-compressed BWT and sampled run ends.
 
 It follows Gagie, Navarro and Prezza, "Fully functional suffix trees and optimal text searching in
-BWT-runs bounded space" (2020), and streams matching statistics as in Boucher et al., "PHONI" (2021).
+BWT-runs bounded space" (2020), and streams matching statistics as in Boucher et al., "PHONI"
+(2021).
 """
 
 from __future__ import annotations
@@ -49,22 +50,25 @@ class RunLengthIndex:
     """The index of the texts ``data[bounds[i] : bounds[i + 1]]``, of which there is at least one.
 
     The suffix array is dropped after construction. Of each run of the BWT there remain its symbol,
-    its length and the text positions of its first and last row.
+    its length and the text positions of its first and last row. Text ``i`` occurs ``copies[i]``
+    times. Copies have neighbouring rows, so they only lengthen runs and cost nothing to index.
     """
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray) -> None:
-        self._bounds = bounds
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, copies: np.ndarray) -> None:
+        self._bounds, self._end_rows = bounds, bounds_of(copies)[:-1]
         self._symbols = np.insert(data.astype(np.uint16) + 1, bounds[1:], 0)
         suffixes = suffix_array(self._symbols)
         transform = self._symbols[suffixes - 1]
 
-        self.run_starts = run_starts(transform)
-        self.run_lengths = np.diff(self.run_starts, append=len(transform))
-        self.run_symbols = transform[self.run_starts]
-        self.first_samples = suffixes[self.run_starts]
-        self.last_samples = suffixes[self.run_starts + self.run_lengths - 1]
+        firsts = run_starts(transform)
+        n_rows = np.repeat(copies, np.diff(bounds) + 1)[suffixes]
+        self.run_lengths = np.add.reduceat(n_rows, firsts, dtype=np.int64)
+        self.run_starts = bounds_of(self.run_lengths)[:-1]
+        self.run_symbols = transform[firsts]
+        self.first_samples = suffixes[firsts]
+        self.last_samples = suffixes[np.roll(firsts, -1) - 1]
 
-        heads = np.zeros(-(-len(transform) // 64) * 64, bool)
+        heads = np.zeros(-(-self.run_lengths.sum() // 64) * 64, bool)
         heads[self.run_starts] = True
         self._head_bits = np.packbits(heads, bitorder="little").view("<u8")
         self._heads_before = bounds_of(np.bitwise_count(self._head_bits))
@@ -79,9 +83,10 @@ class RunLengthIndex:
         """
         targets, match_above, match_below = self._run_tables()
         sizes = np.diff(self._bounds)
-        rows = np.argsort(-sizes, kind="stable")
-        ends, last_offsets = self._bounds[1:][rows], self.run_lengths - 1
-        n_longer = np.searchsorted(-sizes[rows], -np.arange(sizes.max()))
+        longest_first = np.argsort(-sizes)
+        rows, ends = self._end_rows[longest_first], self._bounds[1:][longest_first]
+        n_longer = np.searchsorted(-sizes[longest_first], -np.arange(sizes.max()))
+        last_offsets = self.run_lengths - 1
         above = below = np.zeros(len(rows), np.int64)
         lengths = np.empty(self._bounds[-1], np.int32)
         for step, n in enumerate(n_longer.tolist(), 1):

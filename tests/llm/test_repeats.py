@@ -4,8 +4,8 @@ from collections import Counter
 from itertools import groupby
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -22,9 +22,12 @@ from tests.llm.corpus import (
     records,
 )
 
+TEXTS = st.lists(st.sampled_from(b"\x00a\xff"), max_size=40).map(bytes)
 
-def index_of(texts: list[bytes]) -> RunLengthIndex:
-    return RunLengthIndex(*utf8(pa.array(texts, pa.binary())))
+
+def index_of(*counted: tuple[bytes, int]) -> RunLengthIndex:
+    texts, copies = zip(*counted)
+    return RunLengthIndex(*utf8(pa.array(texts, pa.binary())), np.array(copies))
 
 
 def assert_equals_counting(found: list[dict], length: int) -> None:
@@ -44,20 +47,22 @@ def assert_equals_counting(found: list[dict], length: int) -> None:
 
 
 @MANY_EXAMPLES
-@given(st.lists(st.lists(st.sampled_from(b"\x00a\xff"), max_size=40).map(bytes), min_size=1))
-def test_matching_statistics_equal_comparing_sorted_suffixes(texts):
-    suffixes = [text[start:] for text in texts for start in range(len(text))]
+@given(st.lists(st.tuples(TEXTS, st.sampled_from([1, 1, 1, 2, 3])), min_size=1))
+def test_matching_statistics_equal_comparing_sorted_suffixes(counted):
+    copies = [(text, copy) for text, n in counted for copy in range(n)]
+    suffixes = [(text[start:], copy) for text, copy in copies for start in range(len(text))]
     order = sorted(range(len(suffixes)), key=suffixes.__getitem__)
-    expected = [0] * len(suffixes)
+    longest = [0] * len(suffixes)
     for a, b in zip(order, order[1:]):
-        shared = len(commonprefix([suffixes[a], suffixes[b]]))
-        expected[a], expected[b] = max(expected[a], shared), shared
-    assert index_of(texts).matching_statistics().tolist() == expected
+        shared = len(commonprefix([suffixes[a][0], suffixes[b][0]]))
+        longest[a], longest[b] = max(longest[a], shared), shared
+    expected = [length for length, (_, copy) in zip(longest, suffixes) if copy == 0]
+    assert index_of(*counted).matching_statistics().tolist() == expected
 
 
-def test_copies_add_no_runs():
-    text = prose(1, 100).encode()
-    assert len(index_of([text] * 50).run_starts) == len(index_of([text]).run_starts)
+def test_repetition_adds_no_runs():
+    once = (prose(1, 100).encode(), 1)
+    assert len(index_of(*[once] * 50).run_starts) == len(index_of(once).run_starts)
 
 
 def test_repeats_of_400_bytes_among_odd_rows(spark):
