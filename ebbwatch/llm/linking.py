@@ -8,8 +8,9 @@ connected component of links. Every such pair ends up in one class, yet pairs ar
 3. A text with too many shingles that no other member has leaves its group. It can match none of
    them, and this dissolves the large groups that shared boilerplate makes.
 4. Groups are dealt into blocks of bounded size, and each block is linked within one task.
-5. Where a group of several blocks still has several classes, the members outside its largest
-   class meet every block of the group.
+5. A group that still has many blocks outside its largest class is split by its members' rarest
+   shingles and dealt again, for as long as that halves the work that is left.
+6. The members that are still open then meet every block of their group.
 
 Figures per bucket or group are combined before their shuffle and written before they are joined
 back, because only then can adaptive execution split the join of a very large one.
@@ -17,6 +18,7 @@ back, because only then can adaptive execution split the join of a very large on
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from itertools import pairwise
 from typing import Protocol
@@ -30,14 +32,16 @@ from pyspark.sql import functions as F
 
 from ebbwatch.llm import arrays
 from ebbwatch.llm.components import component_roots
+from ebbwatch.llm.prefix_filter import ROUNDING, split_groups
 from ebbwatch.llm.rows import KEY_TYPE, id_of_key, narrowed, row_key, spare_name, valid_text
 from ebbwatch.llm.shingles import word_hashes
 from ebbwatch.llm.tasks import flat_map
 from ebbwatch.runtime.scratch import Workspace
 
-ROUNDING = 1e-9
 # A text counts as one more member of its block for each so many shingles.
 _SHINGLES_PER_MEMBER = 2_000
+# With more open blocks than this, splitting a group is cheaper than pairing its blocks.
+_FEW_BLOCKS = 4
 _MATRIX_COLUMNS = 1 << 14
 
 
@@ -145,25 +149,26 @@ def _roots(
     similarity: Similarity,
     block_size: int,
 ) -> DataFrame:
-    def linked(cells: DataFrame) -> DataFrame:
+    def joined(roots: DataFrame, cells: DataFrame) -> DataFrame:
         schema = f"node {KEY_TYPE}, root {KEY_TYPE}"
         cells = cells.select("members").where("size(members) > 1")
-        return work.table(flat_map(cells, partial(_link_cells, similarity), schema))
-
-    sizes = members.groupBy("group").agg(_n_blocks(F.sum("weight"), block_size).alias("n_blocks"))
-    members = members.join(work.table(sizes), "group")
-    # Dealt twice, the blocks of a large group overlap, so its near copies join up across them.
-    dealt = members.withColumn("deal", F.explode(F.expr("sequence(1, least(n_blocks, 2))")))
-    dealt = dealt.withColumn("block", F.expr("pmod(xxhash64(deal, node), n_blocks)"))
-    dealt = dealt.join(profiles, "node").withColumn("root", F.col("node"))
-    roots = component_roots(work, linked(dealt.groupBy("group", "deal", "block").agg(_packed())))
-
-    split = members.where("n_blocks > 1")
-    if split.isEmpty():
-        return roots
-    split = split.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    further = linked(_unsettled_cells(work, work.table(split), profiles, block_size))
-    return roots if further.isEmpty() else component_roots(work, roots.unionByName(further))
+        links = work.table(flat_map(cells, partial(_link_cells, similarity), schema))
+        return roots if links.isEmpty() else component_roots(work, roots.unionByName(links))
+
+    members = members.withColumns({"root": F.col("node"), "close": F.lit(True)})
+    roots, cost = members.select("node", "root").limit(0), math.inf
+    crowded = F.col("n_open") > _FEW_BLOCKS
+    while True:
+        roots = joined(roots, _dealt_cells(work, members, profiles, block_size))
+        members = work.table(_unsettled(work, members, roots, block_size))
+        if members.isEmpty():
+            return roots
+        before, cost = cost, members.where(crowded).agg(F.sum("n_open")).first()[0]
+        if cost is None or cost > before / 2:
+            return joined(roots, _paired_cells(members, profiles))
+        roots = joined(roots, _paired_cells(members.where(~crowded), profiles))
+        finer = split_groups(work, members.where(crowded), profiles, similarity.threshold)
+        members = work.table(finer)
 
 
 def _n_blocks(weight: Column, block_size: int) -> Column:
@@ -174,28 +179,67 @@ def _packed() -> Column:
     return F.collect_list(F.struct("root", "bands", "elements", "sequence")).alias("members")
 
 
-def _unsettled_cells(
+def _dealt_cells(
     work: Workspace, members: DataFrame, profiles: DataFrame, block_size: int
 ) -> DataFrame:
-    """Pairs of blocks that cover all pairs of members but those within the largest class."""
-    classes = members.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
-    groups = classes.groupBy("group").agg(
-        F.max(F.struct("weight", "root")).alias("main"), F.sum("weight").alias("total")
+    """The blocks of each group. A large one is dealt twice, so its near copies join up."""
+    sizes = members.groupBy("group").agg(_n_blocks(F.sum("weight"), block_size).alias("n_blocks"))
+    return (
+        members.join(work.table(sizes), "group")
+        .withColumn("deal", F.explode(F.expr("sequence(1, least(n_blocks, 2))")))
+        .withColumn("block", F.expr("pmod(xxhash64(deal, `group`, node), n_blocks)"))
+        .join(profiles, "node")
+        .groupBy("group", "deal", "block")
+        .agg(_packed())
+    )
+
+
+def _unsettled(work: Workspace, members: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
+    """The members of groups in which links may be missing, each with its ``block``.
+
+    No link is missing within a class, nor among members of which none is ``close``. The largest
+    such set fills a group's last ``n_main`` blocks, and the other members its first ``n_open``.
+    """
+    members = members.select("group", "node", "weight", "close").join(roots, "node", "left")
+    members = work.table(members.withColumn("root", F.coalesce("root", "node")))
+    distant = members.where("NOT close").withColumn("root", F.lit(None))
+    sets = members.unionByName(distant).groupBy("group", "root")
+    groups = (
+        sets.agg(F.sum("weight").alias("weight"))
+        .groupBy("group")
+        .agg(
+            F.max(F.struct("weight", "root")).alias("main"),
+            F.expr("sum(weight) FILTER (WHERE root IS NOT NULL) AS total"),
+        )
     )
-    layout = groups.where("total > main.weight").select(
+    layout = groups.where(F.col("total") > F.greatest("main.weight", F.lit(block_size))).select(
         "group",
         F.col("main.root").alias("main_root"),
         _n_blocks(F.expr("total - main.weight"), block_size).alias("n_open"),
         _n_blocks(F.col("main.weight"), block_size).alias("n_main"),
     )
-    block = F.expr(
-        "if(root = main_root, n_open + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_open))"
+    is_main, draw = F.expr("coalesce(root = main_root, NOT close)"), F.xxhash64("node")
+    block = F.when(is_main, F.col("n_open") + F.pmod(draw, "n_main"))
+    block = block.otherwise(F.pmod(draw, "n_open"))
+    return members.join(work.table(layout), "group").withColumn("block", block)
+
+
+def _paired_cells(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each open block together with each block of its group.
+
+    A block with many partners is put together by several relays, each of which serves a share of
+    them, so that no task writes all its copies.
+    """
+    relays = (
+        members.join(profiles, "node")
+        .withColumn("last", F.expr("n_open - 1 + if(block < n_open, n_main, 0)"))
+        .withColumn("n_relays", 1 + F.floor(F.sqrt(F.col("last") / _FEW_BLOCKS)))
+        .withColumn("relay", F.explode(F.expr("sequence(0, n_relays - 1)")))
+        .groupBy("group", "block", "relay", "n_relays", "last")
+        .agg(_packed())
     )
-    dealt = members.join(work.table(layout), "group").join(profiles, "node")
-    blocks = dealt.groupBy("group", "n_open", "n_main", block.alias("block")).agg(_packed())
-    partners = F.expr("sequence(0, n_open - 1 + if(block < n_open, n_main, 0))")
     return (
-        blocks.withColumn("partner", F.explode(partners))
+        relays.withColumn("partner", F.explode(F.sequence("relay", "last", "n_relays")))
         .groupBy("group", F.least("block", "partner"), F.greatest("block", "partner"))
         .agg(F.flatten(F.collect_list("members")).alias("members"))
     )

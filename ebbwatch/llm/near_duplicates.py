@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from ebbwatch.llm.alignment import within_edits
 from ebbwatch.llm.arrays import expand, hash_pairs, run_starts
-from ebbwatch.llm.linking import ROUNDING, classify, keep_roots
+from ebbwatch.llm.linking import classify, keep_roots
+from ebbwatch.llm.prefix_filter import ROUNDING
 from ebbwatch.llm.shingles import hash_family, permutations, shingle_hashes
 
 
