@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 # Odd 64-bit multipliers with well-mixed bits.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLE = np.uint64(0xBF58476D1CE4E5B9)
+_LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,6 +112,23 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return slide((values.astype(np.uint64) + np.uint64(1)) * _SCRAMBLE, width, hash_pairs)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, read eight at a time."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+    def mixed(places: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        values, salt = eights[places] & _LOW_BYTES.take(n_left, mode="clip"), n_left.view(np.uint64)
+        return hash_pairs(hash_pairs(values, salt), salt)
+
+    sizes = ends - starts
+    hashes, long = mixed(starts, sizes), np.flatnonzero(sizes > 8)
+    owner, nth = expand((sizes[long] - 1) // 8)
+    span, offset = long[owner], 8 * (nth + 1)
+    np.add.at(hashes, span, mixed(starts[span] + offset, sizes[span] - offset))
+    return hashes
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts, each distinct spelling held once.

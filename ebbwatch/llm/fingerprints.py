@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
@@ -11,13 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.arrays import hash_pairs, run_starts
+from ebbwatch.llm.arrays import bounds_of, chunks, hash_pairs, run_starts
 from ebbwatch.llm.linking import classify
 from ebbwatch.llm.rows import valid_text
-from ebbwatch.llm.shingles import hash_family, permutations, shingle_hashes, word_hashes
+from ebbwatch.llm.shingles import hash_family, shingle_hashes, shingles_of_all, word_hashes
 from ebbwatch.llm.tasks import batch_udf
 
 _HALF = np.uint64(32)
+_WORDS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -36,21 +37,34 @@ class MinHash:
 
     @cached_property
     def _family(self) -> np.ndarray:
-        return hash_family(self.n_bands * self.band_rows, self.seed)
+        return hash_family(self.n_bands * self.band_rows, self.seed).astype(np.uint32)
 
     def elements(self, words: np.ndarray) -> np.ndarray:
         """The distinct shingles."""
         shingles = np.sort(shingle_hashes(words, self.shingle_words))
         return shingles[run_starts(shingles)]
 
-    def signature(self, elements: np.ndarray) -> np.ndarray:
-        """The minimum under each function of the universal multiply-add-shift family."""
-        minima = [rows.min(axis=1) for rows in permutations(self._family, elements >> _HALF)]
-        return np.concatenate(minima) >> _HALF
-
-    def bands(self, elements: np.ndarray) -> np.ndarray:
-        """A hash of each band of the signature."""
-        return reduce(hash_pairs, self.signature(elements).reshape(self.n_bands, -1).T)
+    def signatures(self, texts: Sequence[np.ndarray]) -> np.ndarray:
+        """A row per text: its smallest shingle under each permutation ``(a x + b) mod 2^32``.
+
+        The high bits, which decide a minimum, are those of the universal multiply-shift family.
+        """
+        minima = np.empty((len(self._family), len(texts)), np.uint32)
+        for part in chunks(np.array([len(words) for words in texts]), _WORDS_AT_ONCE):
+            shingles = shingles_of_all(texts[part], self.shingle_words)
+            starts = bounds_of([len(own) for own in shingles])[:-1]
+            values = (np.concatenate(shingles) >> _HALF).astype(np.uint32)
+            permuted = np.empty_like(values)
+            for (multiplier, offset), smallest in zip(self._family, minima[:, part]):
+                np.multiply(values, multiplier, out=permuted)
+                permuted += offset
+                np.minimum.reduceat(permuted, starts, out=smallest)
+        return minima.T
+
+    def sketches(self, texts: Sequence[np.ndarray]) -> np.ndarray:
+        """A row per text: a hash of each band of its signature."""
+        bands = self.signatures(texts).astype(np.uint64).reshape(-1, self.n_bands, self.band_rows)
+        return reduce(hash_pairs, np.moveaxis(bands, 2, 0))
 
     def sequence(self, words: np.ndarray) -> np.ndarray:
         """Nothing, since order does not matter."""
@@ -67,20 +81,31 @@ def fingerprint(text: Column | str, minhash: MinHash = MinHash()) -> Column:
     Case and the kind of white space do not matter. A text shorter than a shingle is one shingle,
     and null, empty and blank texts share one fingerprint.
     """
-    return fingerprints({"fingerprint": text}, minhash)["fingerprint"]
+    return compare_texts(text, {}, minhash)["fingerprint"]
+
 
+def compare_texts(
+    text: Column | str, others: Mapping[str, Column | str], minhash: MinHash = MinHash()
+) -> Column:
+    """A struct of a text's ``fingerprint`` and of how other texts of its row compare with it.
 
-def fingerprints(texts: Mapping[str, Column | str], minhash: MinHash = MinHash()) -> Column:
-    """A struct of several texts' ``fingerprint``. Equal texts in a batch are hashed once."""
-    schema = ", ".join(f"{name} string" for name in texts)
-    return batch_udf(partial(_fingerprints, minhash), schema)(*map(valid_text, texts.values()))
+    Each of ``others`` adds its ``<name>_fingerprint``, and as ``near_<name>`` the ``likeness`` of
+    the two. Equal texts in a batch are hashed once.
+    """
+    added = "".join(f", {name}_fingerprint string, near_{name} double" for name in others)
+    compare = batch_udf(partial(_compare, minhash), f"fingerprint string{added}")
+    return compare(*map(valid_text, [text, *others.values()]))
 
 
-def _fingerprints(minhash: MinHash, *columns: pa.Array) -> list[pa.Array]:
+def _compare(minhash: MinHash, *columns: pa.Array) -> list:
     texts = pa.concat_arrays(columns).dictionary_encode()
-    signatures = (minhash.signature(minhash.elements(own)) for own in word_hashes(texts.dictionary))
-    distinct = pa.array([signature.astype(">u4").tobytes().hex() for signature in signatures])
-    return [distinct.take(own) for own in np.split(texts.indices.to_numpy(), len(columns))]
+    signatures = np.ascontiguousarray(minhash.signatures(word_hashes(texts.dictionary)), ">u4")
+    digits = pa.array([signature.tobytes().hex() for signature in signatures])
+    own, *others = np.split(texts.indices.to_numpy(), len(columns))
+    fields = [digits.take(own)]
+    for other in others:
+        fields += [digits.take(other), (signatures[own] == signatures[other]).mean(axis=1)]
+    return fields
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:

@@ -19,6 +19,7 @@ back, because only then can adaptive execution split the join of a very large on
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise
 from typing import Protocol
@@ -53,8 +54,8 @@ class Similarity(Protocol):
     def elements(self, words: np.ndarray) -> np.ndarray:
         """The set whose Jaccard similarity must reach ``threshold``; never empty."""
 
-    def bands(self, elements: np.ndarray) -> np.ndarray:
-        """Keys of which similar texts very likely share one, at the same place."""
+    def sketches(self, texts: Sequence[np.ndarray]) -> np.ndarray:
+        """Per text, band keys of which similar texts very likely share one, at the same place."""
 
     def sequence(self, words: np.ndarray) -> np.ndarray:
         """What ``confirms`` needs to know of a text, as 32-bit numbers."""
@@ -93,7 +94,7 @@ def keep_roots(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _sketch(similarity: Similarity, texts: pa.Array, nodes: pa.Array) -> tuple:
     words = word_hashes(texts)
-    bands = [similarity.bands(similarity.elements(own)) for own in words]
+    bands = similarity.sketches(words)
     return nodes, list(map(xxhash.xxh3_128_digest, words)), arrays.lists(bands)
 
 
@@ -124,7 +125,7 @@ def _profiles(keyed: DataFrame, groups: DataFrame, similarity: Similarity) -> Da
 def _profile(similarity: Similarity, texts: pa.Array, nodes: pa.Array) -> tuple:
     words = word_hashes(texts)
     elements = [similarity.elements(own) for own in words]
-    bands = [similarity.bands(own) for own in elements]
+    bands = similarity.sketches(words)
     sequences = [similarity.sequence(own) for own in words]
     return nodes, *map(arrays.lists, (bands, elements, sequences))
 

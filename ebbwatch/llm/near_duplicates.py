@@ -7,6 +7,7 @@ same passages in another order or another number of times.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -59,6 +60,10 @@ class OrderMinHash:
         ]
         return reduce(hash_pairs, elements[np.concatenate(smallest).T])
 
+    def sketches(self, texts: Sequence[np.ndarray]) -> np.ndarray:
+        """A row of ``bands`` per text."""
+        return np.stack([self.bands(self.elements(words)) for words in texts])
+
     def sequence(self, words: np.ndarray) -> np.ndarray:
         """The words to align."""
         return words.astype(np.uint32)

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from ebbwatch.llm.arrays import Words, not_space, window_hashes
+from ebbwatch.llm import arrays
+from ebbwatch.llm.arrays import window_hashes
 
+# Working arrays of these sizes stay in the processor's cache.
+_TEXT_BYTES = 1 << 17
 _MATRIX_CELLS = 1 << 17
 
 
 def word_hashes(texts: pa.Array) -> list[np.ndarray]:
     """Per text, a 64-bit hash of each lower-cased word. White space separates words."""
-    words = Words.of(texts, not_space)
-    spellings = pc.utf8_lower(words.vocabulary).cast(pa.large_binary())
-    spellings = spellings.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    return np.split(hashes[words.ids], words.bounds[1:-1])
+    words = []
+    for part in arrays.chunks(np.diff(arrays.utf8(texts)[1]), _TEXT_BYTES):
+        data, bounds = arrays.utf8(pc.utf8_lower(texts[part]))
+        starts, ends = arrays.true_runs(arrays.not_space(data), bounds)
+        hashes = arrays.span_hashes(data, starts, ends)
+        words += [hashes[a:b] for a, b in pairwise(np.searchsorted(starts, bounds).tolist())]
+    return words
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -28,6 +34,16 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return window_hashes(words, min(width, len(words))) if len(words) else np.zeros(1, np.uint64)
 
 
+def shingles_of_all(texts: Sequence[np.ndarray], width: int) -> list[np.ndarray]:
+    """The ``shingle_hashes`` of several texts, from one pass over their words end to end."""
+    windows = window_hashes(np.concatenate(texts), width)
+    bounds = pairwise(arrays.bounds_of([len(words) for words in texts]).tolist())
+    return [
+        windows[start : end - width + 1] if len(words) >= width else shingle_hashes(words, width)
+        for words, (start, end) in zip(texts, bounds)
+    ]
+
+
 def hash_family(size: int, seed: int) -> np.ndarray:
     """``size`` rows of an odd multiplier and an offset, the same with any version of NumPy."""
     draws = [xxhash.xxh3_64_intdigest(str(number).encode(), seed) for number in range(2 * size)]

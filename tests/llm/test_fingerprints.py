@@ -2,11 +2,16 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.fingerprints import fingerprint, likeness, similar_classes
+from ebbwatch.llm.fingerprints import MinHash, compare_texts, fingerprint, likeness, similar_classes
+from ebbwatch.llm.shingles import hash_family, shingle_hashes, word_hashes
 from tests.llm.corpus import (
+    MANY_EXAMPLES,
     ODD_ROWS,
     classes_of_all_pairs,
     documents,
@@ -22,6 +27,31 @@ def jaccard(left: str, right: str) -> float:
     return len(ours & theirs) / len(ours | theirs)
 
 
+@MANY_EXAMPLES
+@given(st.lists(st.lists(st.sampled_from([*"aAéÉ\0 \n", "a" * 7, "b" * 8])).map("".join)))
+def test_words_share_a_hash_if_they_differ_in_case_alone(texts):
+    hashed = zip(texts, word_hashes(pa.array(texts, pa.string())), strict=True)
+    pairs = {pair for text, own in hashed for pair in zip(text.lower().split(), own, strict=True)}
+    assert len(pairs) == len(dict(pairs)) == len({value for _, value in pairs})
+
+
+def test_signatures_of_a_batch_equal_those_of_each_text_by_the_formula():
+    sizes = [0, 1, 4, 5, 6, 70_000, 0, 300, 2, 40]
+    texts = word_hashes(pa.array([prose(seed, size) for seed, size in enumerate(sizes)]))
+    family = hash_family(120, 0) % 2**32
+    for words, found in zip(texts, MinHash().signatures(texts), strict=True):
+        values = shingle_hashes(words, 5) >> 32
+        assert found.tolist() == [((a * values + b) % 2**32).min() for a, b in family]
+
+
+def test_texts_compare_as_their_stored_fingerprints_do(spark):
+    rows = [(n, prose(n, 60), edited(prose(n, 60), n, n)) for n in range(9)] + ODD_ROWS
+    docs, stored = documents(spark, rows), (fingerprint("text"), fingerprint("source"))
+    compared = docs.select(compare_texts("text", {"other": "source"}).alias("both"))
+    expected = docs.select(*stored, likeness(*stored))
+    assert Counter(compared.select("both.*").collect()) == Counter(expected.collect())
+
+
 def test_likeness_estimates_the_jaccard_similarity(spark):
     rows = [(n, prose(n, 200), edited(prose(n, 200), n, n)) for n in range(80)]
     estimate = likeness(fingerprint("text"), fingerprint("source"))
