@@ -32,6 +32,12 @@ _DECISIVE = frozenset(
     "not no never without lesser affero library only later nc nd sa noncommercial noderivatives "
     "noderivs sharealike".split()
 )
+# What leads up to a notice that is denied, as in "is no longer distributed under ...".
+_DENIAL = re.compile(
+    r"(?i:\b(?:not|cannot|never|no\s+longer)|n['’]t)\s+(?:(?:be|been)\s+)?"
+    r"(?:licen[cs]ed|released|(?:re)?distributed|published|offered|available)\s+\Z"
+)
+_DENIAL_CHARACTERS = 80
 _WORD = re.compile(r"[^\W_]+(?:(?<=\d)\.\d+)*")
 _BLOCK_CHARACTERS = 1 << 13
 _FINDINGS = (
@@ -53,7 +59,8 @@ def scan_licenses(
     least ``min_saving`` of what it saves on its own wording. It is confirmed if the words that
     differ are at most ``max_difference`` of its own and none of them is decisive. Where
     confirmed templates overlap, the one with most matching words stands. Case, punctuation, line
-    breaks and comment signs do not matter.
+    breaks and comment signs do not matter. A notice after a denial such as "not licensed" is no
+    finding.
 
     A null or empty text has no findings, and every row is scanned by itself.
     """
@@ -195,4 +202,6 @@ class _Scanner:
                 break
             for finding in matcher.confirm(words, self._max_difference):
                 start, end = spans[finding["words"][0]][0], spans[finding["words"][-1]][1]
+                if _DENIAL.search(block, max(0, start - _DENIAL_CHARACTERS), start):
+                    continue
                 yield finding | {"start": origin + start, "end": origin + end, "saved_bytes": saved}

@@ -53,6 +53,18 @@ def test_wording_differences_are_reported_and_decisive_ones_refuse(spark):
     assert not any(row["findings"] for row in refused)
 
 
+def test_a_denied_notice_is_no_finding(spark):
+    # Notices made up for the test.
+    found = scanned(
+        spark,
+        "This file is NOT licensed under the MIT License.",
+        "It can't be redistributed\nunder CC BY 4.0.",
+        "No longer available under the ISC License, but under the MIT License.",
+        "Believe it or not\nReleased under the MIT License.",
+    )
+    assert [row["licenses"] for row in found] == [[], [], ["MIT"], ["MIT"]]
+
+
 def test_every_notice_of_a_long_text_has_its_offsets(spark):
     notices = ["ALL RIGHTS RESERVED", "under the terms of the MIT licence"] * 150
     text = prose(0, 50_000) + "".join(f" 🙂 {one}. {prose(n, 9)}" for n, one in enumerate(notices))
