@@ -24,11 +24,13 @@ _MIN_PURITY = 0.75
 # The log-likelihood ratio that a cue needs, and how much of a document's say each cue leaves.
 _MIN_EVIDENCE = 7.0
 _SAY_LEFT = 0.8
+# How many forms have their uses fetched at a time. The cues do not depend on it.
+_PAGE_FORMS = 5_000
 
 
-def tag_tokens(documents: DataFrame, max_cues: int = 5_000) -> DataFrame:
+def tag_tokens(documents: DataFrame) -> DataFrame:
     """Add a ``tags`` array to rows of ``doc_id``, boolean ``toxic`` and ``tokens``."""
-    cues = find_cues(documents, max_cues)
+    cues = find_cues(documents)
 
     def is_cue(token: Column) -> Column:
         return F.exists(_forms(token), lambda form: form.isin(cues))
@@ -38,8 +40,8 @@ def tag_tokens(documents: DataFrame, max_cues: int = 5_000) -> DataFrame:
     return documents.withColumn("tags", tags)
 
 
-def find_cues(documents: DataFrame, max_cues: int) -> list[str]:
-    """The cues among the ``max_cues`` forms with most evidence, strongest first."""
+def find_cues(documents: DataFrame) -> list[str]:
+    """The cues among all forms with enough evidence, strongest first."""
     uses = documents.select("doc_id", "toxic", F.explode(F.array_distinct("tokens")).alias("word"))
     size = F.size(F.array_distinct("tokens"))
     totals = dict(documents.groupBy("toxic").agg(F.sum(size)).collect())
@@ -54,15 +56,26 @@ def find_cues(documents: DataFrame, max_cues: int) -> list[str]:
     forms = forms.agg(F.sum("toxic").alias("toxic"), F.sum(F.expr("n - toxic")).alias("clean"))
     evidence = credit * F.col("toxic") - debit * F.col("clean")
     pure = F.col("toxic") >= _MIN_PURITY * (F.col("toxic") + F.col("clean"))
-    strongest = forms.where(pure & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "form")
-    debits = {row.form: debit * row.clean for row in strongest.limit(max_cues).collect()}
+    candidates = forms.where(pure & (evidence >= _MIN_EVIDENCE))
+    debits = {row.form: debit * row.clean for row in candidates.collect()}
     if not debits:
         return []
+    return _explain_away(_users(uses.where("toxic"), list(debits)), credit, debits)
 
-    known = literal_rows(documents.sparkSession, ({"form": form} for form in debits), "form:string")
-    used = uses.where("toxic").select("doc_id", F.explode(_forms(F.col("word"))).alias("form"))
-    users = used.join(F.broadcast(known), "form").groupBy("form").agg(F.collect_list("doc_id"))
-    return _explain_away(dict(users.collect()), credit, debits)
+
+def _users(uses: DataFrame, forms: list[str]) -> dict[str, np.ndarray]:
+    """Per form, the document of each of its uses. Documents are numbered from 0 by their ids."""
+    doc_ids = np.sort(uses.select("doc_id").distinct().toArrow()["doc_id"].to_numpy())
+    used = uses.select("doc_id", F.explode(_forms(F.col("word"))).alias("form"))
+    users, number_type = {}, np.min_scalar_type(len(doc_ids))
+    for start in range(0, len(forms), _PAGE_FORMS):
+        page = ({"form": form} for form in forms[start : start + _PAGE_FORMS])
+        known = F.broadcast(literal_rows(uses.sparkSession, page, "form:string"))
+        found = used.join(known, "form").groupBy("form").agg(F.collect_list("doc_id"))
+        for form, ids in zip(*found.toArrow().columns):
+            numbers = np.searchsorted(doc_ids, np.sort(ids.values.to_numpy()))
+            users[form.as_py()] = numbers.astype(number_type)
+    return users
 
 
 def _forms(word: Column) -> Column:
@@ -72,19 +85,17 @@ def _forms(word: Column) -> Column:
 
 
 def _explain_away(
-    users: dict[str, list[int]], credit: float, debits: dict[str, float]
+    users: dict[str, np.ndarray], credit: float, debits: dict[str, float]
 ) -> list[str]:
     """Choose cues greedily, each lowering the say of the documents that it explains.
 
     Otherwise every rare word of a much-copied toxic document would pass for a cue. Of forms that
     extend one another only the strongest is kept, and of equally strong ones the longest.
     """
-    doc_ids = np.unique(np.concatenate(list(users.values())))
-    rows = {form: np.searchsorted(doc_ids, np.sort(ids)) for form, ids in users.items()}
-    say = np.ones(len(doc_ids))
+    say = np.ones(1 + max(int(numbers.max()) for numbers in users.values()))
 
     def entry(form: str) -> tuple[float, int, str]:
-        return debits[form] - credit * say[rows[form]].sum(), -len(form), form
+        return debits[form] - credit * say[users[form]].sum(), -len(form), form
 
     queue, cues = sorted(map(entry, users)), []
     while queue and -queue[0][0] >= _MIN_EVIDENCE:
@@ -95,5 +106,5 @@ def _explain_away(
         heapq.heappop(queue)
         if not any(form.startswith(cue) or cue.startswith(form) for cue in cues):
             cues.append(form)
-            say[rows[form]] *= _SAY_LEFT
+            say[users[form]] *= _SAY_LEFT
     return cues

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ebbwatch.llm.arrays import Words, alphanumeric, true_runs
 from ebbwatch.llm.crf import Sequences, Tagger
 from ebbwatch.llm.optimize import minimize
-from ebbwatch.llm.rows import SPANS_TYPE, valid_text
+from ebbwatch.llm.rows import SPANS_TYPE, text_bytes, valid_text
 from ebbwatch.llm.tasks import with_fields
 from ebbwatch.llm.token_labels import tag_tokens
 from ebbwatch.runtime.files import Folder
@@ -50,16 +50,13 @@ class ToxicityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, max_documents: int = 12_000) -> ToxicityModel:
         """Learn from ``labels`` of ``doc_id`` and 0/1 ``toxic``, through ``tag_tokens``.
 
-        At most ``max_documents`` labelled documents are used, chosen by a hash of their ids. Labels
-        with a null are ignored, a document labelled both ways is toxic, and of rows that share an
-        id one text is used. Without labels of both kinds the model finds nothing toxic.
+        At most ``max_documents`` distinct labelled texts are used, chosen by their hash. Labels
+        with a null are ignored, and an id labelled both ways is toxic. Copies of a text count once,
+        as toxic if at least half of their labelled ids are. Without labels of both kinds the model
+        finds nothing toxic.
         """
-        labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-        labels = labels.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-        sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-        texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
         with Workspace(docs.sparkSession) as work:
+            texts = _training_texts(work, docs, labels, max_documents)
             tokenized = with_fields(texts, _token_lists, "tokens array<string>", valid_text())
             documents = work.table(tokenized.drop("text"))
             tagger = fit_tagger(work.table(tag_tokens(documents)))
@@ -129,6 +126,24 @@ def fit_tagger(labelled: DataFrame, max_sequences: int = 12_000) -> Tagger:
     return Tagger.fit(Sequences.of(sample["tokens"].combine_chunks()), tags)
 
 
+def _training_texts(
+    work: Workspace, docs: DataFrame, labels: DataFrame, max_documents: int
+) -> DataFrame:
+    """One row of ``toxic`` and ``text`` per drawn text, with the text's hash as its ``doc_id``.
+
+    The draw is made on ids and hashes, so that only the drawn texts are shuffled.
+    """
+    labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
+    labels = labels.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    hashed = docs.select("doc_id", "text", F.xxhash64(text_bytes()).alias("digest"))
+    copies = hashed.drop("text").distinct().join(labels, "doc_id").groupBy("digest")
+    vote = F.expr("2 * count_if(toxic) >= count(*)")
+    distinct = copies.agg(F.min("doc_id").alias("doc_id"), vote.alias("toxic"))
+    sample = work.table(distinct.orderBy("digest").limit(max_documents))
+    texts = hashed.join(F.broadcast(sample), ["doc_id", "digest"]).groupBy("digest", "toxic")
+    return texts.agg(F.max("text").alias("text")).withColumnRenamed("digest", "doc_id")
+
+
 def _in_token(data: np.ndarray) -> np.ndarray:
     """Like ``alphanumeric``, less the Latin-1, general and CJK punctuation."""
     inside = alphanumeric(data)

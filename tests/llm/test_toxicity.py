@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from ebbwatch.llm.crf import Sequences, Tagger, forward_backward
+from ebbwatch.llm.token_labels import tag_tokens
 from ebbwatch.llm.toxicity import ToxicityModel
 from tests.llm.corpus import (
     MANY_EXAMPLES,
@@ -36,6 +37,23 @@ def labelled(ids: range) -> list[tuple]:
     return [(n, rude(n) if n % 5 == 0 else prose(n, 80)) for n in ids]
 
 
+def rare_words(n_words: int) -> list[str]:
+    """Made-up words that share no stem with ``prose``."""
+    draw = random.Random(0)
+    return ["".join(draw.choices("cdfhjpqwxy", k=14)) for _ in range(n_words)]
+
+
+def fitted(spark, rows: list[tuple], labels: list[tuple], **bounds) -> ToxicityModel:
+    ids, toxic = zip(*labels)
+    labels = spark.createDataFrame(pa.table({"doc_id": ids, "toxic": toxic}))
+    return ToxicityModel.fit(documents(spark, rows), labels, **bounds)
+
+
+def assert_finds_the_insults(spark, model: ToxicityModel) -> None:
+    kept = model.drop_toxic(documents(spark, labelled(range(1000, 1200))), 0.3)
+    assert {row["doc_id"] for row in records(kept)} == {n for n in range(1000, 1200) if n % 5}
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> ToxicityModel:
     labels = [(n, int(n % 5 == 0)) for n in range(300)]
@@ -106,3 +124,23 @@ def test_without_labels_of_both_kinds_nothing_is_toxic(spark, labels):
     model = ToxicityModel.fit(docs, table(spark, "doc_id bigint, toxic int", *labels))
     assert model.drop_toxic(docs, 0.3).count() == 10
     assert records(model.score(documents(spark, []))) == []
+
+
+def test_a_long_toxic_text_in_a_third_of_the_rows_counts_once(spark):
+    rant = " ".join([*rare_words(2000), "grumph"])
+    rows = labelled(range(300)) + [(n, rant) for n in range(300, 450)]
+    labels = [(n, int(n % 5 == 0 or n >= 300)) for n in range(450)]
+    copied = fitted(spark, rows, labels, max_documents=301)
+    assert_finds_the_insults(spark, copied)
+    single = fitted(spark, rows[:301], labels[:301])
+    assert np.array_equal(copied.tagger.weights, single.tagger.weights)
+    assert np.array_equal(copied.coefficients, single.coefficients)
+
+
+def test_a_cue_is_found_behind_thousands_of_stronger_candidates(spark):
+    rant = rare_words(1200)
+    tokens = [[*rant, str(n)] for n in range(12)] + [["ba", "grumph"]] * 8
+    tokens += [prose(n, 500).split() for n in range(200)]
+    columns = {"doc_id": range(220), "toxic": [n < 20 for n in range(220)], "tokens": tokens}
+    tagged = tag_tokens(spark.createDataFrame(pa.table(columns))).where("size(tokens) = 2")
+    assert [row["tags"] for row in records(tagged)] == [[False, True]] * 8
