@@ -51,9 +51,9 @@ class ToxicityModel:
         """Learn from ``labels`` of ``doc_id`` and 0/1 ``toxic``, through ``tag_tokens``.
 
         At most ``max_documents`` distinct labelled texts are used, chosen by their hash. Labels
-        with a null are ignored, and an id labelled both ways is toxic. Copies of a text count once,
-        as toxic if at least half of their labelled ids are. Without labels of both kinds the model
-        finds nothing toxic.
+        with a null or without a row in ``docs`` are ignored and take none of these places. An id
+        labelled both ways is toxic. Copies of a text count once, as toxic if at least half of their
+        labelled ids are. Without labels of both kinds the model finds nothing toxic.
         """
         with Workspace(docs.sparkSession) as work:
             texts = _training_texts(work, docs, labels, max_documents)

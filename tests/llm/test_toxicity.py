@@ -144,3 +144,8 @@ def test_a_cue_is_found_behind_thousands_of_stronger_candidates(spark):
     columns = {"doc_id": range(220), "toxic": [n < 20 for n in range(220)], "tokens": tokens}
     tagged = tag_tokens(spark.createDataFrame(pa.table(columns))).where("size(tokens) = 2")
     assert [row["tags"] for row in records(tagged)] == [[False, True]] * 8
+
+
+def test_labels_of_absent_documents_take_no_place_in_the_sample(spark):
+    labels = [(n, int(n % 5 == 0)) for n in range(30_000)]
+    assert_finds_the_insults(spark, fitted(spark, labelled(range(300)), labels, max_documents=300))
