@@ -28,7 +28,6 @@ from ebbwatch.runtime.scratch import Workspace
 
 SEQUENCE_TOKENS = 32
 PASSAGE_TOKENS = 256
-_TOKEN_CHARACTERS = 64
 # Before any evidence, a text is clean unless its tokens are toxic.
 _PRIOR_COEFFICIENTS = np.array([-4.0, 1.0, 3.0])
 _CALIBRATION_PENALTY = 0.1
@@ -156,8 +155,7 @@ def _in_token(data: np.ndarray) -> np.ndarray:
 
 def _tokenize(texts: pa.Array) -> tuple[Words, Sequences]:
     words = Words.of(texts, _in_token)
-    spellings = pc.utf8_slice_codeunits(pc.utf8_lower(words.vocabulary), 0, _TOKEN_CHARACTERS)
-    return words, Sequences(spellings, words.ids, words.bounds)
+    return words, Sequences(pc.utf8_lower(words.vocabulary), words.ids, words.bounds)
 
 
 def _token_lists(texts: pa.Array) -> tuple:

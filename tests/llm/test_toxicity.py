@@ -149,3 +149,16 @@ def test_a_cue_is_found_behind_thousands_of_stronger_candidates(spark):
 def test_labels_of_absent_documents_take_no_place_in_the_sample(spark):
     labels = [(n, int(n % 5 == 0)) for n in range(30_000)]
     assert_finds_the_insults(spark, fitted(spark, labelled(range(300)), labels, max_documents=300))
+
+
+def test_long_tokens_are_told_apart_by_their_ends(spark):
+    def glued(n: int) -> str:
+        return "ba" * 50 + ("fine" if n % 5 else "grumph")
+
+    rows = [(n, f"{prose(n, 20)} {glued(n)} {prose(n + 500, 20)}") for n in range(250)]
+    model = fitted(spark, rows[:200], [(n, int(n % 5 == 0)) for n in range(200)])
+    for row in records(model.score(documents(spark, rows[200:]))):
+        quoted = [row["text"][span["start"] : span["end"]] for span in row["spans"]]
+        toxic = row["doc_id"] % 5 == 0
+        assert quoted == ([glued(0)] if toxic else [])
+        assert (row["score"] >= 0.3) == toxic
