@@ -88,10 +88,17 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that each document gives to a weighted mix of 150% of the corpus."""
+    """The words that each document gives to a weighted mix of 150% of the corpus.
+
+    ``shards`` has the shard of each of its draws, in order of epoch and separated by commas. It is
+    empty for a document that is never drawn.
+    """
     mix = plan_mix(_documents(spark, data_dir), **MIX, whole_documents=False)
-    taken = mix.draws.groupBy("key").agg(F.sum("taken").alias("taken"))
-    return mix.documents.join(taken, "key", "left").fillna(0, "taken").drop("key")
+    shards = F.sort_array(F.collect_list(F.struct("epoch", "shard")))["shard"]
+    drawn = mix.draws.groupBy("key").agg(
+        *named(taken=F.sum("taken"), shards=F.array_join(shards.cast("array<string>"), ","))
+    )
+    return mix.documents.join(drawn, "key", "left").fillna({"taken": 0, "shards": ""}).drop("key")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

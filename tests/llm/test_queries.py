@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from ebbwatch.definitions import definition
 from ebbwatch.llm import queries
+from ebbwatch.llm.mixing import plan_mix
 from ebbwatch.runtime.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, records
 from tests.llm.test_toxicity import labelled
@@ -42,6 +43,19 @@ def write_tables(spark, folder, rows, labels, items) -> str:
     return str(folder)
 
 
+def test_the_mix_names_the_shard_of_every_draw(spark, tmp_path):
+    rows = [(n, "ba " * 5000, "abc"[n % 3]) for n in range(300)] + [(300, "", "a")]
+    folder = write_tables(spark, tmp_path, rows, [], [])
+    mix = plan_mix(documents(spark, rows), **queries.MIX, whole_documents=False)
+    expected = {row[0]: [] for row in rows}
+    for draw in mix.draws.join(mix.documents, "key").orderBy("epoch").collect():
+        expected[draw.doc_id].append(str(draw.shard))
+
+    found = {row["doc_id"]: row["shards"] for row in records(queries.source_mix(spark, folder))}
+    assert found == {doc_id: ",".join(shards) for doc_id, shards in expected.items()}
+    assert set(",".join(found.values()).split(",")) == {"", "0", "1", "2"}
+
+
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     question = prose(5000, 20)
     rows = [(*row, random.Random(row[0]).choice("abc")) for row in labelled(range(200))]
