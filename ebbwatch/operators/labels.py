@@ -51,9 +51,10 @@ def labelled_panel(
     settings: DatasetSettings = STANDARD,
     only: DataFrame | None = None,
     hot: Sequence | None = None,
+    n_lines: int | None = None,
 ) -> DataFrame:
     """Measures, changes and labels in one go. Arguments are those of ``measure_periods``."""
-    measures = measure_periods(lines, clients, settings.period, only, hot)
+    measures = measure_periods(lines, clients, settings.period, only, hot, n_lines)
     return add_labels(add_changes(measures), settings.churn_threshold)
 
 

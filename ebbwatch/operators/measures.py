@@ -2,8 +2,9 @@
 
 This is the one step whose input is the whole order history, so it has two plans with equal
 results. Lines of ordinary clients are shuffled once, by client, and gaps, measures and the later
-windows all reuse that partitioning. Lines of hot clients are only ever pre-aggregated and then
-spread by value, so that no task holds their lines or their sets of distinct values.
+windows all reuse that partitioning. More lines, or more widths, make more tasks instead of larger
+ones. Lines of hot clients are only ever pre-aggregated and then spread by value, so that no task
+holds their lines or their sets of distinct values.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions import QUARTER, named, period_end
 from ebbwatch.operators.lines import after_first_day
-from ebbwatch.operators.skew import hot_keys, split_hot
+from ebbwatch.operators.skew import hot_keys, in_bounded_tasks, split_hot
 
 # Each breadth measure and the column whose distinct values it counts. Null counts as a value.
 BREADTH = {
@@ -40,6 +41,7 @@ def measure_periods(
     period: str = QUARTER,
     only: DataFrame | None = None,
     hot: Sequence | None = None,
+    n_lines: int | None = None,
 ) -> DataFrame:
     """One row per listed client and period with lines after the client's first order day.
 
@@ -49,18 +51,19 @@ def measure_periods(
         period: Width of a period; ``date`` is the first day after it.
         only: If given, just the clients whose ``client_id`` occurs in it are measured.
         hot: The hot clients, if they are known already.
+        n_lines: About how many lines are measured. It sizes the tasks and spares counting them.
 
     Beside the measures, rows carry the columns of ``clients`` and the client's first and last
     order day ever. ``order_time`` and ``payment_time`` are means over lines, cut to whole days.
     """
     if only is not None:
         only = only.select("client_id").distinct().withColumn("since", F.lit(None).cast("date"))
-    return with_lifetime(_measure(lines, clients, [period], only, hot).drop("period"))
+    return with_lifetime(_measure(lines, clients, [period], only, hot, n_lines).drop("period"))
 
 
 def measure_widths(lines: DataFrame, clients: DataFrame, periods: Sequence[str]) -> DataFrame:
     """The measures for several period widths, named in ``period``, from one shuffle of lines."""
-    measures = _measure(lines, clients, list(dict.fromkeys(periods)), None, None)
+    measures = _measure(lines, clients, list(dict.fromkeys(periods)), None, None, None)
     return measures.drop("n_lines", *_SPAN)
 
 
@@ -70,6 +73,7 @@ def measure_since(
     period: str,
     starts: DataFrame | None = None,
     hot: Sequence | None = None,
+    n_lines: int | None = None,
 ) -> DataFrame:
     """The measures with each period's ``n_lines`` and ``last_order_day``, to resume from.
 
@@ -77,7 +81,7 @@ def measure_since(
     its whole history. That day stands in for the first order day: it supplies the next gap, and
     its own lines are left out.
     """
-    return _measure(lines, clients, [period], starts, hot).drop("period")
+    return _measure(lines, clients, [period], starts, hot, n_lines).drop("period")
 
 
 def with_lifetime(measures: DataFrame) -> DataFrame:
@@ -101,7 +105,10 @@ def _measure(
     periods: Sequence[str],
     starts: DataFrame | None,
     hot: Sequence | None,
+    n_lines: int | None,
 ) -> DataFrame:
+    # Each line is sorted once for every width.
+    n_rows = len(periods) * (lines.count() if n_lines is None else n_lines)
     hot = hot_keys(lines, "client_id", hot)
     ordinary, heavy = split_hot(lines, "client_id", hot)
     if starts is not None:
@@ -109,9 +116,11 @@ def _measure(
         ordinary = _from_starts(ordinary, ordinary_starts)
         # At most one row for each hot key, and the shuffle width bounds the number of those.
         heavy = _from_starts(heavy, F.broadcast(heavy_starts))
-    measures = _measure_in_place(ordinary, periods)
+    measures = _measure_in_place(in_bounded_tasks(ordinary, "client_id", n_rows), periods)
     if hot:
-        measures = measures.unionByName(_measure_spread_out(heavy, periods))
+        # A union of sides that are partitioned alike needs no shuffle before the join.
+        hot_measures = in_bounded_tasks(_measure_spread_out(heavy, periods), "client_id", n_rows)
+        measures = measures.unionByName(hot_measures)
     # Repeating every line changes no mean and no distinct count, only the sum.
     sales = F.expr("double(sales_net * n_listings)")
     return measures.join(clients, "client_id").withColumn("sales_net", sales)
@@ -130,10 +139,10 @@ def _in_periods(lines: DataFrame, periods: Sequence[str]) -> DataFrame:
 
 
 def _measure_in_place(lines: DataFrame, periods: Sequence[str]) -> DataFrame:
-    """Measures of clients that fit a task. Sets spare the two shuffles of ``count(DISTINCT)``."""
+    """Measures of clients that fit a task. A list spares the shuffles of ``count(DISTINCT)``."""
+    values = f"collect_list(struct({', '.join(BREADTH.values())}))"
     breadth = {
-        name: f"size(collect_set({column})) + max(if({column} IS NULL, 1L, 0L))"
-        for name, column in BREADTH.items()
+        name: f"bigint(size(array_distinct({values}.{column})))" for name, column in BREADTH.items()
     }
     return (
         _in_periods(after_first_day(lines), periods)

@@ -30,21 +30,26 @@ def build_dataset(
     settings: DatasetSettings = STANDARD,
     codebook: DataFrame | None = None,
     hot: Sequence | None = None,
+    n_lines: int | None = None,
 ) -> ChurnDataset:
     """Measure, label, keep the top clients and split. Runs the job and stores its rows.
 
     Labels are settled before the top-client cut, and rows that the recency rule then removes are
     not replaced. Pass the ``codebook`` of a fitted model to get the codes that it knows, and the
-    ``hot`` clients if they are known already.
+    ``hot`` clients and the rough ``n_lines`` if they are known already.
     """
     steps = [partial(rate_clients, relations, codebook), partial(hot_keys, lines, "client_id", hot)]
-    return _dataset_of(lines, *concurrently(lines.sparkSession, steps), settings)
+    return _dataset_of(lines, *concurrently(lines.sparkSession, steps), settings, n_lines)
 
 
 def _dataset_of(
-    lines: DataFrame, clients: DataFrame, hot: Sequence, settings: DatasetSettings
+    lines: DataFrame,
+    clients: DataFrame,
+    hot: Sequence,
+    settings: DatasetSettings,
+    n_lines: int | None = None,
 ) -> ChurnDataset:
-    panel = labelled_panel(lines, clients, settings, hot=hot)
+    panel = labelled_panel(lines, clients, settings, hot=hot, n_lines=n_lines)
     if settings.n_clients is not None:
         panel = top_clients(panel, settings.n_clients)
     return split_dataset(panel, settings.recency_days)

@@ -80,12 +80,12 @@ def update_features(draft: Draft, fresh: DataFrame) -> DataFrame:
     )
     # Written, so that a small delivery is known to be small and filters the lines in the scan.
     starts = draft.replace("last_touched", starts)
-    needed, hot = concurrently(
-        draft.spark, [partial(_first_quarters, starts, "since"), partial(_hot_clients, starts)]
+    needed, (hot, n_lines) = concurrently(
+        draft.spark, [partial(_first_quarters, starts, "since"), partial(_workload, starts)]
     )
     lines = draft.table("lines").where(_from_quarters(needed)).drop("bucket")
     clients = draft.table("clients").where(in_touched_bucket)
-    measures = measure_since(lines, clients, draft.notes["period"], starts, hot)
+    measures = measure_since(lines, clients, draft.notes["period"], starts, hot, n_lines)
     draft.upsert("features", measures.hint("rebalance", "bucket"), ["bucket", *KEY])
     current = draft.table("features").where(in_touched_bucket)
     return current.join(starts, "client_id", "left_semi")
@@ -119,10 +119,11 @@ def _from_quarters(first: dict[int, int]) -> Column:
     return F.expr(f"quarter_no >= map({pairs})[bucket]") if first else F.lit(False)
 
 
-def _hot_clients(starts: DataFrame) -> list:
-    threshold = hot_threshold(starts, starts.agg(F.sum("n_lines")).first()[0] or 0)
-    hot = starts.where(F.col("n_lines") >= threshold).select("client_id")
-    return [row.client_id for row in hot.collect()]
+def _workload(starts: DataFrame) -> tuple[list, int]:
+    """The hot clients among those to measure, and the lines that all of them have."""
+    n_lines = starts.agg(F.sum("n_lines")).first()[0] or 0
+    hot = starts.where(F.col("n_lines") >= hot_threshold(starts, n_lines)).select("client_id")
+    return [row.client_id for row in hot.collect()], n_lines
 
 
 def stored_features(snapshot: Snapshot) -> DataFrame:

@@ -37,8 +37,9 @@ def churn_dataset_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_dataset_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and live rows from the tables ``lineitem``, ``orders`` and ``customer``."""
     data = DataFolder(spark, data_dir)
-    lines, hot = warehouse_lines(data.table("lineitem"), data.table("orders"))
-    return build_dataset(lines, warehouse_relations(data.table("customer")), hot=hot).rows
+    items, relations = data.table("lineitem"), warehouse_relations(data.table("customer"))
+    lines, hot = warehouse_lines(items, data.table("orders"))
+    return build_dataset(lines, relations, hot=hot, n_lines=items.count()).rows
 
 
 def backfill_predictions(
