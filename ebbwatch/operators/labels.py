@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ebbwatch.columns import CHANGES, KEY, MEASURES
 from ebbwatch.functions import latest_day, named, quarters_between, relative_change
 from ebbwatch.operators.measures import measure_periods
+from ebbwatch.operators.skew import in_bounded_tasks
 from ebbwatch.runtime.scratch import materialize
 from ebbwatch.settings import STANDARD, DatasetSettings
 
@@ -65,7 +66,7 @@ def calendar_labels(quarters: DataFrame) -> DataFrame:
     quarter from its first to the latest of all clients; ``active`` tells which had orders.
     """
     sales = materialize(quarters.selectExpr(*KEY, "coalesce(sales_net, 0) AS sales_net"))
-    active = sales.select(
+    active = in_bounded_tasks(sales, "client_id", sales.count()).select(
         "*",
         *named(
             resumed_on=f"lead(date) {CLIENT_HISTORY}",

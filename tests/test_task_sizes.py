@@ -6,6 +6,7 @@ import pytest
 
 from ebbwatch.definitions import definition
 from ebbwatch.operators import queries
+from ebbwatch.operators.labels import calendar_labels
 from ebbwatch.operators.measures import measure_widths
 from ebbwatch.operators.skew import TASK_ROWS, hot_keys
 from ebbwatch.runtime.session import session_settings
@@ -33,6 +34,15 @@ def history(spark, n_clients: int):
     return lines, spark.range(n_clients).selectExpr("id AS client_id", "1L AS n_listings")
 
 
+def quarters(spark, n_clients: int):
+    """Sales of each client in the first and the third quarter of a year."""
+    return spark.range(2 * n_clients).selectExpr(
+        "id DIV 2 AS client_id",
+        "add_months(DATE'2022-04-01', int(id % 2) * 6) AS date",
+        "5D AS sales_net",
+    )
+
+
 def shuffles_by(key: str, rows, capsys) -> list[int]:
     """The number of partitions of each shuffle by ``key`` alone."""
     rows.explain()
@@ -54,3 +64,10 @@ def test_a_key_that_would_fill_a_task_is_hot_however_small_its_share(spark):
 def test_widths_in_small_tasks_equal_their_statement(spark, odd_dir):
     expected = run_sql(definition("period_features_by_width"), odd_dir)
     assert_same_rows(queries.period_features_by_width(spark, odd_dir), expected)
+
+
+def test_calendar_tasks_follow_the_quarters(spark, capsys):
+    calendar = calendar_labels(quarters(spark, 600))
+    assert shuffles_by("client_id", calendar, capsys) == [12]
+    totals = calendar.selectExpr("count(*)", "count_if(active)", "sum(churn)").first()
+    assert totals == (1800, 1200, 600)
