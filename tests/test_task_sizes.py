@@ -9,8 +9,9 @@ from ebbwatch.operators import queries
 from ebbwatch.operators.labels import calendar_labels
 from ebbwatch.operators.measures import measure_widths
 from ebbwatch.operators.skew import TASK_ROWS, hot_keys
+from ebbwatch.reports.retention import forecast_states
 from ebbwatch.runtime.session import session_settings
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -71,3 +72,10 @@ def test_calendar_tasks_follow_the_quarters(spark, capsys):
     assert shuffles_by("client_id", calendar, capsys) == [12]
     totals = calendar.selectExpr("count(*)", "count_if(active)", "sum(churn)").first()
     assert totals == (1800, 1200, 600)
+
+
+def test_the_forecast_stays_in_the_tasks_of_the_calendar(spark, capsys):
+    ratings = spark.range(600).selectExpr("id AS client_id", "0 AS quali_relation")
+    forecast = forecast_states(calendar_labels(quarters(spark, 600)), ratings)
+    assert shuffles_by("client_id", forecast, capsys) == [12, 12]
+    assert tuples(forecast.where("step = 1 AND expected_clients > 0")) == [(0, 1, "idle", 600.0)]
