@@ -7,7 +7,7 @@ import pytest
 from ebbwatch.definitions import definition
 from ebbwatch.operators import queries
 from ebbwatch.operators.labels import calendar_labels
-from ebbwatch.operators.measures import measure_widths
+from ebbwatch.operators.measures import measure_periods, measure_widths
 from ebbwatch.operators.skew import TASK_ROWS, hot_keys
 from ebbwatch.reports.retention import forecast_states
 from ebbwatch.runtime.session import session_settings
@@ -79,3 +79,11 @@ def test_the_forecast_stays_in_the_tasks_of_the_calendar(spark, capsys):
     forecast = forecast_states(calendar_labels(quarters(spark, 600)), ratings)
     assert shuffles_by("client_id", forecast, capsys) == [12, 12]
     assert tuples(forecast.where("step = 1 AND expected_clients > 0")) == [(0, 1, "idle", 600.0)]
+
+
+def test_picking_clients_shares_the_bounded_shuffle_of_the_lines(spark, capsys):
+    lines, clients = history(spark, 200)
+    measures = measure_periods(lines, clients, only=lines.where("product_id % 20 = 0"))
+    # One shuffle each of the lines, the picked clients and the listed ones.
+    assert shuffles_by("client_id", measures, capsys).count(20) == 3
+    assert measures.selectExpr("count(DISTINCT client_id)", "sum(sales_net)").first() == (100, 4500)
