@@ -17,7 +17,7 @@ from ebbwatch.functions.numbers import as_money
 from ebbwatch.model.calibration import without_class_weight
 from ebbwatch.operators.labels import CLIENT_HISTORY
 from ebbwatch.operators.ranking import running_totals
-from ebbwatch.operators.skew import skew_join
+from ebbwatch.operators.skew import in_bounded_tasks, skew_join
 from ebbwatch.runtime.scratch import materialize
 
 # The period sales from which a client counts as middling, and as large.
@@ -161,9 +161,11 @@ def action_rates(actions: DataFrame, measures: DataFrame) -> DataFrame:
     sizes = measures.where("sales_net IS NOT NULL").select(
         "client_id", "date", *named(until=f"lead(date) {CLIENT_HISTORY}", size_band=size_band())
     )
+    sizes = materialize(sizes)
+    sizes = in_bounded_tasks(sizes, "client_id", sizes.count() + decided.count())
     in_cents = "(200 * sum(cost) + count(*)) DIV (2 * count(*))"
     return (
-        skew_join(decided, materialize(sizes), ["client_id"])
+        skew_join(decided, sizes, ["client_id"])
         .where("date <= action_date AND (until IS NULL OR action_date < until)")
         .groupBy("kind", "size_band")
         .agg(

@@ -9,6 +9,7 @@ from ebbwatch.operators import queries
 from ebbwatch.operators.labels import calendar_labels
 from ebbwatch.operators.measures import measure_periods, measure_widths
 from ebbwatch.operators.skew import TASK_ROWS, hot_keys
+from ebbwatch.reports.actions import action_rates
 from ebbwatch.reports.retention import forecast_states
 from ebbwatch.runtime.session import session_settings
 from tests.support import assert_same_rows, run_sql, tuples
@@ -87,3 +88,17 @@ def test_picking_clients_shares_the_bounded_shuffle_of_the_lines(spark, capsys):
     # One shuffle each of the lines, the picked clients and the listed ones.
     assert shuffles_by("client_id", measures, capsys).count(20) == 3
     assert measures.selectExpr("count(DISTINCT client_id)", "sum(sales_net)").first() == (100, 4500)
+
+
+def test_actions_meet_their_quarters_in_tasks_that_follow_both(spark, capsys):
+    actions = spark.range(600).selectExpr(
+        "id AS action_id",
+        "id AS client_id",
+        "DATE'2022-05-01' AS action_date",
+        "'call' AS kind",
+        "2.50 AS cost",
+        "if(id % 3 = 0, 'saved', 'lost') AS outcome",
+    )
+    rates = action_rates(actions, quarters(spark, 600))
+    assert shuffles_by("client_id", rates, capsys) == [18, 18]
+    assert tuples(rates, "kind", "n_actions", "n_saved") == [("call", 600, 200)]
