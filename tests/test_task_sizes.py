@@ -6,7 +6,7 @@ import pytest
 
 from ebbwatch.definitions import definition
 from ebbwatch.operators import queries
-from ebbwatch.operators.labels import calendar_labels
+from ebbwatch.operators.labels import calendar_labels, labelled_panel
 from ebbwatch.operators.measures import measure_periods, measure_widths
 from ebbwatch.operators.skew import TASK_ROWS, hot_keys
 from ebbwatch.reports.actions import action_rates
@@ -102,3 +102,8 @@ def test_actions_meet_their_quarters_in_tasks_that_follow_both(spark, capsys):
     rates = action_rates(actions, quarters(spark, 600))
     assert shuffles_by("client_id", rates, capsys) == [18, 18]
     assert tuples(rates, "kind", "n_actions", "n_saved") == [("call", 600, 200)]
+
+
+def test_the_rows_that_models_score_stay_in_the_tasks_of_the_measures(spark, capsys):
+    panel = labelled_panel(*history(spark, 200))
+    assert shuffles_by("client_id", panel, capsys) == [20, 20]
