@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.llm import linking
+from ebbwatch.llm.components import component_roots
 from ebbwatch.llm.fingerprints import MinHash, similar_classes
 from ebbwatch.llm.prefix_filter import split_groups
+from ebbwatch.operators.skew import TASK_ROWS
 from ebbwatch.runtime.scratch import Workspace
+from ebbwatch.runtime.session import session_settings
 from tests.llm.corpus import classes_of_all_pairs, documents
 from tests.support import table
 
@@ -41,6 +44,20 @@ def paired_members(monkeypatch) -> list[int]:
     return counts
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[tuple[list[str], int]]:
+    """The columns and the number of files of each intermediate table."""
+    tables, write = [], Workspace.table
+
+    def noting(work, rows):
+        stored = write(work, rows)
+        tables.append((stored.columns, len(stored.inputFiles())))
+        return stored
+
+    monkeypatch.setattr(Workspace, "table", noting)
+    return tables
+
+
 def test_crowded_buckets_are_linked_in_full_without_pairing_their_blocks(spark, paired_members):
     twins = [words("menu", 60) + words(f"page{n // 2}", 30) + f"t{n}" for n in range(120)]
     editions = [words("law", 85) + words(f"edition{n % 2}", 15) + f"e{n}" for n in range(120)]
@@ -86,3 +103,29 @@ def test_splitting_parts_no_similar_members_of_different_classes(spark):
     similar = [(found[a], found[b]) for a, b in pairs if are_similar(sets[a], sets[b])]
     assert len(similar) > 100 and len({row.group for row in found.values()}) > 20
     assert all(a.group == b.group and (a.close or b.close) for a, b in similar)
+
+
+@pytest.mark.parametrize("task_rows", [20, 1000])
+def test_only_chains_between_tasks_need_passes(spark, written, task_rows):
+    nodes = random.Random(0).sample(range(120), 120)
+    chains = [nodes[:100], nodes[100:]]
+    links = [sorted(pair, reverse=True) for chain in chains for pair in zip(chain, chain[1:])]
+    settings = {TASK_ROWS: str(task_rows), "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with session_settings(spark, settings), Workspace(spark) as work:
+        found = component_roots(work, table(spark, "node int, root int", *links)).collect()
+    expected = [(n, min(chain)) for chain in chains for n in chain if n != min(chain)]
+    assert sorted(map(tuple, found)) == sorted(expected)
+    assert (len(written) > 1) == (len(links) > task_rows)
+
+
+def test_tables_of_keys_do_not_get_a_file_for_each_partition(spark, written):
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(n, words(f"page{n // 2}", 30) + f"t{n}") for n in range(40 * cores)]
+    wide = {
+        "spark.sql.shuffle.partitions": str(3 * cores),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, wide):
+        found = similar_classes(documents(spark, rows), LOOSE).collect()
+    assert dict(found) == {n: n - n % 2 for n, _ in rows}
+    assert max(n_files for columns, n_files in written if "group" in columns) <= cores
