@@ -107,3 +107,12 @@ def test_actions_meet_their_quarters_in_tasks_that_follow_both(spark, capsys):
 def test_the_rows_that_models_score_stay_in_the_tasks_of_the_measures(spark, capsys):
     panel = labelled_panel(*history(spark, 200))
     assert shuffles_by("client_id", panel, capsys) == [20, 20]
+
+
+def test_hot_clients_are_measured_before_the_tasks_that_sort_the_others(spark, capsys):
+    lines, clients = history(spark, 50)
+    measures = measure_periods(lines, clients, hot=[7])
+    measures.explain()
+    # Only the plan for hot clients makes copies of its lines.
+    assert "Generate" not in capsys.readouterr().out
+    assert_same_rows(measures, measure_periods(lines, clients, hot=[]))
