@@ -116,3 +116,11 @@ def test_hot_clients_are_measured_before_the_tasks_that_sort_the_others(spark, c
     # Only the plan for hot clients makes copies of its lines.
     assert "Generate" not in capsys.readouterr().out
     assert_same_rows(measures, measure_periods(lines, clients, hot=[]))
+
+
+def test_labelling_tasks_do_not_also_measure_the_hot_clients(spark, capsys):
+    lines, clients = history(spark, 200)
+    panel = labelled_panel(lines, clients, hot=[7, 8])
+    panel.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert_same_rows(panel, labelled_panel(lines, clients, hot=[]))
