@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.operators.labels import labelled_panel
 from ebbwatch.operators.ranking import top_clients
 from ebbwatch.operators.ratings import rate_clients
+from ebbwatch.operators.shortlist import shortlist
 from ebbwatch.operators.skew import hot_keys
 from ebbwatch.operators.split import ChurnDataset, split_dataset
 from ebbwatch.runtime.session import concurrently
@@ -23,6 +24,9 @@ from ebbwatch.sources.store import Draft, Snapshot, TableStore
 
 log = logging.getLogger(__name__)
 
+# With fewer clients for each place, those at the top hold too many lines for a shortlist to pay.
+_CLIENTS_PER_PLACE = 50
+
 
 def build_dataset(
     lines: DataFrame,
@@ -49,7 +53,11 @@ def _dataset_of(
     settings: DatasetSettings,
     n_lines: int | None = None,
 ) -> ChurnDataset:
-    panel = labelled_panel(lines, clients, settings, hot=hot, n_lines=n_lines)
+    n_lines = lines.count() if n_lines is None else n_lines
+    only = None
+    if settings.n_clients is not None and clients.count() > _CLIENTS_PER_PLACE * settings.n_clients:
+        only = shortlist(lines, clients, settings.period, settings.n_clients, hot, n_lines)
+    panel = labelled_panel(lines, clients, settings, only, hot, n_lines)
     if settings.n_clients is not None:
         panel = top_clients(panel, settings.n_clients)
     return split_dataset(panel, settings.recency_days)
