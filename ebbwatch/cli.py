@@ -146,7 +146,11 @@ def _list(arguments: argparse.Namespace) -> str:
 
 def _inputs(arguments: argparse.Namespace) -> InputFiles:
     return InputFiles(
-        arguments.lines, arguments.relations, arguments.strict_dates, arguments.multiline
+        arguments.lines,
+        arguments.relations,
+        arguments.strict_dates,
+        arguments.multiline,
+        arguments.added_lines,
     )
 
 
@@ -190,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     option = reading.add_argument
     option("--lines", required=True, help="order lines, as Parquet")
+    option("--added-lines", help="further order lines, as Parquet, that lie apart from --lines")
     option("--relations", required=True, help="client ratings, as CSV with a header")
     option("--strict-dates", action="store_true", help="fail on a malformed date")
     option("--multiline", **switch, help="let quoted labels span lines")

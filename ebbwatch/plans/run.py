@@ -140,7 +140,7 @@ def run_churn_job(
     request = {
         "model": classifier.description,
         "window": config.window,
-        **asdict(config.inputs),
+        **{name: value for name, value in asdict(config.inputs).items() if value is not None},
         **asdict(config.settings),
     }
     store = config.run_store(spark, run_id)

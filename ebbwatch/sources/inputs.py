@@ -12,6 +12,7 @@ from ebbwatch.operators.ratings import build_codebook
 from ebbwatch.runtime.session import concurrently
 from ebbwatch.sources.orders import inspect_lines, read_order_lines, type_lines
 from ebbwatch.sources.relations import read_relations
+from ebbwatch.sources.schemas import DATE_COLUMNS, LINE_COLUMNS, require_columns
 
 
 @dataclass(frozen=True)
@@ -23,16 +24,21 @@ class InputFiles:
         relations_path: Ratings as CSV with a header.
         strict_dates: Fail on a malformed date instead of reading it as null.
         multiline: Let a quoted label span lines. Turning it off spares a look at the quotes.
+        added_lines_path: Further order lines as Parquet, which count like those of ``lines_path``.
     """
 
     lines_path: str
     relations_path: str
     strict_dates: bool = False
     multiline: bool = True
+    added_lines_path: str | None = None
 
     def read(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """The raw lines and the ratings. A missing required column is an error."""
         raw = read_order_lines(spark, self.lines_path)
+        if self.added_lines_path:
+            added = read_order_lines(spark, self.added_lines_path)
+            raw = raw.select(*LINE_COLUMNS).unionByName(_like(raw, added))
         id_type = raw.schema["client_id"].dataType
         return raw, read_relations(spark, self.relations_path, id_type, self.multiline)
 
@@ -51,8 +57,13 @@ class InputFiles:
 
     def fingerprint(self, spark: SparkSession) -> str:
         """Text that changes with the files or the way they are parsed. No content is read."""
-        listing = spark.read.load(
-            [self.lines_path, self.relations_path], "binaryFile", recursiveFileLookup=True
-        )
+        paths = filter(None, [self.lines_path, self.added_lines_path, self.relations_path])
+        listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
         digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))"
         return f"{listing.selectExpr(digest).first()[0]}, multiline={self.multiline}"
+
+
+def _like(history: DataFrame, added: DataFrame) -> DataFrame:
+    """The added lines, if their dates have the history's types. A union would cast them loosely."""
+    kinds = {name: (type(history.schema[name].dataType),) for name in DATE_COLUMNS}
+    return require_columns(added, kinds, "added lines").select(*LINE_COLUMNS)
