@@ -2,7 +2,7 @@
 
 import pytest
 
-from ebbwatch import DatasetSettings
+from ebbwatch import DatasetSettings, InputFiles, RunConfig, cell_rate, run_churn_job
 from ebbwatch.operators.labels import labelled_panel
 from ebbwatch.operators.ranking import top_clients
 from ebbwatch.operators.ratings import count_listings, rate_clients
@@ -71,3 +71,13 @@ def test_few_clients_are_measured_for_the_same_dataset(lines, relations, measure
     assert not dataset.rows.where("client_id = 0").isEmpty()
     # Four places in each of six quarters, and the hot client.
     assert 4 < measured[0] <= 25
+
+
+def test_a_sliding_run_measures_and_fits_few_clients(spark, lines, relations, measured, tmp_path):
+    inputs = InputFiles(f"{tmp_path}/lines", f"{tmp_path}/ratings")
+    lines.write.parquet(inputs.lines_path)
+    relations.write.csv(inputs.relations_path, header=True)
+    config = RunConfig(inputs, f"{tmp_path}/out", FEW_PLACES, window=2, reuse_tables=False)
+    run = run_churn_job(spark, config, cell_rate())
+    assert len(measured) == 1 and measured[0] <= 25
+    assert 0 < run.n_train <= 8 and run.predictions.count() == 4
