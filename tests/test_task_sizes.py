@@ -8,6 +8,7 @@ from ebbwatch.definitions import definition
 from ebbwatch.operators import queries
 from ebbwatch.operators.labels import calendar_labels, labelled_panel
 from ebbwatch.operators.measures import measure_periods, measure_widths
+from ebbwatch.operators.shortlist import panel_sales
 from ebbwatch.operators.skew import TASK_ROWS, hot_keys
 from ebbwatch.reports.actions import action_rates
 from ebbwatch.reports.retention import forecast_states
@@ -124,3 +125,11 @@ def test_labelling_tasks_do_not_also_measure_the_hot_clients(spark, capsys):
     panel.explain()
     assert "Generate" not in capsys.readouterr().out
     assert_same_rows(panel, labelled_panel(lines, clients, hot=[]))
+
+
+@pytest.mark.parametrize(("n_clients", "tasks"), [(200, 20), (600, 60)])
+def test_the_sales_that_pick_top_clients_are_summed_in_bounded_tasks(
+    spark, capsys, n_clients, tasks
+):
+    sales = panel_sales(*history(spark, n_clients), "3mo", 10 * n_clients)
+    assert shuffles_by("client_id", sales, capsys) == [tasks] * 2
