@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions import QUARTER, named, period_end
 from ebbwatch.operators.lines import after_first_day
-from ebbwatch.operators.skew import hot_keys, in_bounded_tasks, split_hot
+from ebbwatch.operators.skew import as_lookup, hot_keys, in_bounded_tasks, split_hot
 from ebbwatch.runtime.scratch import materialize
 
 # Each breadth measure and the column whose distinct values it counts. Null counts as a value.
@@ -126,7 +126,7 @@ def _measure(
         measures = measures.unionByName(in_bounded_tasks(hot_measures, "client_id", n_rows))
     # Repeating every line changes no mean and no distinct count, only the sum.
     sales = F.expr("double(sales_net * n_listings)")
-    return measures.join(clients, "client_id").withColumn("sales_net", sales)
+    return measures.join(as_lookup(clients, n_rows), "client_id").withColumn("sales_net", sales)
 
 
 def _from_starts(lines: DataFrame, starts: DataFrame) -> DataFrame:

@@ -157,6 +157,7 @@ def action_rates(actions: DataFrame, measures: DataFrame) -> DataFrame:
     by the day of the action. Actions without such a period are left out.
     """
     decided = actions.where("kind IS NOT NULL AND cost >= 0 AND outcome IN ('saved', 'lost')")
+    decided = in_bounded_tasks(decided, "action_id", actions.count())
     decided = materialize(decided.dropDuplicates(["action_id"]))
     sizes = measures.where("sales_net IS NOT NULL").select(
         "client_id", "date", *named(until=f"lead(date) {CLIENT_HISTORY}", size_band=size_band())

@@ -12,6 +12,7 @@ from ebbwatch.operators.shortlist import panel_sales
 from ebbwatch.operators.skew import TASK_ROWS, hot_keys
 from ebbwatch.reports.actions import action_rates
 from ebbwatch.reports.retention import forecast_states
+from ebbwatch.runtime.scratch import materialize
 from ebbwatch.runtime.session import session_settings
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -133,3 +134,42 @@ def test_the_sales_that_pick_top_clients_are_summed_in_bounded_tasks(
 ):
     sales = panel_sales(*history(spark, n_clients), "3mo", 10 * n_clients)
     assert shuffles_by("client_id", sales, capsys) == [tasks] * 2
+
+
+def joins(rows, capsys) -> list[str]:
+    """The kind of each join in the plan."""
+    rows.explain()
+    return re.findall(r"(\w+)Join", capsys.readouterr().out)
+
+
+def test_many_clients_are_neither_broadcast_nor_sorted(spark, capsys):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        measures = measure_periods(*history(spark, 200), hot=[])
+        assert joins(measures, capsys) == ["ShuffledHash"]
+        totals = measures.selectExpr("count(DISTINCT client_id)", "sum(sales_net)").first()
+    assert totals == (200, 9000)
+
+
+def test_clients_that_outnumber_the_lines_get_a_join_that_can_spill(spark, capsys):
+    (lines, _), (_, clients) = history(spark, 20), history(spark, 5000)
+    assert joins(measure_periods(lines, clients, hot=[]), capsys) == ["SortMerge"]
+
+
+def test_repeated_actions_are_dropped_in_tasks_that_follow_them(spark, capsys, monkeypatch):
+    shuffles = []
+
+    def explained(rows):
+        shuffles.extend(shuffles_by("action_id", rows, capsys))
+        return materialize(rows)
+
+    monkeypatch.setattr("ebbwatch.reports.actions.materialize", explained)
+    actions = spark.range(1800).selectExpr(
+        "id % 600 AS action_id",
+        "id % 600 AS client_id",
+        "DATE'2022-05-01' AS action_date",
+        "'call' AS kind",
+        "2.50 AS cost",
+        "'saved' AS outcome",
+    )
+    assert tuples(action_rates(actions, quarters(spark, 600)), "n_actions") == [(600,)]
+    assert shuffles == [18]
