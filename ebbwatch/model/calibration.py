@@ -49,6 +49,7 @@ def calibrated_predictions(dataset: ChurnDataset, classifier: Classifier) -> Dat
     else:
         unseen = dataset.rows.where(f"date >= DATE'{fold.predict_date}'")
         scored = fit_fold(dataset, classifier, fold).score(unseen)
+        scored = materialize(scored.select(*KEY, "split", "churn", "probability"))
         scored = calibrate(scored, scored.where("split = 'training'"))
     return scored.selectExpr(
         *KEY,

@@ -25,7 +25,7 @@ from ebbwatch import (
     random_forest,
 )
 from ebbwatch.columns import FEATURES
-from ebbwatch.model.calibration import calibrate
+from ebbwatch.model.calibration import calibrate, calibrated_predictions
 from ebbwatch.model.explanations import explain_scores
 from ebbwatch.model.importance import permutation_importance, shuffled_aucs, with_donors
 from ebbwatch.model.linear import coefficients
@@ -269,3 +269,18 @@ def test_few_distinct_clients_still_fill_their_segments(spark, n_points):
     schema = "client_id bigint, recency double, frequency double, monetary double"
     segments = [row[-1] for row in tuples(segment_clients(table(spark, schema, *rows)))]
     assert list(dict.fromkeys(segments)) == list(range(min(n_points, 5)))
+
+
+def test_calibration_scores_each_row_once(spark, dataset, monkeypatch):
+    n_scored = spark.sparkContext.accumulator(0)
+
+    def counted_score(change: float) -> float:
+        n_scored.add(1)
+        return 0.9 if change > 0 else 0.2
+
+    spark.udf.register("counted_score", counted_score, "double")
+    monkeypatch.setattr(Spy, "_fit", lambda *_: formula("counted_score(sales_change)").model)
+    rows = calibrated_predictions(dataset, Classifier("spy", Spy(), cutoff=0.5)).collect()
+    assert n_scored.value == len(rows) == 600
+    labelled = [row for row in rows if row.split == "calibration"]
+    assert sum(row.calibrated_proba - row.churn for row in labelled) == pytest.approx(0, abs=1e-9)
