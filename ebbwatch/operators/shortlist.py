@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ebbwatch.columns import KEY
 from ebbwatch.functions import named, period_end
 from ebbwatch.operators.ranking import top_clients
-from ebbwatch.operators.skew import in_bounded_tasks, split_hot
+from ebbwatch.operators.skew import as_lookup, in_bounded_tasks, split_hot
 from ebbwatch.runtime.scratch import materialize
 
 _EARLIER_PERIODS = """
@@ -45,7 +45,7 @@ def panel_sales(lines: DataFrame, clients: DataFrame, period: str, n_lines: int)
     return (
         periods.withColumn("complete", F.expr(complete))
         .where("complete")
-        .join(clients, "client_id")
+        .join(as_lookup(clients, n_lines), "client_id")
         .selectExpr(*KEY, "double(sales_net * n_listings) AS sales_net")
     )
 

@@ -15,6 +15,7 @@ from ebbwatch.operators.ratings import rate_clients
 from ebbwatch.operators.shortlist import shortlist
 from ebbwatch.operators.skew import hot_keys
 from ebbwatch.operators.split import ChurnDataset, split_dataset
+from ebbwatch.runtime.scratch import materialize
 from ebbwatch.runtime.session import concurrently
 from ebbwatch.settings import STANDARD, DatasetSettings
 from ebbwatch.sources.data_folder import DataFolder
@@ -56,7 +57,9 @@ def _dataset_of(
     n_lines = lines.count() if n_lines is None else n_lines
     only = None
     if settings.n_clients is not None and clients.count() > _CLIENTS_PER_PLACE * settings.n_clients:
+        clients = materialize(clients)
         only = shortlist(lines, clients, settings.period, settings.n_clients, hot, n_lines)
+        clients = materialize(clients.join(only, "client_id", "left_semi"))
     panel = labelled_panel(lines, clients, settings, only, hot, n_lines)
     if settings.n_clients is not None:
         panel = top_clients(panel, settings.n_clients)

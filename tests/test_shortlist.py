@@ -7,9 +7,11 @@ from ebbwatch.operators.labels import labelled_panel
 from ebbwatch.operators.ranking import top_clients
 from ebbwatch.operators.ratings import count_listings, rate_clients
 from ebbwatch.operators.shortlist import panel_sales
+from ebbwatch.operators.skew import TASK_ROWS
 from ebbwatch.operators.split import split_dataset
 from ebbwatch.plans import dataset as datasets
 from ebbwatch.runtime.scratch import materialize
+from ebbwatch.runtime.session import session_settings
 from tests.support import assert_same_rows
 
 N_LINES = 3000
@@ -81,3 +83,20 @@ def test_a_sliding_run_measures_and_fits_few_clients(spark, lines, relations, me
     run = run_churn_job(spark, config, cell_rate())
     assert len(measured) == 1 and measured[0] <= 25
     assert 0 < run.n_train <= 8 and run.predictions.count() == 4
+
+
+def test_a_long_client_list_is_not_broadcast_to_the_sales(spark, lines, relations, capsys):
+    with session_settings(spark, {TASK_ROWS: "300"}):
+        panel_sales(lines, count_listings(relations), "3mo", N_LINES).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
+def test_only_the_ratings_of_the_shortlist_meet_the_measures(lines, relations, monkeypatch):
+    def stop(lines, clients, *arguments):
+        raise InterruptedError(clients.count())
+
+    monkeypatch.setattr(datasets, "labelled_panel", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        datasets.build_dataset(lines, relations, FEW_PLACES)
+    assert 4 < stopped.value.args[0] <= 25
