@@ -114,6 +114,7 @@ def _measure(
     ordinary, heavy = split_hot(lines, "client_id", hot)
     if starts is not None:
         ordinary_starts, heavy_starts = split_hot(starts, "client_id", hot)
+        ordinary_starts = as_lookup(ordinary_starts, n_rows)
         # Unless the starts are broadcast, the lines are shuffled to match their partitions.
         ordinary = _from_starts(ordinary, in_bounded_tasks(ordinary_starts, "client_id", n_rows))
         # At most one row for each hot key, and the shuffle width bounds the number of those.

@@ -29,6 +29,9 @@ from ebbwatch.sources.store import Draft, Snapshot, TableStore
 
 _MIN_BUCKETS = 4
 _LINES_PER_BUCKET = 100_000_000
+# A sort is fast only where its first column tells the rows apart, so the bucket comes last.
+_CLIENT_KEY = ["client_id", "bucket"]
+_FEATURE_KEY = [*KEY, "bucket"]
 
 
 def start_features(
@@ -64,12 +67,13 @@ def update_features(draft: Draft, fresh: DataFrame) -> DataFrame:
     if "feed_id" not in fresh.columns:
         fresh = fresh.withColumn("feed_id", F.lit(None).cast("bigint"))
     fresh = draft.append("lines", _as_stored(draft, fresh))
-    in_touched_bucket = F.col("bucket").isin(list(_first_quarters(fresh, "date_order")))
+    buckets = [row.bucket for row in fresh.select("bucket").distinct().collect()]
+    in_touched_bucket = F.col("bucket").isin(buckets)
     touched = fresh.groupBy("bucket", "client_id").agg(
         *named(earliest="min(date_order)", n_fresh="count(*)")
     )
     starts = (
-        touched.join(draft.table("features").where(in_touched_bucket), touched.columns[:2], "left")
+        touched.join(draft.table("features").where(in_touched_bucket), _CLIENT_KEY, "left")
         .groupBy(*touched.columns)
         .agg(
             *named(
@@ -86,7 +90,7 @@ def update_features(draft: Draft, fresh: DataFrame) -> DataFrame:
     lines = draft.table("lines").where(_from_quarters(needed)).drop("bucket")
     clients = draft.table("clients").where(in_touched_bucket)
     measures = measure_since(lines, clients, draft.notes["period"], starts, hot, n_lines)
-    draft.upsert("features", measures.hint("rebalance", "bucket"), ["bucket", *KEY])
+    draft.upsert("features", measures.hint("rebalance", "bucket"), _FEATURE_KEY)
     current = draft.table("features").where(in_touched_bucket)
     return current.join(starts, "client_id", "left_semi")
 

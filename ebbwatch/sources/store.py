@@ -132,7 +132,7 @@ class Draft(Snapshot):
         if name not in self.tables:
             return self.replace(name, rows)
         entry = self.tables[name]
-        if len(entry["parts"]) > 1 and entry["key"] != key:
+        if len(entry["parts"]) > 1 and set(entry["key"] or ()) != set(key or ()):
             raise ValueError(f"table {name!r} takes either appends or upserts on one key")
         schema = StructType.fromJson(entry["schema"]).toNullable()
         entry["parts"].append(self._write(name, rows.to(schema), entry))

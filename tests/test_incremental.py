@@ -1,5 +1,6 @@
 """Deliveries of lines and ratings: late, repeated, out of order and interrupted."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -113,3 +114,14 @@ def test_a_refresh_rolls_rows_forward_keeps_codes_and_then_rests(spark, store):
     assert training == [("2022-10-01", 1, 2)]
     assert tuples(seeded.table("live"), "date") == [("2022-10-01",)]
     assert incremental.refresh_dataset(store, lines, relations).version == refreshed.version
+
+
+def test_corrected_measures_are_sorted_by_client_first(spark, store, capsys):
+    history = type_lines(raw_lines(spark, order(1, "2022-05-01", 10), order(1, "2022-05-09", 10)))
+    incremental.seed_features(store, history, ratings(spark, (1, "a")))
+    with store.update() as draft:
+        incremental.update_features(draft, type_lines(raw_lines(spark, order(1, "2022-06-01", 5))))
+    features = incremental.stored_features(draft)
+    features.explain()
+    assert set(re.findall(r"Sort \[(\w+)", capsys.readouterr().out)) == {"client_id"}
+    assert tuples(features, "sales_net") == [(15,)]

@@ -165,3 +165,14 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER):
         scratch_path(cluster, "table")
+
+
+def test_the_columns_of_an_upsert_key_may_come_in_any_order(spark, store):
+    schema = "a int, b int, value string"
+    with store.update() as draft:
+        draft.replace("rows", table(spark, schema, (1, 2, "first"), (2, 1, "kept")))
+        draft.upsert("rows", table(spark, schema, (1, 2, "second")), ["a", "b"])
+        draft.upsert("rows", table(spark, schema, (1, 2, "third")), ["b", "a"])
+        with pytest.raises(ValueError, match="one key"):
+            draft.upsert("rows", table(spark, schema), ["a"])
+    assert tuples(store.table("rows")) == [(1, 2, "third"), (2, 1, "kept")]
